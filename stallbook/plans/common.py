@@ -5,6 +5,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from stallbook.mart.build import MART_INPUTS, build_if_absent
+from stallbook.mart.graph import Mart
 from stallbook.sources.tables import InputTables
 from stallbook.storage.scratch import scratch_folder
 from stallbook.storage.store import Store
@@ -23,3 +25,10 @@ def checked_inputs(spark: SparkSession, data_dir: str, needed: Iterable[str]) ->
 def open_store(spark: SparkSession, output_dir: str | None, purpose: str) -> Store:
     """The store at `output_dir`, or a new one in a scratch folder."""
     return Store(spark, output_dir or scratch_folder(spark, purpose))
+
+
+def ensure_mart(spark: SparkSession, data_dir: str, mart_dir: str) -> tuple[Store, bool]:
+    """The complete mart at `mart_dir`, and whether it first had to be built from `data_dir`."""
+    store = Store(spark, mart_dir)
+    built = build_if_absent(store, lambda: Mart(checked_inputs(spark, data_dir, MART_INPUTS)))
+    return store, built

@@ -10,11 +10,10 @@ from stallbook.mart.graph import Mart
 from stallbook.mart.statements import SALES_UPLIFT
 from stallbook.mart.tables import LINE, UNMATCHED_SKU
 from stallbook.operators.joins import union_all
-from stallbook.plans.common import checked_inputs, open_store
+from stallbook.plans.common import checked_inputs, ensure_mart, open_store
 from stallbook.schemas import ROW_ORDER
 from stallbook.sources.tables import InputTables
 from stallbook.storage.scratch import scratch_folder
-from stallbook.storage.store import Store
 
 
 def sku_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,15 +97,6 @@ def build_mart(
     return build.control_totals(store)
 
 
-def ensure_mart(spark: SparkSession, data_dir: str, mart_dir: str) -> tuple[Store, bool]:
-    """The complete mart at `mart_dir`, and whether it first had to be built from `data_dir`."""
-    store = Store(spark, mart_dir)
-    built = build.build_if_absent(
-        store, lambda: Mart(checked_inputs(spark, data_dir, build.MART_INPUTS))
-    )
-    return store, built
-
-
 def open_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, openings: int = 2
 ) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.catalog import AMAZON, TEMU, TIKTOK
 from stallbook.mart.graph import Mart
 from stallbook.operators.joins import union_all
-from stallbook.plans.common import DEFAULT_TODAY, open_store
-from stallbook.plans.mart import ensure_mart
+from stallbook.plans.common import DEFAULT_TODAY, ensure_mart, open_store
 from stallbook.reports import geography, overview, products, publishing, selection
 from stallbook.sources.tables import InputTables
 from stallbook.storage.scratch import scratch_folder

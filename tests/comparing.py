@@ -46,11 +46,14 @@ class Expected:
         """The rows of any query over the inputs and the tables made so far."""
         return self.connection.sql(query).fetchall()
 
-    def assert_matches(self, name: str, actual: DataFrame) -> None:
-        """Assert that a result has the columns, types and rows of the named query."""
+    def table(self, name: str) -> list[tuple]:
+        """The rows of the named query."""
+        return self.need(name).rows(f"SELECT * FROM {name}")
+
+    def types(self, name: str) -> list[tuple[str, str]]:
+        """The columns of the named query, with their types as Spark calls them."""
         declared = self.need(name).rows(f"DESCRIBE {name}")
-        assert actual.dtypes == [(column, _SPARK_TYPES[kind]) for column, kind, *_ in declared]
-        assert_same_rows(actual, self.rows(f"SELECT * FROM {name}"))
+        return [(column, _SPARK_TYPES[kind]) for column, kind, *_ in declared]
 
 
 def rows_of(table: DataFrame | Iterable[tuple]) -> list[tuple]:
