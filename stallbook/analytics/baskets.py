@@ -17,9 +17,8 @@ def frequent_baskets(
 
     `lift` is how much more often a set occurs than if its products were bought independently.
     """
-    bought = materialize(
-        product_lines.where("master_sku != ''").select(*ORDER_KEY, "master_sku").distinct(), "bought"
-    )
+    with_product = product_lines.where("master_sku != ''")
+    bought = materialize(with_product.select(*ORDER_KEY, "master_sku").distinct(), "bought")
     basket_count = bought.select(*ORDER_KEY).distinct().count()
     threshold = max(min_baskets, -(-basket_count // one_in))
 

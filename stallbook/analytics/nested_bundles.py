@@ -14,7 +14,7 @@ def bundle_contents(bundles: DataFrame) -> DataFrame:
 
     Each pass replaces the parts that are still bundles with their contents so far, which doubles
     the depth reached, and adds up chains that end alike instead of listing them. When a pass
-    finishes no further bundle, the rest lead into a circle: each is then `cyclic`, and its own part.
+    finishes no further bundle, the rest lead into a circle: each is `cyclic`, and its own part.
     """
     recipes = (
         bundles.where("erp_sku != '' AND component_erp_sku != ''")

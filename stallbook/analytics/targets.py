@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import amount, or_zero, ratio, total, totals
-from stallbook.functions.times import day_of, month_of
+from stallbook.functions.times import day_of, month_number, month_of
 from stallbook.mart.tables import GMV
 from stallbook.reports.overview import monthly_sales, with_targets
 
@@ -22,10 +22,9 @@ def monthly_attainment(fact_order: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy("platform", "month")
         .agg(*totals("gmv"), or_zero(F.sum("orders")).alias("orders"), *totals("target_gmv"))
     )
-    year = F.year(day_of("month"))
-    in_order = Window.partitionBy("platform").orderBy(year * 12 + F.month(day_of("month")))
+    in_order = Window.partitionBy("platform").orderBy(month_number("month"))
     gmv_before = F.sum("gmv").over(in_order.rangeBetween(-1, -1))
-    year_so_far = Window.partitionBy("platform", year).orderBy("month")
+    year_so_far = Window.partitionBy("platform", F.year(day_of("month"))).orderBy("month")
     return months.withColumns(
         {
             "achievement": ratio("gmv", "target_gmv"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.amounts import money, quantity, try_money, try_number
 from stallbook.functions.catalog import clean_sku, item_code
 from stallbook.functions.states import known_state, state_code
-from stallbook.functions.text import or_empty, strip
+from stallbook.functions.text import is_blank, or_empty
 from stallbook.functions.times import month_of, wall_clock
 from stallbook.mart.marketplaces import is_amazon_order, is_tiktok_order
 from stallbook.operators.joins import look_up, union_all
@@ -106,7 +106,7 @@ def bad_cells(inputs: Inputs) -> DataFrame:
     # A statement row lacks an order exactly when it comes before its file's first order number.
     statements = inputs["temu_settlement"]
     first_orders = (
-        statements.where(strip("po_order_id") != "")
+        statements.where(~is_blank("po_order_id"))
         .groupBy("source_path")
         .agg(F.min("row_no").alias("first_order_row"))
     )
@@ -134,7 +134,7 @@ def _findings(table: str, rows: DataFrame, order_column: str, is_order: Column)
         "bad_state": (STATE_CELLS, lambda cell: state_code(cell) == ""),
     }
     in_cells = [
-        F.when(unreadable(column) & (strip(column) != ""), finding(column, problem))
+        F.when(unreadable(column) & ~is_blank(column), finding(column, problem))
         for problem, (cells, unreadable) in problems.items()
         for column in cells.get(table, ())
     ]

@@ -13,16 +13,16 @@ from stallbook.storage.scratch import materialize
 STAGES = ("no_order_info", "no_batch", "no_warehouse_order", "no_items", "resolved")
 
 
-def trail_coverage(entries: DataFrame, trail: DataFrame) -> DataFrame:
-    """Per order: the furthest stage that its trail reaches, and its statements and their sales."""
+def trail_coverage(entries: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per order: the furthest stage of its batches `with_batch_progress`, and its statements."""
     steps = F.expr(
-        "CASE WHEN erp_sku != '' THEN 4 WHEN warehouse_order_id != '' THEN 3"
-        " WHEN batch_no != '' THEN 2 ELSE 1 END"
+        "CASE WHEN has_items THEN 4 WHEN NOT has_items THEN 3"
+        " WHEN batch_no IS NOT NULL THEN 2 ELSE 1 END"
     )
     sightings = union_all(
         [
             entries.select("order_id", F.lit(0).alias("steps"), GMV),
-            trail.select("order_id", steps.alias("steps")),
+            batches.select("order_id", steps.alias("steps")),
         ]
     )
     return sightings.groupBy("order_id").agg(

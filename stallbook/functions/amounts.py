@@ -34,7 +34,7 @@ def _read(cell: ColumnOrName, cleaned: ColumnOrName) -> Column:
 
 @reusable
 def try_number(cell: ColumnOrName) -> Column:
-    """The number in a cell (sign, ASCII digits, point, exponent), or null. It must be below 10^10."""
+    """The number in a cell (sign, ASCII digits, point, exponent) if below 10^10, else null."""
     return _read(cell, cell)
 
 

@@ -3,7 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import SPACE, ColumnOrName, as_column, or_empty, reusable, strip, trim
+from stallbook.functions.text import (
+    SPACE,
+    ColumnOrName,
+    as_column,
+    is_blank,
+    or_empty,
+    reusable,
+    strip,
+    trim,
+)
 
 AMAZON, TIKTOK, TEMU = "Amazon", "TikTok", "Temu"
 # The marketplaces in the order in which reports list them.
@@ -72,8 +81,8 @@ def sku_title(master_sku: ColumnOrName, flavor: ColumnOrName, pack_size: ColumnO
     title = _single_spaced(F.concat_ws(" ", words, pack_size))
     unknown = (
         F.lower(strip(master_sku)).isin(*_NO_PRODUCT)
-        | (strip(flavor) == "")
-        | (strip(pack_size) == "")
+        | is_blank(flavor)
+        | is_blank(pack_size)
         | (F.lower(title) == "other")
     )
     return F.when(unknown, UNMAPPED).otherwise(title)

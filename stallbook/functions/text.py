@@ -72,6 +72,12 @@ def whole_cell(pattern: str) -> str:
     return rf"^{SPACE}*+(?:{pattern}){SPACE}*+\z"
 
 
+@reusable
+def is_blank(cell: ColumnOrName) -> Column:
+    """Whether a cell is null or holds only white space."""
+    return F.isnull(cell) | F.rlike(cell, F.lit(whole_cell("")))
+
+
 def read_match(text: ColumnOrName, pattern: str, convert: Callable[[Column], Column]) -> Column:
     """The first group of `pattern`, converted, or null when the text doesn't match.
 

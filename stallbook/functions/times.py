@@ -62,6 +62,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.substring(day_of(time).cast("string"), 1, 7)
 
 
+def month_number(month: ColumnOrName) -> Column:
+    """A number for a yyyy-MM month that grows by one from each month to the next."""
+    return F.year(day_of(month)) * 12 + F.month(day_of(month))
+
+
 def start_of(day: date) -> Column:
     """Midnight at the start of a day."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -6,14 +6,15 @@ Temu statements carry neither dates, states nor reliable item codes; all three c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import quantity, total
+from stallbook.functions.amounts import quantity, total, totals
 from stallbook.functions.catalog import batch_numbers, item_code
 from stallbook.functions.states import state_code
 from stallbook.functions.text import or_empty, strip
 from stallbook.functions.times import wall_clock
-from stallbook.operators.joins import look_up
+from stallbook.operators.joins import look_up, not_among, union_all
 from stallbook.operators.ordering import earliest_non_empty, keep_first
 from stallbook.schemas import ROW_ORDER
+from stallbook.storage.scratch import materialize
 
 
 def order_batches(order_info: DataFrame, *extra: str) -> DataFrame:
@@ -74,54 +75,74 @@ def warehouse_lines(links: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def order_trail(batches: DataFrame, shipped: DataFrame) -> DataFrame:
-    """Each distinct batch of each order with its `warehouse_lines`; '' where the trail ends."""
-    distinct_batches = keep_first(
-        batches.drop("batch_position"), ["order_id", "batch_no"], ROW_ORDER
-    )
-    return distinct_batches.join(
-        shipped.withColumnRenamed("order_reference_no", "batch_no"), "batch_no", "left"
-    ).fillna("", ["batch_no", "warehouse_order_id", "erp_sku"])
+def with_batch_progress(batches: DataFrame, shipped: DataFrame) -> DataFrame:
+    """Add whether a batch `has_items` in the `warehouse_lines`; null if it isn't in them at all."""
+    progress = _by_batch(shipped).groupBy("batch_no").agg(F.expr("max(erp_sku != '') AS has_items"))
+    return look_up(batches, progress, ["batch_no"])
+
 
+def order_sku_bridge(batches: DataFrame, shipped: DataFrame) -> DataFrame:
+    """Each distinct batch of each order with its `warehouse_lines`, and '' where the trail ends.
 
-def order_sku_bridge(trail: DataFrame) -> DataFrame:
-    """The trail without the dead ends of those orders that do reach an item."""
-    reach = trail.groupBy("order_id").agg(F.expr("bool_or(erp_sku != '') AS reaches_item"))
+    Dead ends are kept only for orders that reach no item at all. They are found apart from the
+    matches, because only an inner join can be split when a batch is hot on the warehouse's side.
+    """
+    listed = materialize(with_batch_progress(_first_mentions(batches), shipped), "batches")
+    with_items = listed.where("has_items")
+    stranded = not_among(listed.where("has_items IS NOT TRUE"), with_items, ["order_id"])
+    traced = (
+        with_items.unionByName(stranded.where("NOT has_items"))
+        .join(_by_batch(shipped), "batch_no")
+        .where("has_items = (erp_sku != '')")
+    )
+    trail = ["batch_no", "warehouse_order_id", "erp_sku"]
     return (
-        look_up(trail, reach, ["order_id"])
-        .where("erp_sku != '' OR NOT reaches_item")
-        .select(
-            "order_id",
-            "batch_no",
-            "warehouse_order_id",
-            "erp_sku",
-            "quantity",
-            "state",
-            "order_date",
-        )
+        union_all([traced, stranded.where("has_items IS NULL")])
+        .fillna("", trail)
+        .select("order_id", *trail, "quantity", "state", "order_date")
     )
 
 
-def order_shipments(trail: DataFrame) -> DataFrame:
+def order_shipments(batches: DataFrame, shipped: DataFrame) -> DataFrame:
     """One row per order: its state and date, its distinct shipped `items` and their quantity.
 
-    State and date are the first and the earliest among the order's `order_sku_bridge` rows. They
-    are taken straight from the trail, so that it is computed only once.
+    State and date are the first and the earliest among the order's `order_sku_bridge` rows. That
+    bridge isn't built: items are summed per batch first, so a batch with any number of warehouse
+    orders meets its orders as one row per item.
     """
-    is_item = F.col("erp_sku") != ""
+    is_item = F.isnotnull("erp_sku")
 
     def least_on_bridge(column: str) -> Column:
         on_items = F.min(F.when(is_item, F.col(column)))
         return F.when(F.bool_or(is_item), on_items).otherwise(F.min(column))
 
-    per_item = trail.groupBy("order_id", "erp_sku").agg(
-        total("quantity").alias("quantity"),
-        F.min("order_date").alias("order_date"),
-        earliest_non_empty("state", ROW_ORDER).alias("first_state"),
+    batch_items = (
+        _by_batch(shipped)
+        .where("quantity IS NOT NULL")
+        .groupBy("batch_no", "erp_sku")
+        .agg(*totals("quantity"))
+    )
+    order_items = (
+        _first_mentions(batches)
+        .join(batch_items, "batch_no", "left")
+        .groupBy("order_id", "erp_sku")
+        .agg(
+            *totals("quantity"),
+            F.min("order_date").alias("order_date"),
+            earliest_non_empty("state", ROW_ORDER).alias("first_state"),
+        )
     )
-    return per_item.groupBy("order_id").agg(
+    return order_items.groupBy("order_id").agg(
         or_empty(least_on_bridge("first_state")["state"]).alias("state"),
         least_on_bridge("order_date").alias("order_date"),
         F.collect_list(F.when(is_item, F.struct("erp_sku", "quantity"))).alias("items"),
         total("quantity").alias("item_quantity"),
     )
+
+
+def _first_mentions(batches: DataFrame) -> DataFrame:
+    return keep_first(batches.drop("batch_position"), ["order_id", "batch_no"], ROW_ORDER)
+
+
+def _by_batch(shipped: DataFrame) -> DataFrame:
+    return shipped.withColumnRenamed("order_reference_no", "batch_no")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import or_zero, quantity, try_number
 from stallbook.functions.catalog import channel_name, clean_sku, item_code, platform_name
-from stallbook.functions.text import first_non_empty, non_empty, or_empty, strip
+from stallbook.functions.text import first_non_empty, is_blank, non_empty, or_empty, strip
 from stallbook.functions.times import month_in
 from stallbook.mart.tables import PRODUCT_ATTRIBUTES, SKU_MAPPING, SKU_MASTER
 from stallbook.operators.ordering import keep_first
@@ -66,7 +66,7 @@ def bundle_mapping(sheet: DataFrame) -> DataFrame:
 
 def target_table(sheet: DataFrame) -> DataFrame:
     """Every sales target that names a channel. Several for one month and channel add up."""
-    return sheet.where(strip("platform") != "").select(
+    return sheet.where(~is_blank("platform")).select(
         "row_no",
         month_in("target_month").alias("month"),
         channel_name("platform").alias("platform"),

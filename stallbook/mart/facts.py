@@ -10,6 +10,7 @@ from stallbook.functions.catalog import AMAZON, TEMU, TIKTOK
 from stallbook.functions.text import base_name, or_empty, sorted_list, strip, whole_cell
 from stallbook.functions.times import month_of
 from stallbook.mart.dimensions import resolve_skus
+from stallbook.mart.statements import SETTLED, UNSETTLED
 from stallbook.mart.tables import (
     FACT_ORDER,
     FACT_PRODUCT,
@@ -39,7 +40,7 @@ _MARKETPLACE_NOTES = {
 }
 _OTHER_NOTES = [
     ("Config", 0, "config", "The first row per key of a sheet applies; an absent sheet is empty."),
-    ("Unmatched SKU", 0, "unmatched_sku", "Listings without an item code wait to be mapped by hand."),
+    ("Unmatched SKU", 0, "unmatched_sku", "Listings without an item code await a mapping by hand."),
 ]
 
 
@@ -51,11 +52,15 @@ def fact_product(lines: DataFrame, mapping: DataFrame, master: DataFrame) -> Dat
 
 def fact_order(lines: DataFrame) -> DataFrame:
     """One row per platform and order, over its lines in all files. Works on streams too."""
+    statuses = (
+        F.when(F.bool_or(F.col("settlement_status") == status), status)
+        for status in (SETTLED, UNSETTLED)
+    )
     orders = lines.groupBy(*ORDER_KEY).agg(
         F.min("order_date").alias("order_date"),
         or_empty(earliest_non_empty("state", ROW_ORDER)["state"]).alias("state"),
         *totals("quantity", *SALES_AMOUNTS),
-        distinct_list("settlement_status", "/").alias("settlement_status"),
+        F.concat_ws("/", *statuses).alias("settlement_status"),
         distinct_list("source_file", "; ").alias("source_file"),
     )
     return (

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.functions.amounts import money
 from stallbook.functions.text import strip
 from stallbook.mart import bridge, bundles, dimensions, facts, marketplaces, statements, temu
+from stallbook.mart.tables import FACT_PRODUCT, GMV, ORDER_KEY
 from stallbook.operators.joins import union_all
 from stallbook.operators.sizing import spread_if_small
+from stallbook.schemas import empty_table
 from stallbook.sources.tables import InputTables
 from stallbook.storage.scratch import materialize
 
@@ -77,7 +79,7 @@ class Mart:
     @cached_property
     def order_batches(self) -> DataFrame:
         """One row per batch that a Temu order lists."""
-        return bridge.order_batches(self.inputs["temu_order_info"])
+        return bridge.order_batches(spread_if_small(self.inputs["temu_order_info"]))
 
     @cached_property
     def warehouse_links(self) -> DataFrame:
@@ -90,15 +92,10 @@ class Mart:
         items = bridge.warehouse_items(self.inputs["warehouse_products"])
         return bridge.warehouse_lines(self.warehouse_links, items)
 
-    @cached_property
-    def order_trail(self) -> DataFrame:
-        """One row per Temu order, batch, warehouse order and item, dead ends included."""
-        return bridge.order_trail(self.order_batches, self.warehouse_lines)
-
     @cached_property
     def order_shipments(self) -> DataFrame:
         """One row per Temu order that has order information."""
-        return bridge.order_shipments(self.order_trail)
+        return bridge.order_shipments(self.order_batches, self.warehouse_lines)
 
     @cached_property
     def temu_components(self) -> DataFrame:
@@ -160,8 +157,13 @@ class Mart:
         """Any sales lines as rows of the product fact."""
         return facts.fact_product(lines, self.sku_mapping, self.sku_master)
 
-    def facts_sharing(self, product_lines: DataFrame) -> Facts:
-        """All three facts over one scratch copy of the lines, so that those are computed once."""
-        lines = materialize(product_lines, "lines")
+    def sales_facts(self, product_lines: DataFrame) -> Facts:
+        """All three facts over one scratch copy of the lines, so that those are computed once.
+
+        The copy keeps what it takes to total sales by order and date; other columns are null.
+        """
+        kept = (*ORDER_KEY, "order_date", "month", "clean_platform_sku", "erp_sku", GMV)
+        copy = materialize(product_lines.select(*kept), "lines")
+        lines = union_all([copy, empty_table(copy.sparkSession, FACT_PRODUCT.schema)])
         expanded = bundles.expand_bundles(lines, self.bundle_mapping, self.sku_master)
         return Facts(lines, facts.fact_order(lines), expanded)

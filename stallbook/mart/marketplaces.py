@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.amounts import amount, money, quantity
 from stallbook.functions.catalog import AMAZON, TIKTOK, clean_sku
 from stallbook.functions.states import state_code
-from stallbook.functions.text import base_name, contains_any, or_empty, strip, whole_cell
+from stallbook.functions.text import base_name, is_blank, or_empty, reusable, strip, whole_cell
 from stallbook.functions.times import wall_clock
 from stallbook.mart.tables import GMV
 from stallbook.schemas import ROW_ORDER
@@ -18,22 +18,25 @@ from stallbook.schemas import ROW_ORDER
 SALE, REFUND = "Order", "Refund"
 
 
+@reusable
 def is_amazon_header() -> Column:
     """Whether an Amazon row is a header repeated among the data."""
     return or_empty("order_id").rlike("(?i)" + whole_cell("order id"))
 
 
+@reusable
 def is_amazon_order() -> Column:
     """Whether an Amazon row belongs to an order, unlike fees, transfers and headers."""
-    return ~F.col("order_id").rlike(whole_cell("")) & ~is_amazon_header()
+    return ~is_blank("order_id") & ~is_amazon_header()
 
 
+@reusable
 def is_tiktok_order() -> Column:
     """Whether a TikTok row belongs to an order, unlike headers and field descriptions."""
     return ~(
-        F.col("order_id").rlike(whole_cell(""))
-        | contains_any(F.lower("order_id"), ("platform unique", "order id"))
-        | F.lower(or_empty("seller_sku")).contains("seller sku input by the seller")
+        is_blank("order_id")
+        | F.col("order_id").rlike("(?i)platform unique|order id")
+        | or_empty("seller_sku").rlike("(?i)seller sku input by the seller")
     )
 
 

@@ -40,6 +40,7 @@ def order_components(entries: DataFrame, shipments: DataFrame, master: DataFrame
             "coalesce(listing.platform_sku, platform_sku) AS platform_sku",
             "coalesce(listing.clean_platform_sku, clean_platform_sku) AS clean_platform_sku",
             "item.erp_sku AS shipped_code",
+            "listing.clean_platform_sku AS listed_sku",
             "coalesce(listing.quantity, item.quantity) AS quantity",
             "if(item IS NULL, 'statement', 'warehouse') AS origin",
             "if(item IS NULL, quantity, item_quantity) AS total_quantity",
@@ -54,9 +55,9 @@ def order_components(entries: DataFrame, shipments: DataFrame, master: DataFrame
     codes = broadcast_if_small(master.selectExpr("erp_sku AS listed_code"))
     code = or_empty(F.coalesce("shipped_code", "listed_code"))
     return (
-        components.join(codes, F.expr("clean_platform_sku = listed_code"), "left")
+        components.join(codes, F.expr("listed_sku = listed_code"), "left")
         .withColumn("erp_sku", code)
-        .drop("shipped_code", "listed_code")
+        .drop("shipped_code", "listed_sku", "listed_code")
     )
 
 

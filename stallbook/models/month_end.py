@@ -1,8 +1,9 @@
 """Where a month's sales will end, judged partway through it.
 
-The days that remain are expected to bring a blend of this month's daily rate so far and the usual
-rate, which is the median of the three months before. The blend is fitted per platform by least
-squares on the months that were already over, and pulled towards an even one while those are few.
+A few very large orders make half a month's sales a noisy guide, while its number of orders is a
+steady one. So a second estimate of daily sales is made: a rate of orders, blended from this
+month's and the last one's, times the median of the past year's monthly order values. The days
+that remain are expected to bring the mean of that estimate and the run rate.
 """
 
 from collections.abc import Sequence
@@ -11,42 +12,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import or_zero, ratio, total
-from stallbook.functions.times import day_of
+from stallbook.functions.times import day_of, month_number
 from stallbook.mart.tables import GMV
 from stallbook.reports.overview import with_targets
 
-_EVEN_BLEND = 0.5
-# The even blend counts as much as this many months of evidence.
-_PRIOR_MONTHS = 6
+_LAST_MONTH_WEIGHT = 0.25
 
 
 def forecast_month_end(
     fact_order: DataFrame, targets: DataFrame, months: Sequence[str], known_days: int = 15
 ) -> DataFrame:
-    """Per platform and month: the forecast after `known_days`, the plain run rate and the outcome."""
+    """Per platform and month: the forecast after `known_days`, the run rate and the outcome."""
+    in_order = Window.partitionBy("platform").orderBy(month_number("month"))
     days = F.dayofmonth(F.last_day(day_of("month")))
-    days_left = F.greatest(days - known_days, F.lit(0))
-    so_far = F.col("gmv_to_date").cast("double")
-    current_rate = so_far / (days - days_left)
-    in_order = Window.partitionBy("platform").orderBy("month")
-    past = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    days_known = F.least(days, F.lit(known_days))
+    run_rate = ratio("gmv_to_date", days_known)
 
-    recent_rates = F.sort_array(
-        F.collect_list(F.nullifzero(ratio("actual_gmv", days))).over(in_order.rowsBetween(-3, -1))
-    )
-    usual_rate = F.coalesce(F.get(recent_rates, F.shiftright(F.size(recent_rates), 1)), current_rate)
-    lead = current_rate - F.col("usual_rate")
-    later_lead = ratio(F.expr("actual_gmv - gmv_to_date"), days_left) - F.col("usual_rate")
-    fitted = or_zero(ratio(F.sum(lead * later_lead).over(past), F.sum(lead * lead).over(past)))
-    evidence = F.count_if(lead != 0).over(past)
-    blend = (
-        F.greatest(F.lit(0.0), F.least(fitted, F.lit(1.0))) * evidence + _EVEN_BLEND * _PRIOR_MONTHS
-    ) / (evidence + _PRIOR_MONTHS)
+    current_orders = ratio("orders_to_date", days_known)
+    last_orders = F.max(ratio("orders", days)).over(in_order.rangeBetween(-1, -1))
+    daily_orders = current_orders + _LAST_MONTH_WEIGHT * or_zero(last_orders - current_orders)
+    past_year = in_order.rangeBetween(-12, -1)
+    order_value = F.percentile(ratio("actual_gmv", "orders"), 0.5).over(past_year)
+    by_orders = F.coalesce(daily_orders * order_value, run_rate)
+    still_to_come = (days - days_known) * (by_orders + run_rate) / 2
 
     forecasts = (
-        _month_halves(fact_order, months, known_days)
-        .withColumn("usual_rate", usual_rate)
-        .withColumn("forecast_gmv", so_far + days_left * (F.col("usual_rate") + blend * lead))
+        _month_progress(fact_order, months, known_days)
+        .withColumn("forecast_gmv", F.col("gmv_to_date") + still_to_come)
         .where(F.col("month").isin(*months))
     )
     return with_targets(forecasts, targets, ["platform", "month"]).select(
@@ -55,25 +47,28 @@ def forecast_month_end(
         "gmv_to_date",
         "actual_gmv",
         "target_gmv",
-        (current_rate * days).alias("run_rate_gmv"),
+        (run_rate * days).alias("run_rate_gmv"),
         "forecast_gmv",
         F.expr("if(target_gmv = 0, NULL, forecast_gmv >= target_gmv) AS on_course"),
     )
 
 
-def _month_halves(fact_order: DataFrame, months: Sequence[str], known_days: int) -> DataFrame:
-    """Sales in the known days and in all, for each platform's own months and the wanted ones."""
-    known = F.when(F.dayofmonth("order_date") <= known_days, F.col(GMV))
+def _month_progress(fact_order: DataFrame, months: Sequence[str], known_days: int) -> DataFrame:
+    """Sales and orders in the known days and in all, for a platform's own and the wanted months."""
+    is_known = F.dayofmonth("order_date") <= known_days
+    measures = {
+        "gmv_to_date": total(F.when(is_known, F.col(GMV))),
+        "actual_gmv": total(GMV),
+        "orders_to_date": F.count_if(is_known),
+        "orders": F.count("*"),
+    }
     sold = (
-        fact_order.where("month IS NOT NULL")
+        fact_order.where("order_date IS NOT NULL")
         .groupBy("platform", F.col("month").alias("sold_in"))
-        .agg(total(known).alias("gmv_to_date"), total(GMV).alias("actual_gmv"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     return (
         sold.withColumn("month", F.explode(F.array_union(F.array("sold_in"), F.lit(list(months)))))
         .groupBy("platform", "month")
-        .agg(
-            total(F.expr("if(month = sold_in, gmv_to_date, 0)")).alias("gmv_to_date"),
-            total(F.expr("if(month = sold_in, actual_gmv, 0)")).alias("actual_gmv"),
-        )
+        .agg(*(total(F.expr(f"if(month = sold_in, {name}, 0)")).alias(name) for name in measures))
     )

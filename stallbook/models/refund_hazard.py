@@ -8,7 +8,7 @@ The fit needs only counts, so it takes one pass and gives the same model every t
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -47,7 +47,7 @@ def order_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _orders(features: DataFrame, *more) -> DataFrame:
+def _orders(features: DataFrame, *more: Column) -> DataFrame:
     return (
         features.groupBy("order_id")
         .agg(
@@ -86,10 +86,11 @@ def fit(features: DataFrame, before: date) -> DataFrame:
 
 
 def score(features: DataFrame, model: DataFrame, since: date) -> DataFrame:
-    """The orders dated from the given day on, with a probability that rests on their sales alone."""
+    """The orders from the given day on, with a probability that rests on their sales alone."""
     hazards = features.withColumn("hazard", F.col("lines") * _STARTING_HAZARD)
     for feature in _FEATURES:
-        factors = model.where(F.col("feature") == feature).selectExpr(f"value AS {feature}", "factor")
+        factors = model.where(F.col("feature") == feature)
+        factors = factors.selectExpr(f"value AS {feature}", "factor")
         hazards = (
             hazards.join(broadcast_if_small(factors), feature, "left")
             .withColumn("hazard", F.expr("hazard * coalesce(factor, 1)"))

@@ -15,7 +15,8 @@ def taste_clusters(expanded: DataFrame, clusters: int = 4, min_lines: int = 20)
     """Each state with enough flavored lines, its cluster, and its distance from the centre."""
     profiles = materialize(_profiles(expanded, min_lines), "taste-profiles")
     if profiles.select("profile").distinct().count() <= clusters:
-        assigned = profiles.withColumn("cluster_id", F.dense_rank().over(Window.orderBy("profile")) - 1)
+        own_cluster = F.dense_rank().over(Window.orderBy("profile")) - 1
+        assigned = profiles.withColumn("cluster_id", own_cluster)
     else:
         assigned = _k_means(profiles, clusters)
     centre = F.avg("share").over(Window.partitionBy("cluster_id", "flavor_no"))
@@ -28,7 +29,7 @@ def taste_clusters(expanded: DataFrame, clusters: int = 4, min_lines: int = 20)
 
 
 def _profiles(expanded: DataFrame, min_lines: int) -> DataFrame:
-    """One row per state, in order. Past the first count there are only states times flavors rows."""
+    """One row per state, in order. After the first count only states times flavors are left."""
     counts = (
         on_the_map(expanded.groupBy("platform", "state", "flavor").count())
         .where("flavor != ''")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import ColumnOrName
+from stallbook.functions.text import ColumnOrName, reusable
 from stallbook.storage.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -19,8 +19,12 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     are unique, so that a lookup in the result is dropped when none of its columns is used.
     """
     others = [column for column in rows.columns if column not in keys]
-    position = F.struct(*order)
-    return rows.groupBy(*keys).agg(*(F.min_by(column, position).alias(column) for column in others))
+    return rows.groupBy(*keys).agg(*(_first(column, *order) for column in others))
+
+
+@reusable
+def _first(column: str, *order: str) -> Column:
+    return F.min_by(column, F.struct(*order)).alias(column)
 
 
 def earliest_non_empty(text: str, order: Sequence[str]) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 _WORTH_A_TASK_BYTES = 128 << 10
-# Spark cuts no file split smaller than this, so less per core leaves cores idle.
+# Spark cuts a file into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
@@ -20,8 +20,8 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal rows out to more cores ahead of costly work, if their own splits leave cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    """Deal rows out to more cores ahead of costly work, if their splits leave most cores idle."""
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    too_few_splits = 2 * size < tasks * _SMALLEST_SPLIT_BYTES and 2 * len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if too_few_splits else rows

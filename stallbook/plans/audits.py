@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.audits import cells, money, shipments, skus
 from stallbook.functions.catalog import TEMU
+from stallbook.mart.bridge import with_batch_progress
 from stallbook.mart.graph import Mart
 from stallbook.operators.joins import union_all
 from stallbook.operators.sizing import spread_if_small
@@ -48,7 +49,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = Mart.read(spark, data_dir)
     unsplit = mart.statement_entries.withColumn("platform", F.lit(TEMU))
     source = union_all([mart.amazon_lines, mart.tiktok_lines, unsplit])
-    return money.reconcile_facts(source, mart.facts_sharing(mart.fact_product))
+    return money.reconcile_facts(source, mart.sales_facts(mart.fact_product))
 
 
 def overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def sku_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each Temu order can be traced towards its items, and the money that hangs on it."""
     mart = Mart.read(spark, data_dir)
-    return shipments.trail_coverage(mart.statement_entries, mart.order_trail)
+    batches = with_batch_progress(mart.order_batches, mart.warehouse_lines)
+    return shipments.trail_coverage(mart.statement_entries, batches)
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:

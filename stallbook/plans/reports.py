@@ -29,7 +29,7 @@ def report_slice(
 ) -> DataFrame:
     """What is left of each fact under a report filter, per platform and day."""
     mart = Mart.read(spark, data_dir)
-    facts = mart.facts_sharing(selection.on_platforms(mart.fact_product, platforms))
+    facts = mart.sales_facts(selection.on_platforms(mart.fact_product, platforms))
     return union_all(
         selection.daily_totals(selection.in_view(fact, platforms, first_day, last_day)).select(
             F.lit(name).alias("fact"), "*"

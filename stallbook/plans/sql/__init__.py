@@ -51,5 +51,6 @@ def prerequisites(name: str) -> list[str]:
 
 def statement(name: str) -> str:
     """A query as a single statement that needs only the input tables."""
-    steps = (f"{step} AS MATERIALIZED (\n{query_text(step)})" for step in [*prerequisites(name), name])
+    needed = [*prerequisites(name), name]
+    steps = (f"{step} AS MATERIALIZED (\n{query_text(step)})" for step in needed)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

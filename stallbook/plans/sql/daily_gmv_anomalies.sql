@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT platform,
-           unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS order_day
+           unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE
+               AS order_day
     FROM daily_sales
     GROUP BY platform
 ), days AS (

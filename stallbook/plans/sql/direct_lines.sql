@@ -1,7 +1,7 @@
 -- Amazon's and TikTok's lines before their products are looked up.
 WITH sales AS (
-    SELECT 'Amazon' AS platform, source_path, row_no, order_id, date_time, order_state, sku, quantity,
-           as_money(product_sales) + as_money(promotional_rebates) AS gmv_product,
+    SELECT 'Amazon' AS platform, source_path, row_no, order_id, date_time, order_state, sku,
+           quantity, as_money(product_sales) + as_money(promotional_rebates) AS gmv_product,
            as_money(shipping_credits) AS shipping_revenue,
            0 AS platform_discount, 0 AS seller_discount
     FROM amazon_settlement

@@ -1,8 +1,8 @@
 WITH summed AS (
     SELECT platform, order_id, min(order_date) AS order_date,
            coalesce(first(state ORDER BY source_path, row_no) FILTER (state <> ''), '') AS state,
-           total(quantity) AS quantity, sum(gmv_product) AS sales, sum(shipping_revenue) AS shipping,
-           sum(gmv_incl_shipping_tax) AS gmv,
+           total(quantity) AS quantity, sum(gmv_product) AS sales,
+           sum(shipping_revenue) AS shipping, sum(gmv_incl_shipping_tax) AS gmv,
            listed(settlement_status) AS statuses, listed(source_file) AS files
     FROM fact_product
     GROUP BY platform, order_id

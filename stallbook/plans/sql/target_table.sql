@@ -7,7 +7,8 @@ SELECT row_no,
        strftime(as_time(some_day), '%Y-%m') AS month,
        coalesce(
            marketplace(platform),
-           array_to_string([capitalized(run) FOR run IN regexp_extract_all(platform, '\pL+|\PL+')], '')
+           array_to_string(
+               [capitalized(run) FOR run IN regexp_extract_all(platform, '\pL+|\PL+')], '')
        ) AS platform,
        coalesce(number_in(target_gmv), 0) AS target_gmv
 FROM targets

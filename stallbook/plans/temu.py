@@ -29,7 +29,8 @@ def warehouse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_sku_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's batches, warehouse orders and item codes, as far as they can be traced."""
-    return bridge.order_sku_bridge(Mart.read(spark, data_dir).order_trail)
+    mart = Mart.read(spark, data_dir)
+    return bridge.order_sku_bridge(mart.order_batches, mart.warehouse_lines)
 
 
 def temu_order_attrs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,15 @@ def incremental_mart_refresh(
     applied change nothing. Returns the order fact, with the loads that added and last changed each
     order. Later runs go on counting loads where this one stopped.
     """
-    inputs = checked_inputs(spark, data_dir, FACT_INPUTS)
+    mart = Mart(checked_inputs(spark, data_dir, FACT_INPUTS))
     store = open_store(spark, output_dir, "facts")
+    exports = {feed: mart.inputs[feed] for feed in EXPORTS}
+    mapping = materialize(mart.sku_mapping, "mapping")
+    master = materialize(mart.sku_master, "master")
     loads = list(enumerate(_load_periods(cutoffs), start=refresh.last_load(store) + 1))
     for number, in_period in [*loads, loads[-1]]:
-        delivered = {
-            name: inputs[name].where(in_period) if name in EXPORTS else inputs[name]
-            for name in FACT_INPUTS
-        }
-        refresh.apply_load(store, delivered, number)
+        delivered = {feed: rows.where(in_period) for feed, rows in exports.items()}
+        refresh.apply_load(store, delivered, mapping, master, number)
     return store.read(refresh.TRACKED_ORDERS)
 
 
@@ -98,7 +98,7 @@ def temu_status_upsert(
     output_dir: str | None = None,
     cutoffs: Sequence[date] = (date(2026, 1, 1),),
 ) -> DataFrame:
-    """Merge statements, load by load, into one row per order, so that settling doesn't double it."""
+    """Merge statements, load by load, into one row per order, so that its money counts once."""
     mart = Mart(checked_inputs(spark, data_dir, ["temu_settlement"]))
     store = open_store(spark, output_dir, "temu-status")
     entries = materialize(

@@ -47,14 +47,11 @@ def product_mix(
     expanded: DataFrame, shown: Mapping[str, int] = OVERALL_MIX, within: Sequence[str] = ()
 ) -> DataFrame:
     """The best-selling labels of each dimension, with their shares of the labels that are shown."""
-    labels = [
-        F.struct(F.lit(name).alias("dimension"), F.lit(n).alias("n"), mix_label(name).alias("label"))
-        for name, n in shown.items()
-    ]
+    labels = [F.struct(F.lit(name), F.lit(n), mix_label(name)) for name, n in shown.items()]
     chart = [*within, "dimension"]
     per_label = (
         _titled_totals(expanded, within)
-        .select(*within, "gmv", F.inline(F.array(*labels)))
+        .select(*within, "gmv", F.inline(F.array(*labels)).alias("dimension", "n", "label"))
         .groupBy(*chart, "n", "label")
         .agg(*totals("gmv"))
     )

@@ -53,7 +53,8 @@ def publish(
     }
     with output.change() as draft:
         writes = (
-            partial(draft.overwrite, Table(name, rows.schema), rows) for name, rows in reports.items()
+            partial(draft.overwrite, Table(name, rows.schema), rows)
+            for name, rows in reports.items()
         )
         stored = run_together(output.spark, *writes)
     return union_all(_control_row(name, month, rows) for name, rows in zip(reports, stored))

@@ -41,8 +41,8 @@ def decimals(*names: str) -> list[Field]:
 
 def empty_table(spark: SparkSession, declared: T.StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in declared]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in declared]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def constant_table(spark: SparkSession, columns: Sequence[str], rows: Sequence[tuple]) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 import zipfile
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from datetime import datetime, timedelta
 from string import ascii_uppercase
@@ -27,7 +27,6 @@ _LONE_CARRIAGE_RETURN = re.compile(r"\r(?!\n)")
 # No decoded text holds a lone surrogate, so one can stand in for another character.
 _STAND_IN = "\ud800"
 _DAMAGE = (
-    csv.Error,
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
@@ -46,7 +45,7 @@ class Sheet(NamedTuple):
 
     name: str | None
     encoding: str | None
-    rows: list[NumberedRow]
+    rows: Iterable[NumberedRow]
 
 
 class UnreadableFileError(Exception):
@@ -54,9 +53,11 @@ class UnreadableFileError(Exception):
 
 
 def read_sheets(path: str, content: bytes) -> list[Sheet]:
-    """All sheets of a file, in tab order. Damage anywhere makes the whole file unreadable."""
+    """All sheets of a file, in tab order. Damage anywhere makes a whole workbook unreadable."""
+    if path.lower().endswith(".csv"):
+        return [_read_csv(content)]
     try:
-        return [_read_csv(content)] if path.lower().endswith(".csv") else _Workbook(content).sheets()
+        return _Workbook(content).sheets()
     except _DAMAGE as damage:
         raise UnreadableFileError(f"{type(damage).__name__}: {damage}") from damage
 
@@ -69,22 +70,27 @@ def _filled(rows: Iterator[NumberedRow]) -> Iterator[NumberedRow]:
             yield row_no, cells
 
 
-def _decode_text(content: bytes) -> tuple[str, str]:
+def _encoding_of(content: bytes) -> str:
     for encoding in ("utf-8", "gb18030"):
         with suppress(UnicodeDecodeError):
-            return content.decode(encoding), encoding
-    return content.decode("latin1"), "latin1"
+            content.decode(encoding)
+            return encoding
+    return "latin1"
 
 
 def _read_csv(content: bytes) -> Sheet:
-    text, encoding = _decode_text(content.removeprefix(codecs.BOM_UTF8))
-    # Only LF and CRLF end a record, but the csv module would also end one at a lone CR.
-    text, hidden = _LONE_CARRIAGE_RETURN.subn(_STAND_IN, text)
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    records = csv.reader(io.StringIO(text, newline=""))
-    if hidden:
-        records = ([cell.replace(_STAND_IN, "\r") for cell in cells] for cells in records)
-    return Sheet(None, encoding, list(_filled(enumerate(records, start=1))))
+    """Any bytes are some CSV file, so its rows can be read as they are needed."""
+    content = content.removeprefix(codecs.BOM_UTF8)
+    encoding = _encoding_of(content)
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding, newline="\n")
+    csv.field_size_limit(max(len(content), csv.field_size_limit()))
+    if content.count(b"\r") == content.count(b"\r\n"):
+        records = csv.reader(lines)
+    else:
+        # Only LF and CRLF end a record, but the csv module would also end one at a lone CR.
+        hidden = csv.reader(_LONE_CARRIAGE_RETURN.sub(_STAND_IN, line) for line in lines)
+        records = ([cell.replace(_STAND_IN, "\r") for cell in cells] for cells in hidden)
+    return Sheet(None, encoding, _filled(enumerate(records, start=1)))
 
 
 def _column_number(letters: str) -> int:

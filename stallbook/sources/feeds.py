@@ -1,11 +1,12 @@
 """Export files of any known layout as tables of raw fields."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import contains_any, sorted_list
+from stallbook.functions.text import contains_any, reusable, sorted_list
 from stallbook.sources import headers, layouts
 from stallbook.sources.layouts import FEEDS, Feed
 from stallbook.sources.pages import read_pages
@@ -26,17 +27,25 @@ def feed_pages(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         .withColumn("feed", F.explode_outer(F.array_compact(feeds_of_sheet)))
         .where("feed IS NOT NULL OR first_page")
     )
+    known = _of_feed({feed.name: feed.headers for feed in feeds}, "map<string,array<string>>")
+    required = _of_feed({feed.name: feed.required for feed in feeds}, "array<string>")
+    positions = F.transform_values(
+        known,
+        lambda _, names: headers.position_by_name("lower_headers", F.transform(names, F.lower)),
+    )
     return (
-        headers.with_header(pages, _per_feed(feeds, _header))
+        headers.with_header(pages, _header())
         .withColumn("lower_headers", F.transform("headers", F.lower))
-        .withColumn("positions", _per_feed(feeds, _positions))
-        .withColumn("lacking", _per_feed(feeds, _lacking))
+        .withColumn("positions", positions)
+        .withColumn("lacking", F.array_intersect(_absent_fields(), required))
         .drop("lower_headers", "sheet_names")
     )
 
 
-def _per_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds))
+def _of_feed(values: Mapping[str, object], value_type: str) -> Column:
+    """The value for a page's own feed."""
+    by_feed = F.from_json(F.lit(json.dumps(values)), f"map<string,{value_type}>")
+    return F.try_element_at(by_feed, "feed")
 
 
 def _is_sheet_of(feed: Feed) -> Column:
@@ -58,34 +67,24 @@ def _is_sheet_of(feed: Feed) -> Column:
     return (F.col("role") == feed.role) & chosen
 
 
-def _header(feed: Feed) -> Column:
-    if feed is layouts.AMAZON_FEED:
-        return headers.marked_row(layouts.AMAZON_HEADER_MARKS)
-    if feed is layouts.TEMU_FEED:
-        in_workbook = F.isnotnull("sheet_name")
-        return F.when(in_workbook, headers.two_row_header()).otherwise(headers.first_row())
-    return headers.first_row()
-
-
-def _positions(feed: Feed) -> Column:
-    found = [
-        headers.position_by_name("lower_headers", [name.lower() for name in names])
-        for names in feed.headers.values()
-    ]
-    return F.map_from_arrays(F.lit(list(feed.headers)), F.array(*found))
+@reusable
+def _header() -> Column:
+    feed, in_workbook = F.col("feed"), F.isnotnull("sheet_name")
+    return (
+        F.when(feed == layouts.AMAZON_FEED.name, headers.marked_row(layouts.AMAZON_HEADER_MARKS))
+        .when((feed == layouts.TEMU_FEED.name) & in_workbook, headers.two_row_header())
+        .otherwise(headers.first_row())
+    )
 
 
 def _absent_fields() -> Column:
     return F.map_keys(F.map_filter("positions", lambda _, position: F.isnull(position)))
 
 
-def _lacking(feed: Feed) -> Column:
-    return F.array_intersect(_absent_fields(), F.lit(list(feed.required)))
-
-
 def feed_rows(pages: DataFrame, *feeds: Feed) -> DataFrame:
     """The data rows of the feeds, cells unchanged. Fields of another feed are null."""
-    usable = pages.where(F.col("feed").isin([feed.name for feed in feeds])).where("size(lacking) = 0")
+    wanted = F.col("feed").isin([feed.name for feed in feeds])
+    usable = pages.where(wanted & (F.size("lacking") == 0))
     positions = {
         field: F.try_element_at("positions", F.lit(field))
         for feed in feeds
@@ -126,7 +125,10 @@ def skipped_files(pages: DataFrame) -> DataFrame:
     per_file = (
         pages.where("first_page")
         .groupBy("source_path")
-        .agg(sorted_list(F.collect_set(trouble), "; ").alias("trouble"), F.count("feed").alias("used"))
+        .agg(
+            sorted_list(F.collect_set(trouble), "; ").alias("trouble"),
+            F.count("feed").alias("used"),
+        )
     )
     return per_file.where("trouble != '' OR used = 0").selectExpr(
         "source_path", "if(trouble != '', trouble, 'no sheet to read') AS reason"

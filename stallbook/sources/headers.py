@@ -18,7 +18,7 @@ def first_row() -> Column:
 
 
 def marked_row(marks: Sequence[str]) -> Column:
-    """The first row near the top with a cell that is one of the lower-case marks, else the first."""
+    """The first row near the top with one of the lower-case marks in a cell, else the first."""
 
     def is_marked(row: Column) -> Column:
         has_mark = F.exists(row["cells"], lambda cell: F.lower(trim(cell)).isin(*marks))
@@ -57,9 +57,9 @@ def with_header(pages: DataFrame, header: Column) -> DataFrame:
     )
 
 
-def position_by_name(headers: ColumnOrName, names: Sequence[str]) -> Column:
-    """The column, from 1, under the first of the names that the headers have. Else null."""
-    positions = F.array(*(F.array_position(headers, name) for name in names))
+def position_by_name(headers: ColumnOrName, names: Column) -> Column:
+    """The column, from 1, under the first of an array of names that the headers have. Else null."""
+    positions = F.transform(names, lambda name: F.array_position(headers, name))
     return F.get(F.array_remove(positions, 0), 0).cast("int")
 
 

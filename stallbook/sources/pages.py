@@ -6,6 +6,7 @@ to their file. Ingest therefore decodes each file once, needs no shuffle and als
 
 import sys
 from collections.abc import Iterator
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,6 +21,7 @@ from stallbook.sources.folder import read_file
 
 # A header is looked for in this many rows at the top of a sheet.
 HEADER_SEARCH_ROWS = 20
+_PAGE_ROWS = 2000
 
 _ROWS = pa.list_(pa.struct([("row_no", pa.int64()), ("cells", pa.list_(pa.string()))]))
 _PAGE = pa.schema(
@@ -42,33 +44,34 @@ cloudpickle.register_pickle_by_value(decoding)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_pages(files: DataFrame, page_size: int = 2000) -> DataFrame:
+def read_pages(files: DataFrame) -> DataFrame:
     """The pages of every sheet of every file. A file without rows gives one with its `problem`.
 
     Files come with their `file_bytes` or, from `list_folder`, with the `folder` they are in.
     """
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages, pending_rows = [], 0
-        for batch in batches:
-            for index in range(batch.num_rows):
-                for page in _pages_of(batch.slice(index, 1).to_pylist()[0], page_size):
-                    pages.append(page)
-                    pending_rows += 1 + len(page.get("rows", ()))
-                    if pending_rows >= page_size:
-                        yield pa.RecordBatch.from_pylist(pages, _PAGE)
-                        pages, pending_rows = [], 0
-        if pages:
-            yield pa.RecordBatch.from_pylist(pages, _PAGE)
-
     content = "file_bytes" if "file_bytes" in files.columns else "folder"
-    files = files.select("source_path", "exported_at", content)
     if content == "file_bytes" and not files.isStreaming:
         files = spread_if_small(files)
-    return files.mapInArrow(decode, from_arrow_schema(_PAGE, prefer_timestamp_ntz=True))
+    return files.select("source_path", "exported_at", content).mapInArrow(
+        _decode, from_arrow_schema(_PAGE, prefer_timestamp_ntz=True)
+    )
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take one file at a time, and hand pages back as soon as there is a page's worth of rows."""
+    files = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(batch.num_rows))
+    pages, pending_rows = [], 0
+    for page in chain.from_iterable(map(_pages_of, files)):
+        pages.append(page)
+        pending_rows += 1 + len(page.get("rows", ()))
+        if pending_rows >= _PAGE_ROWS:
+            yield pa.RecordBatch.from_pylist(pages, _PAGE)
+            pages, pending_rows = [], 0
+    if pages:
+        yield pa.RecordBatch.from_pylist(pages, _PAGE)
 
 
-def _pages_of(listed: dict, page_size: int) -> Iterator[dict]:
+def _pages_of(listed: dict) -> Iterator[dict]:
     path = listed["source_path"]
     file = {"source_path": path, "exported_at": listed["exported_at"], "first_page": True}
     try:
@@ -77,21 +80,22 @@ def _pages_of(listed: dict, page_size: int) -> Iterator[dict]:
     except (UnreadableFileError, FileNotFoundError, PermissionError) as error:
         yield {**file, "problem": f"unreadable ({error})"}
         return
-    if not any(sheet.rows for sheet in sheets):
-        yield {**file, "problem": "empty"}
     names = [sheet.name for sheet in sheets if sheet.name is not None]
+    tops = {}
     for sheet_no, sheet in enumerate(sheets, start=1):
-        for start in range(0, len(sheet.rows), page_size):
+        for page_no, rows in enumerate(batched(sheet.rows, _PAGE_ROWS)):
             yield {
                 **file,
                 "encoding": sheet.encoding,
                 "sheet_names": names,
                 "sheet_no": sheet_no,
                 "sheet_name": sheet.name,
-                "first_page": start == 0,
-                "top": sheet.rows[:HEADER_SEARCH_ROWS],
-                "rows": sheet.rows[start : start + page_size],
+                "first_page": page_no == 0,
+                "top": tops.setdefault(sheet_no, rows[:HEADER_SEARCH_ROWS]),
+                "rows": rows,
             }
+    if not tops:
+        yield {**file, "problem": "empty"}
 
 
 def page_rows(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import base_name, contains_any
+from stallbook.functions.text import base_name, contains_any, reusable
 from stallbook.mart.statements import settlement_status
 from stallbook.schemas import constant_table
 
@@ -50,6 +50,7 @@ def _first_hinted(name: Column, hints: Mapping[str, Sequence[str]]) -> Column:
     return F.coalesce(*(F.when(applies(choice), choice) for choice in hints))
 
 
+@reusable
 def export_role() -> Column:
     """The kind of export at `source_path`: a key of `ROLE_HINTS`, 'unknown' or 'ignored'."""
     hinted = _first_hinted(F.lower(base_name("source_path")), ROLE_HINTS)
@@ -57,6 +58,7 @@ def export_role() -> Column:
     return F.when(is_export, F.coalesce(hinted, F.lit(UNKNOWN))).otherwise(IGNORED)
 
 
+@reusable
 def sheet_dimension() -> Column:
     """The hand-kept sheet that the file at `source_path` may be, or null."""
     name = F.translate(F.lower(base_name("source_path")), "_-", "  ")

@@ -43,7 +43,7 @@ def sheet_rows(pages: DataFrame, dimension: str) -> DataFrame:
         header = headers.first_row()
         other_names = layouts.TARGET_HEADERS if dimension == "target_table" else {}
         positions = {
-            field: headers.position_by_name("headers", other_names.get(field, [field]))
+            field: headers.position_by_name("headers", F.lit([*other_names.get(field, [field])]))
             for field in SHEETS[SHEET_TABLES[dimension]].names
             if field != "row_no"
         }

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schemas import INPUTS, MissingColumnsError, empty_table
@@ -58,7 +59,12 @@ class InputTables(Mapping[str, DataFrame]):
     def _missing(self, name: str) -> list[str]:
         if not self.exists(name):
             return []
-        stored = self._spark.read.parquet(self._locate(name).path)
+        try:
+            stored = self._spark.read.parquet(self._locate(name).path)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # A folder without files yet.
+                return []
+            raise
         present = {column.lower() for column in stored.columns}
         return [f"{name}.{column}" for column in INPUTS[name].names if column not in present]
 

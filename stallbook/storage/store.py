@@ -1,9 +1,10 @@
 """Parquet tables under one folder that change together or not at all.
 
 Every write goes to a new `<table>/edition=<id>/` folder. A numbered JSON manifest, written last,
-names the folders that make up each table. A job that stops halfway has therefore changed nothing
-and can simply be run again, and readers never see half a change. Nothing is deleted here:
-`Store.unused_folders` tells a retention policy what it may remove.
+names the editions that make up each table, or those of their partitions that are still current.
+A job that stops halfway has therefore changed nothing and can simply be run again, and readers
+never see half a change. Nothing is deleted here: `Store.unused_folders` tells a retention policy
+what it may remove.
 
 One job at a time may write to a store.
 """
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallbook.operators.joins import among, not_among
@@ -58,7 +59,7 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema. One that was never stored reads as empty."""
-        return self._scan(table, self.folders.get(table.name, [])).select(*table.columns)
+        return self._scan(table, self.folders.get(table.name, [])).drop(_EDITION)
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         declared = schema(*table.schema, _EDITION)
@@ -66,7 +67,8 @@ class Snapshot:
             return empty_table(self.spark, declared)
         base = self.root / table.name
         reader = self.spark.read.schema(declared).option("basePath", base.path)
-        return reader.parquet(*((base / folder).path for folder in folders))
+        paths = [(base / folder).path for folder in folders]
+        return reader.parquet(*paths).selectExpr(declared.names)
 
 
 class Draft(Snapshot):
@@ -81,11 +83,10 @@ class Draft(Snapshot):
         rows = rows.select(*table.columns)
         if table.partition_by and not clustered:
             rows = rows.hint("rebalance", *table.partition_by)
-        base, edition = self.root / table.name, f"{_EDITION}={uuid4().hex}"
-        rows.write.partitionBy(*table.partition_by).parquet((base / edition).path)
-        written = base.glob("/".join([edition, *(f"{name}=*" for name in table.partition_by)]))
-        self.folders[table.name] = self.folders.get(table.name, []) + written
-        return self._scan(table, [edition] if written else []).select(*table.columns)
+        edition = f"{_EDITION}=e{uuid4().hex}"
+        rows.write.partitionBy(*table.partition_by).parquet((self.root / table.name / edition).path)
+        self.folders[table.name] = [*self.folders.get(table.name, []), edition]
+        return self._scan(table, [edition]).drop(_EDITION)
 
     def overwrite(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Replace the whole table, and return the rows as read back."""
@@ -94,43 +95,43 @@ class Draft(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put rows in place of all stored rows with the same keys, and return them as read back."""
-        earlier = self.folders.get(table.name, [])
-        added = self.append(table, rows)
-        self._remove_from(earlier, table, added, keys)
+        staged = Draft(self.root, {}, None)
+        added = staged.append(table, rows)
+        self.remove(table, added, keys)
+        self.folders[table.name] = self.folders.get(table.name, []) + staged.folders[table.name]
         return added
 
     def remove(self, table: Table, outdated: DataFrame, keys: Sequence[str]) -> None:
-        """Leave out the stored rows that have the keys of an outdated row."""
-        self._remove_from(self.folders.get(table.name, []), table, outdated, keys)
+        """Leave out the stored rows that have the keys of an outdated row.
+
+        Only key columns are searched, and only the folders with a match are written again.
+        """
+        taken = self._take(table, outdated, keys)
+        if taken:
+            self.append(table, not_among(self._scan(table, taken), outdated, keys))
 
     def take_partitions(self, table: Table, outdated: DataFrame) -> DataFrame:
         """Leave out the partitions that the outdated rows fall in, and return all their rows."""
-        return self._take(self.folders.get(table.name, []), table, outdated, table.partition_by)
-
-    def _remove_from(
-        self, folders: Sequence[str], table: Table, outdated: DataFrame, keys: Sequence[str]
-    ) -> None:
-        """Only key columns are searched, and only folders with a match are written again."""
-        before = self.folders.get(table.name)
-        taken = self._take(folders, table, outdated, keys)
-        if self.folders.get(table.name) != before:
-            self.append(table, not_among(taken, outdated, keys))
-
-    def _take(
-        self, folders: Sequence[str], table: Table, outdated: DataFrame, keys: Sequence[str]
-    ) -> DataFrame:
-        """Leave out those of the folders that hold an outdated key, and return all their rows."""
-        taken = []
-        if folders:
-            levels = (_EDITION, *table.partition_by)
-            places = among(self._scan(table, folders), outdated, keys).select(*levels).distinct()
-            hit = {
-                "/".join(f"{level}={place[level] or _NULL_PARTITION}" for level in levels)
-                for place in places.collect()  # At most one row per folder in the manifest.
-            }
-            taken = [folder for folder in folders if unquote(folder) in hit]
-            self.folders[table.name] = sorted(set(self.folders[table.name]) - set(taken))
-        return self._scan(table, taken).select(*table.columns)
+        return self._scan(table, self._take(table, outdated, table.partition_by)).drop(_EDITION)
+
+    def _take(self, table: Table, outdated: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Leave out the innermost folders that hold an outdated key, and return them."""
+        kept = set(self.folders.get(table.name, []))
+        if not kept:
+            return []
+        levels = (_EDITION, *table.partition_by)
+        places = among(self._scan(table, sorted(kept)), outdated, keys).select(*levels).distinct()
+        hit = {
+            "/".join(f"{level}={place[level] or _NULL_PARTITION}" for level in levels)
+            for place in places.collect()  # At most one row per folder.
+        }
+        for edition in kept & {folder.partition("/")[0] for folder in hit}:
+            kept.remove(edition)
+            partitions = "".join(f"/{level}=*" for level in table.partition_by)
+            kept.update((self.root / table.name).glob(edition + partitions))
+        taken = {folder for folder in kept if unquote(folder) in hit}
+        self.folders[table.name] = sorted(kept - taken)
+        return sorted(taken)
 
 
 class Store(Snapshot):

@@ -30,9 +30,10 @@ def file_lines_writer(files: DataFrame, output_dir: str) -> DataStreamWriter:
 
 
 def _load_files(draft: Draft, files: DataFrame) -> None:
-    pages = feeds.feed_pages(files, [AMAZON_FEED, TIKTOK_FEED]).persist()
+    both = (AMAZON_FEED, TIKTOK_FEED)
+    pages = feeds.feed_pages(files, both).persist()
     try:
-        lines = direct_lines(feeds.feed_rows(pages, AMAZON_FEED), feeds.feed_rows(pages, TIKTOK_FEED))
+        lines = direct_lines(*(feeds.feed_rows(pages, feed) for feed in both))
         run_together(
             draft.spark,
             lambda: draft.append(LANDED_LINES, lines),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stallbook.functions.amounts import totals
-from stallbook.functions.text import strip
+from stallbook.functions.text import is_blank
 from stallbook.functions.times import epoch_seconds, month_of
 from stallbook.mart import bridge, statements
 from stallbook.mart.statements import ENTRY_KEY, SALES_UPLIFT
@@ -52,13 +52,15 @@ _MENTIONS = Table("batch_mentions", schema(*_MATCH_KEY, ("exported_at", TIME), (
 def settlement_writer(
     rows: DataFrame, output_dir: str, uplift: Decimal = SALES_UPLIFT
 ) -> DataStreamWriter:
-    """Net statement rows that arrive in order within their file, wherever a batch happens to end."""
+    """Net statement rows that arrive in order within their file, wherever a batch ends."""
     return into_store(rows, output_dir, partial(_net_batch, uplift=uplift))
 
 
 def _net_batch(draft: Draft, rows: DataFrame, uplift: Decimal) -> None:
     carried = among(draft.read(_OPEN_ORDERS), rows, ["source_path"])
-    numbered = statements.with_order_ids(union_all([rows, carried])).where("exported_at IS NOT NULL")
+    # A carried row only hands its order number down; its money is in the sums already.
+    with_carried = union_all([rows, carried.withColumn("carried", F.lit(True))])
+    numbered = statements.with_order_ids(with_carried).where("carried IS NULL")
     sums = [*totals("quantity", *TEMU_MONEY), F.max("export_day").alias("export_day")]
     added = (
         statements.typed_lines(numbered, F.expr("date(exported_at) AS export_day"))
@@ -70,9 +72,10 @@ def _net_batch(draft: Draft, rows: DataFrame, uplift: Decimal) -> None:
         union_all([added, so_far]).groupBy(*ENTRY_KEY).agg(*sums), uplift
     ).withColumn("export_month", month_of("export_day"))
     last_numbered = (
-        rows.where(strip("po_order_id") != "")
+        rows.where(~is_blank("po_order_id"))
         .groupBy("source_path")
-        .agg(F.max("row_no").alias("row_no"), F.max_by("po_order_id", "row_no").alias("po_order_id"))
+        .agg(F.max(F.struct("row_no", "po_order_id")).alias("last"))
+        .select("source_path", "last.*")
     )
     run_together(
         draft.spark,
@@ -94,7 +97,8 @@ def warehouse_match_writer(
     """
     orders = bridge.order_batches(order_info, "exported_at").where("batch_no IS NOT NULL")
     links = bridge.warehouse_links(warehouse_orders, "exported_at")
-    mentions = union_all([orders, links.withColumnRenamed("order_reference_no", "batch_no")]).select(
+    shipments = links.withColumnRenamed("order_reference_no", "batch_no")
+    mentions = union_all([orders, shipments]).select(
         *_MATCH_KEY, "exported_at", epoch_seconds("exported_at").alias("second")
     )
     return into_store(mentions, output_dir, partial(_match_batch, max_gap=max_gap))
@@ -108,7 +112,7 @@ def _match_batch(draft: Draft, mentions: DataFrame, max_gap: timedelta) -> None:
         return
     reach = int(max_gap.total_seconds()) + 1
     earlier = earlier.where(F.col("second").between(first - reach, last + reach))
-    pairs = _pairs(new, new.unionByName(earlier), max_gap).unionByName(_pairs(earlier, new, max_gap))
+    pairs = _pairs(new, new.union(earlier), max_gap).union(_pairs(earlier, new, max_gap))
     found = pairs.groupBy(*_MATCH_KEY).agg(F.min("matched_at").alias("matched_at"))
     known = draft.read(WAREHOUSE_MATCHES).selectExpr(*_MATCH_KEY, "matched_at AS known_at")
     news = look_up(found, known, _MATCH_KEY).where("known_at IS NULL OR matched_at < known_at")

@@ -8,20 +8,22 @@ Stored tables are scanned to find those orders' rows, but only such rows are pro
 from collections.abc import Mapping
 from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from stallbook.functions.catalog import TEMU
 from stallbook.functions.times import month_of
 from stallbook.mart import bridge, facts, statements, temu
-from stallbook.mart.graph import Mart
+from stallbook.mart.marketplaces import direct_lines
 from stallbook.mart.tables import FACT_ORDER, FACT_PRODUCT, ORDER_KEY
 from stallbook.operators.joins import among, look_up, not_among, union_all
 from stallbook.schemas import DECIMAL, EXPORTS, LONG, TIME, schema
 from stallbook.session import run_together
 from stallbook.storage.scratch import materialize
-from stallbook.storage.store import Draft, Store, Table
+from stallbook.storage.store import Draft, Snapshot, Store, Table
 
 _EXPORT_KEY = ("source_path", "exported_at")
 _ROW = schema("source_path", ("row_no", LONG))
@@ -48,6 +50,13 @@ _WAREHOUSE_ITEMS = Table(
 )
 
 
+class _TemuRows(NamedTuple):
+    statements: DataFrame
+    batches: DataFrame
+    links: DataFrame
+    items: DataFrame
+
+
 def last_load(store: Store) -> int:
     """The number of the last load that brought something new, or 0."""
     return store.read(APPLIED_EXPORTS).select(F.max("load")).first()[0] or 0
@@ -55,88 +64,107 @@ def last_load(store: Store) -> int:
 
 def apply_load(
     store: Store,
-    inputs: Mapping[str, DataFrame],
+    exports: Mapping[str, DataFrame],
+    mapping: DataFrame,
+    master: DataFrame,
     load: int,
     uplift: Decimal = statements.SALES_UPLIFT,
 ) -> None:
-    """Apply those exports among the inputs that have not been applied before, all or nothing.
+    """Apply those of the exports that have not been applied before, all or nothing.
 
     An export is the rows that share a path and an export time, and must arrive whole.
     """
     with store.change() as draft:
-        new_exports = _record_exports(draft, inputs, load)
+        new_exports = _record_exports(draft, exports, load)
         if new_exports.isEmpty():
             return
         arrived = {
-            feed: among(inputs[feed], new_exports.where(F.col("feed") == feed), _EXPORT_KEY)
+            feed: look_up(
+                exports[feed], new_exports.where(F.col("feed") == feed), _EXPORT_KEY, "left_semi"
+            )
             for feed in EXPORTS
         }
-        sheets = {name: inputs[name] for name in ("sku_master_sheet", "sku_mapping_sheet")}
-        mart = Mart({**arrived, **sheets}, uplift)
-        direct_lines = mart.with_products(mart.amazon_lines.unionByName(mart.tiktok_lines))
-        added, touched = run_together(
+        direct = direct_lines(arrived["amazon_settlement"], arrived["tiktok_orders"])
+        with_products = partial(facts.fact_product, mapping=mapping, master=master)
+        added, temu_lines = run_together(
             store.spark,
-            partial(draft.append, FACT_PRODUCT, direct_lines),
-            partial(_absorb_temu_rows, draft, arrived),
+            lambda: draft.append(FACT_PRODUCT, with_products(direct)),
+            lambda: _touched_temu_lines(store, _keep_temu_rows(draft, arrived), master, uplift),
         )
-        temu_lines = mart.with_products(_temu_lines_of(draft, touched, mart))
-        replaced = draft.upsert(FACT_PRODUCT, temu_lines, ORDER_KEY)
-        _update_orders(draft, added.unionByName(replaced), load)
+        renewed = draft.upsert(FACT_PRODUCT, with_products(temu_lines), ORDER_KEY)
+        _update_orders(draft, store, added, renewed, load)
 
 
-def _record_exports(draft: Draft, inputs: Mapping[str, DataFrame], load: int) -> DataFrame:
+def _record_exports(draft: Draft, exports: Mapping[str, DataFrame], load: int) -> DataFrame:
     offered = union_all(
-        inputs[feed].select(F.lit(feed).alias("feed"), *_EXPORT_KEY) for feed in EXPORTS
+        exports[feed].select(F.lit(feed).alias("feed"), *_EXPORT_KEY) for feed in EXPORTS
     ).distinct()
     unseen = not_among(offered, draft.read(APPLIED_EXPORTS), offered.columns)
     return draft.append(APPLIED_EXPORTS, unseen.withColumn("load", F.lit(load)))
 
 
-def _absorb_temu_rows(draft: Draft, arrived: Mapping[str, DataFrame]) -> DataFrame:
-    """Store the new rows of the four Temu feeds, and return the orders that they may change."""
-    entries, batches, links, items = run_together(
+def _keep_temu_rows(draft: Draft, arrived: Mapping[str, DataFrame]) -> _TemuRows:
+    """Store the new rows of the four Temu feeds, cleaned, and return them."""
+    cleaned = {
+        _ORDER_BATCHES: bridge.order_batches(arrived["temu_order_info"]),
+        _WAREHOUSE_LINKS: bridge.warehouse_links(arrived["warehouse_orders"]),
+        _WAREHOUSE_ITEMS: bridge.warehouse_items(arrived["warehouse_products"]),
+    }
+    stored = run_together(
         draft.spark,
-        partial(_absorb_statements, draft, arrived["temu_settlement"]),
-        partial(draft.append, _ORDER_BATCHES, bridge.order_batches(arrived["temu_order_info"])),
-        partial(draft.append, _WAREHOUSE_LINKS, bridge.warehouse_links(arrived["warehouse_orders"])),
-        partial(
-            draft.append, _WAREHOUSE_ITEMS, bridge.warehouse_items(arrived["warehouse_products"])
-        ),
+        partial(_keep_statement_rows, draft, arrived["temu_settlement"]),
+        *(partial(draft.append, table, rows) for table, rows in cleaned.items()),
     )
-    restocked = among(draft.read(_WAREHOUSE_LINKS), items, ["warehouse_order_id"])
-    relinked = links.unionByName(restocked).selectExpr("order_reference_no AS batch_no")
-    reshipped = among(draft.read(_ORDER_BATCHES), relinked, ["batch_no"])
-    orders = union_all(rows.select("order_id") for rows in (entries, batches, reshipped))
-    return materialize(orders.distinct(), "touched-orders")
+    return _TemuRows(*stored)
 
 
-def _absorb_statements(draft: Draft, rows: DataFrame) -> DataFrame:
-    """More rows of a known file are numbered together with those that it already had."""
+def _keep_statement_rows(draft: Draft, rows: DataFrame) -> DataFrame:
+    """More rows of a known file get their order numbers together with those that it already had."""
     known = among(draft.read(_STATEMENT_ROWS), rows, ["source_path"]).select(*rows.columns)
     numbered = statements.with_order_ids(rows.unionByName(known))
     dated = numbered.withColumn("export_month", month_of("exported_at"))
     return draft.upsert(_STATEMENT_ROWS, dated, ["source_path"])
 
 
-def _temu_lines_of(draft: Draft, orders: DataFrame, mart: Mart) -> DataFrame:
-    rows = among(draft.read(_STATEMENT_ROWS), orders, ["order_id"])
-    batches = among(draft.read(_ORDER_BATCHES), orders, ["order_id"])
-    wanted = batches.selectExpr("batch_no AS order_reference_no")
-    links = among(draft.read(_WAREHOUSE_LINKS), wanted, ["order_reference_no"])
-    items = among(draft.read(_WAREHOUSE_ITEMS), links, ["warehouse_order_id"])
-    trail = bridge.order_trail(batches, bridge.warehouse_lines(links, items))
-    entries = statements.net_entries(statements.typed_lines(rows), mart.uplift)
-    components = temu.order_components(entries, bridge.order_shipments(trail), mart.sku_master)
-    return temu.allocated_lines(components)
-
-
-def _update_orders(draft: Draft, touched_lines: DataFrame, load: int) -> None:
-    """Roll the touched orders up again, and store those that are new or came out differently."""
+def _touched_temu_lines(
+    stored: Snapshot, new: _TemuRows, master: DataFrame, uplift: Decimal
+) -> DataFrame:
+    """All lines of the orders that the new rows name, or reach through a batch."""
+    kept = (_STATEMENT_ROWS, _ORDER_BATCHES, _WAREHOUSE_LINKS, _WAREHOUSE_ITEMS)
+    earlier = _TemuRows(*map(stored.read, kept))
+    restocked = among(earlier.links, new.items, ["warehouse_order_id"])
+    relinked = new.links.unionByName(restocked).selectExpr("order_reference_no AS batch_no")
+    reshipped = among(earlier.batches, relinked, ["batch_no"])
+    named = union_all(rows.select("order_id") for rows in (new.statements, new.batches, reshipped))
+    orders = materialize(named.distinct(), "touched-orders")
+
+    def with_earlier(rows: DataFrame, older: DataFrame, wanted: DataFrame) -> DataFrame:
+        return rows.unionByName(among(older, wanted, wanted.columns))
+
+    # A file that gained rows is among the new rows as a whole.
+    other_files = not_among(earlier.statements, new.statements, ["source_path"])
+    rows = with_earlier(new.statements, other_files, orders)
+    batches = with_earlier(new.batches, earlier.batches, orders)
+    their_batches = batches.selectExpr("batch_no AS order_reference_no")
+    links = with_earlier(new.links, earlier.links, their_batches)
+    items = with_earlier(new.items, earlier.items, links.select("warehouse_order_id"))
+
+    shipments = bridge.order_shipments(batches, bridge.warehouse_lines(links, items))
+    entries = statements.net_entries(statements.typed_lines(rows), uplift)
+    return temu.allocated_lines(temu.order_components(entries, shipments, master))
+
+
+def _update_orders(
+    draft: Draft, earlier: Snapshot, added: DataFrame, renewed: DataFrame, load: int
+) -> None:
+    """Roll up the orders with added or renewed lines, and store those that are new or differ."""
+    direct = earlier.read(FACT_PRODUCT).where(F.col("platform") != TEMU)
+    touched = added.unionByName(renewed)
+    orders = facts.fact_order(touched.unionByName(among(direct, added, ORDER_KEY)))
     values = F.struct(*(column for column in FACT_ORDER.columns if column not in ORDER_KEY))
-    current = facts.fact_order(among(draft.read(FACT_PRODUCT), touched_lines, ORDER_KEY))
-    stored = draft.read(TRACKED_ORDERS).select(*ORDER_KEY, "first_load", values.alias("before"))
+    stored = among(earlier.read(TRACKED_ORDERS), touched, ORDER_KEY)
     changed = (
-        look_up(current, stored, ORDER_KEY)
+        look_up(orders, stored.select(*ORDER_KEY, "first_load", values.alias("before")), ORDER_KEY)
         .where(~values.eqNullSafe(F.col("before")))
         .withColumns(
             {"first_load": F.coalesce("first_load", F.lit(load)), "last_changed_load": F.lit(load)}

@@ -81,4 +81,5 @@ def _expand_again(draft: Draft, outdated: DataFrame, lines: DataFrame) -> None:
     if draft.holds(tables.PRODUCT_EXPANDED):
         bundles, master = draft.read(tables.BUNDLE_MAPPING), draft.read(tables.SKU_MASTER)
         draft.take_partitions(tables.PRODUCT_EXPANDED, outdated)
-        draft.append(tables.PRODUCT_EXPANDED, expand_bundles(lines, bundles, master), clustered=True)
+        expanded = expand_bundles(lines, bundles, master)
+        draft.append(tables.PRODUCT_EXPANDED, expanded, clustered=True)

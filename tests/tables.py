@@ -41,10 +41,11 @@ def write_inputs(folder: Path, tables: Tables) -> str:
 
 
 # Deliberately damaged spellings, mixed with good ones.
-_BLANKS = [None, "", " ", "\t　"]
+_BLANKS = [None, "", " ", "\t\u3000"]
 _MONEY = [
-    *("12.34", "5", "7.5", "19.99", "0", "-3.2", "$1,234.50", "(12.30)", "　￥8", "1e1", ".5"),
-    *("+3.", "0.004", "-0.009", "0.01", "0.0000005", "1.2345675", "(-5)", "NaN", "€5", "1e10", "５"),
+    *("12.34", "5", "7.5", "19.99", "0", "-3.2", "$1,234.50", "(12.30)", "\u3000￥8"),
+    *("1e1", ".5", "+3.", "0.004", "-0.009", "0.01", "0.0000005", "1.2345675"),
+    *("(-5)", "NaN", "€5", "1e10", "５"),
 ]
 _QUANTITIES = ["1", "1", "2", "3", "0", "-1", "0.333333", "2.5", " 4 ", "1,000", "two", "1e-7"]
 _TIMES = [
@@ -69,7 +70,8 @@ def awkward_tables(seed: int = 0, rows: int = 160) -> dict[str, list[dict]]:
     parcels = [f"W{number}" for number in range(rows // 6)] + [" W1", "B1"]
 
     def batch_list() -> str:
-        return rng.choice(["，", "批次", " / ", "　"]).join(rng.choices(batches, k=rng.randrange(4)))
+        separator = rng.choice(["，", "批次", " / ", "\u3000"])
+        return separator.join(rng.choices(batches, k=rng.randrange(4)))
 
     def table(count: int, blank_share: float = 0.12, **pools: Sequence[str]) -> list[dict]:
         return [
@@ -176,5 +178,5 @@ def _place(rows: list[dict], rng: random.Random, in_files: bool) -> None:
         row["row_no"] = row_no = row_no + rng.choice([1, 1, 2, 40_000])
         if in_files:
             row["source_path"] = f"raw_data/{rng.choice(_FILES)}"
-            row["exported_at"] = datetime(2026, 1, 1) + timedelta(days=rng.choice([-45, 0, 46, 160]))
+            row["exported_at"] = datetime(2026, 1, 1) + timedelta(rng.choice([-45, 0, 46, 160]))
     rng.shuffle(rows)

@@ -19,12 +19,12 @@ def evaluate(spark, columns: str, rows: list[tuple], expression) -> list:
 
 
 READINGS = {
-    text.strip: {None: "", "\t a b\xa0　\n": "a b", "a\n": "a", "​a": "​a", " ": ""},
+    text.strip: {None: "", " ": "", "\t a b\xa0\u3000\n": "a b", "a\n": "a", "\u200ba": "\u200ba"},
     text.base_name: {"a/b c/d.csv": "d.csv", "d.csv": "d.csv", "a/": ""},
     amounts.money: {
         "$1,234.50": Decimal("1234.5"),
         "(12.30)": Decimal("-12.3"),
-        "　￥8": 8,
+        "\u3000￥8": 8,
         "$ 5": 5,
         "1e3": 1000,
         "-0.0000005": -MILLIONTH,
@@ -43,16 +43,17 @@ READINGS = {
         "Jun 30, 2026 11:23:39 PM PDT": datetime(2026, 6, 30, 23, 23, 39),
         "mar 04, 2025 12:02:03 am gmt": datetime(2025, 3, 4, 0, 2, 3),
         "3/8/2026 2:30:00 AM": datetime(2026, 3, 8, 2, 30),
-        "　03/04/2025 13:02\t": datetime(2025, 3, 4, 13, 2),
+        "\u300003/04/2025 13:02\t": datetime(2025, 3, 4, 13, 2),
         "2025-03-04t13:02:03+08:00": datetime(2025, 3, 4, 13, 2, 3),
         "2025/3/4": datetime(2025, 3, 4),
         "2024-2-29 1:02:03 UTC": datetime(2024, 2, 29, 1, 2, 3),
         "1678-1-1": datetime(1678, 1, 1),
         "12/31/2261": datetime(2261, 12, 31),
-        **dict.fromkeys(["1677-12-31", "2262-1-1", "2025-2-29", "13/4/2025", "2025-3/4", "45720.5"]),
+        **dict.fromkeys(["1677-12-31", "2262-1-1", "2025-2-29", "13/4/2025", "2025-3/4"]),
         **dict.fromkeys(["3/4/2025 0:02:03 PM", "3/4/2025 13:02:03 PM", "3/4/2025 1:02 PM"]),
         **dict.fromkeys(["2025-3-4 24:00", "2025-3-4 1:02:60", "2025-3-4  UTC", "2025-3-4 CET"]),
         **dict.fromkeys(["Sept 4, 2025 1:02:03 PM", "2025-03-04 13:02:03Z", "2025-3", "", None]),
+        **dict.fromkeys(["45720.5", "########", "2025年3月4日"]),
     },
     times.month_in: {" 2025-3 ": "2025-03", "6/15/2025": "2025-06", "2025-13": None, "soon": None},
     states.state_code: {
@@ -80,7 +81,10 @@ READINGS = {
     },
     catalog.platform_name: {"tik tok": "TikTok", "AMAZON\t": "Amazon", " eBay ": "eBay", None: ""},
     catalog.channel_name: {"TIKTOK": "TikTok", " own webSHOP-2go": "Own Webshop-2Go"},
-    catalog.mix_label: {"Lime": "Lime", **dict.fromkeys([None, "", "OTHER", "nan"], "Unmapped SKU")},
+    catalog.mix_label: {
+        "Lime": "Lime",
+        **dict.fromkeys([None, "", "OTHER", "nan"], "Unmapped SKU"),
+    },
 }
 
 
@@ -92,22 +96,23 @@ def test_spellings(spark, read):
 
 
 def test_every_state_name_gives_a_code_that_stays_the_same(spark):
-    spellings = {name: code for code, names in states.STATE_NAMES.items() for name in (code, *names)}
-    codes = evaluate(spark, "cell string", [(name,) for name in spellings], states.state_code("cell"))
-    assert codes == list(spellings.values())
+    known = [(name, code) for code, names in states.STATE_NAMES.items() for name in (code, *names)]
+    codes = evaluate(spark, "cell string, code string", known, states.state_code("cell"))
+    assert codes == [code for _, code in known]
     assert len(set(codes)) == 51
 
 
 def test_titles(spark):
     titles = {
         ("M1", "sea_SALT", "90g"): "Sea Salt 90g",
-        ("M1", " sweet-onion　dip", "2  x 40G"): "Sweet-onion Dip 2 x 40G",
+        ("M1", " sweet-onion\u3000dip", "2  x 40G"): "Sweet-onion Dip 2 x 40G",
         ("M1", "sea_salt", " "): "Unmapped SKU",
         ("M1", None, "90g"): "Unmapped SKU",
         (" Unknown", "lime", "90g"): "Unmapped SKU",
         ("M1", "_", "Other"): "Unmapped SKU",
     }
-    columns, title = "sku string, flavor string, pack string", catalog.sku_title("sku", "flavor", "pack")
+    columns = "sku string, flavor string, pack string"
+    title = catalog.sku_title("sku", "flavor", "pack")
     assert evaluate(spark, columns, list(titles), title) == list(titles.values())
 
 
@@ -126,8 +131,8 @@ def test_shares_are_rounded_once(spark, cases):
     def exact(whole, weight, weights, parts):
         part = Fraction(weight) / Fraction(weights) if weights > 0 else Fraction(1, parts)
         share = Fraction(whole) * part
-        with localcontext(prec=80):
-            rounded = (Decimal(share.numerator) / share.denominator).quantize(MILLIONTH, ROUND_HALF_UP)
+        with localcontext(prec=80, rounding=ROUND_HALF_UP):
+            rounded = (Decimal(share.numerator) / share.denominator).quantize(MILLIONTH)
         return rounded if abs(rounded) >= amounts.ONE_CENT else 0
 
     cases = [case for case in cases if abs(exact(*case)) < 10**22]

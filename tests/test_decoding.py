@@ -12,7 +12,7 @@ from tests.files import csv_file, workbook
 @given(st.lists(st.lists(st.text('a,"\r\n\x00 é订 '), max_size=5), max_size=6))
 def test_any_cells_survive_a_csv_round_trip(rows):
     rows = [[*cells, "end"] for cells in rows]
-    assert read_sheets("a.csv", csv_file(rows))[0].rows == list(enumerate(rows, start=1))
+    assert list(read_sheets("a.csv", csv_file(rows))[0].rows) == list(enumerate(rows, start=1))
 
 
 @pytest.mark.parametrize(
@@ -25,12 +25,19 @@ def test_any_cells_survive_a_csv_round_trip(rows):
     ],
 )
 def test_the_encoding_is_detected(text, written, detected):
-    assert read_sheets("A.CSV", csv_file([[text]], written)) == [Sheet(None, detected, [(1, [text])])]
+    (sheet,) = read_sheets("A.CSV", csv_file([[text]], written))
+    assert (sheet.name, sheet.encoding, list(sheet.rows)) == (None, detected, [(1, [text])])
 
 
 def test_empty_records_are_counted_but_not_returned():
     (sheet,) = read_sheets("a.csv", b'note\n\n,,\r\n,a\rb, ,,\n"' + b"x" * 200_000 + b'"')
-    assert sheet.rows == [(1, ["note"]), (4, ["", "a\rb", " "]), (5, ["x" * 200_000])]
+    assert list(sheet.rows) == [(1, ["note"]), (4, ["", "a\rb", " "]), (5, ["x" * 200_000])]
+
+
+@settings(database=None)
+@given(st.lists(st.sampled_from([b'"', b",", b"\r", b"\n", b"a", b"\x00", b"\x81", b"\xff"])))
+def test_broken_quoting_never_stops_a_csv_file(pieces):
+    assert all(cells for _, cells in read_sheets("a.csv", b"".join(pieces))[0].rows)
 
 
 def test_workbook_cells_are_read_as_stored_except_dates():

@@ -142,11 +142,12 @@ def test_order_lists_without_a_key_are_listed_and_show_up_as_layouts(spark, tmp_
 
 def test_hand_kept_sheets_follow_their_own_header_rules(spark, tmp_path):
     master = [["Products"], ["商品编码", " ERP_SKU", "外箱规格", "上架状态"], ["A", "B", "12", "on"]]
+    targets = [["Month", "channel", "target_rmb", "target_usd"], ["a", "b", "c", "d"]]
     files = {
         "config/sku master.xlsx": workbook({"Items": master}),
         "config/sku_old.csv": csv_file([["erp_sku"], ["stale"]]),
         "config/sku mapping.csv": csv_file([["Platform", "erp_sku "], ["Temu", " A"]]),
-        "config/target.csv": csv_file([["Month", "channel", "target_rmb", "target_usd"], list("abcd")]),
+        "config/target.csv": csv_file(targets),
     }
     data_dir = as_table(tmp_path, files)
     items = ingest.sku_master_file_ingest(spark, data_dir)
@@ -218,5 +219,5 @@ def test_a_mart_built_from_a_real_folder_equals_one_built_from_its_rows(spark, t
 def test_every_sample_file_is_either_read_or_accounted_for(spark, sample_dir):
     paths = pq.read_table(f"{sample_dir}/export_files.parquet")["source_path"].to_pylist()
     accounts = (ingest.export_headers, ingest.dimension_file_pick, ingest.skipped_files)
-    known = {row for job in accounts for row in rows_of(job(spark, sample_dir).select("source_path"))}
-    assert known == {(path,) for path in paths}
+    known = {row.source_path for job in accounts for row in job(spark, sample_dir).collect()}
+    assert known == set(paths)

@@ -13,7 +13,7 @@ STATED = [name for name in jobs() if sql.exists(name)]
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected jobs' results. They are computed side by side, as each leaves most cores idle."""
+    """The selected jobs' results, computed side by side because each leaves most cores idle."""
 
     def run(name: str, data_dir: str):
         result = jobs()[name](spark, data_dir)

@@ -39,7 +39,10 @@ def example_dir(tmp_path_factory) -> str:
         ),
         "warehouse_orders": _records("order_reference_no warehouse_order_id", ("B1", "W1")),
         "warehouse_products": _records(
-            "warehouse_order_id erp_sku quantity", ("W1", "A.0", None), ("W1", "B", "3"), ("W1", "B", "7")
+            "warehouse_order_id erp_sku quantity",
+            ("W1", "A.0", None),
+            ("W1", "B", "3"),
+            ("W1", "B", "7"),
         ),
         "amazon_settlement": _records(
             "order_id date_time order_state sku quantity product_sales promotional_rebates",
@@ -57,7 +60,9 @@ def example_dir(tmp_path_factory) -> str:
             ("Amazon", "KIT", "KIT", "B", None),
         ),
         "target_sheet": _records(
-            "target_month platform target_gmv", ("2026-6", "amazon", "200"), ("2026-6", "TikTok", "300")
+            "target_month platform target_gmv",
+            ("2026-6", "amazon", "200"),
+            ("2026-6", "TikTok", "300"),
         ),
     }
     return write_inputs(tmp_path_factory.mktemp("example"), example)
@@ -83,7 +88,8 @@ def test_a_mapping_names_the_product_but_does_not_override_a_code(spark, example
 
 def test_expansion_repeats_bundle_money_and_allocation_splits_it(spark, example_dir):
     example = Mart.read(spark, example_dir)
-    for rows, sales in [(example.product_expanded, (30, 30)), (example.product_allocated, (20, 10))]:
+    cases = [(example.product_expanded, (30, 30)), (example.product_allocated, (20, 10))]
+    for rows, sales in cases:
         parts = rows.where("is_bundle").select("master_sku", "analysis_quantity", tables.GMV)
         assert rows_of(parts) == [("MA", 4, sales[0]), ("MB", 2, sales[1])]
 
@@ -98,11 +104,9 @@ def test_a_card_without_orders_hides_its_target_and_undated_orders_stay(spark, e
 
 
 def test_the_quadrant_falls_back_to_quantity_without_margins(spark, example_dir):
-    placed = reports.product_quadrant(spark, example_dir).select("master_sku", "y_measure", "quadrant")
-    assert_same_rows(
-        placed,
-        [("MA", "quantity", "low_high"), ("MB", "quantity", "low_high"), (None, "quantity", "high_low")],
-    )
+    placed = reports.product_quadrant(spark, example_dir).where("y_measure = 'quantity'")
+    expected = [("MA", "low_high"), ("MB", "low_high"), (None, "high_low")]
+    assert_same_rows(placed.select("master_sku", "quadrant"), expected)
 
 
 def test_a_stopped_build_counts_as_absent_and_a_complete_one_is_only_read(
@@ -132,8 +136,10 @@ def test_a_stopped_build_counts_as_absent_and_a_complete_one_is_only_read(
 def test_a_rebuild_replaces_the_mart_and_absent_inputs_are_empty(spark, example_dir, tmp_path):
     mart_dir, only_tiktok = str(tmp_path / "mart"), tmp_path / "inputs"
     write_table(only_tiktok / "tiktok_orders.parquet", "tiktok_orders", [{"order_id": "T1"}])
+    (only_tiktok / "amazon_settlement.parquet").mkdir()
     mart.build_mart(spark, example_dir, mart_dir)
-    counts = dict(rows_of(mart.build_mart(spark, str(only_tiktok), mart_dir)["table_name", "row_count"]))
+    totals = mart.build_mart(spark, str(only_tiktok), mart_dir)
+    counts = dict(rows_of(totals.select("table_name", "row_count")))
     assert [counts[table.name] for table in tables.MART_TABLES] == [1, 1, 1, 0, 0, 0, 0, 1, 5]
 
 

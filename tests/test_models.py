@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.mart.graph import Mart
@@ -18,8 +19,8 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.tables import frame
 
 
-def _tripled_from(day: str, column: str):
-    return F.expr(f"if(date(order_date) >= '{day}', 3 * {column}, {column})")
+def _tripled_from(day: str, fact: DataFrame, column: str) -> DataFrame:
+    return fact.withColumn(column, F.expr(f"{column} * if(date(order_date) >= '{day}', 3, 1)"))
 
 
 def test_demand_forecast_beats_last_week_without_seeing_ahead(spark, sample_dir, sample_expected):
@@ -37,7 +38,7 @@ def test_demand_forecast_beats_last_week_without_seeing_ahead(spark, sample_dir,
     assert sum(abs(float(actual) - units) for *_, actual, _, units in forecast) < naive_error
 
     expanded = Mart.read(spark, sample_dir).product_expanded
-    boom = expanded.withColumn("analysis_quantity", _tripled_from("2026-06-01", "analysis_quantity"))
+    boom = _tripled_from("2026-06-01", expanded, "analysis_quantity")
     again = rows_of(demand.forecast_demand(boom, date(2026, 6, 1)))
     assert [row[4] for row in again] == [row[4] for row in forecast]
 
@@ -54,10 +55,10 @@ def test_month_end_forecast_is_near_and_does_not_see_ahead(spark, sample_dir, sa
     actual, target, run_rate, predicted = np.array([row[3:7] for row in forecast], float).T
     allowed = max(1.25 * abs(run_rate - actual).sum(), 0.1 * actual.sum())
     assert abs(predicted - actual).sum() <= allowed
-    assert [row[7] for row in forecast] == [p >= t if t else None for p, t in zip(predicted, target)]
+    assert [row[7] for row in forecast] == list(np.where(target != 0, predicted >= target, None))
 
     mart = Mart.read(spark, sample_dir)
-    boom = mart.fact_order.withColumn(GMV, _tripled_from("2026-03-16", GMV))
+    boom = _tripled_from("2026-03-16", mart.fact_order, GMV)
     again = rows_of(month_end.forecast_month_end(boom, mart.target_table, ["2026-03"]))
     assert [row[6] for row in again] == [row[6] for row in forecast if row[1] == "2026-03"]
 
@@ -88,7 +89,8 @@ def test_models_cope_with_odd_rows(spark, awkward_dir, awkward_expected):
     )
     assert_same_rows([row[:4] for row in scored], orders)
     assert all(0 < row[4] < 1 for row in scored)
-    assert all(0 <= row[4] < math.inf for row in rows_of(models.sku_demand_forecast(spark, awkward_dir)))
+    weeks = rows_of(models.sku_demand_forecast(spark, awkward_dir))
+    assert weeks and all(0 <= row[4] < math.inf for row in weeks)
     months = rows_of(models.month_end_forecast(spark, awkward_dir))
     assert len(months) == 18 and all(math.isfinite(row[6]) for row in months)
 

@@ -76,7 +76,8 @@ def test_each_file_is_loaded_once(spark, tmp_path, monkeypatch):
         if number == 0:
             _crash(streams.stream_file_ingest, spark, landing, output_dir, monkeypatch, True)
 
-    assert rows_of(streams.stream_file_ingest(spark, str(landing), output_dir, files_per_batch=1)) == [
+    loaded = streams.stream_file_ingest(spark, str(landing), output_dir, files_per_batch=1)
+    assert rows_of(loaded) == [
         ("raw_data/amazon.csv", "Amazon", 2, 1, 3, 6),
         ("raw_data/copy of amazon.csv", "Amazon", 2, 1, 3, 6),
         ("raw_data/tiktok.xlsx", "TikTok", 1, 1, 3, 0),

@@ -53,17 +53,21 @@ def test_a_late_warehouse_item_reaches_its_order_even_after_a_stopped_load(
     later = {"exported_at": datetime(2026, 8, 1)}
     late = {
         "amazon_settlement": [{"order_id": "A1"}, {"order_id": "A1", **later}],
-        "warehouse_products": [{"warehouse_order_id": "W1", "erp_sku": "A", "quantity": "5", **later}],
+        "warehouse_products": [
+            {"warehouse_order_id": "W1", "erp_sku": "A", "quantity": "5", **later}
+        ],
     }
     store = Store(spark, str(tmp_path / "facts"))
-    refresh.apply_load(store, InputTables(spark, write_inputs(tmp_path / "early", early)), 1)
+    first = Mart.read(spark, write_inputs(tmp_path / "early", early))
+    sheets = (first.sku_mapping, first.sku_master)
+    refresh.apply_load(store, first.inputs, *sheets, 1)
     late_inputs = InputTables(spark, write_inputs(tmp_path / "late", late))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "_update_orders", stop)
-        refresh.apply_load(store, late_inputs, 2)
+        refresh.apply_load(store, late_inputs, *sheets, 2)
     assert refresh.last_load(store) == 1
 
-    refresh.apply_load(store, late_inputs, 2)
+    refresh.apply_load(store, late_inputs, *sheets, 2)
     orders = store.read(refresh.TRACKED_ORDERS)
     assert rows_of(orders["order_id", "quantity", "aov", "first_load", "last_changed_load"]) == [
         ("A1", 2, 0, 1, 2),
@@ -91,7 +95,8 @@ def test_restating_a_month_changes_it_in_every_fact_and_nothing_else(spark, awkw
     lower = Expected(awkward_dir).need("temu_net_settlement")
     netting = sql.query_text("temu_net_settlement").replace("1.25", "1.2")
     lower.connection.execute(f"CREATE OR REPLACE TABLE temu_net_settlement AS {netting}")
-    usual, chosen = Expected(awkward_dir), "coalesce(platform = 'Temu' AND month = '2026-03', false)"
+    usual = Expected(awkward_dir)
+    chosen = "coalesce(platform = 'Temu' AND month = '2026-03', false)"
 
     mart.build_mart(spark, awkward_dir, str(tmp_path))
     files = set(Store(spark, str(tmp_path)).read(tables.FACT_PRODUCT).inputFiles())
