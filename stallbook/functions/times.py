@@ -1,5 +1,6 @@
 """Order times as the wall clock showed them. No zone, offset or session setting shifts them."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
@@ -7,48 +8,68 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import ColumnOrName, as_column, read_match, reusable, whole_cell
 
-_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"  # 1678 to 2261
-_CLOCK_12 = r" \d\d?:\d\d:\d\d [AP]M"
+_YEAR = r"(?:2[01]\d\d|167[89]|16[89]\d|1[7-9]\d\d|22[0-5]\d|226[01])"  # 1678 to 2261
+_CLOCK_12 = r" (?:0?[1-9]|1[0-2]):\d\d:\d\d [AP]M"
 _CLOCK_24 = r"(?: \d\d?:\d\d(?::\d\d)?)?"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)?"
 _ZONE = r"(?: (?:[ECMP][SD]T|UTC|GMT))?"
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
-# Each accepted format, and the shape of the cells it applies to. A parser that fails is slow, so
-# a cell reaches only the parser whose shape it has.
-_TIME_FORMS = {
-    "MMM d, yyyy h:mm:ss a": rf"([a-z]{{3}} \d\d?, {_YEAR}{_CLOCK_12})",
-    "yyyy-M-d[ H:mm[:ss]]": rf"({_YEAR}-\d\d?-\d\d?{_CLOCK_24})",
-    "M/d/yyyy h:mm:ss a": rf"(\d\d?/\d\d?/{_YEAR}{_CLOCK_12})",
-    "M/d/yyyy[ H:mm[:ss]]": rf"(\d\d?/\d\d?/{_YEAR}{_CLOCK_24})",
-    "yyyy/M/d[ H:mm[:ss]]": rf"({_YEAR}/\d\d?/\d\d?{_CLOCK_24})",
-    "yyyy-M-d'T'H:mm:ss": rf"({_YEAR}-\d\d?-\d\d?T\d\d?:\d\d:\d\d)(?:Z|[+-]\d\d:\d\d)?",
-}
 
+def _iso(text: Column) -> Column:
+    return text.try_cast("timestamp_ntz")
 
-def _parse(cell: ColumnOrName, time_format: str, shape: str) -> Column:
-    """A cell of the given shape as an instant in UTC, where no hour is missing or repeated."""
-    return read_match(
-        cell,
-        "(?i)" + whole_cell(shape),
-        lambda text: F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{time_format}X")),
-    )
+
+def _year_first(text: Column) -> Column:
+    return _iso(F.replace(F.upper(text), F.lit("/"), F.lit("-")))
+
+
+def _month_first(text: Column) -> Column:
+    return _iso(F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2"))
+
+
+def _month_named(text: Column) -> Column:
+    month = F.find_in_set(F.lower(text.substr(1, 3)), F.lit(_MONTH_NAMES))
+    year_month_day = F.concat_ws("-", F.lit("$2"), month, F.lit("$1"))
+    return _iso(F.regexp_replace(text, r"^... (\d+), (\d+)", year_month_day))
 
 
-def _on_utc_clock(instant: Column) -> Column:
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), start_of(date(1970, 1, 1)))
+def _am_pm(read: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Make a reader take a 12-hour clock, on which each half of the day begins at 12."""
+
+    def read_with_half(text: Column) -> Column:
+        halves = F.upper(text).endswith("PM").cast("int") - text.contains(" 12:").cast("int")
+        return read(F.left(text, F.length(text) - 3)) + halves * F.expr("INTERVAL 12 HOURS")
+
+    return read_with_half
+
+
+# Each accepted form, and how it is rearranged for Spark's cast. Unlike parsing by format, the cast
+# involves no time zone and no parser setting.
+_TIME_FORMS = {
+    rf"([a-z]{{3}} \d\d?, {_YEAR}{_CLOCK_12})": _am_pm(_month_named),
+    rf"({_YEAR}(?:-\d\d?-|/\d\d?/)\d\d?{_CLOCK_24})": _year_first,
+    rf"(\d\d?/\d\d?/{_YEAR}{_CLOCK_12})": _am_pm(_month_first),
+    rf"(\d\d?/\d\d?/{_YEAR}{_CLOCK_24})": _month_first,
+    rf"({_YEAR}-\d\d?-\d\d?T\d\d?:\d\d:\d\d){_OFFSET}": _year_first,
+}
 
 
 @reusable
 def wall_clock(cell: ColumnOrName) -> Column:
     """The time in a cell, in any marketplace's form; month precedes day. Else null."""
-    attempts = (_parse(cell, form, shape + _ZONE) for form, shape in _TIME_FORMS.items())
-    return _on_utc_clock(F.coalesce(*attempts))
+    attempts = (
+        read_match(cell, "(?i)" + whole_cell(form + _ZONE), read)
+        for form, read in _TIME_FORMS.items()
+    )
+    return F.coalesce(*attempts)
 
 
 @reusable
 def month_in(cell: ColumnOrName) -> Column:
     """The month that a cell names, as a time within it or like '2025-3'. Else null."""
-    bare_month = _parse(cell, "yyyy-M", rf"({_YEAR}-\d\d?)")
-    return month_of(F.coalesce(_on_utc_clock(bare_month), wall_clock(cell)))
+    bare_month = read_match(cell, whole_cell(rf"({_YEAR}-\d\d?)"), _iso)
+    return month_of(F.coalesce(bare_month, wall_clock(cell)))
 
 
 def day_of(time: ColumnOrName) -> Column:

@@ -1,8 +1,10 @@
-"""Plain and slow versions of the graph, text and set algorithms, to test the real ones against."""
+"""Plain and slow versions of the library's algorithms, to test the real ones against."""
 
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
-from itertools import combinations
+from itertools import combinations, zip_longest
+
+from stallbook.sources.decoding import Sheet
 
 
 def components(edges: Iterable[tuple[Hashable, Hashable]]) -> list[set]:
@@ -41,3 +43,31 @@ def subset_counts(baskets: Iterable[Iterable], max_size: int) -> Counter:
         for size in range(1, max_size + 1)
         for subset in combinations(sorted(basket), size)
     )
+
+
+def feed_sheets(role: str, sheets: list[Sheet]) -> dict[str, Sheet]:
+    """The sheet that each feed of a file is read from."""
+    if role != "warehouse":
+        return {role: sheets[0]}
+    tabs = [sheet for sheet in sheets if sheet.name is not None]
+    choices = {
+        "warehouse_orders": sorted(tabs, key=lambda s: (s.name != "Sheet1", "订单" not in s.name)),
+        "warehouse_products": [s for s in tabs if "商品" in s.name or "product" in s.name.lower()],
+    }
+    return {feed: found[0] for feed, found in choices.items() if found}
+
+
+def header(feed: str, in_workbook: bool, rows: dict[int, list[str]]) -> tuple[int, list[str]]:
+    """The header row and the headers of a feed's sheet."""
+    stripped = {number: [cell.strip() for cell in cells] for number, cells in rows.items()}
+    if feed == "temu_settlement" and in_workbook:
+        title, headers = "", []
+        for upper, lower in zip_longest(stripped.get(1, []), stripped.get(2, []), fillvalue=""):
+            title = upper or title
+            headers.append(f"{title} {lower}".strip())
+        return 2, headers
+    for number, cells in stripped.items():
+        marked = {"order id", "sku", "product sales"} & {cell.lower() for cell in cells}
+        if feed == "amazon" and number <= 20 and marked:
+            return number, cells
+    return min(stripped.items())

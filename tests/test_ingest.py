@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 
@@ -9,8 +10,10 @@ from stallbook.mart.tables import MART_TABLES
 from stallbook.plans import ingest
 from stallbook.schemas import SHEETS
 from stallbook.sources import layouts
-from stallbook.sources.ingest import SKIPPED_FILES
+from stallbook.sources.decoding import UnreadableFileError, read_sheets
+from stallbook.sources.ingest import SKIPPED_FILES, find_files, ingest_files
 from stallbook.storage.store import Store
+from tests import brute_force
 from tests.comparing import Expected, assert_same_rows, rows_of
 from tests.files import as_folder, as_table, csv_file, workbook
 from tests.tables import EXPORT_TIME, awkward_tables, write_inputs
@@ -221,3 +224,40 @@ def test_every_sample_file_is_either_read_or_accounted_for(spark, sample_dir):
     accounts = (ingest.export_headers, ingest.dimension_file_pick, ingest.skipped_files)
     known = {row.source_path for job in accounts for row in job(spark, sample_dir).collect()}
     assert known == set(paths)
+
+
+def test_sample_files_give_the_rows_that_plain_python_finds(spark, sample_dir, sample_expected):
+    roles = {path: role for path, _, _, role, _ in sample_expected.table("file_routing")}
+    feeds = {feed.name: feed for feed in layouts.FEEDS}
+    headers, expected = [], defaultdict(list)
+    for file in pq.read_table(f"{sample_dir}/export_files.parquet").to_pylist():
+        path, sheets = file["source_path"], {}
+        if roles[path] not in ("ignored", "unknown"):
+            with suppress(UnreadableFileError):
+                sheets = brute_force.feed_sheets(roles[path], read_sheets(path, file["file_bytes"]))
+        for name, sheet in sheets.items():
+            if rows := dict(sheet.rows):
+                header_row, cells = brute_force.header(name, sheet.name is not None, rows)
+                headers.append((path, name, sheet.name, header_row, cells))
+                below = {number: row for number, row in rows.items() if number > header_row}
+                expected[name] += [(path, *row) for row in _fields(feeds[name], cells, below)]
+
+    assert_same_rows(ingest.export_headers(spark, sample_dir), headers)
+    tables = ingest_files(find_files(spark, sample_dir)).tables
+    for feed in layouts.FEEDS:
+        assert expected[feed.name]
+        assert_same_rows(tables[feed.table], expected[feed.name])
+
+
+def _fields(feed: layouts.Feed, headers: list[str], rows: dict[int, list[str]]) -> list[tuple]:
+    lower = [header.lower() for header in headers]
+    columns = {
+        field: next((lower.index(name.lower()) for name in names if name.lower() in lower), None)
+        for field, names in feed.headers.items()
+    }
+    if any(columns[field] is None for field in feed.required):
+        return []
+    return [
+        (number, *(dict(enumerate(cells)).get(column) or None for column in columns.values()))
+        for number, cells in rows.items()
+    ]
