@@ -19,7 +19,11 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column makes building plans several times slower.
+}
+
+# These can't be changed once a session has started.
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every column makes building plans slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One mart build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,9 +32,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by `settings`."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("stallbook").config(map=chosen).getOrCreate()
+    """A session with the recommended settings, unless `settings` or the cluster say otherwise."""
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("stallbook").config(map=chosen).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

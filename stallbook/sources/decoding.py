@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from datetime import datetime, timedelta
 from string import ascii_uppercase
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 # Built-in number formats that show a date or time, including those of East Asian locales.
@@ -52,12 +52,16 @@ class UnreadableFileError(Exception):
     """The content is not what the file's name promises."""
 
 
-def read_sheets(path: str, content: bytes) -> list[Sheet]:
-    """All sheets of a file, in tab order. Damage anywhere makes a whole workbook unreadable."""
+def read_sheets(path: str, file: BinaryIO) -> list[Sheet]:
+    """All sheets of a file, in tab order. Damage anywhere makes a whole workbook unreadable.
+
+    A CSV file may be of any size: its rows are read as they are asked for, while it is open.
+    """
     if path.lower().endswith(".csv"):
-        return [_read_csv(content)]
+        return [_read_csv(file)]
+    content = file.read()
     try:
-        return _Workbook(content).sheets()
+        return _Workbook(content).sheets() if content else []
     except _DAMAGE as damage:
         raise UnreadableFileError(f"{type(damage).__name__}: {damage}") from damage
 
@@ -70,29 +74,34 @@ def _filled(rows: Iterator[NumberedRow]) -> Iterator[NumberedRow]:
             yield row_no, cells
 
 
-def _encoding_of(content: bytes) -> str:
+def _encoding_of(file: BinaryIO, start: int) -> str:
     for encoding in ("utf-8", "gb18030"):
+        file.seek(start)
+        decoder = codecs.getincrementaldecoder(encoding)()
         with suppress(UnicodeDecodeError):
-            content.decode(encoding)
+            while block := file.read(1 << 20):
+                decoder.decode(block)
+            decoder.decode(b"", final=True)
             return encoding
     return "latin1"
 
 
-def _read_csv(content: bytes) -> Sheet:
-    """Any bytes are some CSV file, so its rows can be read as they are needed."""
-    content = content.removeprefix(codecs.BOM_UTF8)
-    encoding = _encoding_of(content)
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding, newline="\n")
-    csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    if content.count(b"\r") == content.count(b"\r\n"):
-        records = csv.reader(lines)
-    else:
-        # Only LF and CRLF end a record, but the csv module would also end one at a lone CR.
-        hidden = csv.reader(_LONE_CARRIAGE_RETURN.sub(_STAND_IN, line) for line in lines)
-        records = ([cell.replace(_STAND_IN, "\r") for cell in cells] for cells in hidden)
+def _read_csv(file: BinaryIO) -> Sheet:
+    start = len(codecs.BOM_UTF8) if file.read(3) == codecs.BOM_UTF8 else 0
+    encoding = _encoding_of(file, start)
+    file.seek(start)
+    records = _records(io.TextIOWrapper(file, encoding, newline="\n"))
     return Sheet(None, encoding, _filled(enumerate(records, start=1)))
 
 
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """Only LF and CRLF end a record, so a lone CR is hidden from the csv module."""
+    csv.field_size_limit(2**31 - 1)
+    for cells in csv.reader(_LONE_CARRIAGE_RETURN.sub(_STAND_IN, line) for line in lines):
+        hides_some = _STAND_IN in "".join(cells)
+        yield [cell.replace(_STAND_IN, "\r") for cell in cells] if hides_some else cells
+
+
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:

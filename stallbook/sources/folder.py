@@ -4,11 +4,13 @@ Spark's own file sources skip names that begin with '_', which exports do have.
 and read the folder through Arrow's file systems, which cover mounted disks, HDFS, S3 and GCS.
 """
 
+import io
 import os
 import posixpath
 import sys
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -59,7 +61,7 @@ def _descend(
     root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder with what it holds."""
-    file_system, base = _open(root)
+    file_system, base = _file_system(root)
     for batch in batches:
         entries = batch.to_pylist()
         yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
@@ -77,12 +79,12 @@ def _descend(
             yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
 
 
-def read_file(folder: str, source_path: str) -> bytes:
-    """The content of one listed file."""
-    file_system, base = _open(folder)
-    with file_system.open_input_file(posixpath.join(base, source_path)) as file:
-        return file.readall()
+def open_file(folder: str, source_path: str) -> BinaryIO:
+    """Open one listed file. It is fetched in large blocks, as remote storage needs."""
+    file_system, base = _file_system(folder)
+    file = file_system.open_input_file(posixpath.join(base, source_path))
+    return io.BufferedReader(file, buffer_size=8 << 20)

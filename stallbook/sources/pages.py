@@ -4,9 +4,12 @@ With the top at hand, Spark finds a page's header and picks its columns without
 to their file. Ingest therefore decodes each file once, needs no shuffle and also works on streams.
 """
 
+import io
 import sys
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import batched, chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,8 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stallbook.operators.sizing import spread_if_small
 from stallbook.sources import decoding
-from stallbook.sources.decoding import UnreadableFileError, read_sheets
-from stallbook.sources.folder import read_file
+from stallbook.sources.decoding import Sheet, UnreadableFileError, read_sheets
+from stallbook.sources.folder import open_file
 
 # A header is looked for in this many rows at the top of a sheet.
 HEADER_SEARCH_ROWS = 20
@@ -73,19 +76,28 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _pages_of(listed: dict) -> Iterator[dict]:
     path = listed["source_path"]
-    file = {"source_path": path, "exported_at": listed["exported_at"], "first_page": True}
-    try:
-        content = read_file(listed["folder"], path) if "folder" in listed else listed["file_bytes"]
-        sheets = read_sheets(path, content) if content else []
-    except (UnreadableFileError, FileNotFoundError, PermissionError) as error:
-        yield {**file, "problem": f"unreadable ({error})"}
-        return
+    about = {"source_path": path, "exported_at": listed["exported_at"], "first_page": True}
+    with ExitStack() as closing:
+        try:
+            sheets = read_sheets(path, closing.enter_context(_open(listed)))
+        except (UnreadableFileError, FileNotFoundError, PermissionError) as error:
+            yield about | {"problem": f"unreadable ({error})"}
+        else:
+            yield from (about | page for page in _paginate(sheets))
+
+
+def _open(listed: dict) -> BinaryIO:
+    if "folder" in listed:
+        return open_file(listed["folder"], listed["source_path"])
+    return io.BytesIO(listed["file_bytes"])
+
+
+def _paginate(sheets: list[Sheet]) -> Iterator[dict]:
     names = [sheet.name for sheet in sheets if sheet.name is not None]
     tops = {}
     for sheet_no, sheet in enumerate(sheets, start=1):
         for page_no, rows in enumerate(batched(sheet.rows, _PAGE_ROWS)):
             yield {
-                **file,
                 "encoding": sheet.encoding,
                 "sheet_names": names,
                 "sheet_no": sheet_no,
@@ -95,7 +107,7 @@ def _pages_of(listed: dict) -> Iterator[dict]:
                 "rows": rows,
             }
     if not tops:
-        yield {**file, "problem": "empty"}
+        yield {"problem": "empty"}
 
 
 def page_rows(pages: DataFrame) -> DataFrame:

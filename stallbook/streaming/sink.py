@@ -1,8 +1,9 @@
 """Writing a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stallbook.storage.store import Draft, Store
@@ -26,7 +27,7 @@ def into_store(
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change() as draft:
+        with _adaptive_execution(batch.sparkSession), store.change() as draft:
             apply_batch(draft, batch)
             draft.last_batch = number
 
@@ -37,6 +38,18 @@ def into_store(
     )
 
 
+@contextmanager
+def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
+    """A stateful query turns this off in its private session, but the store's writes rely on it."""
+    setting = "spark.sql.adaptive.enabled"
+    before = stream_session.conf.get(setting)
+    stream_session.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        stream_session.conf.set(setting, before)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -70,7 +70,7 @@ def timed_entries(entries: DataFrame, statement_rows: DataFrame) -> DataFrame:
 
 
 def merge_temu_entries(store: Store, entries: DataFrame) -> None:
-    """Merge `timed_entries` into the table with one current row per Temu order."""
+    """Merge the `timed_entries` of whole statements into the table with one row per Temu order."""
     _merge(store, entries, TEMU_ENTRIES, ENTRY_KEY, TEMU_STATUS, ["order_id"], _order_status)
 
 

@@ -18,7 +18,7 @@ from stallbook.functions.catalog import TEMU
 from stallbook.functions.times import month_of
 from stallbook.mart import bridge, facts, statements, temu
 from stallbook.mart.marketplaces import direct_lines
-from stallbook.mart.tables import FACT_ORDER, FACT_PRODUCT, ORDER_KEY
+from stallbook.mart.tables import FACT_ORDER, FACT_PRODUCT, MART_TABLES, ORDER_KEY
 from stallbook.operators.joins import among, look_up, not_among, union_all
 from stallbook.schemas import DECIMAL, EXPORTS, LONG, TIME, schema
 from stallbook.session import run_together
@@ -74,6 +74,9 @@ def apply_load(
 
     An export is the rows that share a path and an export time, and must arrive whole.
     """
+    untracked = store.holds(FACT_PRODUCT) and not store.holds(APPLIED_EXPORTS)
+    if untracked or store.holds(*MART_TABLES):
+        raise ValueError(f"{store.root.path} holds a full build, which a load would count again")
     with store.change() as draft:
         new_exports = _record_exports(draft, exports, load)
         if new_exports.isEmpty():

@@ -13,6 +13,7 @@ from stallbook.mart.dimensions import resolve_skus
 from stallbook.mart.tables import FACT_PRODUCT, GMV, ORDER_KEY, PRODUCT_ATTRIBUTES
 from stallbook.operators.joins import among
 from stallbook.storage.store import Draft, Store
+from stallbook.upkeep.refresh import APPLIED_EXPORTS
 
 _PARTITION = FACT_PRODUCT.partition_by
 
@@ -22,6 +23,8 @@ def restate_month(store: Store, recomputed: DataFrame, platform: str, month: str
 
     Returns the lines and the sales before and after for every platform and month in the store.
     """
+    if store.holds(APPLIED_EXPORTS):
+        raise ValueError(f"{store.root.path} is kept by loads, which would undo a restated month")
     before = store.read(FACT_PRODUCT)
     chosen = (F.col("platform") == platform) & (F.col("month") == month)
     with store.change() as draft:

@@ -1,5 +1,7 @@
 """From bytes to cells. The damaged files are made up for these tests."""
 
+import io
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,11 +10,15 @@ from stallbook.sources.decoding import Sheet, UnreadableFileError, read_sheets
 from tests.files import csv_file, workbook
 
 
+def decode(path: str, content: bytes) -> list[Sheet]:
+    return read_sheets(path, io.BytesIO(content))
+
+
 @settings(database=None)
 @given(st.lists(st.lists(st.text('a,"\r\n\x00 é订 '), max_size=5), max_size=6))
 def test_any_cells_survive_a_csv_round_trip(rows):
     rows = [[*cells, "end"] for cells in rows]
-    assert list(read_sheets("a.csv", csv_file(rows))[0].rows) == list(enumerate(rows, start=1))
+    assert list(decode("a.csv", csv_file(rows))[0].rows) == list(enumerate(rows, start=1))
 
 
 @pytest.mark.parametrize(
@@ -25,19 +31,24 @@ def test_any_cells_survive_a_csv_round_trip(rows):
     ],
 )
 def test_the_encoding_is_detected(text, written, detected):
-    (sheet,) = read_sheets("A.CSV", csv_file([[text]], written))
+    (sheet,) = decode("A.CSV", csv_file([[text]], written))
     assert (sheet.name, sheet.encoding, list(sheet.rows)) == (None, detected, [(1, [text])])
 
 
+def test_the_whole_file_decides_its_encoding():
+    assert decode("a.csv", "订,\n".encode() * 500_000)[0].encoding == "utf-8"
+    assert decode("a.csv", b"plain\n" * 500_000 + b"caf\xe9")[0].encoding == "latin1"
+
+
 def test_empty_records_are_counted_but_not_returned():
-    (sheet,) = read_sheets("a.csv", b'note\n\n,,\r\n,a\rb, ,,\n"' + b"x" * 200_000 + b'"')
+    (sheet,) = decode("a.csv", b'note\n\n,,\r\n,a\rb, ,,\n"' + b"x" * 200_000 + b'"')
     assert list(sheet.rows) == [(1, ["note"]), (4, ["", "a\rb", " "]), (5, ["x" * 200_000])]
 
 
 @settings(database=None)
 @given(st.lists(st.sampled_from([b'"', b",", b"\r", b"\n", b"a", b"\x00", b"\x81", b"\xff"])))
 def test_broken_quoting_never_stops_a_csv_file(pieces):
-    assert all(cells for _, cells in read_sheets("a.csv", b"".join(pieces))[0].rows)
+    assert all(cells for _, cells in decode("a.csv", b"".join(pieces))[0].rows)
 
 
 def test_workbook_cells_are_read_as_stored_except_dates():
@@ -56,7 +67,7 @@ def test_workbook_cells_are_read_as_stored_except_dates():
         '<row r="7"><c r="A7"><v>4</v></c><c r="C7" s="1"/></row></sheetData>'
         '<mergeCells><mergeCell ref="A6:B7"/></mergeCells>'
     )
-    cover, sheet = read_sheets("a.xlsx", workbook({"Cover": [], "明细": data}, strings, styles))
+    cover, sheet = decode("a.xlsx", workbook({"Cover": [], "明细": data}, strings, styles))
     assert cover == Sheet("Cover", None, [])
     assert sheet.rows == [
         (2, ["", " a ", "", "bc"]),
@@ -77,4 +88,4 @@ def test_workbook_cells_are_read_as_stored_except_dates():
 )
 def test_damage_makes_a_workbook_unreadable(content):
     with pytest.raises(UnreadableFileError):
-        read_sheets("a.xls", content)
+        decode("a.xls", content)

@@ -1,5 +1,6 @@
 """From files to tables of raw fields. All files, damaged ones included, are made up here."""
 
+import io
 import random
 from collections import defaultdict
 from contextlib import suppress
@@ -231,10 +232,10 @@ def test_sample_files_give_the_rows_that_plain_python_finds(spark, sample_dir, s
     feeds = {feed.name: feed for feed in layouts.FEEDS}
     headers, expected = [], defaultdict(list)
     for file in pq.read_table(f"{sample_dir}/export_files.parquet").to_pylist():
-        path, sheets = file["source_path"], {}
+        path, content, sheets = file["source_path"], io.BytesIO(file["file_bytes"]), {}
         if roles[path] not in ("ignored", "unknown"):
             with suppress(UnreadableFileError):
-                sheets = brute_force.feed_sheets(roles[path], read_sheets(path, file["file_bytes"]))
+                sheets = brute_force.feed_sheets(roles[path], read_sheets(path, content))
         for name, sheet in sheets.items():
             if rows := dict(sheet.rows):
                 header_row, cells = brute_force.header(name, sheet.name is not None, rows)

@@ -7,7 +7,7 @@ import pytest
 from stallbook.mart import tables
 from stallbook.mart.graph import Mart
 from stallbook.plans import mart, sql, upkeep
-from stallbook.schemas import EXPORTS
+from stallbook.schemas import EXPORTS, empty_table
 from stallbook.sources.tables import InputTables
 from stallbook.storage.store import Store
 from stallbook.upkeep import merges, refresh
@@ -131,3 +131,15 @@ def test_a_mapping_applied_later_gives_the_mart_that_a_rebuild_would(
     store = Store(spark, mart_dir)
     for table in (*tables.FACTS, tables.SKU_MAPPING, tables.UNMATCHED_SKU):
         assert_same_rows(store.read(table), awkward_expected.table(table.name))
+
+
+def test_loads_and_full_builds_are_kept_apart(spark, awkward_dir, tmp_path):
+    def store_holding(table) -> str:
+        with Store(spark, str(tmp_path / table.name)).change() as draft:
+            draft.overwrite(table, empty_table(spark, table.schema))
+        return draft.root.path
+
+    with pytest.raises(ValueError, match="holds a full build"):
+        upkeep.incremental_mart_refresh(spark, awkward_dir, store_holding(tables.FACT_PRODUCT))
+    with pytest.raises(ValueError, match="is kept by loads"):
+        upkeep.month_restatement(spark, awkward_dir, store_holding(refresh.APPLIED_EXPORTS))
