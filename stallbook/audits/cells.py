@@ -12,6 +12,7 @@ from stallbook.functions.text import is_blank, or_empty
 from stallbook.functions.times import month_of, wall_clock
 from stallbook.mart.marketplaces import is_amazon_order, is_tiktok_order
 from stallbook.operators.joins import look_up, union_all
+from stallbook.operators.sizing import spread_if_small
 from stallbook.schemas import AMAZON_SALES, LONG, ROW_ORDER, TEMU_MONEY, TIKTOK_MONEY, schema
 from stallbook.storage.store import Table
 
@@ -111,8 +112,9 @@ def bad_cells(inputs: Inputs) -> DataFrame:
         .agg(F.min("row_no").alias("first_order_row"))
     )
     statements = look_up(statements, first_orders, ["source_path"])
+    amazon = spread_if_small(inputs["amazon_settlement"])
     checks = [
-        ("amazon_settlement", inputs["amazon_settlement"], "order_id", is_amazon_order()),
+        ("amazon_settlement", amazon, "order_id", is_amazon_order()),
         ("tiktok_orders", inputs["tiktok_orders"], "order_id", is_tiktok_order()),
         ("temu_settlement", statements, "po_order_id", F.expr("row_no >= first_order_row")),
     ]
@@ -139,9 +141,9 @@ def _findings(table: str, rows: DataFrame, order_column: str, is_order: Column)
         for column in cells.get(table, ())
     ]
     dropped = F.array(finding(order_column, "not_an_order"))
-    found = F.explode(F.when(is_order, F.array(*in_cells)).otherwise(dropped))
+    found = F.when(is_order, F.array_compact(F.array(*in_cells))).otherwise(dropped)
     return (
-        rows.select(*ROW_ORDER, found.alias("finding"))
-        .where("finding IS NOT NULL")
-        .select(F.lit(table).alias("source_table"), *ROW_ORDER, "finding.*")
+        rows.withColumn("findings", found)
+        .select(F.lit(table).alias("source_table"), *ROW_ORDER, F.inline_outer("findings"))
+        .where("problem IS NOT NULL")
     )

@@ -83,8 +83,9 @@ def _absent_fields() -> Column:
 
 def feed_rows(pages: DataFrame, *feeds: Feed) -> DataFrame:
     """The data rows of the feeds, cells unchanged. Fields of another feed are null."""
-    wanted = F.col("feed").isin([feed.name for feed in feeds])
-    usable = pages.where(wanted & (F.size("lacking") == 0))
+    wanted = pages.where(F.col("feed").isin([feed.name for feed in feeds]))
+    # As a filter this would be pushed down, and search for the header again for every known name.
+    usable = wanted.withColumn("rows", F.when(F.size("lacking") == 0, F.col("rows")))
     positions = {
         field: F.try_element_at("positions", F.lit(field))
         for feed in feeds

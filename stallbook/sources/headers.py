@@ -73,7 +73,7 @@ def rows_below_header(pages: DataFrame, positions: Mapping[str, Column], *keep:
     """One row per row below the header, with each field's cell; null if it is empty or absent."""
     return (
         pages.select(*keep, "header_row", "rows", *(at.alias(f) for f, at in positions.items()))
-        .select("*", F.inline("rows"))
+        .select("*", F.inline_outer("rows"))
         .where("row_no > header_row")
         .select(
             *keep,
