@@ -1,10 +1,11 @@
-"""Sold codes that the product master lacks, and what they may have been meant to be."""
+"""Sales that the hand-kept sheets don't explain, or explain in more than one way."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import total
 from stallbook.functions.text import first_non_empty
+from stallbook.mart.dimensions import mapping_entries, sku_mapping
 from stallbook.mart.tables import GMV
 from stallbook.operators.ordering import top_n
 from stallbook.operators.similarity import edit_distance_join
@@ -41,3 +42,19 @@ def suggest_matches(
     return top_n(near, places, ["distance", "erp_sku"], within=["unknown_sku"]).select(
         "unknown_sku", "rank", "erp_sku", "master_sku", "distance", "line_count"
     )
+
+
+def mapping_conflicts(lines: DataFrame, mapping_sheet: DataFrame) -> DataFrame:
+    """The mapping rows of sold listings that name other codes than the first row, which applies."""
+    listing = ["platform", "clean_platform_sku"]
+    ignored = mapping_entries(mapping_sheet).selectExpr(
+        *listing, *(f"{name} AS ignored_{name}" for name in ("row_no", "erp_sku", "master_sku"))
+    )
+    sales = lines.groupBy(*listing).agg(F.count("*").alias("line_count"), total(GMV).alias("gmv"))
+    return (
+        sku_mapping(mapping_sheet)
+        .select(*listing, "erp_sku", "master_sku")
+        .join(ignored, listing)
+        .where("ignored_erp_sku NOT IN ('', erp_sku) OR ignored_master_sku NOT IN ('', master_sku)")
+        .join(sales, listing)
+    )

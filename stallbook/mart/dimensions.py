@@ -34,10 +34,10 @@ def sku_master(sheet: DataFrame) -> DataFrame:
     return keep_first(items, ["erp_sku"], ["row_no"]).select(*SKU_MASTER.columns)
 
 
-def sku_mapping(sheet: DataFrame) -> DataFrame:
-    """One row per platform and clean SKU: its first in the sheet, even if that has no codes."""
+def mapping_entries(sheet: DataFrame) -> DataFrame:
+    """Every row of the mapping sheet, with the keys that sales lines are matched on."""
     listing = first_non_empty(clean_sku("clean_platform_sku"), clean_sku("platform_sku"))
-    entries = sheet.fillna("").withColumns(
+    return sheet.fillna("").withColumns(
         {
             "platform": platform_name("platform"),
             "clean_platform_sku": listing,
@@ -45,7 +45,11 @@ def sku_mapping(sheet: DataFrame) -> DataFrame:
             "master_sku": strip("master_sku"),
         }
     )
-    firsts = keep_first(entries, ["clean_platform_sku", "platform"], ["row_no"])
+
+
+def sku_mapping(sheet: DataFrame) -> DataFrame:
+    """One row per platform and clean SKU: its first in the sheet, even if that has no codes."""
+    firsts = keep_first(mapping_entries(sheet), ["clean_platform_sku", "platform"], ["row_no"])
     return firsts.select(*SKU_MAPPING.columns)
 
 

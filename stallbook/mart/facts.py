@@ -1,4 +1,4 @@
-"""The product and order facts, and the two lists that document them."""
+"""The product and order facts, and the lists that document them."""
 
 from collections.abc import Mapping
 
@@ -23,20 +23,13 @@ from stallbook.operators.joins import union_all
 from stallbook.operators.ordering import earliest_non_empty, number_rows
 from stallbook.schemas import ROW_ORDER, constant_table
 
-# Per marketplace: the input that its sales come from, and how they are derived.
-_MARKETPLACE_NOTES = {
-    AMAZON: (
-        "amazon_settlement",
-        "Sales are product sales net of promotional rebates; shipping credits come on top.",
-    ),
-    TIKTOK: (
-        "tiktok_orders",
-        "Sales and shipping are taken after discounts; the seller SKU is the item code.",
-    ),
-    TEMU: (
-        "temu_settlement",
-        "Payouts less reversals, settled or not, are split over the items the warehouse shipped.",
-    ),
+# The input table that each marketplace's sales come from.
+SALES_TABLES = {AMAZON: "amazon_settlement", TIKTOK: "tiktok_orders", TEMU: "temu_settlement"}
+
+_SALES_RULES = {
+    AMAZON: "Sales are product sales net of promotional rebates; shipping credits come on top.",
+    TIKTOK: "Sales and shipping are taken after discounts; the seller SKU is the item code.",
+    TEMU: "Payouts less reversals, settled or not, are split over the items the warehouse shipped.",
 }
 _OTHER_NOTES = [
     ("Config", 0, "config", "The first row per key of a sheet applies; an absent sheet is empty."),
@@ -87,6 +80,11 @@ def unmatched_skus(product_lines: DataFrame) -> DataFrame:
     return number_rows(counted, ["platform", F.desc("row_count"), *listing], "list_position")
 
 
+def export_times(rows: DataFrame) -> DataFrame:
+    """Per file of an export table its `exported_at`: the latest among its rows."""
+    return rows.groupBy("source_path").agg(F.max("exported_at").alias("exported_at"))
+
+
 def source_notes(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Per area of the mart: the files that fed it, in path order, and the rule that was applied."""
     paths = F.sort_array(F.collect_list("source_path"))
@@ -98,9 +96,9 @@ def source_notes(inputs: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(area).alias("area"),
             F.count("*").alias("file_count"),
             F.array_join(F.transform(paths, base_name), "; ").alias("files"),
-            F.lit(rule).alias("rule"),
+            F.lit(_SALES_RULES[area]).alias("rule"),
         )
-        for area, (table, rule) in _MARKETPLACE_NOTES.items()
+        for area, table in SALES_TABLES.items()
     ]
     others = constant_table(notes[0].sparkSession, SOURCE_NOTES.columns, _OTHER_NOTES)
     return union_all([*notes, others])

@@ -14,7 +14,7 @@ from stallbook.functions.amounts import money
 from stallbook.functions.text import strip
 from stallbook.mart import bridge, bundles, dimensions, facts, marketplaces, statements, temu
 from stallbook.mart.tables import FACT_PRODUCT, GMV, ORDER_KEY
-from stallbook.operators.joins import union_all
+from stallbook.operators.joins import look_up, union_all
 from stallbook.operators.sizing import spread_if_small
 from stallbook.schemas import empty_table
 from stallbook.sources.tables import InputTables
@@ -76,6 +76,12 @@ class Mart:
         """One row per Temu statement and order."""
         return statements.net_entries(self.statement_lines, self.uplift)
 
+    @cached_property
+    def timed_entries(self) -> DataFrame:
+        """The statement entries, each with the time at which its file was exported."""
+        times = facts.export_times(self.inputs["temu_settlement"])
+        return look_up(self.statement_entries, times, ["source_path"])
+
     @cached_property
     def order_batches(self) -> DataFrame:
         """One row per batch that a Temu order lists."""

@@ -1,15 +1,17 @@
 """Jobs that show how the exports were read and where the mart may mislead."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.audits import cells, money, shipments, skus
+from stallbook.audits import cells, money, shipments, skus, timing
 from stallbook.functions.catalog import TEMU
 from stallbook.mart.bridge import with_batch_progress
 from stallbook.mart.graph import Mart
 from stallbook.operators.joins import union_all
 from stallbook.operators.sizing import spread_if_small
-from stallbook.plans.common import checked_inputs, open_store
+from stallbook.plans.common import DEFAULT_TODAY, checked_inputs, open_store
 from stallbook.sources.tables import InputTables
 
 
@@ -75,6 +77,12 @@ def sku_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return skus.suggest_matches(unknown, mart.sku_master)
 
 
+def mapping_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping rows that an earlier row silently overrules, with the sales of their listing."""
+    mart = Mart.read(spark, data_dir)
+    return skus.mapping_conflicts(mart.lines, mart.inputs["sku_mapping_sheet"])
+
+
 def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each Temu order can be traced towards its items, and the money that hangs on it."""
     mart = Mart.read(spark, data_dir)
@@ -86,3 +94,16 @@ def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of Temu orders that were packed together, and so share each other's items."""
     mart = Mart.read(spark, data_dir)
     return shipments.linked_order_groups(mart.order_batches, mart.warehouse_links)
+
+
+def month_close_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's sales kept changing with later exports, which tells when one is final."""
+    mart = Mart.read(spark, data_dir)
+    return timing.month_close_progress(mart.fact_product, mart.inputs)
+
+
+def temu_unsettled_aging(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
+) -> DataFrame:
+    """The Temu sales that are reported but not paid out, by how long they have been waiting."""
+    return timing.unsettled_aging(Mart.read(spark, data_dir).timed_entries, today)

@@ -37,18 +37,17 @@ def incremental_mart_refresh(
 ) -> DataFrame:
     """Catch the stored facts up with the exports, in loads that end at the cutoffs.
 
-    The last load is open-ended, so it is offered once more at the end; exports that it has already
-    applied change nothing. Returns the order fact, with the loads that added and last changed each
-    order. Later runs go on counting loads where this one stopped.
+    The last load is delivered once more at the end, for exports that landed in the meantime; those
+    already applied change nothing. Returns the order fact, with the loads that added and last
+    changed each order. Later runs go on counting loads where this one stopped.
     """
     mart = Mart(checked_inputs(spark, data_dir, FACT_INPUTS))
     store = open_store(spark, output_dir, "facts")
-    exports = {feed: mart.inputs[feed] for feed in EXPORTS}
     mapping = materialize(mart.sku_mapping, "mapping")
     master = materialize(mart.sku_master, "master")
     loads = list(enumerate(_load_periods(cutoffs), start=refresh.last_load(store) + 1))
     for number, in_period in [*loads, loads[-1]]:
-        delivered = {feed: rows.where(in_period) for feed, rows in exports.items()}
+        delivered = {feed: mart.inputs[feed].where(in_period) for feed in EXPORTS}
         refresh.apply_load(store, delivered, mapping, master, number)
     return store.read(refresh.TRACKED_ORDERS)
 
@@ -101,9 +100,7 @@ def temu_status_upsert(
     """Merge statements, load by load, into one row per order, so that its money counts once."""
     mart = Mart(checked_inputs(spark, data_dir, ["temu_settlement"]))
     store = open_store(spark, output_dir, "temu-status")
-    entries = materialize(
-        merges.timed_entries(mart.statement_entries, mart.inputs["temu_settlement"]), "entries"
-    )
+    entries = materialize(mart.timed_entries.select(*merges.TEMU_ENTRIES.columns), "entries")
     for in_period in _load_periods(cutoffs):
         merges.merge_temu_entries(store, entries.where(in_period))
     return merges.temu_status(store)

@@ -63,14 +63,8 @@ AMAZON_TRANSACTIONS = Table(
 )
 
 
-def timed_entries(entries: DataFrame, statement_rows: DataFrame) -> DataFrame:
-    """Netted statement entries with `exported_at`, the latest export time in their file."""
-    times = statement_rows.groupBy("source_path").agg(F.max("exported_at").alias("exported_at"))
-    return look_up(entries, times, ["source_path"]).select(*TEMU_ENTRIES.columns)
-
-
 def merge_temu_entries(store: Store, entries: DataFrame) -> None:
-    """Merge the `timed_entries` of whole statements into the table with one row per Temu order."""
+    """Merge the timed entries of whole statements into the table with one row per Temu order."""
     _merge(store, entries, TEMU_ENTRIES, ENTRY_KEY, TEMU_STATUS, ["order_id"], _order_status)
 
 

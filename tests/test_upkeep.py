@@ -79,7 +79,7 @@ def test_merges_ignore_the_order_and_repetition_of_loads(
     spark, awkward_dir, awkward_expected, tmp_path
 ):
     awkward = Mart.read(spark, awkward_dir)
-    entries = merges.timed_entries(awkward.statement_entries, awkward.inputs["temu_settlement"])
+    entries = awkward.timed_entries
     rows = awkward.inputs["amazon_settlement"]
     store = Store(spark, str(tmp_path))
     for third in (2, 0, 2, 1):
