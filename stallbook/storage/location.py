@@ -34,9 +34,18 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The paths in this folder that match a pattern, relative to it and sorted."""
         depth = pattern.count("/") + 1
-        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        found = self._matches(pattern)
         paths = (found[index].getPath().toString() for index in range(len(found)))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def last(self, pattern: str) -> Location | None:
+        """The file in this folder with the greatest name that matches, however many there are."""
+        found = self._matches(pattern)
+        return self / found[-1].getPath().getName() if found else None
+
+    def _matches(self, pattern: str):
+        """Hadoop returns them sorted. Each one that is looked at costs a call to the JVM."""
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -140,9 +140,9 @@ class Store(Snapshot):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(Location(spark, path), {}, None)
         self.version = 0
-        manifests = (self.root / _MANIFESTS).glob("*.json")
-        if manifests:
-            self._adopt(json.loads((self.root / _MANIFESTS / manifests[-1]).read_text()))
+        latest = (self.root / _MANIFESTS).last("*.json")
+        if latest:
+            self._adopt(json.loads(latest.read_text()))
 
     def _adopt(self, manifest: dict) -> None:
         self.version = manifest["version"]

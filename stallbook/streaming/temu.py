@@ -114,7 +114,8 @@ def _match_batch(draft: Draft, mentions: DataFrame, max_gap: timedelta) -> None:
     earlier = earlier.where(F.col("second").between(first - reach, last + reach))
     pairs = _pairs(new, new.union(earlier), max_gap).union(_pairs(earlier, new, max_gap))
     found = pairs.groupBy(*_MATCH_KEY).agg(F.min("matched_at").alias("matched_at"))
-    known = draft.read(WAREHOUSE_MATCHES).selectExpr(*_MATCH_KEY, "matched_at AS known_at")
+    stored = among(draft.read(WAREHOUSE_MATCHES), new, ["batch_no"])
+    known = stored.selectExpr(*_MATCH_KEY, "matched_at AS known_at")
     news = look_up(found, known, _MATCH_KEY).where("known_at IS NULL OR matched_at < known_at")
     draft.upsert(WAREHOUSE_MATCHES, news.withColumn("month", month_of("matched_at")), _MATCH_KEY)
 

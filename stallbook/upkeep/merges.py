@@ -17,6 +17,7 @@ from stallbook.mart.statements import ENTRY_KEY, SETTLED, UNSETTLED
 from stallbook.mart.tables import GMV
 from stallbook.operators.joins import among, look_up, not_among
 from stallbook.schemas import DECIMAL, LONG, ROW_ORDER, TIME, decimals, schema
+from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Store, Table
 
 # Amazon gives a transaction no id; it is recognized by these cells.
@@ -133,9 +134,14 @@ def _merge(
     group_key: Sequence[str],
     choose: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Add the unseen rows to the history, and `choose` again for the groups that they fall in."""
+    """Add the unseen rows to the history, and `choose` again for the groups of the load.
+
+    The history is searched once, for those groups; all else works on what that finds.
+    """
+    related = store.read(history)
+    if store.holds(history):
+        related = materialize(among(related, load, group_key), "related-history")
     with store.change() as draft:
-        earlier = draft.read(history)
-        unseen = draft.append(history, not_among(load, earlier, row_key))
-        affected = unseen.unionByName(among(earlier, unseen, group_key))
-        draft.upsert(current, choose(affected), group_key)
+        unseen = draft.append(history, not_among(load, related, row_key))
+        if not unseen.isEmpty():
+            draft.upsert(current, choose(unseen.unionByName(related)), group_key)

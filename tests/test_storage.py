@@ -71,6 +71,13 @@ def test_a_writer_that_missed_another_change_is_refused(spark, store, sales):
     assert Store(spark, store.root.path).read(SALES).count() == len(FIRST_ROWS) + 1
 
 
+def test_the_latest_of_many_changes_is_opened(spark, store):
+    for batch in range(30):
+        with store.change() as draft:
+            draft.last_batch = batch
+    assert Store(spark, store.root.path).last_batch == 29
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, sales):
     stored = materialize(sales(*FIRST_ROWS), "test")
     assert_same_rows(stored, FIRST_ROWS)
