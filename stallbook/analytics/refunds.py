@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import ratio
+from stallbook.functions.amounts import or_zero, ratio
 from stallbook.functions.times import epoch_seconds, month_of
 from stallbook.mart.marketplaces import REFUND, SALE
 from stallbook.operators.joins import among, union_all
 from stallbook.operators.ordering import fill_down
 from stallbook.storage.scratch import materialize
 
+_ITEM = ("order_id", "clean_platform_sku")
 _SECONDS_PER_DAY = 86_400
 
 
@@ -19,37 +20,44 @@ def refund_rates(transactions: DataFrame) -> DataFrame:
     A sale goes with the first refund of its order and listing that isn't earlier than it. Refund
     times are handed backwards along the timeline, so sales and refunds are never paired up.
     """
-    item, report = ["order_id", "clean_platform_sku"], ["master_sku", "month"]
-    is_refund = F.col("transaction_type") == REFUND
-    events = materialize(
-        transactions.where(F.col("transaction_type").isin(SALE, REFUND)).select(
-            *item, "master_sku", "order_date", is_refund.alias("is_refund")
-        ),
-        "sales-and-refunds",
-    ).where("order_date IS NOT NULL")
-    events = events.withColumns(
-        {"month": month_of("order_date"), "second": epoch_seconds("order_date")}
-    )
+    report = ["master_sku", "month"]
+    events = _dated_events(transactions)
     # Latest first; within a second, refunds come before sales.
-    timeline = among(events, events.where("is_refund"), item).withColumns(
+    timeline = among(events, events.where("is_refund"), _ITEM).withColumns(
         {
             "position": F.expr("-2 * second - int(is_refund)"),
             "refunded_at": F.expr("if(is_refund, second, NULL)"),
         }
     )
-    delays = (
-        fill_down(timeline, "refunded_at", within=item, position="position")
-        .where("NOT is_refund")
-        .selectExpr(*report, "refunded_at - second AS delay")
+    refunded = (
+        fill_down(timeline, "refunded_at", within=_ITEM, position="position")
+        .where("NOT is_refund AND refunded_at IS NOT NULL")
+        .selectExpr(*report, "lines AS refunded", "lines * double(refunded_at - second) AS delays")
     )
-    sales = events.where("NOT is_refund").select(*report, F.lit(True).alias("sold"))
+    sold = events.where("NOT is_refund").selectExpr(*report, "lines AS sold")
+    refunded_lines = or_zero(F.sum("refunded"))
     return (
-        union_all([sales, delays])
+        union_all([sold, refunded])
         .groupBy(*report)
         .agg(
-            F.count("sold").alias("sold_lines"),
-            F.count("delay").alias("refunded_lines"),
-            ratio(F.count("delay"), F.count("sold")).alias("refund_rate"),
-            (F.avg("delay") / _SECONDS_PER_DAY).alias("mean_delay_days"),
+            F.sum("sold").alias("sold_lines"),
+            refunded_lines.alias("refunded_lines"),
+            ratio(refunded_lines, F.sum("sold")).alias("refund_rate"),
+            ratio(F.sum("delays"), refunded_lines * _SECONDS_PER_DAY).alias("mean_delay_days"),
         )
     )
+
+
+def _dated_events(transactions: DataFrame) -> DataFrame:
+    """Sales and refunds with their number of `lines`, so that copies take one place in time."""
+    is_refund = F.col("transaction_type") == REFUND
+    counted = (
+        transactions.where(F.col("transaction_type").isin(SALE, REFUND))
+        .groupBy(*_ITEM, "master_sku", "order_date", is_refund.alias("is_refund"))
+        .agg(F.count("*").alias("lines"))
+    )
+    return (
+        materialize(counted, "sales-and-refunds")
+        .where("order_date IS NOT NULL")
+        .withColumns({"month": month_of("order_date"), "second": epoch_seconds("order_date")})
+    )

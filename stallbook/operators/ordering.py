@@ -40,9 +40,9 @@ def fill_down(
 ) -> DataFrame:
     """Replace each null with the nearest value at a smaller position in the same group.
 
-    `position` is an integer that is never null; a row with a value shares it with no other kind
-    of row. Groups are cut into blocks of 2^`block_bits` positions that are filled independently.
-    Each block is first handed the last value of the blocks before it, as a row without a position.
+    `position` is an integer that is never null, and that only copies of a row share in a group.
+    Groups are cut into blocks of 2^`block_bits` positions that are filled independently. Each block
+    is first handed the last value of the blocks before it, as a row without a position.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
     block = [*within, "_block"]
