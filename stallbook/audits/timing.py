@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import amount, ratio, total, totals
+from stallbook.functions.catalog import SETTLED
 from stallbook.functions.times import day_of, month_of
 from stallbook.mart.facts import SALES_TABLES, export_times
-from stallbook.mart.statements import SETTLED
 from stallbook.mart.tables import GMV
 from stallbook.operators.joins import union_all
 

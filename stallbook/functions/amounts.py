@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import ColumnOrName, as_column, read_match, reusable, whole_cell
+from stallbook.functions.columns import ColumnOrName, as_column, reusable
+from stallbook.functions.text import read_match, whole_cell
 
 AMOUNT = "decimal(28,6)"
 ONE_CENT = Decimal("0.01")
@@ -63,7 +64,10 @@ def or_zero(value: ColumnOrName) -> Column:
 
 @reusable
 def zero_small(value: ColumnOrName, threshold: Decimal = ONE_CENT) -> Column:
-    """0 for null and for leftovers below the threshold in size. Other values are not rounded."""
+    """0 for null and for leftovers below the threshold in size. Other values are not rounded.
+
+    It reads the value twice, so give a costly one a column of its own first.
+    """
     return or_zero(F.when(F.abs(value) >= threshold, as_column(value)))
 
 
@@ -90,12 +94,12 @@ def share_of(
 ) -> Column:
     """One part's share of an amount: by weight, or equal if the weights total 0 or less.
 
-    Shares below a cent become 0 and remainders are not corrected. Weights are taken in whole
-    millionths so that the product is exact and only the division rounds.
+    Remainders are not corrected. Weights are taken in whole millionths, so that the product is
+    exact and the share is rounded only once.
     """
     whole, parts = as_column(whole), as_column(parts)
     by_weight = whole * _millionths(weight) / _millionths(total_weight)
-    return zero_small(
+    return (
         F.when(parts == 1, whole)
         .when(as_column(total_weight) > 0, amount(by_weight))
         .otherwise(amount(whole / parts))

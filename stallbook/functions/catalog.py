@@ -1,23 +1,17 @@
-"""Names in the seller's catalog: platforms, listings, item codes, batches and product titles."""
+"""The seller's vocabulary: platforms, listings, item codes, batches, statuses and titles."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import (
-    SPACE,
-    ColumnOrName,
-    as_column,
-    is_blank,
-    or_empty,
-    reusable,
-    strip,
-    trim,
-)
+from stallbook.functions.columns import ColumnOrName, as_column, reusable
+from stallbook.functions.text import SPACE, base_name, contains_any, is_blank, or_empty, strip, trim
 
 AMAZON, TIKTOK, TEMU = "Amazon", "TikTok", "Temu"
 # The marketplaces in the order in which reports list them.
 PLATFORMS = (AMAZON, TIKTOK, TEMU)
 
+SETTLED, UNSETTLED = "Settled", "Unsettled"
+
 UNMAPPED = "Unmapped SKU"
 # What people and spreadsheets write where no product is known.
 _NO_PRODUCT = ("", "nan", "none", "unknown", "unmatched")
@@ -44,6 +38,13 @@ def batch_numbers(cell: ColumnOrName) -> Column:
     return F.regexp_extract_all(cell, F.lit(_BATCH_NUMBER))
 
 
+@reusable
+def settlement_status(path: ColumnOrName) -> Column:
+    """Whether a statement is settled, which only its file name tells."""
+    pending = contains_any(F.lower(base_name(path)), ("unsettled", "未结算"))
+    return F.when(pending, UNSETTLED).otherwise(SETTLED)
+
+
 def _marketplace(name: Column) -> Column:
     spellings = F.str_to_map(F.lit(",".join(f"{known.lower()}:{known}" for known in PLATFORMS)))
     return F.try_element_at(spellings, F.replace(F.lower(name), F.lit(" ")))

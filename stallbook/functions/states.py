@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import ColumnOrName, reusable, trim, whole_cell
+from stallbook.functions.columns import ColumnOrName, reusable
+from stallbook.functions.text import trim, whole_cell
 
 # Postal code, then English and Chinese names, of the 50 states and the District of Columbia.
 STATE_NAMES = {

@@ -1,13 +1,13 @@
 """White space, blanks, file names and lists of texts."""
 
 from collections.abc import Callable, Iterable
-from functools import cache, reduce, wraps
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from stallbook.functions.columns import ColumnOrName, reusable
 
 # The characters that have the Unicode White_Space property.
 WHITE_SPACE = (
@@ -18,23 +18,6 @@ SPACE = r"\p{IsWhite_Space}"
 _PADDED = rf"(?s)^(?:{SPACE}|.*+(?<={SPACE}))"
 
 
-def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Build an expression over named columns only once; each of its nodes is a call to the JVM."""
-    remembered = cache(build)
-
-    @wraps(build)
-    def expression(*arguments):
-        over_columns = any(isinstance(argument, Column) for argument in arguments)
-        return build(*arguments) if over_columns else remembered(*arguments)
-
-    return expression
-
-
-def as_column(column: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def trim(text: ColumnOrName) -> Column:
     """Text without Unicode white space at its ends; null stays null."""
     return F.btrim(text, F.lit(WHITE_SPACE))

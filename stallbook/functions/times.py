@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import ColumnOrName, as_column, read_match, reusable, whole_cell
+from stallbook.functions.columns import ColumnOrName, as_column, reusable
+from stallbook.functions.text import read_match, whole_cell
 
 _YEAR = r"(?:2[01]\d\d|167[89]|16[89]\d|1[7-9]\d\d|22[0-5]\d|226[01])"  # 1678 to 2261
 _CLOCK_12 = r" (?:0?[1-9]|1[0-2]):\d\d:\d\d [AP]M"

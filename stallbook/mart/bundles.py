@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import amount, share_of
+from stallbook.functions.amounts import amount, share_of, zero_small
 from stallbook.functions.text import first_non_empty, or_empty
 from stallbook.mart.tables import PRODUCT_ATTRIBUTES, PRODUCT_EXPANDED, SALES_AMOUNTS
 from stallbook.operators.sizing import broadcast_if_small
@@ -35,16 +35,17 @@ def allocate_bundles(
     line_units = F.aggregate(
         "recipe", amount(F.lit(0)), lambda units, each: amount(units + _units(each))
     )
-    expanded = _expand(lines, bundles.withColumn("recipe", recipe), master).withColumns(
-        {"line_units": line_units, "parts": F.size("recipe")}
+    parts = F.greatest(F.size("recipe"), F.lit(1))
+    shares = {name: share_of(name, "analysis_quantity", "line_units", "parts") for name in split}
+    is_split = F.col("parts") > 1
+    tidied = {name: F.when(is_split, zero_small(name)).otherwise(F.col(name)) for name in split}
+    return (
+        _expand(lines, bundles.withColumn("recipe", recipe), master)
+        .withColumns({"line_units": line_units, "parts": parts})
+        .withColumns(shares)
+        .withColumns(tidied)
+        .select(*PRODUCT_EXPANDED.columns)
     )
-    shares = {
-        column: F.when(
-            F.col("parts") > 1, share_of(column, "analysis_quantity", "line_units", "parts")
-        ).otherwise(F.col(column))
-        for column in split
-    }
-    return expanded.withColumns(shares).select(*PRODUCT_EXPANDED.columns)
 
 
 def _units(per_bundle: Column) -> Column:

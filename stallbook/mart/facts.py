@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import totals, zero_small
-from stallbook.functions.catalog import AMAZON, TEMU, TIKTOK
+from stallbook.functions.catalog import AMAZON, SETTLED, TEMU, TIKTOK, UNSETTLED
 from stallbook.functions.text import base_name, or_empty, sorted_list, strip, whole_cell
 from stallbook.functions.times import month_of
 from stallbook.mart.dimensions import resolve_skus
-from stallbook.mart.statements import SETTLED, UNSETTLED
 from stallbook.mart.tables import (
     FACT_ORDER,
     FACT_PRODUCT,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import amount, money, quantity
 from stallbook.functions.catalog import AMAZON, TIKTOK, clean_sku
+from stallbook.functions.columns import reusable
 from stallbook.functions.states import state_code
-from stallbook.functions.text import base_name, is_blank, or_empty, reusable, strip, whole_cell
+from stallbook.functions.text import base_name, is_blank, or_empty, strip, whole_cell
 from stallbook.functions.times import wall_clock
 from stallbook.mart.tables import GMV
 from stallbook.schemas import ROW_ORDER

@@ -6,32 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import amount, money, quantity, totals, zero_small
-from stallbook.functions.catalog import clean_sku
-from stallbook.functions.text import (
-    ColumnOrName,
-    base_name,
-    contains_any,
-    non_empty,
-    sorted_list,
-    strip,
-)
+from stallbook.functions.catalog import clean_sku, settlement_status
+from stallbook.functions.text import base_name, non_empty, sorted_list, strip
 from stallbook.mart.tables import GMV, SALES_AMOUNTS
 from stallbook.operators.ordering import fill_down
 from stallbook.schemas import ROW_ORDER, TEMU_MONEY
 
-SETTLED, UNSETTLED = "Settled", "Unsettled"
 # Statements show payouts, not prices; net sales payouts times this factor are reported as sales.
 SALES_UPLIFT = Decimal("1.25")
 # An order is netted separately in every file that lists it.
 ENTRY_KEY = ("order_id", "source_path")
 
 
-def settlement_status(path: ColumnOrName) -> Column:
-    """Whether a statement is settled, which only its file name tells."""
-    pending = contains_any(F.lower(base_name(path)), ("unsettled", "未结算"))
-    return F.when(pending, UNSETTLED).otherwise(SETTLED)
-
-
 def with_order_ids(rows: DataFrame) -> DataFrame:
     """Add `order_id`: a row's own order number, or the nearest above it in its file, else null."""
     numbered = rows.withColumn("order_id", non_empty(strip("po_order_id")))

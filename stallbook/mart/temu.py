@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.amounts import amount, share_of
+from stallbook.functions.amounts import amount, share_of, zero_small
 from stallbook.functions.catalog import TEMU
 from stallbook.functions.text import or_empty
 from stallbook.mart.tables import SALES_AMOUNTS
@@ -64,7 +64,7 @@ def order_components(entries: DataFrame, shipments: DataFrame, master: DataFrame
 def allocated_lines(components: DataFrame) -> DataFrame:
     """The components as sales lines, each with its share of the entry's amounts by quantity."""
     nothing = amount(F.lit(0))
-    return components.select(
+    shares = components.select(
         F.lit(TEMU).alias("platform"),
         *COMPONENT_COLUMNS,
         "order_date",
@@ -79,3 +79,4 @@ def allocated_lines(components: DataFrame) -> DataFrame:
         "source_file",
         F.lit(None).cast("long").alias("row_no"),
     )
+    return shares.withColumns({column: zero_small(column) for column in SALES_AMOUNTS})

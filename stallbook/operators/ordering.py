@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import ColumnOrName, reusable
+from stallbook.functions.columns import ColumnOrName, reusable
 from stallbook.storage.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.

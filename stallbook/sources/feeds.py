@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import contains_any, reusable, sorted_list
+from stallbook.functions.columns import reusable
+from stallbook.functions.text import contains_any, sorted_list
 from stallbook.sources import headers, layouts
 from stallbook.sources.layouts import FEEDS, Feed
 from stallbook.sources.pages import read_pages

@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import ColumnOrName, non_empty, trim
+from stallbook.functions.columns import ColumnOrName
+from stallbook.functions.text import non_empty, trim
 from stallbook.sources.pages import HEADER_SEARCH_ROWS
 
 

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import base_name, contains_any, reusable
-from stallbook.mart.statements import settlement_status
+from stallbook.functions.catalog import settlement_status
+from stallbook.functions.columns import reusable
+from stallbook.functions.text import base_name, contains_any
 from stallbook.schemas import constant_table
 
 EXPORTS_FOLDER, SHEETS_FOLDER = "raw_data", "config"

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import amount, money, total
+from stallbook.functions.catalog import SETTLED, UNSETTLED
 from stallbook.functions.text import strip
 from stallbook.functions.times import month_of
 from stallbook.mart.marketplaces import is_amazon_header
-from stallbook.mart.statements import ENTRY_KEY, SETTLED, UNSETTLED
+from stallbook.mart.statements import ENTRY_KEY
 from stallbook.mart.tables import GMV
 from stallbook.operators.joins import among, look_up, not_among
 from stallbook.schemas import DECIMAL, LONG, ROW_ORDER, TIME, decimals, schema

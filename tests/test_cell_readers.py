@@ -137,5 +137,5 @@ def test_shares_are_rounded_once(spark, cases):
 
     cases = [case for case in cases if abs(exact(*case)) < 10**22]
     columns = "whole decimal(28,6), weight decimal(28,6), weights decimal(28,6), parts int"
-    share = amounts.share_of("whole", "weight", "weights", "parts")
+    share = amounts.zero_small(amounts.share_of("whole", "weight", "weights", "parts"))
     assert evaluate(spark, columns, cases, share) == [exact(*case) for case in cases]
