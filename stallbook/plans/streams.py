@@ -20,8 +20,11 @@ from stallbook.storage.store import Store
 from stallbook.streaming import files, lines, temu
 from stallbook.streaming.sink import catch_up
 
+# A backlog is worked off in steps of this size, so that a stop loses one step at most.
+_FILES_PER_BATCH = 1000
 
-def _line_stream(inputs: InputTables, files_per_batch: int | None) -> DataFrame:
+
+def _line_stream(inputs: InputTables, files_per_batch: int) -> DataFrame:
     return direct_lines(
         inputs.stream("amazon_settlement", files_per_batch),
         inputs.stream("tiktok_orders", files_per_batch),
@@ -32,7 +35,7 @@ def stream_file_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
 ) -> DataFrame:
     """Load each new Amazon and TikTok file once, and return what is stored from every file."""
     output_dir = output_dir or scratch_folder(spark, "landed-lines")
@@ -45,7 +48,7 @@ def stream_fact_order(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep Amazon's and TikTok's orders current, reopening old ones for refunds and late lines."""
     output_dir = output_dir or scratch_folder(spark, "live-orders")
@@ -58,7 +61,7 @@ def stream_daily_sku_sales(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep Amazon's and TikTok's daily sales per product current, however late a line comes."""
     output_dir = output_dir or scratch_folder(spark, "live-sales")
@@ -72,7 +75,7 @@ def stream_distinct_lines(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
 ) -> DataFrame:
     """Store each Amazon and TikTok sale the first time that any export delivers it."""
     output_dir = output_dir or scratch_folder(spark, "distinct-lines")
@@ -87,7 +90,11 @@ def stream_temu_settlement(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the net money per Temu statement and order current. A statement arrives in row order."""
+    """Keep the net money per Temu statement and order current.
+
+    No row may come in an earlier batch than a row above it in its statement. So all that is waiting
+    forms one batch; set `files_per_batch` only if the Parquet files were written in row order.
+    """
     output_dir = output_dir or scratch_folder(spark, "live-statements")
     rows = InputTables(spark, data_dir).stream("temu_settlement", files_per_batch)
     catch_up(temu.settlement_writer(rows, output_dir))
@@ -98,7 +105,7 @@ def stream_warehouse_match(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = _FILES_PER_BATCH,
     max_gap_days: int = 45,
 ) -> DataFrame:
     """Match Temu orders with warehouse orders as soon as both have been exported."""

@@ -17,8 +17,8 @@ ROW_ORDER = ("source_path", "row_no")
 Field = str | tuple[str, T.DataType] | T.StructField
 
 
-class MissingColumnsError(ValueError):
-    """An input table lacks columns that its schema declares."""
+class InputSchemaError(ValueError):
+    """An input table doesn't have the columns that its schema declares."""
 
 
 def schema(*fields: Field) -> T.StructType:

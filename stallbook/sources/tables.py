@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.schemas import INPUTS, MissingColumnsError, empty_table
+from stallbook.schemas import INPUTS, TEXT, InputSchemaError, empty_table
 from stallbook.session import run_together
 from stallbook.storage.location import Location
 
@@ -47,16 +47,16 @@ class InputTables(Mapping[str, DataFrame]):
         return reader.parquet((self._folder / f"{{{name}}}.parquet").path)
 
     def check(self, names: Iterable[str]) -> None:
-        """Raise an error naming every declared column that one of these tables lacks.
+        """Raise an error naming each declared column that is missing, or not text as declared.
 
-        Such a column would read as all null, so jobs that store their result check first.
+        A missing column would read as all null, so jobs that store their result check first.
         """
-        lacking = run_together(self._spark, *(partial(self._missing, name) for name in names))
-        missing = [column for columns in lacking for column in columns]
-        if missing:
-            raise MissingColumnsError(f"Missing input columns: {', '.join(missing)}")
+        per_table = run_together(self._spark, *(partial(self._faults, name) for name in names))
+        faults = [fault for found in per_table for fault in found]
+        if faults:
+            raise InputSchemaError("; ".join(faults))
 
-    def _missing(self, name: str) -> list[str]:
+    def _faults(self, name: str) -> list[str]:
         if not self.exists(name):
             return []
         try:
@@ -65,8 +65,14 @@ class InputTables(Mapping[str, DataFrame]):
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # A folder without files yet.
                 return []
             raise
-        present = {column.lower() for column in stored.columns}
-        return [f"{name}.{column}" for column in INPUTS[name].names if column not in present]
+        types = {column.lower(): kind for column, kind in stored.dtypes}
+        faults = []
+        for field in INPUTS[name]:
+            if field.name not in types:
+                faults.append(f"{name}.{field.name} is missing")
+            elif field.dataType == TEXT and types[field.name] not in ("string", "binary", "void"):
+                faults.append(f"{name}.{field.name} is {types[field.name]}, not text")
+        return faults
 
     def _locate(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"

@@ -10,7 +10,7 @@ from stallbook.cli import main
 from stallbook.mart import facts, tables
 from stallbook.mart.graph import Mart
 from stallbook.plans import mart, reports
-from stallbook.schemas import MissingColumnsError
+from stallbook.schemas import InputSchemaError
 from stallbook.storage.store import Store
 from tests.comparing import Expected, assert_same_rows, rows_of
 from tests.tables import write_inputs, write_table
@@ -143,10 +143,12 @@ def test_a_rebuild_replaces_the_mart_and_absent_inputs_are_empty(spark, example_
     assert [counts[table.name] for table in tables.MART_TABLES] == [1, 1, 1, 0, 0, 0, 0, 1, 5]
 
 
-def test_a_missing_column_or_folder_is_named(spark, example_dir, tmp_path):
+def test_faulty_columns_and_a_missing_folder_are_named(spark, example_dir, tmp_path):
     rows = pq.read_table(f"{example_dir}/temu_settlement.parquet")
-    pq.write_table(rows.drop_columns("po_order_id"), tmp_path / "temu_settlement.parquet")
-    with pytest.raises(MissingColumnsError, match="temu_settlement.po_order_id"):
+    rows = rows.drop_columns(["po_order_id", "quantity"]).append_column("quantity", rows["row_no"])
+    pq.write_table(rows, tmp_path / "temu_settlement.parquet")
+    faults = "temu_settlement.po_order_id is missing; temu_settlement.quantity is bigint, not text"
+    with pytest.raises(InputSchemaError, match=faults):
         mart.build_mart(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="nowhere"):
         mart.build_mart(spark, str(tmp_path / "nowhere"))

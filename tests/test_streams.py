@@ -85,3 +85,10 @@ def test_each_file_is_loaded_once(spark, tmp_path, monkeypatch):
     store = Store(spark, output_dir)
     assert store.last_batch == 2
     assert rows_of(store.read(SKIPPED_FILES).select("source_path")) == [("raw_data/amazon.xls",)]
+
+
+def test_a_stream_waits_for_a_table_that_does_not_exist_yet(spark, tmp_path):
+    landing, output_dir = tmp_path / "landing", str(tmp_path / "output")
+    for feed, platforms in [("tiktok_orders", 1), ("amazon_settlement", 2)]:
+        write_table(landing / f"{feed}.parquet", feed, [{"order_id": "1"}])
+        assert streams.stream_fact_order(spark, str(landing), output_dir).count() == platforms
