@@ -1,12 +1,46 @@
 """Plain and slow versions of the library's algorithms, to test the real ones against."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
+from contextlib import suppress
+from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations, zip_longest
 
 from stallbook.sources.decoding import Sheet
 
 
+def number(cell: str) -> Decimal | None:
+    """The number in a cell."""
+    text = cell.strip()
+    with suppress(ValueError):
+        if set(text) <= set("0123456789+-.eE") and abs(float(text)) < 1e10:
+            return Decimal(text).quantize(Decimal("0.000001"), ROUND_HALF_UP)
+    return None
+
+
+def money(cell: str) -> Decimal | None:
+    """The money in a cell."""
+    return number(re.sub("[,$¥￥)]", "", cell).replace("(", "-"))
+
+
+def time(cell: str) -> datetime | None:
+    """The time in a cell."""
+    text = re.sub(" ([ECMP][SD]T|UTC|GMT)$", "", cell.strip().upper())
+    text = re.sub(r"(T\d+:\d+:\d+)(Z|[+-]\d\d:\d\d)$", r"\1", text)
+    # strptime is more lenient about spaces and about minutes and seconds of one digit.
+    if re.search(r"\s\s|[^\S ]|[-/] |:\d(?!\d)", text):
+        return None
+    days = ("%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y")
+    formats = [day + clock for day in days for clock in ("", " %H:%M", " %H:%M:%S")]
+    for form in (*formats, "%b %d, %Y %I:%M:%S %p", "%m/%d/%Y %I:%M:%S %p", "%Y-%m-%dT%H:%M:%S"):
+        with suppress(ValueError):
+            parsed = datetime.strptime(text, form)
+            return parsed if 1678 <= parsed.year <= 2261 else None
+    return None
+
+
 def components(edges: Iterable[tuple[Hashable, Hashable]]) -> list[set]:
     """The sets of nodes that edges connect."""
     neighbours = defaultdict(set)

@@ -1,5 +1,7 @@
 """What each kind of cell is read as. The damaged spellings are made up for these tests."""
 
+import random
+import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from fractions import Fraction
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stallbook.functions import amounts, catalog, states, text, times
+from tests import brute_force
 from tests.tables import frame
 
 MILLIONTH = Decimal("0.000001")
@@ -86,6 +89,7 @@ READINGS = {
         **dict.fromkeys([None, "", "OTHER", "nan"], "Unmapped SKU"),
     },
 }
+_GOOD_TIMES = [cell for cell, time in READINGS[times.wall_clock].items() if time]
 
 
 @pytest.mark.parametrize("read", READINGS, ids=lambda read: read.__name__)
@@ -95,6 +99,33 @@ def test_spellings(spark, read):
     assert dict(zip(cells, values, strict=True)) == READINGS[read]
 
 
+@pytest.mark.parametrize(
+    ("read", "plain", "examples"),
+    [
+        (amounts.try_number, brute_force.number, ["12.5", "-.5e+3", "9999999999", "0.0000015 "]),
+        (amounts.try_money, brute_force.money, ["$1,234.50", "(12.30)", "-￥8e1"]),
+        (times.wall_clock, brute_force.time, _GOOD_TIMES),
+    ],
+    ids=["number", "money", "time"],
+)
+def test_mistyped_cells_are_read_as_plain_python_reads_them(spark, read, plain, examples):
+    rng = random.Random(6)
+
+    def mistype(cell: str) -> str:
+        at, typed = rng.randrange(len(cell) + 1), rng.choice(["", *"0123456789+-./:,eTZP$( \n"])
+        return cell[:at] + typed + cell[at + rng.randrange(2) :]
+
+    def maybe_other(digit: re.Match) -> str:
+        return str(rng.randrange(10)) if rng.random() < 0.2 else digit[0]
+
+    cells = [mistype(cell) for cell in examples * 1500]
+    cells += [mistype(cell) for cell in cells]
+    cells += [re.sub(r"\d", maybe_other, cell) for cell in examples * 1500]
+    values = evaluate(spark, "cell string", [(cell,) for cell in cells], read("cell"))
+    assert [cell for cell, value in zip(cells, values, strict=True) if value != plain(cell)] == []
+    assert 0.1 < values.count(None) / len(values) < 0.9
+
+
 def test_every_state_name_gives_a_code_that_stays_the_same(spark):
     known = [(name, code) for code, names in states.STATE_NAMES.items() for name in (code, *names)]
     codes = evaluate(spark, "cell string, code string", known, states.state_code("cell"))
