@@ -39,27 +39,31 @@ def bundle_contents(bundles: DataFrame) -> DataFrame:
 
 
 def _unpack(contents: DataFrame) -> DataFrame:
-    inner = contents.selectExpr(
-        "platform", "erp_sku AS part", "struct(part, units, depth, nested) AS inner"
+    deeper = contents.selectExpr(
+        "platform", "erp_sku AS part", "struct(part, units, depth, nested) AS deeper"
     )
     return (
-        contents.join(inner, ["platform", "part"], "left")
-        .groupBy(*_BUNDLE, F.coalesce("inner.part", "part").alias("part"))
+        contents.join(deeper, ["platform", "part"], "left")
+        .groupBy(*_BUNDLE, F.coalesce("deeper.part", "part").alias("part"))
         .agg(
-            F.expr("sum(units * coalesce(inner.units, 1)) AS units"),
-            F.expr("max(depth + coalesce(inner.depth, 0)) AS depth"),
-            F.expr("bool_or(inner.nested IS TRUE) AS nested"),
+            F.expr("sum(units * coalesce(deeper.units, 1)) AS units"),
+            F.expr("max(depth + coalesce(deeper.depth, 0)) AS depth"),
+            F.expr("bool_or(deeper.nested IS TRUE) AS nested"),
         )
     )
 
 
-def item_demand(product_lines: DataFrame, contents: DataFrame) -> DataFrame:
-    """Units per platform and item, given `bundle_contents`. A cyclic bundle stays unexploded."""
-    sold = (
+def units_sold(product_lines: DataFrame) -> DataFrame:
+    """The quantity `sold` per platform and code, be it an item or a bundle."""
+    return (
         product_lines.where("erp_sku != ''")
         .groupBy(*_BUNDLE)
         .agg(total("quantity").cast("double").alias("sold"))
     )
+
+
+def item_demand(sold: DataFrame, contents: DataFrame) -> DataFrame:
+    """Units per platform and item, from `units_sold` and `bundle_contents`."""
     return (
         sold.join(contents, _BUNDLE, "left")
         .groupBy("platform", F.coalesce("part", "erp_sku").alias("erp_sku"))

@@ -5,18 +5,20 @@ from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
 
 def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Build an expression over named columns only once; each of its nodes is a call to the JVM."""
-    remembered = cache(build)
+    """Build an expression over named columns once per Spark context; each node is a JVM call."""
+    remembered = cache(lambda _context, *names: build(*names))
 
     @wraps(build)
-    def expression(*arguments):
-        over_columns = any(isinstance(argument, Column) for argument in arguments)
-        return build(*arguments) if over_columns else remembered(*arguments)
+    def expression(*arguments, **options):
+        if options or any(isinstance(argument, Column) for argument in arguments):
+            return build(*arguments, **options)
+        return remembered(get_active_spark_context(), *arguments)
 
     return expression
 

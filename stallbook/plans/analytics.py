@@ -6,6 +6,8 @@ from stallbook.analytics import baskets, estimates, nested_bundles, products, re
 from stallbook.mart.build import FACT_INPUTS
 from stallbook.mart.graph import Mart
 from stallbook.plans.common import checked_inputs, open_store
+from stallbook.session import run_together
+from stallbook.storage.scratch import materialize
 
 
 def monthly_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +63,12 @@ def amazon_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_bundle_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of each single item that were sold, alone or at any depth inside bundles."""
     mart = Mart.read(spark, data_dir)
-    contents = nested_bundles.bundle_contents(mart.bundle_mapping)
-    return nested_bundles.item_demand(mart.fact_product, contents)
+    sold, contents = run_together(
+        spark,
+        lambda: materialize(nested_bundles.units_sold(mart.fact_product), "units-sold"),
+        lambda: nested_bundles.bundle_contents(mart.bundle_mapping),
+    )
+    return nested_bundles.item_demand(sold, contents)
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

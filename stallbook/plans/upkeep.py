@@ -16,6 +16,7 @@ from stallbook.mart.graph import Mart
 from stallbook.mart.tables import FACT_PRODUCT, SKU_MAPPING
 from stallbook.plans.common import checked_inputs, open_store
 from stallbook.schemas import EXPORTS
+from stallbook.session import run_together
 from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Store
 from stallbook.upkeep import merges, refresh, restatement
@@ -43,8 +44,11 @@ def incremental_mart_refresh(
     """
     mart = Mart(checked_inputs(spark, data_dir, FACT_INPUTS))
     store = open_store(spark, output_dir, "facts")
-    mapping = materialize(mart.sku_mapping, "mapping")
-    master = materialize(mart.sku_master, "master")
+    mapping, master = run_together(
+        spark,
+        lambda: materialize(mart.sku_mapping, "mapping"),
+        lambda: materialize(mart.sku_master, "master"),
+    )
     loads = list(enumerate(_load_periods(cutoffs), start=refresh.last_load(store) + 1))
     for number, in_period in [*loads, loads[-1]]:
         delivered = {feed: mart.inputs[feed].where(in_period) for feed in EXPORTS}

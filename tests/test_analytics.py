@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from stallbook.analytics.nested_bundles import bundle_contents, item_demand
+from stallbook.analytics.nested_bundles import bundle_contents, item_demand, units_sold
 from stallbook.plans import analytics, audits
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
@@ -127,7 +127,7 @@ def test_bundles_may_nest_deeply_with_countless_chains(spark):
     )
     sold = [("Temu", "L0", 8), ("Temu", "into", 3), ("Amazon", "L0", 1)]
     lines = frame(spark, "platform string, erp_sku string, quantity long", sold)
-    assert rows_of(item_demand(lines, bundle_contents(bundles))) == [
+    assert rows_of(item_demand(units_sold(lines), bundle_contents(bundles))) == [
         ("Amazon", "L0", 1.0, 0, False),
         ("Temu", "L70", 4.0, 70, False),
         ("Temu", "R70", 4.0, 70, False),
