@@ -71,6 +71,15 @@ def test_a_writer_that_missed_another_change_is_refused(spark, store, sales):
     assert Store(spark, store.root.path).read(SALES).count() == len(FIRST_ROWS) + 1
 
 
+def test_overwriting_a_table_with_itself_compacts_it(store, sales):
+    with store.change() as draft:
+        draft.append(SALES, sales(*FIRST_ROWS))
+    with store.change() as draft:
+        draft.overwrite(SALES, draft.read(SALES))
+    assert_same_rows(store.read(SALES), FIRST_ROWS * 2)
+    assert len(store.read(SALES).inputFiles()) == 3
+
+
 def test_the_latest_of_many_changes_is_opened(spark, store):
     for batch in range(30):
         with store.change() as draft:

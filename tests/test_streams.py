@@ -5,11 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stallbook.mart.marketplaces import tiktok_lines
+from stallbook.mart.tables import FACT_ORDER
 from stallbook.plans import streams
 from stallbook.schemas import SHEETS
 from stallbook.sources.ingest import SKIPPED_FILES
+from stallbook.sources.tables import InputTables
 from stallbook.storage.location import Location
 from stallbook.storage.store import Store
+from stallbook.streaming.lines import order_fact_writer
 from tests.comparing import assert_same_rows, rows_of
 from tests.files import csv_file, file_rows, workbook
 from tests.tables import awkward_tables, write_table
@@ -92,3 +96,21 @@ def test_a_stream_waits_for_a_table_that_does_not_exist_yet(spark, tmp_path):
     for feed, platforms in [("tiktok_orders", 1), ("amazon_settlement", 2)]:
         write_table(landing / f"{feed}.parquet", feed, [{"order_id": "1"}])
         assert streams.stream_fact_order(spark, str(landing), output_dir).count() == platforms
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    inputs, output_dir = InputTables(spark, str(tmp_path)), str(tmp_path / "output")
+    lines = tiktok_lines(inputs.stream("tiktok_orders"))
+    (tmp_path / "tiktok_orders.parquet").mkdir()
+    query = order_fact_writer(lines, output_dir).trigger(processingTime="200 milliseconds").start()
+    try:
+        for delivered in (1, 2):
+            write_table(tmp_path / "upload", "tiktok_orders", [{"order_id": "T1"}])
+            (tmp_path / "upload").rename(tmp_path / "tiktok_orders.parquet" / str(delivered))
+            # The first wait may end on a trigger that listed the folder before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            orders = Store(spark, output_dir).read(FACT_ORDER)
+            assert rows_of(orders.select("order_id", "quantity")) == [("T1", delivered)]
+    finally:
+        query.stop()
