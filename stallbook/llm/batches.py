@@ -1,7 +1,7 @@
 """Handing texts to NumPy code inside tasks, in pieces of bounded size."""
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,21 @@ def map_batches(
     return rows.mapInArrow(typed, schema)
 
 
+def map_groups(
+    sides: Sequence[DataFrame], keys: Sequence[str], work: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Call `work` with an Arrow table per side, one or two, for each key. Groups must be bounded."""
+    declared = to_arrow_schema(StructType.fromDDL(schema))
+
+    def typed(*tables: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(dict(work(*tables)), declared)
+
+    first, *second = (side.groupBy(*keys) for side in sides)
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda left, right: typed(left, right), schema)
+    return first.applyInArrow(lambda table: typed(table), schema)
+
+
 def annotate(
     docs: DataFrame,
     describe: Callable[[pa.Array], Columns],

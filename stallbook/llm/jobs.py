@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm import language_id, language_model, maxscore, mixing, quality, sharding
+from stallbook.llm import (
+    decontamination,
+    jaccard,
+    language_id,
+    language_model,
+    maxscore,
+    mixing,
+    quality,
+    sharding,
+    toxicity,
+)
 from stallbook.llm.labelled import with_label
 from stallbook.llm.token_files import read_token_files, write_token_files
 from stallbook.llm.tokenizing import TextEncoder
@@ -60,6 +70,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, word for word or nearly, and which."""
+    docs = spread_if_small(_table(spark, data_dir, "documents"))
+    return decontamination.flag_contaminated(docs, _table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Each text's toxicity by its insulting and threatening clauses. A third is held out."""
+    docs, held_out = spread_if_small(_table(spark, data_dir, "documents")), _in_fold(3, 1)
+    examples = with_label(docs.where(~held_out), _table(spark, data_dir, "labels"), "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(examples))
+    return _verdicts(scored, held_out, threshold, "matched_clauses")
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Each text's quality by the votes of similar labelled texts. A fifth of them is held out."""
     docs, held_out = _table(spark, data_dir, "documents"), _in_fold(5, 0)
@@ -121,3 +145,10 @@ def document_shards(
         "virtual_slot",
         F.lit(slot_map.version).alias("map_version"),
     )
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Each document's group of near copies by shingle Jaccard similarity, and its links in it."""
+    return jaccard.similar_documents(_table(spark, data_dir, "documents"), shingle_words, threshold)

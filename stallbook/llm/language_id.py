@@ -11,6 +11,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.llm.batches import Columns, annotate, offsets_of, pack_runs, share
 from stallbook.llm.labelled import balanced_sample
@@ -113,6 +114,14 @@ def identify_languages(
     )
 
 
+def drop_unidentified(
+    docs: DataFrame, model: LanguageClassifier, min_confidence: float = 0.6
+) -> DataFrame:
+    """The rows, unchanged, that `identify_languages` accepts."""
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return identify_languages(rows, model, min_confidence).where("accepted").select("row.*")
+
+
 def subword_counts(texts: pa.Array) -> np.ndarray:
     """A row of bucket counts per text. Anything but a letter marks the edge of a word."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
