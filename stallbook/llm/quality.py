@@ -21,6 +21,8 @@ from stallbook.llm.words import chain_hashes, hash_words, split_words
 _WORD_COLUMNS, _SHAPE_COLUMNS, _PAIR_COLUMNS, _REPEAT_DISTANCES = 509, 251, 257, 7
 _TERMS = _WORD_COLUMNS + _SHAPE_COLUMNS + _PAIR_COLUMNS + _REPEAT_DISTANCES
 _TEXTS_AT_ONCE = 512
+# Votes weigh this power of the cosine, so that a few close examples outvote many distant ones.
+_SHARPNESS = 8
 
 # The shape of each UTF-8 byte: X for a capital, 0 for a digit, x for a small or non-ASCII letter.
 _SHAPE_OF_BYTE = bytes.maketrans(
@@ -51,7 +53,7 @@ class QualityClassifier:
         # The margin keeps ties together whatever the rounding of the product.
         least = np.partition(cosines, place, axis=1)[:, place] - 1e-12
         rows, voters = np.nonzero(cosines >= np.maximum(least, 1e-9)[:, None])
-        weights = cosines[rows, voters]
+        weights = cosines[rows, voters] ** _SHARPNESS
         cast = np.bincount(rows, weights, len(vectors))
         in_favour = np.bincount(rows, weights * self.labels[voters], len(vectors))
         undecided = np.full(len(vectors), self.labels.mean())
@@ -80,7 +82,7 @@ def train_quality_classifier(
 
 
 def score_quality(docs: DataFrame, model: QualityClassifier, neighbours: int = 15) -> DataFrame:
-    """Add `score`, from 0 to 1: the share of the neighbours' cosine similarity that has label 1.
+    """Add `score`, from 0 to 1: the neighbours' mean label, the more similar ones weighing more.
 
     All examples that tie for the last place vote. A text that is null, empty or unlike every
     example scores the sample's mean label, and 0.5 if there were no examples. Every row is judged
