@@ -30,4 +30,5 @@ def balanced_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame
         .limit(max_rows)
         .select("draw")
     )
-    return usable.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
+    sample = usable.join(F.broadcast(chosen), "draw", "left_semi").dropDuplicates(["draw"])
+    return sample.select(*usable.columns)
