@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, through a token-group matrix (Li, Yu, Koudas, 2021).
 
-1. Distinct texts that can have a partner at all are sorted so that similar ones are adjacent, and
-   cut into groups of bounded size. Each group stores the union of its members' shingles.
+1. Distinct texts that can have a partner at all are dealt into groups of bounded size, similar
+   ones together. Each group stores the union of its members' shingles.
 2. The matrix says which groups have which rare shingles. A text visits only the groups in which it
    finds one of its own rarest, and members of a size that can match.
 3. A visitor's overlap with the group's union bounds its overlap with every member. Only if that
@@ -11,17 +11,16 @@ Tasks report link counts and a spanning forest instead of pairs, so even a large
 copies yields few rows; its groups and their visitors are spread over many tasks.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import Columns, cuts, map_batches, map_groups, pack_runs, unpack_runs
+from stallbook.llm.batches import Columns, map_groups, pack_runs, unpack_runs
 from stallbook.llm.shingle_sets import SHELF_BYTES, min_overlap, ranked_sets, text_digest
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import look_up
@@ -33,7 +32,8 @@ _GROUPS = (
     "places array<binary>, rarest array<array<long>>"
 )
 _FINDINGS = "digest string, links long, partners array<string>"
-_MAX_MEMBERS = 1024
+# A text takes the room of at least this many shingles, which bounds the members of a group.
+_LEAST_ROOM = 128
 _VISITOR_GROUPS_PER_TASK = 4
 
 
@@ -115,44 +115,70 @@ def _classes(
 
 
 def _groups(candidates: DataFrame, group_shingles: int) -> DataFrame:
-    """A row per group, with its `union` and per member the `places` of its shingles in that."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for cut in cuts(batch["n_shingles"].to_numpy(), group_shingles, _MAX_MEMBERS):
-                members = batch[cut].sort_by("n_shingles")
-                shingles, offsets = unpack_runs(members["shared"], np.uint64)
-                union, places = np.unique(shingles, return_inverse=True)
-                members = members.append_column("places", pack_runs(places.astype(np.int32), offsets))
-                yield {
-                    **{
-                        name: pa.ListArray.from_arrays([0, len(members)], members[name])
-                        for name in ("digest", "n_shingles", "copies", "places", "rarest")
-                    },
-                    "group": members["number"][:1],
-                    "union": [union.tobytes()],
-                }
-
-    in_order = candidates.orderBy("affinity", "n_shingles", "digest")
-    return map_batches(in_order.withColumn("number", F.monotonically_increasing_id()), gather, _GROUPS)
+    """A row per group, with its `union` and per member the `places` of its shingles in that.
+
+    Texts of one affinity are a family. Small families share groups, and large ones are split.
+    """
+    groups_filled = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_ROOM))) / group_shingles)
+    families = candidates.groupBy("affinity").agg(groups_filled.alias("parts"))
+    large = broadcast_if_small(families.where("parts > 1"))
+    shared_group = F.pmod(F.xxhash64("affinity"), F.lit(candidates.agg(groups_filled).first()[0] or 1))
+    own_group = F.xxhash64("affinity", F.pmod(F.hash("digest"), "parts"))
+    placed = candidates.join(large, "affinity", "left").withColumn(
+        "group", F.when(F.isnull("parts"), shared_group).otherwise(own_group)
+    )
+    return map_groups([placed], ["group"], _gather, _GROUPS)
+
+
+def _gather(members: pa.Table) -> Columns:
+    members = members.sort_by("n_shingles")
+    shingles, offsets = unpack_runs(members["shared"], np.uint64)
+    union, places = np.unique(shingles, return_inverse=True)
+    members = members.append_column("places", pack_runs(places.astype(np.int32), offsets))
+    listed = {
+        name: pa.ListArray.from_arrays([0, len(members)], members[name].combine_chunks())
+        for name in ("digest", "n_shingles", "copies", "places", "rarest")
+    }
+    return {"group": members["group"][:1], "union": [union.tobytes()], **listed}
 
 
 def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """The other groups that each text must be compared with. Of two groups, one does the visiting."""
-    probes = groups.select(
-        F.col("group").alias("home"), F.inline(F.arrays_zip("digest", "n_shingles", "rarest"))
-    ).select("home", "digest", "n_shingles", F.explode("rarest").alias("token"))
-    matrix = probes.groupBy("token", F.col("home").alias("group")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+    """The other groups that each text must be compared with.
+
+    Groups meet through the matrix as wholes. Of two that meet, the one with fewer texts at stake
+    sends those to visit the other.
+    """
+    members = groups.select(
+        "group", F.posexplode(F.arrays_zip("digest", "n_shingles", "rarest")).alias("member", "text")
+    ).select("group", "member", "text.*")
+    matrix = (
+        members.withColumn("token", F.explode("rarest"))
+        .groupBy("token", "group")
+        .agg(
+            F.collect_list("member").alias("members"),
+            F.min("n_shingles").alias("smallest"),
+            F.max("n_shingles").alias("largest"),
+        )
     )
-    part, whole, size = threshold.numerator, threshold.denominator, F.col("n_shingles")
-    return (
-        probes.join(matrix, "token")
-        .where("group > home")
-        .where((whole * size >= part * F.col("smallest")) & (whole * F.col("largest") >= part * size))
-        .select("group", "digest", "n_shingles")
-        .distinct()
+
+    def party(home: str, host: str) -> Column:
+        at_stake = F.array_distinct(F.flatten(F.collect_set(f"{home}.members")))
+        route = (F.col(f"{home}.group").alias("home"), F.col(f"{host}.group"))
+        return F.struct(F.size(at_stake), *route, at_stake.alias("members"))
+
+    part, whole = threshold.as_integer_ratio()
+    parties = (
+        matrix.alias("a")
+        .join(matrix.alias("b"), "token")
+        .where("a.group < b.group")
+        .where(f"{whole} * a.largest >= {part} * b.smallest")
+        .where(f"{whole} * b.largest >= {part} * a.smallest")
+        .groupBy("a.group", "b.group")
+        .agg(F.least(party("a", "b"), party("b", "a")).alias("party"))
+        .select("party.home", "party.group", F.explode("party.members").alias("member"))
     )
+    homes = members.withColumnRenamed("group", "home")
+    return parties.join(homes, ["home", "member"]).select("group", "digest", "n_shingles")
 
 
 def _open_groups(
