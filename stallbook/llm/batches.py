@@ -89,7 +89,7 @@ def map_batches(
 def map_groups(
     sides: Sequence[DataFrame], keys: Sequence[str], work: Callable[..., Columns], schema: str
 ) -> DataFrame:
-    """Call `work` with an Arrow table per side, one or two, for each key. Groups must be bounded."""
+    """Call `work` for each key with its rows from one or two sides. Groups must be bounded."""
     declared = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(*tables: pa.Table) -> pa.Table:

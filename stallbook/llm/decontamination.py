@@ -9,8 +9,8 @@
    similarity of word shingles. A shingle weighs 1 / the number of items that contain it, so that
    a question template shared by many items proves little.
 
-Words are runs of letters and digits, whatever their case. The index is broadcast in parts of bounded
-size; documents are only scanned, and only the passages that were found are shuffled.
+Words are runs of letters and digits, whatever their case. The index is broadcast in parts of
+bounded size; documents are only scanned, and only the passages that were found are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ def contaminated_passages(
     windows = with_lookup_keys(_document_windows(texts, sorted(rows_by_size)), F.col("size"))
     first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     found = union_all(
-        windows.join(F.broadcast(index.where(F.pmod("lot", F.lit(parts)) == part).drop("size")), "key")
+        windows.join(F.broadcast(index.where(f"pmod(lot, {parts}) = {part}").drop("size")), "key")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
         .select(
             *_DOCUMENT,
@@ -62,7 +62,9 @@ def contaminated_passages(
         )
         for part in range(parts)
     )
-    passages = found.groupBy(*_DOCUMENT, "item", "words").agg(F.min("first_word").alias("first_word"))
+    passages = found.groupBy(*_DOCUMENT, "item", "words").agg(
+        F.min("first_word").alias("first_word")
+    )
     best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
     return (
         _with_similarity(passages, items, shingle_words)
@@ -130,7 +132,7 @@ def _fingerprinted(windows: DataFrame) -> DataFrame:
 
 
 def _items(benchmark: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
-    """Each item's `words`, `shingles`, their `weights` and `total_weight`, under a key `item`."""
+    """Each distinct item's `item_id`, `words` and `weighted` shingles, under a key `item`."""
     items = (
         benchmark.select("item_id", _words())
         .where(F.size("words") >= min_words)
@@ -183,7 +185,7 @@ def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
 def _with_similarity(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
     """Weighted Jaccard similarity. A shingle that isn't the item's weighs 1."""
 
-    def weight_of(entries: Column) -> Column:
+    def weight_of(entries: str) -> Column:
         return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["weight"])
 
     shared = F.filter("weighted", lambda entry: F.array_contains("shingles", entry["shingle"]))
@@ -192,5 +194,5 @@ def _with_similarity(passages: DataFrame, items: DataFrame, shingle_words: int)
         passages.withColumn("shingles", _shingles(shingle_words))
         .join(broadcast_if_small(items.drop("words")), "item")
         .withColumn("shared", shared)
-        .withColumn("similarity", weight_of(F.col("shared")) / (weight_of(F.col("weighted")) + foreign))
+        .withColumn("similarity", weight_of("shared") / (weight_of("weighted") + foreign))
     )

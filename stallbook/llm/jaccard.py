@@ -52,7 +52,7 @@ def similar_documents(
     name a component. `sizing` sets `group_shingles` and `shelf_bytes`, which don't affect results.
     """
     classes = _classes(docs, shingle_words, threshold, **sizing)
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("leader.first_id"))
+    component = F.expr("if(n_shingles = 0, doc_id, leader.first_id)")
     return look_up(docs.select("doc_id", text_digest()), classes, ["digest"]).select(
         "doc_id", "n_shingles", component.alias("component_id"), "n_links"
     )
@@ -103,7 +103,8 @@ def _classes(
     links = findings.groupBy("digest").agg(F.sum("links").alias("links"))
     itself = F.struct(F.isnull("first_id").alias("nameless"), "first_id", "digest")
     texts = sets.select("digest", "n_shingles", "copies", itself.alias("itself"))
-    leaders = texts.join(components, "digest").groupBy("component").agg(F.min("itself").alias("leader"))
+    members = texts.join(components, "digest")
+    leaders = members.groupBy("component").agg(F.min("itself").alias("leader"))
     linked = look_up(components, leaders, ["component"]).join(links, "digest")
     to_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
     return texts.join(linked, "digest", "left").select(
@@ -122,7 +123,8 @@ def _groups(candidates: DataFrame, group_shingles: int) -> DataFrame:
     groups_filled = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_ROOM))) / group_shingles)
     families = candidates.groupBy("affinity").agg(groups_filled.alias("parts"))
     large = broadcast_if_small(families.where("parts > 1"))
-    shared_group = F.pmod(F.xxhash64("affinity"), F.lit(candidates.agg(groups_filled).first()[0] or 1))
+    shared_groups = candidates.agg(groups_filled).first()[0] or 1
+    shared_group = F.pmod(F.xxhash64("affinity"), F.lit(shared_groups))
     own_group = F.xxhash64("affinity", F.pmod(F.hash("digest"), "parts"))
     placed = candidates.join(large, "affinity", "left").withColumn(
         "group", F.when(F.isnull("parts"), shared_group).otherwise(own_group)
@@ -148,9 +150,8 @@ def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
     Groups meet through the matrix as wholes. Of two that meet, the one with fewer texts at stake
     sends those to visit the other.
     """
-    members = groups.select(
-        "group", F.posexplode(F.arrays_zip("digest", "n_shingles", "rarest")).alias("member", "text")
-    ).select("group", "member", "text.*")
+    numbered = F.posexplode(F.arrays_zip("digest", "n_shingles", "rarest")).alias("member", "text")
+    members = groups.select("group", numbered).select("group", "member", "text.*")
     matrix = (
         members.withColumn("token", F.explode("rarest"))
         .groupBy("token", "group")
@@ -257,6 +258,6 @@ def _compare(host: pa.Table, visitors: pa.Table, threshold: Fraction) -> Columns
         places = group.places_of(np.frombuffer(guest["shared"], np.uint64))
         found = group.link(places, guest["n_shingles"], guest["copies"], len(group.sizes))
         findings.append((guest["digest"], *found))
-    findings += [(digest, links, []) for digest, links in zip(group.digests, group.links, strict=True)]
+    findings += [(*member, []) for member in zip(group.digests, group.links, strict=True)]
     digests, links, partners = zip(*findings, strict=True)
     return {"digest": digests, "links": links, "partners": partners}

@@ -88,8 +88,8 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     """Each text's quality by the votes of similar labelled texts. A fifth of them is held out."""
     docs, held_out = _table(spark, data_dir, "documents"), _in_fold(5, 0)
     examples = with_label(docs.where(~held_out), _table(spark, data_dir, "labels"), "quality")
-    scored = quality.score_quality(spread_if_small(docs), quality.train_quality_classifier(examples))
-    return _verdicts(scored, held_out, threshold)
+    model = quality.train_quality_classifier(examples)
+    return _verdicts(quality.score_quality(spread_if_small(docs), model), held_out, threshold)
 
 
 def token_id_files(

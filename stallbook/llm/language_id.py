@@ -44,7 +44,8 @@ class LanguageClassifier:
         sizes = counts.sum(axis=1)
         lettered = sizes > 0
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": 0 * sizes, "accepted": lettered}
+            unnamed = [UNDETERMINED] * len(texts)
+            return {"lang_pred": unnamed, "score": np.zeros(len(texts)), "accepted": lettered}
         logits = counts @ self.embeddings @ self.weights / np.maximum(sizes, 1)[:, None]
         chances = _calibrated(logits, sizes, self.temperature, self.half_trust)
         best = np.array(self.languages, object)[chances.argmax(axis=1)]

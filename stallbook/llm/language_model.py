@@ -133,7 +133,7 @@ def score_texts(
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """Every distinct `token` with its `family` and `count`, summed in the tasks before a shuffle."""
+    """Every distinct `token` with its `family` and `count`, summed in tasks before a shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in pieces(batches, max_bytes=16 << 20):
@@ -197,7 +197,8 @@ def _segmented(offsets: np.ndarray, max_length: int) -> np.ndarray:
 
 def _lexicon(vocabulary: DataFrame, max_common_words: int) -> _Lexicon:
     mass, tokens, distinct = np.ones(_FAMILIES), 0, 0
-    for family, count, words in vocabulary.groupBy("family").agg(F.sum("count"), F.count("*")).collect():
+    families = vocabulary.groupBy("family").agg(F.sum("count"), F.count("*"))
+    for family, count, words in families.collect():
         mass[family] += count + words
         tokens, distinct = tokens + count, distinct + words
     common = (

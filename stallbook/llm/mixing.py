@@ -47,7 +47,7 @@ def plan_mix(
     If all sources together can't fill the volume, each gives `max_epochs`. A source's words miss
     its target by at most half of its largest document. No documents give an empty plan.
 
-    Returns `source`, `source_size`, `target`, and what `copies` needs to know.
+    Returns `source`, `source_size`, `target`, and what `with_copies` and `mix` need to know.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
@@ -62,7 +62,7 @@ def plan_mix(
     )
     target = F.least("supply", F.col("weight") * _water_level(sources, volume))
     epochs = F.floor(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)))
-    targets = sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
+    targets = sources.withColumns({"target": target, "epochs": epochs}).drop("weight", "supply")
     plan = look_up(targets, _last_draws(sizes, targets, seed), ["source"])
     return materialize(plan.withColumn("seed", F.lit(seed).cast("long")), "mix-plan")
 

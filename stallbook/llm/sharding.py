@@ -107,7 +107,7 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
         .select("shard", "stripe", (rows_so_far - F.col("count")).alias("start"))
     )
     in_stripe = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("place", "hash"))
-    kept = [F.col(neutral).alias(name) for neutral, name in own.items() if name.lower() not in added]
+    kept = [F.col(alias).alias(name) for alias, name in own.items() if name.lower() not in added]
     return (
         placed.join(F.broadcast(starts), ["shard", "stripe"])
         .withColumn("position", F.col("start") + in_stripe - 1)

@@ -68,7 +68,8 @@ def ranked_sets(
     similar text has one among its own rarest; and `affinity`, on which similar texts tend to agree.
     """
     corpus_bytes = docs.agg(F.sum(F.octet_length(whole_text()) + 100)).first()[0] or 0
-    shelves = max(-(-corpus_bytes // shelf_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shelves = max(-(-corpus_bytes // shelf_bytes), cores)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), text_digest())
     shelved = map_batches(texts, _pack_distinct, _SHELVED).withColumn(
         "shelf", F.pmod(F.xxhash64("digest"), F.lit(shelves)).cast("int")
@@ -120,8 +121,8 @@ def _pack_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Merge copies before the shuffle, and compress texts more tightly than a shuffle does."""
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
-        rows = pa.table([*batch.columns, np.ones(len(batch), np.int64)], ["first_id", "text", "digest", "copies"])
-        merged = _merge_copies(rows, "text")
+        rows = pa.table(batch.columns, ["first_id", "text", "digest"])
+        merged = _merge_copies(rows.append_column("copies", [np.ones(len(rows), int)]), "text")
         packed = [compress(text) for text in merged["text"].cast(pa.binary()).to_pylist()]
         yield {**merged.drop_columns("text").to_pydict(), "packed": packed}
 
@@ -141,7 +142,8 @@ def _report_counts(shelf: pa.Table, shingle_words: int, ledgers: int) -> Columns
     *_, lines = _open_shelf(shelf, shingle_words, ledgers)
     lines, counts = np.unique(lines, return_counts=True)
     ledger, starts = np.unique(lines >> _HASH_BITS, return_index=True)
-    packed = (lines << _COUNT_BITS).astype(np.uint32) | np.minimum(counts, _MAX_COUNT).astype(np.uint32)
+    packed = (lines << _COUNT_BITS).astype(np.uint32)
+    packed |= np.minimum(counts, _MAX_COUNT).astype(np.uint32)
     return {
         "shelf": np.full(len(ledger), shelf["shelf"][0].as_py()),
         "ledger": ledger,
@@ -150,7 +152,7 @@ def _report_counts(shelf: pa.Table, shingle_words: int, ledgers: int) -> Columns
 
 
 def _grade_counts(reports: pa.Table) -> Columns:
-    """Answer each reported line with the grade of its total: 0 for one text, 8 more per doubling."""
+    """Answer each line with the grade of its total: 0 for one text, 8 more per doubling."""
     packed, offsets = unpack_runs(reports["lines"], np.uint32)
     _, line = np.unique(packed >> _COUNT_BITS, return_inverse=True)
     totals = np.bincount(line, packed & _MAX_COUNT)

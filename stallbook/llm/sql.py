@@ -13,7 +13,8 @@ WITH components AS (
     WHERE query.vec_id % 50 = 0 AND other.vec_id <> query.vec_id
     GROUP BY ALL
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 5

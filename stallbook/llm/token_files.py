@@ -1,6 +1,6 @@
 """A corpus as binary files of Simple-8b coded token ids, in ascending order of `doc_id`.
 
-A folder holds one `.s8b` file per range of ids and a Parquet table `index` that lists them in order.
+A folder holds one `.s8b` file per range of ids and a Parquet table `index` that lists them.
 Every attempt of a task writes under a name of its own, and only the attempts that Spark commits
 reach the index, so a lost executor can neither damage nor double a file.
 

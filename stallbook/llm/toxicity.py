@@ -27,7 +27,7 @@ _OTHER_MARKS = "".join(sorted(set(string.punctuation) - set(_CLAUSE_ENDS + "'\""
 _PLAIN_MARKS = bytes.maketrans(
     (_CLAUSE_ENDS + _OTHER_MARKS).encode(), b"." * len(_CLAUSE_ENDS) + b" " * len(_OTHER_MARKS)
 )
-_TYPOGRAPHIC_MARKS = {"[“”„«»]": '"', "’": "'", "[¡¿…–—‘ ]": " "}
+_TYPOGRAPHIC_MARKS = {"[“”„«»]": '"', "’": "'", "[¡¿…–—‘\xa0]": " "}
 
 # The logit without labels: intercept, and slopes for the logs of total weight and of weight per
 # hundred words. Training is drawn towards these, so that a few labels can't do much harm.
@@ -172,7 +172,8 @@ def _learn_slurs(
         "mentions",
     )
     # Every text mentions the full stop, so no count is greater than that of the toxic texts.
-    in_toxic, in_clean, toxic_texts = counts.agg(F.sum("toxic"), F.sum("clean"), F.max("toxic")).first()
+    totals = counts.agg(F.sum("toxic"), F.sum("clean"), F.max("toxic"))
+    in_toxic, in_clean, toxic_texts = totals.first()
     if not in_toxic or not in_clean:
         return {}
     toxic, clean, usual = F.col("toxic"), F.col("clean"), in_toxic / (in_toxic + in_clean)
@@ -197,7 +198,8 @@ def _fit_logit(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     coefficients = np.array(_PRIOR)
     for _ in range(200):
         chances = _sigmoid(features @ coefficients)
-        slope = features.T @ (counts * (chances - labels)) + _PRIOR_STRENGTH * (coefficients - _PRIOR)
+        pull = _PRIOR_STRENGTH * (coefficients - _PRIOR)
+        slope = features.T @ (counts * (chances - labels)) + pull
         curvature = (features.T * counts * chances * (1 - chances)) @ features
         step = np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(_PRIOR)), slope)
         coefficients -= step / max(2 * np.linalg.norm(step), 1)

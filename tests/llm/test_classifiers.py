@@ -79,7 +79,8 @@ def test_without_examples_no_language_is_named_and_none_rejected(spark):
     model = train_language_classifier(nothing)
     assert rows_of(identify_languages(nothing, model).select("score")) == []
     answers = identify_languages(documents(spark, [(1, "word"), (2, "5")]), model)
-    assert rows_of(answers["lang_pred", "score", "accepted"]) == [("und", 0, False), ("und", 0, True)]
+    verdicts = rows_of(answers["lang_pred", "score", "accepted"])
+    assert verdicts == [("und", 0, False), ("und", 0, True)]
 
 
 def _rated_texts(rng: random.Random, count: int) -> dict[str, int]:

@@ -22,6 +22,11 @@ def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
+def _majority(hashes: list[int]) -> int:
+    won = [bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)]
+    return _signed(sum(1 << bit for bit in won))
+
+
 def _benchmark(spark, rows):
     return frame(spark, "item_id long, text string", rows).withColumn("words", F.lit("clash"))
 
@@ -29,12 +34,8 @@ def _benchmark(spark, rows):
 def test_each_bit_of_a_fingerprint_is_the_majority_of_the_window(spark):
     rng = random.Random(1)
     windows = [[_signed(rng.getrandbits(64)) for _ in range(size)] for size in list(WINDOWS) * 5]
-    expected = [
-        _signed(sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64)))
-        for hashes in windows
-    ]
     rows = frame(spark, "n int, hashes array<long>", list(enumerate(windows)))
-    assert rows_of(with_fingerprint(rows, "hashes")) == list(enumerate(expected))
+    assert rows_of(with_fingerprint(rows, "hashes")) == list(enumerate(map(_majority, windows)))
 
 
 @pytest.mark.parametrize("radius", [3, 7])
@@ -91,12 +92,15 @@ def test_similarity_is_the_weighted_jaccard_and_a_shared_template_proves_little(
 def test_odd_rows_and_odd_items(spark, capsys):
     rng = random.Random(5)
     item = prose(rng, 25, "bb")
-    rows = [*with_odd_rows([item, f"{prose(rng, 40_000)} {item}", prose(rng, 900, "bb")]), (None, item)]
-    benchmark = _benchmark(spark, [(7, item), (7, item), (8, item), (9, None), (10, "one"), (None, "")])
+    texts = [item, f"{prose(rng, 40_000)} {item}", prose(rng, 900, "bb")]
+    rows = [*with_odd_rows(texts), (None, item)]
+    ignored = [(9, None), (10, "one"), (None, "")]
+    benchmark = _benchmark(spark, [(7, item), (7, item), (8, item), *ignored])
     docs = documents(spark, rows)
     flagged = flag_contaminated(docs, benchmark)
     guilty, clean = (True, 2, 7, 1.0), (False, 0, None, 0.0)
-    assert_same_rows(flagged, [(n, *(guilty if item in (text or "") else clean)) for n, text in rows])
+    expected = [(n, *(guilty if item in (text or "") else clean)) for n, text in rows]
+    assert_same_rows(flagged, expected)
     flagged.explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))

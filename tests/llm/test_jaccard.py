@@ -44,7 +44,8 @@ def _corpus() -> list[tuple]:
     for original in (prose(rng, rng.randrange(5, 300)) for _ in range(40)):
         texts += [edited(rng, original, edits) for edits in range(rng.randint(1, 4))]
     rng.shuffle(texts)
-    return [*with_odd_rows([*texts, long, edited(rng, long, 90), "É", "é", "a a a a", "a a a"]), (None, hot)]
+    texts += [long, edited(rng, long, 90), "É", "é", "a a a a", "a a a"]
+    return [*with_odd_rows(texts), (None, hot)]
 
 
 @pytest.mark.parametrize(

@@ -57,7 +57,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         for n, lang in enumerate(["aa", "bb"] * 30)
     ]
     leaked = [(60, f"{prose(rng, 20_000, 'bb')} {item}", "bb", "x")]
-    copies = [clean[0], (61, clean[1][1], "bb", "y"), (None, edited(rng, clean[2][1], 1), "aa", "x")]
+    copies = [clean[0], (61, clean[1][1], "bb", "y")]
+    copies.append((None, edited(rng, clean[2][1], 1), "aa", "x"))
     unreadable = [(70, None, "aa", "x"), (71, "", None, None), (72, "1 2 3", "bb", "y")]
     docs = documents(spark, clean + leaked + copies + unreadable, "lang string, source string")
 

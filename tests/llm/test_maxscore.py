@@ -5,7 +5,7 @@ import math
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from hypothesis.extra.numpy import array_shapes, arrays
+from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from stallbook.llm.maxscore import ShardIndex, quantize, top_k_search
@@ -15,7 +15,7 @@ from tests.tables import frame
 
 @settings(database=None, deadline=None, max_examples=300)
 @given(
-    arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=12), elements=st.integers(-3, 3)),
+    arrays(np.int64, st.tuples(*[st.integers(1, 12)] * 2), elements=st.integers(-3, 3)),
     st.integers(1, 6),
     st.sampled_from([-1, 1]),
 )

@@ -30,7 +30,8 @@ def test_sources_without_weight_give_nothing_even_if_the_others_fall_short(spark
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    sizes = frame(spark, "source string", [(name,) for name in (None, "é", "a", "Z", "a", "a10", "a2")])
+    names = (None, "é", "a", "Z", "a", "a10", "a2")
+    sizes = frame(spark, "source string", [(name,) for name in names])
     expected = [("Z", 3), ("a", 1), ("a10", 2), ("a2", 3), ("é", 1), (None, 2)]
     assert_same_rows(cyclic_weights(sizes, (3, 1, 2)), expected)
 

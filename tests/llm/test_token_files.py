@@ -57,10 +57,11 @@ def test_a_word_takes_as_many_codes_as_fit_and_a_rare_id_escapes():
 
 
 _PIECES = [*" \t\n\x0b\x1c\x85\xa0~'sΣİé7字🍪\x00.", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
+_TEXTS = st.lists(st.sampled_from(_PIECES)).map("".join) | st.text()
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(_PIECES)).map("".join) | st.text(), min_size=1, max_size=4))
+@given(st.lists(_TEXTS, min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     for encoder in (BY_WORD, WHOLE):
         ids, lengths = encoder.encode(pa.array(texts))
@@ -70,7 +71,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
 
 def test_files_hold_every_row_in_order_of_ids(spark, tmp_path):
     rng = random.Random(1)
-    rows = with_odd_rows([*(prose(rng, rng.randrange(200)) for _ in range(200)), prose(rng, 40_000)])
+    rows = with_odd_rows(prose(rng, length) for length in [*range(200), 40_000])
     rng.shuffle(rows)
     many_files = spark.newSession()
     many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -96,7 +97,7 @@ def test_no_documents_give_an_empty_folder_of_files(spark, tmp_path):
 
 def test_a_cut_off_or_foreign_file_is_refused():
     file = io.BytesIO()
-    write_frame(file, Frame(np.array([5]), np.array([2]), np.array([False]), encode(np.array([3, 1]))))
+    write_frame(file, Frame(*map(np.array, ([5], [2], [False])), encode(np.array([3, 1]))))
     for content in (file.getvalue()[:-1], b"something else"):
         with pytest.raises(ValueError):
             list(read_frames(io.BytesIO(content)))

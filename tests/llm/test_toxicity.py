@@ -55,7 +55,8 @@ def test_composition_equals_running_the_machines_in_turn(symbols):
     ],
 )
 def test_a_clause_weighs_what_its_context_makes_of_it(text, weight):
-    assert MODEL.describe(pa.array(["not", text, "you"]))["clause_weight"] == pytest.approx([0, weight, 0])
+    between_others = MODEL.describe(pa.array(["not", text, "you"]))
+    assert between_others["clause_weight"] == pytest.approx([0, weight, 0])
 
 
 def _rated_texts(rng: random.Random, count: int, endings: list[str]) -> dict[str, int]:
