@@ -1,17 +1,20 @@
-"""Frequent sets of bounded size, grown one member at a time.
+"""Frequent sets of bounded size, counted one size at a time.
 
 MLlib's FP-growth has no size limit, so three large baskets with forty items in common would make
-it list 2^40 sets. Here only a set that has proved frequent is extended, and only by items more
-common than its members, of which even a huge basket holds few.
+it list 2^40 sets. Here only a set that has proved frequent is extended, and after each size the
+baskets lose the items that can't be in a larger frequent set.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import union_all
+from stallbook.operators.joins import among, union_all
 from stallbook.operators.sizing import broadcast_if_small
 from stallbook.storage.scratch import materialize
 
+# A task starts sets from this many items of a basket, so that many tasks share a large one.
+_FIRST_ITEMS_PER_SHARE = 16
+
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """The `members` of each set of 2 to `max_size` items that enough `baskets` contain.
@@ -19,27 +22,60 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFr
     A basket's `items` are distinct numbers in ascending order; it is fastest if rare items have
     the low numbers. Equal baskets are handled once, and counts are combined before each shuffle.
     """
-    alike = baskets.where("size(items) > 1").groupBy("items").agg(F.count("*").alias("weight"))
-    grown = _grow(
-        materialize(alike, "baskets").selectExpr(
-            "weight", "slice(items, 1, 0) AS members", "items AS rest"
-        )
-    )
-    levels = []
-    for _ in range(2, max_size + 1):
+    baskets = baskets.select("items", F.lit(1).alias("weight"))
+    levels: list[DataFrame] = []
+    for size in range(2, max_size + 1):
         if levels:
-            frequent = broadcast_if_small(levels[-1].select("members"))
-            grown = grown.join(frequent, "members", "left_semi")
-        grown = _grow(grown)
-        counted = grown.groupBy("members").agg(F.sum("weight").alias("baskets"))
+            baskets = _without_hopeless_items(baskets, levels[-1], size)
+        alike = baskets.where(F.size("items") >= size).groupBy("items")
+        numbered = alike.agg(F.sum("weight").alias("weight")).withColumn(
+            "basket", F.monotonically_increasing_id()
+        )
+        baskets = materialize(numbered, "baskets")
+        counted = (
+            candidate_sets(baskets, levels)
+            .groupBy(*_members(size))
+            .agg(F.sum("weight").alias("baskets"))
+        )
         levels.append(materialize(counted.where(F.col("baskets") >= min_baskets), "frequent-sets"))
-    return union_all(levels)
+    return union_all(
+        level.select(F.array(*_members(size)).alias("members"), "baskets")
+        for size, level in enumerate(levels, start=2)
+    )
+
+
+def candidate_sets(baskets: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each basket's sets of the size after `levels` whose beginnings are all frequent.
+
+    A set carries only the place of its last member, so no part of a basket is copied for it.
+    """
+    size = len(levels) + 2
+    last_first = f"size(items) - {size}"
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = baskets.selectExpr(
+        "*", f"explode(sequence(0, {last_first}, {_FIRST_ITEMS_PER_SHARE})) AS place"
+    ).repartition(tasks, "basket", "place")
+    places = f"sequence(place, least(place + {_FIRST_ITEMS_PER_SHARE - 1}, {last_first}))"
+    for chosen, member in enumerate(_members(size), start=1):
+        sets = sets.withColumn("place", F.explode(F.expr(places)))
+        sets = sets.withColumn(member, F.expr("items[place]"))
+        if 2 <= chosen < size:
+            sets = sets.join(broadcast_if_small(levels[chosen - 2]), _members(chosen), "left_semi")
+        places = f"sequence(place + 1, {last_first} + {chosen})"
+    return sets.select(*_members(size), "weight")
+
+
+def _members(size: int) -> list[str]:
+    return [f"member_{number}" for number in range(size)]
 
 
-def _grow(sets: DataFrame) -> DataFrame:
-    """Extend each set within its basket by each of the items after its last member."""
-    return sets.select("*", F.posexplode("rest").alias("index", "item")).selectExpr(
-        "weight",
-        "concat(members, array(item)) AS members",
-        "slice(rest, index + 2, size(rest)) AS rest",
+def _without_hopeless_items(baskets: DataFrame, smaller_sets: DataFrame, size: int) -> DataFrame:
+    """A member of a frequent set is in `size` - 1 frequent sets of the size below."""
+    members = smaller_sets.select(F.explode(F.array(*_members(size - 1))).alias("item"))
+    hopeful = members.groupBy("item").count().where(F.col("count") >= size - 1)
+    bought = baskets.select("basket", "weight", F.explode("items").alias("item"))
+    return (
+        among(bought, hopeful, ["item"])
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
