@@ -30,7 +30,7 @@ def refund_rates(transactions: DataFrame) -> DataFrame:
         }
     )
     refunded = (
-        fill_down(timeline, "refunded_at", within=_ITEM, position="position")
+        fill_down(timeline, ["refunded_at"], within=_ITEM, position="position")
         .where("NOT is_refund AND refunded_at IS NOT NULL")
         .selectExpr(*report, "lines AS refunded", "lines * double(refunded_at - second) AS delays")
     )

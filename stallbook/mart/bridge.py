@@ -141,7 +141,10 @@ def order_shipments(batches: DataFrame, shipped: DataFrame) -> DataFrame:
 
 
 def _first_mentions(batches: DataFrame) -> DataFrame:
-    return keep_first(batches.drop("batch_position"), ["order_id", "batch_no"], ROW_ORDER)
+    """The first row per order and batch. As one struct, its path is shuffled only once."""
+    first = F.min(F.struct(*ROW_ORDER, "state", "order_date")).alias("first")
+    key = ("order_id", "batch_no")
+    return batches.groupBy(*key).agg(first).select(*key, "first.*")
 
 
 def _by_batch(shipped: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """The hand-kept sheets, cleaned, and the lookup of a line's product in them."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stallbook.functions.amounts import or_zero, quantity, try_number
 from stallbook.functions.catalog import channel_name, clean_sku, item_code, platform_name
 from stallbook.functions.text import first_non_empty, is_blank, non_empty, or_empty, strip
 from stallbook.functions.times import month_in
 from stallbook.mart.tables import PRODUCT_ATTRIBUTES, SKU_MAPPING, SKU_MASTER
-from stallbook.operators.ordering import keep_first
+from stallbook.operators.ordering import fill_down, keep_first
 from stallbook.operators.sizing import broadcast_if_small
 
 
@@ -16,18 +15,16 @@ def sku_master(sheet: DataFrame) -> DataFrame:
     """One row per item code: its first in the sheet.
 
     Family and category stand only on the first row of a block, so they are filled down before
-    repeats are dropped. The window is a single spreadsheet, which can't outgrow one task.
+    repeats are dropped.
     """
-    above = Window.orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    coded = sheet.withColumn("erp_sku", item_code("erp_sku")).where("erp_sku != ''")
-    items = coded.select(
+    headings = ("product_family", "category")
+    cleaned = {"erp_sku": item_code("erp_sku"), **{name: non_empty(name) for name in headings}}
+    coded = sheet.withColumns(cleaned).where("erp_sku != ''")
+    items = fill_down(coded, headings, within=[], position="row_no").select(
         "row_no",
         "erp_sku",
         first_non_empty(item_code("master_sku"), "erp_sku").alias("master_sku"),
-        *(
-            or_empty(F.last(non_empty(column), ignorenulls=True).over(above)).alias(column)
-            for column in ("product_family", "category")
-        ),
+        *(or_empty(column).alias(column) for column in headings),
         *(strip(name).alias(name) for name in ("flavor", "pack_size", "unit_size", "case_pack")),
         strip("item_status").alias("status"),
     )

@@ -21,7 +21,7 @@ ENTRY_KEY = ("order_id", "source_path")
 def with_order_ids(rows: DataFrame) -> DataFrame:
     """Add `order_id`: a row's own order number, or the nearest above it in its file, else null."""
     numbered = rows.withColumn("order_id", non_empty(strip("po_order_id")))
-    return fill_down(numbered, "order_id", within=["source_path"], position="row_no")
+    return fill_down(numbered, ["order_id"], within=["source_path"], position="row_no")
 
 
 def typed_lines(numbered_rows: DataFrame, *extra: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import ColumnOrName, reusable
@@ -36,30 +36,36 @@ def earliest_non_empty(text: str, order: Sequence[str]) -> Column:
 
 
 def fill_down(
-    rows: DataFrame, column: str, within: Sequence[str], position: str, block_bits: int = 16
+    rows: DataFrame,
+    columns: Sequence[str],
+    within: Sequence[str],
+    position: str,
+    block_bits: int = 16,
 ) -> DataFrame:
-    """Replace each null with the nearest value at a smaller position in the same group.
+    """Replace each null with the column's nearest value at a smaller position in the same group.
 
     `position` is an integer that is never null, and that only copies of a row share in a group.
     Groups are cut into blocks of 2^`block_bits` positions that are filled independently. Each block
-    is first handed the last value of the blocks before it, as a row without a position.
+    is first handed the last values of the blocks before it, as a row without a position.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
     block = [*within, "_block"]
-    last_value = F.max_by(column, F.when(F.isnotnull(column), F.col(position)))
+    last_values = (
+        F.max_by(column, F.when(F.isnotnull(column), F.col(position))).alias(column)
+        for column in columns
+    )
+
+    def latest_in(frame: WindowSpec) -> dict[str, Column]:
+        return {column: F.last(column, ignorenulls=True).over(frame) for column in columns}
+
     blocks_before = (
         Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    handed_down = (
-        blocked.groupBy(*block)
-        .agg(last_value.alias(column))
-        .withColumn(column, F.last(column, ignorenulls=True).over(blocks_before))
-        .where(F.isnotnull(column))
-    )
+    handed_down = blocked.groupBy(*block).agg(*last_values).withColumns(latest_in(blocks_before))
     so_far = Window.partitionBy(*block).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocked.unionByName(handed_down, allowMissingColumns=True)
-        .withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+        .withColumns(latest_in(so_far))
         .where(F.isnotnull(position))
         .drop("_block")
     )

@@ -7,8 +7,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.operators import itemsets
 from stallbook.operators.components import connected_components
-from stallbook.operators.itemsets import frequent_sets
+from stallbook.operators.itemsets import candidate_sets, frequent_sets
 from stallbook.operators.joins import among, look_up, not_among
 from stallbook.operators.ordering import fill_down, keep_first, number_rows, top_n
 from stallbook.operators.similarity import edit_distance_join
@@ -30,7 +31,7 @@ def test_fill_down_carries_values_across_blocks_but_not_across_groups(spark, blo
             expected.append((group, position, last))
     rng.shuffle(rows)
     table = frame(spark, "file string, row long, value string", rows)
-    assert_same_rows(fill_down(table, "value", ["file"], "row", block_bits), expected)
+    assert_same_rows(fill_down(table, ["value"], ["file"], "row", block_bits), expected)
 
 
 def test_keep_first_keeps_the_whole_first_row_even_its_nulls(spark):
@@ -115,3 +116,20 @@ def test_frequent_sets_stop_at_the_size_limit_despite_large_baskets(spark):
     counts = brute_force.subset_counts(baskets, 4).items()
     expected = [(list(members), n) for members, n in counts if n >= 3 and len(members) > 1]
     assert_same_rows(frequent_sets(table, min_baskets=3, max_size=4), expected)
+
+
+def test_a_huge_basket_is_shared_by_many_tasks_and_then_pruned(spark, monkeypatch):
+    work = []
+
+    def counting(baskets, levels):
+        sets = candidate_sets(baskets, levels)
+        work.append([n for _, n in rows_of(sets.groupBy(F.spark_partition_id()).count())])
+        return sets
+
+    monkeypatch.setattr(itemsets, "candidate_sets", counting)
+    baskets = frame(spark, "items array<int>", [(list(range(3000)),), *[([1, 2, 3, 4],)] * 3])
+    found = rows_of(frequent_sets(baskets, min_baskets=3, max_size=4))
+    assert len(found) == 6 + 4 + 1 and {count for _, count in found} == {4}
+    pairs, triples, quadruples = work
+    assert sum(pairs) == 3000 * 2999 // 2 + 6 and max(pairs) < sum(pairs) / 4
+    assert (triples, quadruples) == ([4], [1])

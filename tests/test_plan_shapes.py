@@ -88,7 +88,7 @@ def test_one_long_file_is_filled_by_many_tasks(cluster_like):
     rows = cluster_like.range(1_000_000).selectExpr(
         "'one file' AS file", "id", "if(id % 400000 = 0, id, NULL) AS value"
     )
-    filled = fill_down(rows, "value", ["file"], "id").where("value = id - id % 400000")
+    filled = fill_down(rows, ["value"], ["file"], "id").where("value = id - id % 400000")
     tasks = filled.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = [size for _, size in rows_of(tasks)]
     assert sum(sizes) == 1_000_000 and max(sizes) < 300_000
