@@ -1,32 +1,42 @@
 """A folder of input tables, each a Parquet file or folder named `<table>.parquet`."""
 
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from stallbook.schemas import INPUTS, TEXT, InputSchemaError, empty_table
-from stallbook.session import run_together
+from stallbook.sources.routing import EXPORTS_FOLDER, SHEETS_FOLDER
 from stallbook.storage.location import Location
 
+# Spark skips a new file whose time of change is more than this far behind the newest one's.
+_ANY_AGE = "365000d"
+# What a text column reads as in a file that lacks it. U+FFFF is no character, so no cell says this.
+_LACKING = "\uffff no such column"
+
 
 class InputTables(Mapping[str, DataFrame]):
     """The input tables by name, with their declared schemas.
 
-    A seller needn't use every marketplace or keep every sheet, so an absent table is empty.
+    A seller needn't use every marketplace or keep every sheet, so an absent table is empty. An
+    absent column would pass for blank cells, and so is an error: one file of a table is checked
+    when the table is opened, and any others as they are read.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._folder = Location(spark, data_dir)
+        self._opened: dict[str, DataFrame] = {}
         if not self._folder.exists():
             raise FileNotFoundError(f"No input folder at {data_dir}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if not self.exists(name):
-            return empty_table(self._spark, INPUTS[name])
-        return self._spark.read.schema(INPUTS[name]).parquet(self._locate(name).path)
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(INPUTS)
@@ -38,41 +48,83 @@ class InputTables(Mapping[str, DataFrame]):
         """Whether the folder really has this table."""
         return self._locate(name).exists()
 
+    def is_raw_folder(self) -> bool:
+        """Whether the folder holds exports and sheets as files, instead of any table."""
+        has_files = any((self._folder / part).exists() for part in (EXPORTS_FOLDER, SHEETS_FOLDER))
+        return has_files and not any(map(self.exists, INPUTS))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the Parquet files that it has or gains."""
-        reader = self._spark.readStream.schema(INPUTS[name])
+        """A table as a stream of the Parquet files that it has or gains, however old they are."""
+        self.check([name])
+        reader = self._spark.readStream.schema(_marking_absence(name))
+        reader = reader.option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Given as a pattern, the table may be a single file, or not exist yet.
-        return reader.parquet((self._folder / f"{{{name}}}.parquet").path)
+        return _refusing_absence(reader.parquet((self._folder / f"{{{name}}}.parquet").path), name)
 
     def check(self, names: Iterable[str]) -> None:
-        """Raise an error naming each declared column that is missing, or not text as declared.
-
-        A missing column would read as all null, so jobs that store their result check first.
-        """
-        per_table = run_together(self._spark, *(partial(self._faults, name) for name in names))
-        faults = [fault for found in per_table for fault in found]
+        """Raise an error naming each declared column that is missing, or not text as declared."""
+        faults = [fault for name in names for fault in self._faults(name)]
         if faults:
-            raise InputSchemaError("; ".join(faults))
+            raise InputSchemaError("; ".join(dict.fromkeys(faults)))
+
+    def _open(self, name: str) -> DataFrame:
+        self.check([name])
+        table, reader = self._locate(name), self._spark.read
+        if not table.exists():
+            return empty_table(self._spark, INPUTS[name])
+        if table.is_file():
+            return reader.schema(INPUTS[name]).parquet(table.path)
+        return _refusing_absence(reader.schema(_marking_absence(name)).parquet(table.path), name)
 
     def _faults(self, name: str) -> list[str]:
         if not self.exists(name):
+            advice = "build a mart from it with build_mart_from_files or folder_sync"
+            raw = self.is_raw_folder()
+            return [f"{self._folder.path} holds raw files, not tables: {advice}"] if raw else []
+        file = self._locate(name).any_data_file()
+        if file is None:
             return []
-        try:
-            stored = self._spark.read.parquet(self._locate(name).path)
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # A folder without files yet.
-                return []
-            raise
-        types = {column.lower(): kind for column, kind in stored.dtypes}
-        faults = []
+        types, faults = _column_types(file), []
         for field in INPUTS[name]:
             if field.name not in types:
                 faults.append(f"{name}.{field.name} is missing")
-            elif field.dataType == TEXT and types[field.name] not in ("string", "binary", "void"):
-                faults.append(f"{name}.{field.name} is {types[field.name]}, not text")
+            elif field.dataType == TEXT and not _holds_text(types[field.name]):
+                found = from_arrow_type(types[field.name]).simpleString()
+                faults.append(f"{name}.{field.name} is {found}, not text")
         return faults
 
     def _locate(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"
+
+
+def _column_types(file: Location) -> dict[str, pa.DataType]:
+    """From a Parquet file's footer and its partition folders. This takes no Spark job."""
+    footer_bytes = int.from_bytes(file.read_tail(8)[:4], "little")
+    columns = pq.read_schema(pa.BufferReader(file.read_tail(footer_bytes + 12)))
+    folders = [part.partition("=")[0] for part in file.path.split("/") if "=" in part]
+    types = dict.fromkeys(folders, pa.string()) | {column.name: column.type for column in columns}
+    return {name.lower(): kind for name, kind in types.items()}
+
+
+def _holds_text(kind: pa.DataType) -> bool:
+    return pa.types.is_null(kind) or "string" in str(kind) or "binary" in str(kind)
+
+
+def _marking_absence(name: str) -> StructType:
+    default = {"EXISTS_DEFAULT": f"'{_LACKING}'"}
+    return StructType(
+        [
+            StructField(field.name, TEXT, metadata=default) if field.dataType == TEXT else field
+            for field in INPUTS[name]
+        ]
+    )
+
+
+def _refusing_absence(rows: DataFrame, name: str) -> DataFrame:
+    def guarded(column: str) -> str:
+        error = f"raise_error('{name}.{column} is missing in one of the files')"
+        return f"if({column} = '{_LACKING}', {error}, {column}) AS {column}"
+
+    return rows.selectExpr([guarded(c) if kind == "string" else c for c, kind in rows.dtypes])

@@ -36,6 +36,21 @@ class Location:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether a file is there, and not a folder."""
+        return self._file_system.isFile(self._hadoop_path)
+
+    def any_data_file(self) -> Location | None:
+        """This file, or one at any depth in this folder that Spark would not skip as hidden."""
+        if self.is_file():
+            return self
+        entries = self._file_system.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")) and (file := (self / name).any_data_file()):
+                return file
+        return None
+
     def glob(self, pattern: str) -> list[str]:
         """The paths in this folder that match a pattern, relative to it and sorted."""
         depth = pattern.count("/") + 1
@@ -60,6 +75,15 @@ class Location:
         finally:
             stream.close()
 
+    def read_tail(self, count: int) -> bytes:
+        """The last bytes of a file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            stream.seek(max(self._file_system.getFileStatus(self._hadoop_path).getLen() - count, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create_file(self, name: str, text: str) -> None:
         """Add a file to this folder. It appears whole or not at all, and replaces no other."""
         pending, final = self / f"_pending-{uuid4().hex}", self / name
