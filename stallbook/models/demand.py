@@ -4,6 +4,9 @@ A product's level is the mean of its weeks since it first sold, each weighted by
 power of its age. Most products sell in rare bursts, so their typical week lies below that mean:
 the forecast is the level less a `discount`. All products share one decay and one discount, the
 pair that would have had the least absolute error on the last weeks of the history.
+
+A forecast is therefore a typical week and not a mean one. Added up over slow sellers, forecasts
+fall well short of total demand, so don't plan total stock by their sum.
 """
 
 from datetime import date
