@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from types import NoneType
+from inspect import Parameter
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -15,45 +16,63 @@ from stallbook.session import start_session
 _JOB_MODULES = (mart, temu, ingest, reports, upkeep, audits, analytics, models, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _options(job: Callable[..., DataFrame]) -> Iterator[Parameter]:
+    """The parameters after the session and the input folder, with `**options` spelled out."""
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        if parameter.kind is not Parameter.VAR_KEYWORD:
+            yield parameter
+            continue
+        (unpacked,) = get_args(parameter.annotation)
+        for name, kind in unpacked.__annotations__.items():
+            optional = Parameter(name, Parameter.KEYWORD_ONLY, default=argparse.SUPPRESS)
+            yield optional.replace(annotation=kind)
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: Parameter) -> None:
     declared = parameter.annotation
     kind = next((inner for inner in get_args(declared) if inner is not NoneType), declared)
+    default = date.today() if parameter.name == "today" else parameter.default
+    # Without an output folder, a job would store its tables where they vanish on exit.
+    required = default is Parameter.empty or parameter.name == "output_dir"
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=date.fromisoformat if kind is date else kind,
         nargs="*" if get_origin(declared) is Sequence else None,
-        default=date.today() if parameter.name == "today" else parameter.default,
-        help="default: %(default)s",
+        required=required,
+        default=default,
+        help=None if required or default is argparse.SUPPRESS else "default: %(default)s",
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stallbook", description="Marketplace sales analytics.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stallbook", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in _options(job):
             _add_option(command, parameter)
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
+    """Run one job of the modules, and save its result or show its first rows."""
+    options = vars(_parser(modules).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(start_session(), **options)
     if save:

@@ -1,6 +1,7 @@
 """Storing the whole mart, and opening it again."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,20 @@ from stallbook.mart.graph import Mart
 from stallbook.operators.joins import union_all
 from stallbook.schemas import EXPORTS
 from stallbook.session import run_together
+from stallbook.sources.ingest import SKIPPED_FILES
+from stallbook.storage.csv_pages import write_csv_pages
 from stallbook.storage.store import Draft, Snapshot, Store, Table
 
 FACT_INPUTS = (*EXPORTS, "sku_master_sheet", "sku_mapping_sheet")
 MART_INPUTS = (*FACT_INPUTS, "bundle_mapping_sheet", "target_sheet")
+UNMATCHED_CSV = "unmatched_sku_csv"
 
 
-def write_mart(draft: Draft, mart: Mart) -> None:
+def write_mart(store: Store, mart: Mart, skipped_files: DataFrame | None = None) -> None:
     """Replace all nine tables. The exports are cleaned once; the rest derives from that copy."""
 
-    def write_facts() -> None:
-        lines = draft.overwrite(tables.FACT_PRODUCT, mart.fact_product)
+    def write_facts(draft: Draft) -> None:
+        lines = draft.overwrite(tables.STORED_LINES, mart.stored_lines)
         expanded = expand_bundles(lines, mart.bundle_mapping, mart.sku_master)
         run_together(
             draft.spark,
@@ -31,27 +35,24 @@ def write_mart(draft: Draft, mart: Mart) -> None:
             lambda: draft.overwrite(tables.UNMATCHED_SKU, facts.unmatched_skus(lines)),
         )
 
-    run_together(
-        draft.spark,
-        write_facts,
-        lambda: draft.overwrite(tables.SKU_MASTER, mart.sku_master),
-        lambda: draft.overwrite(tables.SKU_MAPPING, mart.sku_mapping),
-        lambda: draft.overwrite(tables.BUNDLE_MAPPING, mart.bundle_mapping),
-        lambda: draft.overwrite(tables.TARGET_TABLE, mart.target_table),
-        lambda: draft.overwrite(tables.SOURCE_NOTES, facts.source_notes(mart.inputs)),
-    )
+    small_tables = mart.sheets() | {tables.SOURCE_NOTES: facts.source_notes(mart.inputs)}
+    if skipped_files is not None:
+        small_tables[SKIPPED_FILES] = skipped_files
+    with store.change() as draft:
+        draft.forget(*tables.LEDGERS, SKIPPED_FILES)
+        small_writes = (partial(draft.overwrite, *entry) for entry in small_tables.items())
+        run_together(store.spark, partial(write_facts, draft), *small_writes)
+    write_unmatched_csv(store)
 
 
-def build_if_absent(store: Store, source: Callable[[], Mart]) -> bool:
-    """Build the mart unless a complete one is stored, and tell whether it was built.
+def write_unmatched_csv(stored: Snapshot) -> None:
+    """Put the stored unmatched list into the store's folder as CSV, for whoever maps it by hand."""
+    write_csv_pages(stored.read(tables.UNMATCHED_SKU), "list_position", stored.root / UNMATCHED_CSV)
 
-    `source` is called only for a build, so opening a stored mart doesn't need the inputs.
-    """
-    if store.holds(*tables.MART_TABLES):
-        return False
-    with store.change() as draft:
-        write_mart(draft, source())
-    return True
+
+def expand_stored(stored: Snapshot, lines: DataFrame) -> DataFrame:
+    """Lines expanded by the stored bundle list and product master."""
+    return expand_bundles(lines, stored.read(tables.BUNDLE_MAPPING), stored.read(tables.SKU_MASTER))
 
 
 def control_totals(stored: Snapshot) -> DataFrame:

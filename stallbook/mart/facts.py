@@ -25,6 +25,7 @@ from stallbook.schemas import ROW_ORDER, constant_table
 # The input table that each marketplace's sales come from.
 SALES_TABLES = {AMAZON: "amazon_settlement", TIKTOK: "tiktok_orders", TEMU: "temu_settlement"}
 
+_LISTING = ("platform_sku", "clean_platform_sku", "source_file")
 _SALES_RULES = {
     AMAZON: "Sales are product sales net of promotional rebates; shipping credits come on top.",
     TIKTOK: "Sales and shipping are taken after discounts; the seller SKU is the item code.",
@@ -36,10 +37,21 @@ _OTHER_NOTES = [
 ]
 
 
-def fact_product(lines: DataFrame, mapping: DataFrame, master: DataFrame) -> DataFrame:
+def fact_product(lines: DataFrame, mapping: DataFrame, master: DataFrame, *keep: str) -> DataFrame:
     """Sales lines with their product and month. Nothing is deduplicated."""
-    resolved = resolve_skus(lines, mapping, master)
-    return resolved.withColumn("month", month_of("order_date")).select(*FACT_PRODUCT.columns)
+    dated = resolve_skus(lines, mapping, master).withColumn("month", month_of("order_date"))
+    return dated.select(*FACT_PRODUCT.columns, *keep)
+
+
+def stored_lines(lines: DataFrame, mapping: DataFrame, master: DataFrame) -> DataFrame:
+    """The product fact as it is stored, with each line's own item code beside the resolved one."""
+    remembered = lines.withColumn("own_erp_sku", F.col("erp_sku"))
+    return fact_product(remembered, mapping, master, "own_erp_sku")
+
+
+def as_exported(stored: DataFrame) -> DataFrame:
+    """Stored lines without the item code that a mapping gave them, ready to be resolved again."""
+    return stored.withColumn("erp_sku", F.col("own_erp_sku"))
 
 
 def fact_order(lines: DataFrame) -> DataFrame:
@@ -70,13 +82,25 @@ def distinct_list(column: str, separator: str) -> Column:
 
 def unmatched_skus(product_lines: DataFrame) -> DataFrame:
     """The listings that resolved to no item code, per file, each platform's most frequent first."""
-    listing = ("platform_sku", "clean_platform_sku", "source_file")
-    counted = (
-        product_lines.where("erp_sku = ''")
-        .groupBy("platform", *listing)
-        .agg(F.count("*").alias("row_count"))
-    )
-    return number_rows(counted, ["platform", F.desc("row_count"), *listing], "list_position")
+    return _unmatched_list([_unmatched_lines(product_lines, 1)])
+
+
+def unmatched_after(listed: DataFrame, added: DataFrame, gone: DataFrame) -> DataFrame:
+    """What a list of `unmatched_skus` becomes when its fact gains some lines and loses others."""
+    changes = [_unmatched_lines(added, 1), _unmatched_lines(gone, -1)]
+    return _unmatched_list([listed.drop("list_position"), *changes])
+
+
+def _unmatched_lines(product_lines: DataFrame, count: int) -> DataFrame:
+    unmatched = product_lines.where("erp_sku = ''")
+    return unmatched.select("platform", *_LISTING, F.lit(count).alias("row_count"))
+
+
+def _unmatched_list(counts: list[DataFrame]) -> DataFrame:
+    listings = union_all(counts).groupBy("platform", *_LISTING)
+    summed = listings.agg(F.sum("row_count").alias("row_count"))
+    order = ["platform", F.desc("row_count"), *_LISTING]
+    return number_rows(summed.where("row_count > 0"), order, "list_position")
 
 
 def export_times(rows: DataFrame) -> DataFrame:

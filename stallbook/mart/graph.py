@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.functions.amounts import money
 from stallbook.functions.text import strip
 from stallbook.mart import bridge, bundles, dimensions, facts, marketplaces, statements, temu
-from stallbook.mart.tables import FACT_PRODUCT, GMV, ORDER_KEY
+from stallbook.mart.tables import FACT_PRODUCT, GMV, ORDER_KEY, SHEET_TABLES
 from stallbook.operators.joins import look_up, union_all
 from stallbook.operators.sizing import spread_if_small
 from stallbook.schemas import empty_table
 from stallbook.sources.tables import InputTables
 from stallbook.storage.scratch import materialize
+from stallbook.storage.store import Table
 
 
 class Facts(NamedTuple):
@@ -144,6 +145,11 @@ class Mart:
         """One row per sales line."""
         return self.with_products(self.lines)
 
+    @cached_property
+    def stored_lines(self) -> DataFrame:
+        """The product fact in the form in which it is written."""
+        return facts.stored_lines(self.lines, self.sku_mapping, self.sku_master)
+
     @cached_property
     def fact_order(self) -> DataFrame:
         """One row per platform and order."""
@@ -159,6 +165,14 @@ class Mart:
         """One row per sales line and bundle component, each with its share of the money."""
         return bundles.allocate_bundles(self.fact_product, self.bundle_mapping, self.sku_master)
 
+    def table(self, table: Table) -> DataFrame:
+        """A fact or cleaned sheet, as a store would give it."""
+        return getattr(self, table.name)
+
+    def sheets(self, wanted: Iterable[Table] = SHEET_TABLES) -> dict[Table, DataFrame]:
+        """The cleaned sheets that are stored with the facts."""
+        return {table: self.table(table) for table in wanted}
+
     def with_products(self, lines: DataFrame) -> DataFrame:
         """Any sales lines as rows of the product fact."""
         return facts.fact_product(lines, self.sku_mapping, self.sku_master)

@@ -1,6 +1,6 @@
 """The tables of the mart and how they are laid out in storage."""
 
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, IntegerType
 
 from stallbook.schemas import DECIMAL, LONG, TIME, decimals, schema
 from stallbook.storage.store import Table
@@ -32,6 +32,11 @@ FACT_PRODUCT = Table(
     schema(*LINE, "month", "source_path", ("row_no", LONG)),
     partition_by=("platform", "month"),
 )
+# The product fact's files also hold the item code that each line had before any mapping, so that
+# another mapping can be applied to them. Whatever writes the fact writes this table.
+STORED_LINES = Table(
+    FACT_PRODUCT.name, schema(*FACT_PRODUCT.schema, "own_erp_sku"), FACT_PRODUCT.partition_by
+)
 FACT_ORDER = Table(
     "fact_order",
     schema(
@@ -97,17 +102,17 @@ UNMATCHED_SKU = Table(
 )
 SOURCE_NOTES = Table("source_notes", schema("area", ("file_count", LONG), "files", "rule"))
 
-# Product margins. A build doesn't store them; reports use them if someone else has.
+# Product margins. A build neither stores nor removes them; `store_margins` adds them.
 UNIT_ECONOMICS = Table("unit_economics", schema("master_sku", ("profit_margin", DECIMAL)))
 
-FACTS = (FACT_PRODUCT, FACT_ORDER, PRODUCT_EXPANDED)
-MART_TABLES = (
-    *FACTS,
-    SKU_MASTER,
-    SKU_MAPPING,
-    BUNDLE_MAPPING,
-    TARGET_TABLE,
-    UNMATCHED_SKU,
-    SOURCE_NOTES,
+# What has gone into a mart that is kept current by syncs with a folder, or by loads of rows.
+SYNCED_FILES = Table("synced_files", schema("source_path", "signature"))
+APPLIED_EXPORTS = Table(
+    "applied_exports", schema("feed", "source_path", ("exported_at", TIME), ("load", IntegerType()))
 )
+LEDGERS = (SYNCED_FILES, APPLIED_EXPORTS)
+
+FACTS = (FACT_PRODUCT, FACT_ORDER, PRODUCT_EXPANDED)
+SHEET_TABLES = (SKU_MASTER, SKU_MAPPING, BUNDLE_MAPPING, TARGET_TABLE)
+MART_TABLES = (*FACTS, *SHEET_TABLES, UNMATCHED_SKU, SOURCE_NOTES)
 REPORTING_TABLES = (*FACTS, TARGET_TABLE, BUNDLE_MAPPING, UNIT_ECONOMICS)

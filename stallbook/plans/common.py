@@ -5,8 +5,11 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from stallbook.mart.build import MART_INPUTS, build_if_absent
+from stallbook.mart.build import MART_INPUTS, write_mart
 from stallbook.mart.graph import Mart
+from stallbook.mart.tables import MART_TABLES
+from stallbook.schemas import EXPORTS
+from stallbook.sources.ingest import find_files, ingest_files
 from stallbook.sources.tables import InputTables
 from stallbook.storage.scratch import scratch_folder
 from stallbook.storage.store import Store
@@ -27,8 +30,25 @@ def open_store(spark: SparkSession, output_dir: str | None, purpose: str) -> Sto
     return Store(spark, output_dir or scratch_folder(spark, purpose))
 
 
-def ensure_mart(spark: SparkSession, data_dir: str, mart_dir: str) -> tuple[Store, bool]:
-    """The complete mart at `mart_dir`, and whether it first had to be built from `data_dir`."""
+def ensure_mart(
+    spark: SparkSession, data_dir: str, mart_dir: str, prefer_files: bool = False
+) -> tuple[Store, bool]:
+    """The complete mart at `mart_dir`, and whether it first had to be built from `data_dir`.
+
+    A build takes the tables of export rows or the raw files, whichever the folder has. It refuses
+    a folder with neither, because the empty mart would pass for complete from then on.
+    """
     store = Store(spark, mart_dir)
-    built = build_if_absent(store, lambda: Mart(checked_inputs(spark, data_dir, MART_INPUTS)))
-    return store, built
+    if store.holds(*MART_TABLES):
+        return store, False
+    inputs = InputTables(spark, data_dir)
+    has_rows = any(map(inputs.exists, EXPORTS))
+    has_files = inputs.exists("export_files") or inputs.is_raw_folder()
+    if has_files and (prefer_files or not has_rows):
+        ingested = ingest_files(find_files(spark, data_dir))
+        write_mart(store, Mart(ingested.tables), ingested.skipped_files)
+    elif has_rows:
+        write_mart(store, Mart(checked_inputs(spark, data_dir, MART_INPUTS)))
+    else:
+        raise FileNotFoundError(f"There is no mart at {mart_dir}, and no export in {data_dir}")
+    return store, True

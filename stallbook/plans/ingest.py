@@ -15,7 +15,6 @@ from stallbook.mart.statements import SALES_UPLIFT
 from stallbook.mart.tables import FACT_PRODUCT
 from stallbook.operators.joins import union_all
 from stallbook.plans.common import open_store
-from stallbook.session import run_together
 from stallbook.sources import feeds, layouts, routing, sheets
 from stallbook.sources.ingest import SKIPPED_FILES, find_files, ingest_files
 from stallbook.sources.pages import page_rows, read_pages, unreadable_files
@@ -125,12 +124,7 @@ def build_mart_from_files(
     """Store the mart and its `skipped_files` from raw files; return sales per month and product."""
     ingested = ingest_files(find_files(spark, data_dir))
     store = open_store(spark, output_dir, "mart")
-    with store.change() as draft:
-        run_together(
-            spark,
-            lambda: build.write_mart(draft, Mart(ingested.tables, uplift)),
-            lambda: draft.overwrite(SKIPPED_FILES, ingested.skipped_files),
-        )
+    build.write_mart(store, Mart(ingested.tables, uplift), ingested.skipped_files)
     return build.line_totals(store.read(FACT_PRODUCT), "platform", "month", "master_sku")
 
 

@@ -75,11 +75,12 @@ def source_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_sku(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the work list of listings that still need an item code, replacing the earlier one."""
+    """Store the listings that still need an item code, also as CSV, replacing the earlier list."""
     mart = Mart(checked_inputs(spark, data_dir, build.FACT_INPUTS))
     store = open_store(spark, output_dir, "unmatched")
     with store.change() as draft:
         draft.overwrite(UNMATCHED_SKU, facts.unmatched_skus(mart.fact_product))
+    build.write_unmatched_csv(store)
     return store.read(UNMATCHED_SKU)
 
 
@@ -92,8 +93,7 @@ def build_mart(
     """Rebuild and store all nine tables of the mart, and return their control totals."""
     mart = Mart(checked_inputs(spark, data_dir, build.MART_INPUTS), uplift)
     store = open_store(spark, output_dir, "mart")
-    with store.change() as draft:
-        build.write_mart(draft, mart)
+    build.write_mart(store, mart)
     return build.control_totals(store)
 
 

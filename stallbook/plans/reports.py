@@ -1,23 +1,56 @@
-"""Jobs that compute the management report pages."""
+"""Jobs that compute the management report pages.
+
+Every report takes the options of `ViewOptions`. With `mart_dir` it reads only the stored mart, and
+of that only the partitions in view; the mart is first built from `data_dir` if it is absent.
+Without one, the facts are computed from the inputs on the way.
+"""
 
 from collections.abc import Sequence
 from datetime import date
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.catalog import AMAZON, TEMU, TIKTOK
 from stallbook.mart.graph import Mart
+from stallbook.mart.tables import FACTS
 from stallbook.operators.joins import union_all
 from stallbook.plans.common import DEFAULT_TODAY, ensure_mart, open_store
 from stallbook.reports import geography, overview, products, publishing, selection
+from stallbook.reports.view import REPORTS, View
 from stallbook.sources.tables import InputTables
 from stallbook.storage.scratch import scratch_folder
 
+_OVER_ANY_DAYS = tuple(name for name in REPORTS if name != "platform_summary")
+
+
+class ViewOptions(TypedDict, total=False):
+    """Where a report's facts come from, and which platforms and days, both included, it covers."""
+
+    mart_dir: str | None
+    platforms: Sequence[str]
+    first_day: date | None
+    last_day: date | None
+    today: date
+
+
+def _view(
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str | None = None,
+    today: date = DEFAULT_TODAY,
+    **chosen,
+) -> View:
+    if mart_dir:
+        return View(ensure_mart(spark, data_dir, mart_dir)[0].read, today, **chosen)
+    return View(Mart.read(spark, data_dir).table, today, **chosen)
+
 
-def report_period(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+def report_period(spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]) -> DataFrame:
     """The platforms, days and active month that there are orders for."""
-    return selection.report_period(Mart.read(spark, data_dir).fact_order, today)
+    view = _view(spark, data_dir, **options)
+    return selection.report_period(view.orders, view.today)
 
 
 def report_slice(
@@ -26,33 +59,42 @@ def report_slice(
     platforms: Sequence[str] = (AMAZON, TEMU),
     first_day: date = date(2025, 11, 1),
     last_day: date = date(2025, 12, 31),
+    mart_dir: str | None = None,
 ) -> DataFrame:
     """What is left of each fact under a report filter, per platform and day."""
-    mart = Mart.read(spark, data_dir)
-    facts = mart.sales_facts(selection.on_platforms(mart.fact_product, platforms))
+    if mart_dir:
+        stored, _ = ensure_mart(spark, data_dir, mart_dir)
+        facts = {fact.name: stored.read(fact) for fact in FACTS}
+    else:
+        mart = Mart.read(spark, data_dir)
+        facts = mart.sales_facts(selection.on_platforms(mart.fact_product, platforms))._asdict()
     return union_all(
         selection.daily_totals(selection.in_view(fact, platforms, first_day, last_day)).select(
             F.lit(name).alias("fact"), "*"
         )
-        for name, fact in facts._asdict().items()
+        for name, fact in facts.items()
     )
 
 
-def business_overview(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+def business_overview(
+    spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]
+) -> DataFrame:
     """Total sales and orders against the active month's target."""
-    mart = Mart.read(spark, data_dir)
-    return overview.business_overview(mart.fact_order, mart.target_table, today)
+    view = _view(spark, data_dir, **options)
+    return overview.business_overview(view.orders, view.targets, view.today)
 
 
-def platform_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_mix(spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]) -> DataFrame:
     """How sales divide among the marketplaces."""
-    return overview.platform_mix(Mart.read(spark, data_dir).fact_order)
+    return overview.platform_mix(_view(spark, data_dir, **options).orders)
 
 
-def platform_summary(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+def platform_summary(
+    spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]
+) -> DataFrame:
     """Sales, orders, average order value and achievement per marketplace in the latest month."""
-    mart = Mart.read(spark, data_dir)
-    return overview.platform_summary(mart.fact_order, mart.target_table, today)
+    view = _view(spark, data_dir, **options)
+    return overview.platform_summary(view.orders, view.targets, view.today)
 
 
 def platform_pillars(
@@ -62,58 +104,108 @@ def platform_pillars(
     first_day: date = date(2026, 5, 1),
     last_day: date = date(2026, 5, 31),
     today: date = DEFAULT_TODAY,
+    mart_dir: str | None = None,
 ) -> DataFrame:
     """One card per marketplace under a report filter, with zeros where nothing is in view."""
-    mart = Mart.read(spark, data_dir)
-    orders = selection.in_view(mart.fact_order, platforms, first_day, last_day)
-    return overview.platform_pillars(orders, mart.target_table, today)
+    chosen = {"platforms": platforms, "first_day": first_day, "last_day": last_day}
+    view = _view(spark, data_dir, mart_dir, today, **chosen)
+    return overview.platform_pillars(view.orders, view.targets, today)
 
 
-def sku_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_titles(spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]) -> DataFrame:
     """The title under which reports show each sold product."""
-    return products.sku_titles(Mart.read(spark, data_dir).product_expanded)
+    return products.sku_titles(_view(spark, data_dir, **options).expanded)
 
 
-def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_mix(spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]) -> DataFrame:
     """The best-selling titles and flavors of all marketplaces together."""
-    return products.product_mix(Mart.read(spark, data_dir).product_expanded)
+    return products.product_mix(_view(spark, data_dir, **options).expanded)
 
 
-def platform_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_product_mix(
+    spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]
+) -> DataFrame:
     """The best-selling titles, flavors and pack sizes of each marketplace."""
-    return products.platform_product_mix(Mart.read(spark, data_dir).product_expanded)
+    return products.platform_product_mix(_view(spark, data_dir, **options).expanded)
 
 
-def sku_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_leaderboard(
+    spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]
+) -> DataFrame:
     """The top three products of each marketplace."""
-    return products.sku_leaderboard(Mart.read(spark, data_dir).product_expanded)
+    return products.sku_leaderboard(_view(spark, data_dir, **options).expanded)
 
 
-def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_summary(spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]) -> DataFrame:
     """Sales, orders and average order value per state, overall and per marketplace."""
-    return geography.state_summary(Mart.read(spark, data_dir).fact_order)
+    return geography.state_summary(_view(spark, data_dir, **options).orders)
 
 
-def state_top_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_top_sku(spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]) -> DataFrame:
     """The top three products of each state, overall and per marketplace."""
-    return geography.state_top_sku(Mart.read(spark, data_dir).product_expanded)
+    return geography.state_top_sku(_view(spark, data_dir, **options).expanded)
 
 
-def state_top_flavor(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_top_flavor(
+    spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]
+) -> DataFrame:
     """The top three flavors of each state, overall and per marketplace."""
-    return geography.state_top_flavor(Mart.read(spark, data_dir).product_expanded)
+    return geography.state_top_flavor(_view(spark, data_dir, **options).expanded)
 
 
-def bundle_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def bundle_performance(
+    spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]
+) -> DataFrame:
     """The top twenty listings as sold, whether bundles or single items."""
-    mart = Mart.read(spark, data_dir)
-    return products.bundle_performance(mart.lines, mart.bundle_mapping)
+    view = _view(spark, data_dir, **options)
+    return products.bundle_performance(view.lines, view.bundles)
 
 
-def product_quadrant(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_quadrant(
+    spark: SparkSession, data_dir: str, **options: Unpack[ViewOptions]
+) -> DataFrame:
     """Every product as high or low in sales and in margin or, without margins, quantity."""
-    mart = Mart.read(spark, data_dir)
-    return products.product_quadrant(mart.product_expanded, mart.unit_economics)
+    view = _view(spark, data_dir, **options)
+    return products.product_quadrant(view.expanded, view.margins)
+
+
+def stored_report(
+    spark: SparkSession,
+    data_dir: str,
+    mart_dir: str,
+    name: str,
+    platforms: Sequence[str] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """One report, chosen by name, from the stored mart alone.
+
+    Only if there is no complete mart is `data_dir` read: its raw files, or else its tables.
+    """
+    if name not in REPORTS:
+        raise ValueError(f"There is no report {name!r}; choose from {', '.join(REPORTS)}")
+    mart, _ = ensure_mart(spark, data_dir, mart_dir, prefer_files=True)
+    return REPORTS[name](View(mart.read, today, platforms, first_day, last_day))
+
+
+def report_on_demand(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    names: Sequence[str] = _OVER_ANY_DAYS,
+    platforms: Sequence[str] = (AMAZON, TEMU),
+    first_day: date = date(2025, 11, 15),
+    last_day: date = date(2026, 2, 14),
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """Ask the mart in `output_dir` for one `stored_report` after another, and list their rows."""
+    mart_dir = output_dir or scratch_folder(spark, "mart")
+    chosen = (platforms, first_day, last_day, today)
+    return union_all(
+        publishing.in_common_columns(name, stored_report(spark, data_dir, mart_dir, name, *chosen))
+        for name in names
+    )
 
 
 def publish_review(

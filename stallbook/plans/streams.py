@@ -37,7 +37,10 @@ def stream_file_ingest(
     output_dir: str | None = None,
     files_per_batch: int = _FILES_PER_BATCH,
 ) -> DataFrame:
-    """Load each new Amazon and TikTok file once, and return what is stored from every file."""
+    """Load each new Amazon and TikTok file once, and return what is stored from every file.
+
+    Files land as rows of `export_files`. A real folder is refused; `folder_sync` follows one.
+    """
     output_dir = output_dir or scratch_folder(spark, "landed-lines")
     landing = InputTables(spark, data_dir).stream("export_files", files_per_batch)
     catch_up(files.file_lines_writer(landing, output_dir))
@@ -81,7 +84,7 @@ def stream_distinct_lines(
     output_dir = output_dir or scratch_folder(spark, "distinct-lines")
     arriving = _line_stream(InputTables(spark, data_dir), files_per_batch)
     catch_up(lines.distinct_lines_writer(arriving, output_dir))
-    return Store(spark, output_dir).read(lines.DISTINCT_LINES)
+    return Store(spark, output_dir).read(lines.DISTINCT_LINES).drop("month")
 
 
 def stream_temu_settlement(

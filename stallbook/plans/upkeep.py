@@ -5,21 +5,31 @@ from datetime import date
 from decimal import Decimal
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.amounts import total
 from stallbook.functions.catalog import TEMU
 from stallbook.functions.times import start_of
-from stallbook.mart import facts
-from stallbook.mart.build import FACT_INPUTS
+from stallbook.mart import dimensions, facts, tables
+from stallbook.mart.build import FACT_INPUTS, MART_INPUTS, write_unmatched_csv
 from stallbook.mart.graph import Mart
-from stallbook.mart.tables import FACT_PRODUCT, SKU_MAPPING
-from stallbook.plans.common import checked_inputs, open_store
+from stallbook.mart.tables import APPLIED_EXPORTS, STORED_LINES
+from stallbook.operators.joins import union_all
+from stallbook.plans.common import DEFAULT_TODAY, checked_inputs, ensure_mart, open_store
+from stallbook.reports.publishing import publish
 from stallbook.schemas import EXPORTS
 from stallbook.session import run_together
-from stallbook.storage.scratch import materialize
-from stallbook.storage.store import Store
-from stallbook.upkeep import merges, refresh, restatement
+from stallbook.sources.ingest import find_files
+from stallbook.sources.sheets import read_margins, read_sheet
+from stallbook.sources.tables import InputTables
+from stallbook.storage.scratch import materialize, scratch_folder
+from stallbook.storage.store import Snapshot, Store, Table
+from stallbook.upkeep import merges, refresh, restatement, sync
+from stallbook.upkeep.margins import replace_margins
+
+_LOAD_CUTOFFS = (date(2026, 1, 1), date(2026, 6, 1))
+_MARGIN_SHEET = "unit_economics_sheet"
 
 
 def _load_periods(cutoffs: Sequence[date]) -> Iterator[Column]:
@@ -30,36 +40,99 @@ def _load_periods(cutoffs: Sequence[date]) -> Iterator[Column]:
         yield begun & (exported_at < start_of(before)) if before else begun
 
 
+def _catch_up(
+    store: Store, mart: Mart, sheets: Sequence[Table], cutoffs: Sequence[date]
+) -> list[Snapshot]:
+    """Apply the sheets, then each period with new exports; return the store after every period.
+
+    The last period is then delivered once more, which shows that a repeat changes nothing.
+    """
+    refresh.require_kept_by(store, APPLIED_EXPORTS)
+    with store.change() as draft:
+        refresh.adopt_sheets(draft, mart.sheets(sheets))
+    periods = list(_load_periods(cutoffs))
+    waiting = refresh.unapplied_exports(store, mart.inputs).agg(*map(F.count_if, periods)).first()
+    states = []
+    for place in (*range(len(periods)), len(periods) - 1):
+        if waiting[place] or not store.holds(STORED_LINES):
+            delivered = {feed: mart.inputs[feed].where(periods[place]) for feed in EXPORTS}
+            refresh.apply_load(store, delivered, max(place, refresh.last_load(store)) + 1)
+        states.append(store.frozen())
+    return states
+
+
 def incremental_mart_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cutoffs: Sequence[date] = (date(2026, 1, 1), date(2026, 6, 1)),
+    cutoffs: Sequence[date] = _LOAD_CUTOFFS,
 ) -> DataFrame:
     """Catch the stored facts up with the exports, in loads that end at the cutoffs.
 
-    The last load is delivered once more at the end, for exports that landed in the meantime; those
-    already applied change nothing. Returns the order fact, with the loads that added and last
-    changed each order. Later runs go on counting loads where this one stopped.
+    Returns the order fact, with the loads that added and last changed each order. A later run
+    skips the periods without new exports, and goes on counting loads where this one stopped.
     """
     mart = Mart(checked_inputs(spark, data_dir, FACT_INPUTS))
     store = open_store(spark, output_dir, "facts")
-    mapping, master = run_together(
+    _catch_up(store, mart, (tables.SKU_MASTER, tables.SKU_MAPPING), cutoffs)
+    return store.read(refresh.TRACKED_ORDERS)
+
+
+def incremental_full_mart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[date] = _LOAD_CUTOFFS,
+    today: date = DEFAULT_TODAY,
+) -> DataFrame:
+    """Catch all nine tables of the mart up with the exports, and publish the reports from it.
+
+    The reports go to `reports` in the mart's folder. Returns the expanded sales and the unmatched
+    listings as stored after each load, and then each report's control totals.
+    """
+    mart = Mart(checked_inputs(spark, data_dir, MART_INPUTS))
+    store = open_store(spark, output_dir, "mart")
+    states = _catch_up(store, mart, tables.SHEET_TABLES, cutoffs)
+    margins = mart.unit_economics if mart.inputs.exists("unit_economics_sheet") else None
+    reports = Store(spark, (store.root / "reports").path)
+    published, _ = run_together(
         spark,
-        lambda: materialize(mart.sku_mapping, "mapping"),
-        lambda: materialize(mart.sku_master, "master"),
+        lambda: publish(store, reports, today, margins=margins),
+        lambda: write_unmatched_csv(store),
     )
-    loads = list(enumerate(_load_periods(cutoffs), start=refresh.last_load(store) + 1))
-    for number, in_period in [*loads, loads[-1]]:
-        delivered = {feed: mart.inputs[feed].where(in_period) for feed in EXPORTS}
-        refresh.apply_load(store, delivered, mapping, master, number)
-    return store.read(refresh.TRACKED_ORDERS)
+    numbered = [(number, _stock_of(state)) for number, state in enumerate(states, start=1)]
+    numbered.append((len(states), published.withColumnRenamed("report", "table_name")))
+    return union_all(rows.select(F.lit(number).alias("load_no"), "*") for number, rows in numbered)
+
+
+def _stock_of(mart: Snapshot) -> DataFrame:
+    def per_sku(table: Table, sku: str, *by: str) -> GroupedData:
+        name = F.lit(table.name).alias("table_name")
+        return mart.read(table).groupBy(name, "platform", *by, F.col(sku).alias("sku"))
+
+    expanded = per_sku(tables.PRODUCT_EXPANDED, "master_sku", "month").agg(
+        F.count("*").alias("row_count"),
+        total("analysis_quantity").alias("quantity"),
+        total(tables.GMV).alias("gmv"),
+    )
+    unmatched = per_sku(tables.UNMATCHED_SKU, "clean_platform_sku")
+    return union_all([expanded, unmatched.agg(F.sum("row_count").alias("row_count"))])
+
+
+def folder_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored mart in step with a folder of raw files; return sales per month and product.
+
+    Only new and overwritten files are read, and nothing stays of deleted ones. The mart also keeps
+    its `file_changes` and `skipped_files`, and the unmatched list as CSV.
+    """
+    store = open_store(spark, output_dir, "mart")
+    return sync.sync_mart(store, find_files(spark, data_dir))
 
 
 def _store_unless_present(store: Store, product_lines: DataFrame) -> None:
-    if not store.holds(FACT_PRODUCT):
+    if not store.holds(STORED_LINES):
         with store.change() as draft:
-            draft.overwrite(FACT_PRODUCT, product_lines)
+            draft.overwrite(STORED_LINES, product_lines)
 
 
 def month_restatement(
@@ -76,8 +149,8 @@ def month_restatement(
     """
     inputs = checked_inputs(spark, data_dir, FACT_INPUTS)
     store = open_store(spark, output_dir, "facts")
-    _store_unless_present(store, Mart(inputs).fact_product)
-    return restatement.restate_month(store, Mart(inputs, uplift).fact_product, platform, month)
+    _store_unless_present(store, Mart(inputs).stored_lines)
+    return restatement.restate_month(store, Mart(inputs, uplift).stored_lines, platform, month)
 
 
 def mapping_restatement(
@@ -90,9 +163,35 @@ def mapping_restatement(
     """
     mart = Mart(checked_inputs(spark, data_dir, FACT_INPUTS))
     store = open_store(spark, output_dir, "facts")
-    unrestated = facts.fact_product(mart.lines, store.read(SKU_MAPPING), mart.sku_master)
+    unrestated = facts.stored_lines(mart.lines, store.read(tables.SKU_MAPPING), mart.sku_master)
     _store_unless_present(store, unrestated)
-    return restatement.restate_mapping(store, mart.sku_mapping, mart.sku_master)
+    moved = restatement.restate_mapping(store, mart.sku_mapping, mart.sku_master)
+    write_unmatched_csv(store)
+    return moved.drop("old_flavor", "new_flavor")
+
+
+def mapping_withdrawal(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the stored mart's mapping by the one among the raw files, and show what it moves.
+
+    No mapping file means an empty mapping. Exports are read only if the mart has to be built first.
+    """
+    store, _ = ensure_mart(spark, data_dir, output_dir or scratch_folder(spark, "mart"))
+    corrected = read_sheet(find_files(spark, data_dir), "sku_mapping")
+    return restatement.replace_mapping(store, dimensions.sku_mapping(corrected))
+
+
+def store_margins(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet: str | None = None
+) -> DataFrame:
+    """Keep product margins with the stored mart, and show each product's quadrant before and after.
+
+    `sheet` is a CSV file, workbook or Parquet table; by default the input `unit_economics_sheet`.
+    """
+    margins = read_margins(spark, sheet) if sheet else InputTables(spark, data_dir)[_MARGIN_SHEET]
+    store, _ = ensure_mart(spark, data_dir, output_dir or scratch_folder(spark, "mart"))
+    return replace_margins(store, margins)
 
 
 def temu_status_upsert(
@@ -104,7 +203,7 @@ def temu_status_upsert(
     """Merge statements, load by load, into one row per order, so that its money counts once."""
     mart = Mart(checked_inputs(spark, data_dir, ["temu_settlement"]))
     store = open_store(spark, output_dir, "temu-status")
-    entries = materialize(mart.timed_entries.select(*merges.TEMU_ENTRIES.columns), "entries")
+    entries = materialize(mart.timed_entries.drop("listings"), "entries")
     for in_period in _load_periods(cutoffs):
         merges.merge_temu_entries(store, entries.where(in_period))
     return merges.temu_status(store)

@@ -1,20 +1,24 @@
-"""Storing the data of all report pages as one edition."""
+"""Storing the data of all report pages as one edition, and listing reports side by side."""
 
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import total
-from stallbook.mart import tables
+from stallbook.functions.text import or_empty
+from stallbook.mart.tables import FACT_ORDER, UNIT_ECONOMICS
 from stallbook.operators.joins import union_all
-from stallbook.reports import geography, overview, products
-from stallbook.reports.selection import days_of_month, in_view, report_period
+from stallbook.reports.selection import days_of_month, in_view
+from stallbook.reports.view import REPORTS, View
+from stallbook.schemas import DECIMAL
 from stallbook.session import run_together
 from stallbook.storage.store import Snapshot, Store, Table
 
+PUBLISHED = tuple(name for name in REPORTS if name != "platform_pillars")
+
 
 def publish(
     mart: Snapshot,
@@ -30,27 +34,15 @@ def publish(
 
     Without any day the reports cover the active month. Without `margins` the mart's are used.
     """
-    in_range = in_view(mart.read(tables.FACT_ORDER), platforms, first_day, last_day)
-    month = report_period(in_range, today).first()["active_month"]
+
+    def read(table: Table) -> DataFrame:
+        return margins if table == UNIT_ECONOMICS and margins is not None else mart.read(table)
+
+    in_range = in_view(mart.read(FACT_ORDER), platforms, first_day, last_day)
+    month = _latest_month(in_range, mart.partition_values(FACT_ORDER, "month")) or f"{today:%Y-%m}"
     days = (first_day, last_day) if first_day or last_day else days_of_month(month)
-    lines, orders, expanded = (in_view(mart.read(fact), platforms, *days) for fact in tables.FACTS)
-    targets, bundles = mart.read(tables.TARGET_TABLE), mart.read(tables.BUNDLE_MAPPING)
-    if margins is None:
-        margins = mart.read(tables.UNIT_ECONOMICS)
-
-    reports = {
-        "business_overview": overview.business_overview(orders, targets, today),
-        "platform_mix": overview.platform_mix(orders),
-        "platform_summary": overview.platform_summary(orders, targets, today),
-        "product_mix": products.product_mix(expanded),
-        "platform_product_mix": products.platform_product_mix(expanded),
-        "sku_leaderboard": products.sku_leaderboard(expanded),
-        "state_summary": geography.state_summary(orders),
-        "state_top_sku": geography.state_top_sku(expanded),
-        "state_top_flavor": geography.state_top_flavor(expanded),
-        "bundle_performance": products.bundle_performance(lines, bundles),
-        "product_quadrant": products.product_quadrant(expanded, margins),
-    }
+    view = View(read, today, platforms, *days)
+    reports = {name: REPORTS[name](view) for name in PUBLISHED}
     with output.change() as draft:
         writes = (
             partial(draft.overwrite, Table(name, rows.schema), rows)
@@ -60,6 +52,31 @@ def publish(
     return union_all(_control_row(name, month, rows) for name, rows in zip(reports, stored))
 
 
+def in_common_columns(name: str, report: DataFrame) -> DataFrame:
+    """Any report's texts, joined by '|', and its main figures, with null for those it lacks."""
+
+    def figure(kind: str, *choices: str) -> Column:
+        present = (F.col(choice) for choice in choices if choice in report.columns)
+        return next(present, F.lit(None)).cast(kind)
+
+    texts = (or_empty(column) for column, kind in report.dtypes if kind == "string")
+    return report.select(
+        F.lit(name).alias("report"),
+        F.concat_ws("|", *texts).alias("labels"),
+        figure("int", "rank").alias("rank"),
+        figure(DECIMAL.simpleString(), "gmv", "gmv_product").alias("gmv"),
+        figure("long", "orders").alias("orders"),
+        figure(DECIMAL.simpleString(), "quantity").alias("quantity"),
+        figure("double", "achievement", "share", "aov").alias("ratio"),
+    )
+
+
+def _latest_month(orders: DataFrame, months: Sequence[str]) -> str | None:
+    """Try the stored months from the last one back, which usually reads one row of one file."""
+    with_orders = (m for m in reversed(months) if not orders.where(F.col("month") == m).isEmpty())
+    return next(with_orders, None)
+
+
 def _control_row(name: str, month: str, report: DataFrame) -> DataFrame:
     return report.select(
         F.lit(name).alias("report"),

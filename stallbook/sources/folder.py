@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stallbook.schemas import constant_table
+from stallbook.schemas import TIME, constant_table
 from stallbook.storage.scratch import materialize
 
 _BYTES_PER_TASK = 64 << 20
@@ -43,7 +43,7 @@ def list_folder(spark: SparkSession, folder: str, shared_levels: int = 3) -> Dat
     decoded. After each of the top `shared_levels` of the tree, subfolders are dealt out to all
     cores. The listing is stored, so that all later steps see the same files.
     """
-    root = folder if "://" in folder else os.path.abspath(folder)
+    root = _absolute(folder)
     cores = spark.sparkContext.defaultParallelism
     entry = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
     entries = constant_table(spark, ["source_path", "is_folder"], [("", True)])
@@ -57,6 +57,17 @@ def list_folder(spark: SparkSession, folder: str, shared_levels: int = 3) -> Dat
     return listing.repartition(tasks).withColumn("folder", F.lit(root))
 
 
+def single_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file, listed as `list_folder` would list it but without its time and size."""
+    folder, name = posixpath.split(_absolute(path))
+    listed = constant_table(spark, ["folder", "source_path"], [(folder, name)])
+    return listed.withColumn("exported_at", F.lit(None).cast(TIME))
+
+
+def _absolute(path: str) -> str:
+    return path if "://" in path else os.path.abspath(path)
+
+
 def _descend(
     root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

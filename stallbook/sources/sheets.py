@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.schemas import SHEETS
+from stallbook.schemas import SHEETS, InputSchemaError
 from stallbook.sources import headers, layouts
+from stallbook.sources.folder import single_file
 from stallbook.sources.pages import read_pages
 from stallbook.sources.routing import DIMENSION_HINTS, sheet_candidates, sheet_dimension
+from stallbook.storage.scratch import materialize
 
 # The input table that each dimension's file makes up.
 SHEET_TABLES = {
@@ -17,6 +19,7 @@ SHEET_TABLES = {
     "bundle_mapping": "bundle_mapping_sheet",
     "target_table": "target_sheet",
 }
+_MARGIN_COLUMNS = ("master_sku", "profit_margin")
 
 
 def sheet_pages(files: DataFrame, dimensions: Iterable[str] = DIMENSION_HINTS) -> DataFrame:
@@ -54,3 +57,27 @@ def sheet_rows(pages: DataFrame, dimension: str) -> DataFrame:
 def read_sheet(files: DataFrame, dimension: str) -> DataFrame:
     """The rows of one dimension's file; none if there is no such file."""
     return sheet_rows(sheet_pages(files, [dimension]), dimension)
+
+
+def read_margins(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a margin sheet: a CSV file, a workbook's first sheet, or else a Parquet table."""
+    if not path.lower().endswith((".csv", ".xlsx", ".xls")):
+        return as_margin_sheet(spark.read.parquet(path), path)
+    pages = read_pages(single_file(spark, path)).where("sheet_no = 1 OR problem IS NOT NULL")
+    pages = materialize(headers.with_header(pages, headers.marked_row(_MARGIN_COLUMNS)), "margins")
+    problem, found = pages.select("problem", "headers").first() or ("empty", None)
+    if problem:
+        raise InputSchemaError(f"{path} is {problem}")
+    found = [header.lower() for header in found]
+    positions = {name: F.lit(found.index(name) + 1) for name in _MARGIN_COLUMNS if name in found}
+    return as_margin_sheet(headers.rows_below_header(pages, positions), path)
+
+
+def as_margin_sheet(rows: DataFrame, name: str = "the margin sheet") -> DataFrame:
+    """Any table of margins as text cells. Without a `row_no`, its rows count in stored order."""
+    present = {column.lower() for column in rows.columns}
+    if missing := [column for column in _MARGIN_COLUMNS if column not in present]:
+        raise InputSchemaError(f"{name} has no column {' or '.join(missing)}")
+    row_no = F.col("row_no") if "row_no" in present else F.monotonically_increasing_id()
+    cells = (F.col(column).cast("string").alias(column) for column in _MARGIN_COLUMNS)
+    return rows.select(row_no.alias("row_no"), *cells)

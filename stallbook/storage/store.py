@@ -1,38 +1,43 @@
 """Parquet tables under one folder that change together or not at all.
 
-Every write goes to a new `<table>/edition=<id>/` folder. A numbered JSON manifest, written last,
-names the editions that make up each table, or those of their partitions that are still current.
-A job that stops halfway has therefore changed nothing and can simply be run again, and readers
-never see half a change. Nothing is deleted here: `Store.unused_folders` tells a retention policy
-what it may remove.
-
-One job at a time may write to a store.
+Every write goes to a new folder, `<table>/_editions/edition=<id>/`. A numbered JSON manifest,
+written last, names the folders and files that make up each table. A job that stops halfway has
+therefore changed nothing and can simply be run again, and readers never see half a change. Spark
+and Arrow skip `_editions` when given the table's folder, so a reader that ignores the manifest
+finds nothing rather than replaced rows beside current ones.
+
+Nothing is deleted here: `Store.unused_folders` tells a retention policy what it may remove. One job
+at a time may write to a store.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallbook.operators.joins import among, not_among
-from stallbook.schemas import empty_table, schema
+from stallbook.schemas import TEXT, empty_table, schema
 from stallbook.storage.location import Location
 
 _MANIFESTS = "_manifests"
-_EDITION = "edition"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EDITIONS, _EDITION = "_editions", "edition"
+# After this many changes, the small files of each partition of a changed table are merged.
+_CHANGES_PER_COMPACTION = 8
+_SMALL_FILE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its partition columns are text, and decide how much a change rewrites."""
+    """A stored table. Its partition columns are text, and decide how much a search must read."""
 
     name: str
     schema: StructType
@@ -47,91 +52,181 @@ class Table:
 class Snapshot:
     """The tables of a store at one moment, and the last stream batch that went into them."""
 
-    def __init__(self, root: Location, folders: dict[str, list[str]], last_batch: int | None):
+    def __init__(self, root: Location, paths: dict[str, list[str]], last_batch: int | None):
         self.spark = root.spark
         self.root = root
-        self.folders = folders
+        self.paths = paths
         self.last_batch = last_batch
 
+    def frozen(self) -> Snapshot:
+        """The tables as they are now, whatever happens to them later."""
+        return Snapshot(self.root, dict(self.paths), self.last_batch)
+
     def holds(self, *tables: Table) -> bool:
         """Whether all of the tables have been stored, even if without rows."""
-        return all(table.name in self.folders for table in tables)
+        return all(table.name in self.paths for table in tables)
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema. One that was never stored reads as empty."""
-        return self._scan(table, self.folders.get(table.name, [])).drop(_EDITION)
+        return self._scan(table, self.paths.get(table.name, []))
+
+    def find(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of a wanted row. `wanted` should be cheap to read twice.
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        declared = schema(*table.schema, _EDITION)
-        if not folders:
-            return empty_table(self.spark, declared)
-        base = self.root / table.name
+        Partitions that the keys rule out are not read, and Parquet's statistics skip the rows
+        outside the range of the wanted text keys.
+        """
+        return among(self._within_reach(table, wanted, keys), wanted, keys)
+
+    def partition_values(self, table: Table, column: str) -> list[str]:
+        """The names of a column's partitions, in order, without reading any rows."""
+        folders = (part for file in self.read(table).inputFiles() for part in _parts(table, file))
+        return sorted({part.partition("=")[2] for part in folders if part.startswith(f"{column}=")})
+
+    def _within_reach(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        rows = self.read(table)
+        fixed = [key for key in keys if key in table.partition_by]
+        ranged = [key for key in keys if key not in fixed and table.schema[key].dataType == TEXT]
+        if not self.paths.get(table.name) or not (fixed or ranged):
+            return rows
+        reach = wanted.agg(
+            *(F.collect_set(key).alias(key) for key in fixed),  # At most one value per partition.
+            *(F.array(F.min(key), F.max(key)).alias(key) for key in ranged),
+        ).first()
+        for key in fixed:
+            rows = rows.where(F.col(key).isin(reach[key]) | F.isnull(key))
+        for key in ranged:
+            rows = rows.where(F.col(key).between(*reach[key]) | F.isnull(key))
+        return rows
+
+    def _editions(self, table: Table) -> Location:
+        return self.root / table.name / _EDITIONS
+
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, table.schema)
+        base, declared = self._editions(table), schema(*table.schema, _EDITION)
         reader = self.spark.read.schema(declared).option("basePath", base.path)
-        paths = [(base / folder).path for folder in folders]
-        return reader.parquet(*paths).selectExpr(declared.names)
+        return reader.parquet(*((base / path).path for path in paths)).selectExpr(table.columns)
 
 
 class Draft(Snapshot):
     """Changes that only their author can read so far. Threads may change different tables."""
 
+    def __init__(self, base: Snapshot):
+        super().__init__(base.root, dict(base.paths), base.last_batch)
+        self.extended: dict[str, Table] = {}
+
     def append(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Add rows, and return them as read back, so that using them again costs only a scan.
 
         Rows are shuffled into evenly sized files per partition, unless they are `clustered` by
         the partition columns already.
         """
-        rows = rows.select(*table.columns)
-        if table.partition_by and not clustered:
-            rows = rows.hint("rebalance", *table.partition_by)
-        edition = f"{_EDITION}=e{uuid4().hex}"
-        rows.write.partitionBy(*table.partition_by).parquet((self.root / table.name / edition).path)
-        self.folders[table.name] = [*self.folders.get(table.name, []), edition]
-        return self._scan(table, [edition]).drop(_EDITION)
+        return self._add(table, self._write(table, rows, clustered))
 
     def overwrite(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Replace the whole table, and return the rows as read back."""
-        self.folders[table.name] = []
+        self.forget(table)
         return self.append(table, rows, clustered=clustered)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Put rows in place of all stored rows with the same keys, and return them as read back."""
-        staged = Draft(self.root, {}, None)
-        added = staged.append(table, rows)
-        self.remove(table, added, keys)
-        self.folders[table.name] = self.folders.get(table.name, []) + staged.folders[table.name]
-        return added
-
-    def remove(self, table: Table, outdated: DataFrame, keys: Sequence[str]) -> None:
-        """Leave out the stored rows that have the keys of an outdated row.
-
-        Only key columns are searched, and only the folders with a match are written again.
+    def forget(self, *tables: Table) -> None:
+        """Leave whole tables out, as if they had never been stored."""
+        for table in tables:
+            self.paths.pop(table.name, None)
+            self.extended.pop(table.name, None)
+
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: Sequence[str],
+        within: Callable[[DataFrame], Column] | None = None,
+    ) -> DataFrame:
+        """Put rows in place of all stored rows with the same keys, and return them as read back.
+
+        `within` may derive from the new rows a condition for `remove` to search within.
         """
-        taken = self._take(table, outdated, keys)
+        edition = self._write(table, rows, clustered=False)
+        if edition and self.paths.get(table.name):
+            added = self._scan(table, edition)
+            self.remove(table, added, keys, within(added) if within else None)
+        return self._add(table, edition)
+
+    def remove(
+        self, table: Table, outdated: DataFrame, keys: Sequence[str], within: Column | None = None
+    ) -> DataFrame:
+        """Leave out the stored rows that have the keys of an outdated row, and return them.
+
+        Only key columns are searched, as narrowly as by `find`, and only `within` a condition that
+        those rows are known to meet. Only the files with a match are written again.
+        """
+        taken = self._take(table, self._files_with(table, outdated, keys, within))
         if taken:
             self.append(table, not_among(self._scan(table, taken), outdated, keys))
+        return among(self._scan(table, taken), outdated, keys)
 
     def take_partitions(self, table: Table, outdated: DataFrame) -> DataFrame:
         """Leave out the partitions that the outdated rows fall in, and return all their rows."""
-        return self._scan(table, self._take(table, outdated, table.partition_by)).drop(_EDITION)
-
-    def _take(self, table: Table, outdated: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Leave out the innermost folders that hold an outdated key, and return them."""
-        kept = set(self.folders.get(table.name, []))
-        if not kept:
-            return []
-        levels = (_EDITION, *table.partition_by)
-        places = among(self._scan(table, sorted(kept)), outdated, keys).select(*levels).distinct()
-        hit = {
-            "/".join(f"{level}={place[level] or _NULL_PARTITION}" for level in levels)
-            for place in places.collect()  # At most one row per folder.
-        }
-        for edition in kept & {folder.partition("/")[0] for folder in hit}:
-            kept.remove(edition)
-            partitions = "".join(f"/{level}=*" for level in table.partition_by)
-            kept.update((self.root / table.name).glob(edition + partitions))
-        taken = {folder for folder in kept if unquote(folder) in hit}
-        self.folders[table.name] = sorted(kept - taken)
-        return sorted(taken)
+        files = self._files_with(table, outdated, table.partition_by)
+        return self._scan(table, self._take(table, files))
+
+    def compact(self, table: Table) -> None:
+        """Merge the small files of each partition that has several. Others are only listed."""
+        base, depth = self._editions(table), len(table.partition_by)
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        partition = F.slice(F.split("path", "/"), -1 - depth, depth)
+        small = (
+            listing.load([(base / path).path for path in self.paths[table.name]])
+            .where(F.col("length") < _SMALL_FILE_BYTES)
+            .select("path", F.count("*").over(Window.partitionBy(partition)).alias("small_files"))
+            .where("small_files > 1")
+        )
+        taken = self._take(table, {"/".join(_parts(table, file.path)) for file in small.collect()})
+        if taken:
+            merged = self._scan(table, taken).hint("rebalance", *table.partition_by)
+            self.append(table, merged, clustered=True)
+
+    def _write(self, table: Table, rows: DataFrame, clustered: bool) -> list[str]:
+        """Write a new edition, and return its name unless it got no file."""
+        rows = rows.select(*table.columns)
+        if table.partition_by and not clustered:
+            rows = rows.hint("rebalance", *table.partition_by)
+        edition = f"{_EDITION}=e{uuid4().hex}"
+        folder = self._editions(table) / edition
+        rows.write.partitionBy(*table.partition_by).parquet(folder.path)
+        return [edition] if folder.last("[!_.]*") else []
+
+    def _add(self, table: Table, paths: list[str]) -> DataFrame:
+        earlier = self.paths.get(table.name, [])
+        self.paths[table.name] = earlier + paths
+        if earlier:
+            self.extended[table.name] = table
+        return self._scan(table, paths)
+
+    def _files_with(
+        self, table: Table, wanted: DataFrame, keys: Sequence[str], within: Column | None = None
+    ) -> set[str]:
+        if not self.paths.get(table.name):
+            return set()
+        rows = self._within_reach(table, wanted, keys)
+        rows = (rows if within is None else rows.where(within)).select(*keys, "_metadata.file_path")
+        found = among(rows, wanted, keys).select("file_path").distinct()
+        return {"/".join(_parts(table, unquote(file))) for (file,) in found.collect()}
+
+    def _take(self, table: Table, files: set[str]) -> list[str]:
+        """Leave files out of a table, by listing the rest of each folder that holds one."""
+        if files:
+            opened = {str(folder) for file in files for folder in PurePosixPath(file).parents}
+            kept, pending = [], list(self.paths[table.name])
+            while pending:
+                if (path := pending.pop()) in opened:
+                    inside = (self._editions(table) / path).glob("[!_.]*")
+                    pending += [f"{path}/{name}" for name in inside]
+                elif path not in files:
+                    kept.append(path)
+            self.paths[table.name] = sorted(kept)
+        return sorted(files)
 
 
 class Store(Snapshot):
@@ -147,24 +242,34 @@ class Store(Snapshot):
     def _adopt(self, manifest: dict) -> None:
         self.version = manifest["version"]
         self.last_batch = manifest["last_batch"]
-        self.folders = manifest["tables"]
+        self.paths = manifest["tables"]
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """A draft whose changes are all published if the block ends without an error."""
-        draft = Draft(self.root, dict(self.folders), self.last_batch)
+        draft = Draft(self)
         yield draft
+        if (draft.paths, draft.last_batch) == (self.paths, self.last_batch):
+            return
         version = self.version + 1
-        manifest = {"version": version, "last_batch": draft.last_batch, "tables": draft.folders}
+        if version % _CHANGES_PER_COMPACTION == 0:
+            for table in list(draft.extended.values()):
+                draft.compact(table)
+        manifest = {"version": version, "last_batch": draft.last_batch, "tables": draft.paths}
         (self.root / _MANIFESTS).create_file(f"{version:010}.json", json.dumps(manifest, indent=1))
         self._adopt(manifest)
 
     def unused_folders(self) -> list[str]:
         """Editions that were replaced, or left by a stopped job. Ask while no job is writing."""
         in_use = {
-            f"{table}/{folder.partition('/')[0]}"
-            for table, folders in self.folders.items()
-            for folder in folders
+            f"{table}/{_EDITIONS}/{path.partition('/')[0]}"
+            for table, paths in self.paths.items()
+            for path in paths
         }
-        editions = self.root.glob(f"*/{_EDITION}=*")
+        editions = self.root.glob(f"*/{_EDITIONS}/{_EDITION}=*")
         return [(self.root / edition).path for edition in editions if edition not in in_use]
+
+
+def _parts(table: Table, file: str) -> list[str]:
+    """The edition, partition folders and name of one of a table's files."""
+    return file.split("/")[-2 - len(table.partition_by) :]

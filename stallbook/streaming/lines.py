@@ -4,7 +4,7 @@ Refunds and re-exports come months late and must still count, so there is no wat
 is never dropped. At scale, run these with the RocksDB state store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
@@ -13,8 +13,9 @@ from stallbook.functions.amounts import total
 from stallbook.functions.times import day_of, month_of
 from stallbook.mart.facts import fact_order
 from stallbook.mart.tables import FACT_ORDER, GMV, ORDER_KEY
+from stallbook.operators.joins import not_among
 from stallbook.schemas import LONG, TIME, decimals, schema
-from stallbook.storage.store import Table
+from stallbook.storage.store import Draft, Table
 from stallbook.streaming.sink import into_store
 
 DAILY_SKU_SALES = Table(
@@ -32,8 +33,14 @@ DAILY_SKU_SALES = Table(
 DISTINCT_LINES = Table(
     "distinct_lines",
     schema(
-        "platform", "order_id", ("order_date", TIME), "platform_sku", *decimals("quantity", "gmv")
+        "platform",
+        "order_id",
+        ("order_date", TIME),
+        "platform_sku",
+        *decimals("quantity", "gmv"),
+        "month",
     ),
+    partition_by=("month",),
 )
 
 
@@ -42,11 +49,16 @@ def order_fact_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
     return into_store(
         fact_order(lines),
         output_dir,
-        lambda draft, orders: draft.upsert(FACT_ORDER, orders, ORDER_KEY),
+        lambda draft, orders: draft.upsert(FACT_ORDER, orders, ORDER_KEY, _earlier_places),
         output_mode="update",
     )
 
 
+def _earlier_places(orders: DataFrame) -> Column:
+    """A new line can only move an order's date back, so it was never stored in an older month."""
+    return F.isnull("month") | (F.col("month") >= orders.agg(F.min("month")).first()[0])
+
+
 def daily_sales_writer(product_lines: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep the totals per platform, product and day of sale current."""
     key = ("master_sku", "order_day", "platform")
@@ -63,7 +75,7 @@ def daily_sales_writer(product_lines: DataFrame, output_dir: str) -> DataStreamW
     return into_store(
         daily,
         output_dir,
-        lambda draft, changed: draft.upsert(DAILY_SKU_SALES, changed, key),
+        lambda draft, changed: draft.upsert(DAILY_SKU_SALES, changed, (*key, "month")),
         output_mode="update",
     )
 
@@ -71,18 +83,13 @@ def daily_sales_writer(product_lines: DataFrame, output_dir: str) -> DataStreamW
 def distinct_lines_writer(lines: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append each distinct sale in the batch that first delivers it.
 
-    Unlike `dropDuplicates`, an aggregate folds the copies of a sale before they are shuffled. A
-    sale is new as long as all batches that delivered it have the same start time.
+    The stored table itself remembers what has been seen, and a batch consults only the months of
+    its own sales. Unlike `dropDuplicates`, this folds the copies of a sale before any shuffle.
     """
-    first_sightings = (
-        lines.withColumns({"gmv": F.col(GMV), "batch_start": F.current_timestamp()})
-        .groupBy(*DISTINCT_LINES.columns)
-        .agg(F.expr("min(batch_start) = max(batch_start) AS is_new"))
-        .where("is_new")
-    )
-    return into_store(
-        first_sightings,
-        output_dir,
-        lambda draft, sales: draft.append(DISTINCT_LINES, sales),
-        output_mode="update",
-    )
+    sales = lines.withColumns({"gmv": F.col(GMV), "month": month_of("order_date")})
+    return into_store(sales.select(*DISTINCT_LINES.columns), output_dir, _append_unseen)
+
+
+def _append_unseen(draft: Draft, sales: DataFrame) -> None:
+    seen = draft.find(DISTINCT_LINES, sales, DISTINCT_LINES.columns)
+    draft.append(DISTINCT_LINES, not_among(sales.distinct(), seen, DISTINCT_LINES.columns))

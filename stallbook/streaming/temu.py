@@ -8,19 +8,18 @@ from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stallbook.functions.amounts import totals
 from stallbook.functions.text import is_blank
-from stallbook.functions.times import epoch_seconds, month_of
+from stallbook.functions.times import month_of
 from stallbook.mart import bridge, statements
 from stallbook.mart.statements import ENTRY_KEY, SALES_UPLIFT
 from stallbook.mart.tables import SALES_AMOUNTS
 from stallbook.operators.joins import among, look_up, union_all
 from stallbook.schemas import LONG, TEMU_MONEY, TIME, decimals, schema
-from stallbook.session import run_together
 from stallbook.storage.store import Draft, Table
 from stallbook.streaming.sink import into_store
 
@@ -39,14 +38,18 @@ NETTED_ORDERS = Table(
     ),
     partition_by=("export_month",),
 )
-# Per file, the last row so far that has an order number.
-_OPEN_ORDERS = Table("open_orders", schema("source_path", ("row_no", LONG), "po_order_id"))
+# Per file, the last row so far that has an order number, and the month that its orders are under.
+_OPEN_ORDERS = Table(
+    "open_orders", schema("source_path", ("row_no", LONG), "po_order_id", "export_month")
+)
 
 WAREHOUSE_MATCHES = Table(
     "warehouse_matches", schema(*_MATCH_KEY, ("matched_at", TIME), "month"), partition_by=("month",)
 )
 # Every mention of a batch so far, by an order or else by a warehouse order.
-_MENTIONS = Table("batch_mentions", schema(*_MATCH_KEY, ("exported_at", TIME), ("second", LONG)))
+_MENTIONS = Table(
+    "batch_mentions", schema(*_MATCH_KEY, ("exported_at", TIME), "month"), partition_by=("month",)
+)
 
 
 def settlement_writer(
@@ -57,31 +60,28 @@ def settlement_writer(
 
 
 def _net_batch(draft: Draft, rows: DataFrame, uplift: Decimal) -> None:
-    carried = among(draft.read(_OPEN_ORDERS), rows, ["source_path"])
+    carried = draft.find(_OPEN_ORDERS, rows, ["source_path"])
     # A carried row only hands its order number down; its money is in the sums already.
     with_carried = union_all([rows, carried.withColumn("carried", F.lit(True))])
-    numbered = statements.with_order_ids(with_carried).where("carried IS NULL")
-    sums = [*totals("quantity", *TEMU_MONEY), F.max("export_day").alias("export_day")]
-    added = (
-        statements.typed_lines(numbered, F.expr("date(exported_at) AS export_day"))
-        .groupBy(*ENTRY_KEY)
-        .agg(*sums)
-    )
-    so_far = among(draft.read(NETTED_ORDERS), added, ENTRY_KEY)
-    netted = statements.with_net_amounts(
-        union_all([added, so_far]).groupBy(*ENTRY_KEY).agg(*sums), uplift
-    ).withColumn("export_month", month_of("export_day"))
-    last_numbered = (
-        rows.where(~is_blank("po_order_id"))
+    # A file keeps the month of its first delivery, which tells where to look for its orders.
+    month = F.coalesce(F.max("export_month"), month_of(F.min("exported_at")))
+    files = draft.upsert(
+        _OPEN_ORDERS,
+        with_carried.where(~is_blank("po_order_id"))
         .groupBy("source_path")
-        .agg(F.max(F.struct("row_no", "po_order_id")).alias("last"))
-        .select("source_path", "last.*")
+        .agg(F.max(F.struct("row_no", "po_order_id")).alias("last"), month.alias("export_month"))
+        .select("source_path", "last.*", "export_month"),
+        ["source_path"],
     )
-    run_together(
-        draft.spark,
-        lambda: draft.upsert(NETTED_ORDERS, netted, ENTRY_KEY),
-        lambda: draft.upsert(_OPEN_ORDERS, last_numbered, ["source_path"]),
+
+    key, sums = (*ENTRY_KEY, "export_month"), totals("quantity", *TEMU_MONEY)
+    lines = statements.typed_lines(statements.with_order_ids(with_carried).where("carried IS NULL"))
+    added = look_up(
+        lines.groupBy(*ENTRY_KEY).agg(*sums), files["source_path", "export_month"], ["source_path"]
     )
+    so_far = among(draft.find(NETTED_ORDERS, files, ["source_path", "export_month"]), added, key)
+    summed = union_all([added, so_far]).groupBy(*key).agg(*sums)
+    draft.upsert(NETTED_ORDERS, statements.with_net_amounts(summed, uplift), key)
 
 
 def warehouse_match_writer(
@@ -99,33 +99,41 @@ def warehouse_match_writer(
     links = bridge.warehouse_links(warehouse_orders, "exported_at")
     shipments = links.withColumnRenamed("order_reference_no", "batch_no")
     mentions = union_all([orders, shipments]).select(
-        *_MATCH_KEY, "exported_at", epoch_seconds("exported_at").alias("second")
+        *_MATCH_KEY, "exported_at", month_of("exported_at").alias("month")
     )
     return into_store(mentions, output_dir, partial(_match_batch, max_gap=max_gap))
 
 
 def _match_batch(draft: Draft, mentions: DataFrame, max_gap: timedelta) -> None:
-    earlier = draft.read(_MENTIONS)
+    before = draft.frozen()
     new = draft.append(_MENTIONS, mentions.distinct())
-    first, last = new.select(F.min("second"), F.max("second")).first()
-    if first is None:
-        return
-    reach = int(max_gap.total_seconds()) + 1
-    earlier = earlier.where(F.col("second").between(first - reach, last + reach))
-    pairs = _pairs(new, new.union(earlier), max_gap).union(_pairs(earlier, new, max_gap))
-    found = pairs.groupBy(*_MATCH_KEY).agg(F.min("matched_at").alias("matched_at"))
-    stored = among(draft.read(WAREHOUSE_MATCHES), new, ["batch_no"])
+    gap = F.make_dt_interval(secs=F.lit(max_gap.total_seconds()))
+    months = new.select(month_of(F.min("exported_at") - gap), month_of(F.max("exported_at") + gap))
+    near_in_time = F.col("month").between(*months.first())
+    earlier = before.find(_MENTIONS, new, ["batch_no"]).where(near_in_time)
+    stored = before.find(WAREHOUSE_MATCHES, new, ["batch_no"])
     known = stored.selectExpr(*_MATCH_KEY, "matched_at AS known_at")
+
+    pairs = _pairs(new, new.union(earlier), gap).union(_pairs(earlier, new, gap))
+    found = pairs.groupBy(*_MATCH_KEY).agg(F.min("matched_at").alias("matched_at")).dropna()
     news = look_up(found, known, _MATCH_KEY).where("known_at IS NULL OR matched_at < known_at")
     draft.upsert(WAREHOUSE_MATCHES, news.withColumn("month", month_of("matched_at")), _MATCH_KEY)
 
 
-def _pairs(order_side: DataFrame, warehouse_side: DataFrame, max_gap: timedelta) -> DataFrame:
-    orders = order_side.selectExpr("batch_no", "order_id", "exported_at AS ordered_at").dropna()
-    shipments = warehouse_side.select("batch_no", "warehouse_order_id", "exported_at").dropna()
-    longest = F.make_dt_interval(secs=F.lit(max_gap.total_seconds()))
+def _pairs(order_side: DataFrame, warehouse_side: DataFrame, max_gap: Column) -> DataFrame:
+    """Each order and warehouse order of a batch once, with their first time of match, if any."""
+
+    def export_times(mentions: DataFrame, party: str) -> DataFrame:
+        named = mentions.where(F.isnotnull(party)).groupBy("batch_no", party)
+        return named.agg(F.collect_set("exported_at").alias(f"{party}_times"))
+
+    def first_match(ordered: Column) -> Column:
+        near = F.filter("warehouse_order_id_times", lambda time: F.abs(time - ordered) <= max_gap)
+        return F.array_min(F.transform(near, lambda time: F.greatest(time, ordered)))
+
+    matched_at = F.array_min(F.transform("order_id_times", first_match))
     return (
-        orders.join(shipments, "batch_no")
-        .where(F.expr("abs(ordered_at - exported_at)") <= longest)
-        .select(*_MATCH_KEY, F.greatest("ordered_at", "exported_at").alias("matched_at"))
+        export_times(order_side, "order_id")
+        .join(export_times(warehouse_side, "warehouse_order_id"), "batch_no")
+        .select(*_MATCH_KEY, matched_at.alias("matched_at"))
     )

@@ -4,20 +4,19 @@ Both merges keep the history that their current rows are chosen from. That is wh
 of loads, and loading the same rows twice, irrelevant.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import amount, money, total
 from stallbook.functions.catalog import SETTLED, UNSETTLED
 from stallbook.functions.text import strip
-from stallbook.functions.times import month_of
+from stallbook.functions.times import month_of, wall_clock
 from stallbook.mart.marketplaces import is_amazon_header
 from stallbook.mart.statements import ENTRY_KEY
 from stallbook.mart.tables import GMV
 from stallbook.operators.joins import among, look_up, not_among
 from stallbook.schemas import DECIMAL, LONG, ROW_ORDER, TIME, decimals, schema
+from stallbook.session import run_together
 from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Store, Table
 
@@ -30,12 +29,17 @@ _TRANSACTION_KEY = (
     "sku",
     "total_amount",
 )
-# Exports overlap with recent ones, so a load rewrites only the last few months.
 _BY_EXPORT_MONTH = ("export_month",)
+# The month in which a transaction was posted follows from its key, so a load knows where to look.
+_BY_POSTING_MONTH = ("posting_month",)
 
 TEMU_ENTRIES = Table(
     "temu_entries",
-    schema(*ENTRY_KEY, "settlement_status", (GMV, DECIMAL), ("exported_at", TIME)),
+    schema(*ENTRY_KEY, "settlement_status", (GMV, DECIMAL), ("exported_at", TIME), "export_month"),
+    _BY_EXPORT_MONTH,
+)
+_MERGED_STATEMENTS = Table(
+    "merged_statements", schema("source_path", ("exported_at", TIME), ("checksum", LONG))
 )
 TEMU_STATUS = Table(
     "temu_status",
@@ -56,18 +60,48 @@ AMAZON_ROWS = Table(
         ("exported_at", TIME),
         *_TRANSACTION_KEY,
         "transaction_status",
+        "posting_month",
     ),
+    _BY_POSTING_MONTH,
 )
 AMAZON_TRANSACTIONS = Table(
-    "amazon_transactions",
-    schema(*AMAZON_ROWS.schema, ("file_count", LONG), "export_month"),
-    _BY_EXPORT_MONTH,
+    "amazon_transactions", schema(*AMAZON_ROWS.schema, ("file_count", LONG)), _BY_POSTING_MONTH
 )
 
 
 def merge_temu_entries(store: Store, entries: DataFrame) -> None:
-    """Merge the timed entries of whole statements into the table with one row per Temu order."""
-    _merge(store, entries, TEMU_ENTRIES, ENTRY_KEY, TEMU_STATUS, ["order_id"], _order_status)
+    """Merge the timed entries of whole statements into the table with one row per Temu order.
+
+    A statement that has changed replaces all its earlier entries, unless it is older than they are.
+    """
+    offered = entries.groupBy("source_path").agg(
+        F.max("exported_at").alias("exported_at"),
+        F.bit_xor(F.xxhash64("order_id", GMV, "exported_at")).alias("checksum"),
+    )
+    merged = store.read(_MERGED_STATEMENTS).toDF("source_path", "merged_at", "merged_checksum")
+    newer = materialize(
+        look_up(offered, merged, ["source_path"]).where(
+            "merged_at IS NULL OR (exported_at >= merged_at AND checksum != merged_checksum)"
+        ),
+        "statements",
+    )
+    if newer.isEmpty():
+        return
+    replaced = newer.select("source_path", month_of("merged_at").alias("export_month")).dropna()
+    dated = entries.withColumn("export_month", month_of("exported_at"))
+    arrived = among(dated, newer, ["source_path"])
+    with store.change() as draft:
+        outdated, _ = run_together(
+            store.spark,
+            lambda: draft.remove(TEMU_ENTRIES, replaced, replaced.columns),
+            lambda: draft.upsert(_MERGED_STATEMENTS, newer, ["source_path"]),
+        )
+        others = draft.frozen()
+        added = draft.append(TEMU_ENTRIES, arrived)
+        orders = added.union(outdated).select("order_id")
+        draft.remove(TEMU_STATUS, orders, ["order_id"])
+        related = others.find(TEMU_ENTRIES, orders, ["order_id"])
+        draft.append(TEMU_STATUS, _order_status(added.union(related)))
 
 
 def temu_status(store: Store) -> DataFrame:
@@ -92,10 +126,16 @@ def _order_status(entries: DataFrame) -> DataFrame:
 def merge_amazon_rows(store: Store, rows: DataFrame) -> None:
     """Merge Amazon rows, fees included, into the table that has each transaction from one file."""
     cells = (strip(column).alias(column) for column in (*_TRANSACTION_KEY, "transaction_status"))
-    stripped = rows.where(~is_amazon_header()).select(*ROW_ORDER, "exported_at", *cells)
-    _merge(
-        store, stripped, AMAZON_ROWS, ROW_ORDER, AMAZON_TRANSACTIONS, _TRANSACTION_KEY, _newest_rows
-    )
+    month = month_of(wall_clock("date_time")).alias("posting_month")
+    load = rows.where(~is_amazon_header()).select(*ROW_ORDER, "exported_at", *cells, month)
+    key = (*_TRANSACTION_KEY, *_BY_POSTING_MONTH)
+    related = store.find(AMAZON_ROWS, load, key)
+    if store.holds(AMAZON_ROWS):
+        related = materialize(related, "related-history")
+    with store.change() as draft:
+        unseen = draft.append(AMAZON_ROWS, not_among(load, related, ROW_ORDER))
+        affected = unseen.union(among(related, unseen, key))
+        draft.upsert(AMAZON_TRANSACTIONS, _newest_rows(affected), key)
 
 
 def amazon_transactions(store: Store) -> DataFrame:
@@ -122,27 +162,4 @@ def _newest_rows(rows: DataFrame) -> DataFrame:
             F.count("*").alias("file_count"),
         )
     )
-    staying = look_up(rows, newest_files, in_file, "inner")
-    return staying.withColumn("export_month", month_of("exported_at"))
-
-
-def _merge(
-    store: Store,
-    load: DataFrame,
-    history: Table,
-    row_key: Sequence[str],
-    current: Table,
-    group_key: Sequence[str],
-    choose: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Add the unseen rows to the history, and `choose` again for the groups of the load.
-
-    The history is searched once, for those groups; all else works on what that finds.
-    """
-    related = store.read(history)
-    if store.holds(history):
-        related = materialize(among(related, load, group_key), "related-history")
-    with store.change() as draft:
-        unseen = draft.append(history, not_among(load, related, row_key))
-        if not unseen.isEmpty():
-            draft.upsert(current, choose(unseen.unionByName(related)), group_key)
+    return look_up(rows, newest_files, in_file, "inner")

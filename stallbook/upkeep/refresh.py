@@ -1,8 +1,11 @@
-"""Keeping the stored product and order facts equal to a full rebuild while exports arrive.
+"""Keeping stored facts equal to a full rebuild while exports come and go and sheets change.
 
 An Amazon or TikTok row only ever adds a line. A Temu line depends on four feeds that come at
 different times, so their cleaned rows are kept, and each load recomputes the orders it touches.
-Stored tables are scanned to find those orders' rows, but only such rows are processed further.
+A load reads nothing of the marketplaces that it has no rows for.
+
+The facts go by the sheets that are stored with them. With a bundle list among those, all nine
+tables of the mart are kept; without one, only the product and order facts.
 """
 
 from collections.abc import Mapping
@@ -16,11 +19,13 @@ from pyspark.sql.types import IntegerType
 
 from stallbook.functions.catalog import TEMU
 from stallbook.functions.times import month_of
-from stallbook.mart import bridge, facts, statements, temu
+from stallbook.mart import bridge, facts, statements, tables, temu
+from stallbook.mart.build import expand_stored
 from stallbook.mart.marketplaces import direct_lines
-from stallbook.mart.tables import FACT_ORDER, FACT_PRODUCT, MART_TABLES, ORDER_KEY
+from stallbook.mart.statements import SALES_UPLIFT
+from stallbook.mart.tables import APPLIED_EXPORTS, FACT_ORDER, ORDER_KEY, STORED_LINES
 from stallbook.operators.joins import among, look_up, not_among, union_all
-from stallbook.schemas import DECIMAL, EXPORTS, LONG, TIME, schema
+from stallbook.schemas import DECIMAL, EXPORTS, LONG, TIME, empty_table, schema
 from stallbook.session import run_together
 from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Draft, Snapshot, Store, Table
@@ -28,9 +33,6 @@ from stallbook.storage.store import Draft, Snapshot, Store, Table
 _EXPORT_KEY = ("source_path", "exported_at")
 _ROW = schema("source_path", ("row_no", LONG))
 
-APPLIED_EXPORTS = Table(
-    "applied_exports", schema("feed", "source_path", ("exported_at", TIME), ("load", IntegerType()))
-)
 TRACKED_ORDERS = Table(
     FACT_ORDER.name,
     schema(*FACT_ORDER.schema, ("first_load", IntegerType()), ("last_changed_load", IntegerType())),
@@ -44,10 +46,14 @@ _STATEMENT_ROWS = Table(
 _ORDER_BATCHES = Table(
     "order_batches", schema(*_ROW, "order_id", "batch_no", "state", ("order_date", TIME))
 )
-_WAREHOUSE_LINKS = Table("warehouse_links", schema("order_reference_no", "warehouse_order_id"))
+_WAREHOUSE_LINKS = Table(
+    "warehouse_links", schema("source_path", "order_reference_no", "warehouse_order_id")
+)
 _WAREHOUSE_ITEMS = Table(
     "warehouse_items", schema(*_ROW, "warehouse_order_id", "erp_sku", ("quantity", DECIMAL))
 )
+_TEMU_TABLES = (_STATEMENT_ROWS, _ORDER_BATCHES, _WAREHOUSE_LINKS, _WAREHOUSE_ITEMS)
+_DIRECT_FEEDS = ("amazon_settlement", "tiktok_orders")
 
 
 class _TemuRows(NamedTuple):
@@ -57,60 +63,127 @@ class _TemuRows(NamedTuple):
     items: DataFrame
 
 
-def last_load(store: Store) -> int:
+def last_load(store: Snapshot) -> int:
     """The number of the last load that brought something new, or 0."""
     return store.read(APPLIED_EXPORTS).select(F.max("load")).first()[0] or 0
 
 
+def require_kept_by(store: Snapshot, ledger: Table) -> None:
+    """Refuse facts that another kind of job has stored, whose exports would be counted again."""
+    keeper = next((table for table in tables.LEDGERS if store.holds(table)), None)
+    if store.holds(STORED_LINES) and keeper != ledger:
+        held = f"facts that go by its {keeper.name}" if keeper else "a full build"
+        raise ValueError(f"{store.root.path} holds {held}, which this job would count again")
+
+
+def unapplied_exports(store: Snapshot, exports: Mapping[str, DataFrame]) -> DataFrame:
+    """The `feed`, path and time of each export that the store hasn't seen."""
+    offered = union_all(
+        exports[feed].select(F.lit(feed).alias("feed"), *_EXPORT_KEY) for feed in EXPORTS
+    ).distinct()
+    return not_among(offered, store.read(APPLIED_EXPORTS), offered.columns)
+
+
 def apply_load(
-    store: Store,
-    exports: Mapping[str, DataFrame],
-    mapping: DataFrame,
-    master: DataFrame,
-    load: int,
-    uplift: Decimal = statements.SALES_UPLIFT,
+    store: Store, exports: Mapping[str, DataFrame], load: int, uplift: Decimal = SALES_UPLIFT
 ) -> None:
     """Apply those of the exports that have not been applied before, all or nothing.
 
     An export is the rows that share a path and an export time, and must arrive whole.
     """
-    untracked = store.holds(FACT_PRODUCT) and not store.holds(APPLIED_EXPORTS)
-    if untracked or store.holds(*MART_TABLES):
-        raise ValueError(f"{store.root.path} holds a full build, which a load would count again")
-    with store.change() as draft:
-        new_exports = _record_exports(draft, exports, load)
-        if new_exports.isEmpty():
-            return
-        arrived = {
-            feed: look_up(
-                exports[feed], new_exports.where(F.col("feed") == feed), _EXPORT_KEY, "left_semi"
-            )
-            for feed in EXPORTS
-        }
-        direct = direct_lines(arrived["amazon_settlement"], arrived["tiktok_orders"])
-        with_products = partial(facts.fact_product, mapping=mapping, master=master)
-        added, temu_lines = run_together(
-            store.spark,
-            lambda: draft.append(FACT_PRODUCT, with_products(direct)),
-            lambda: _touched_temu_lines(store, _keep_temu_rows(draft, arrived), master, uplift),
-        )
-        renewed = draft.upsert(FACT_PRODUCT, with_products(temu_lines), ORDER_KEY)
-        _update_orders(draft, store, added, renewed, load)
-
-
-def _record_exports(draft: Draft, exports: Mapping[str, DataFrame], load: int) -> DataFrame:
-    offered = union_all(
-        exports[feed].select(F.lit(feed).alias("feed"), *_EXPORT_KEY) for feed in EXPORTS
-    ).distinct()
-    unseen = not_among(offered, draft.read(APPLIED_EXPORTS), offered.columns)
-    return draft.append(APPLIED_EXPORTS, unseen.withColumn("load", F.lit(load)))
+    require_kept_by(store, APPLIED_EXPORTS)
+    new_exports = materialize(unapplied_exports(store, exports), "new-exports")
+    arrived = {
+        feed: among(exports[feed], new_exports.where(F.col("feed") == feed), _EXPORT_KEY)
+        for (feed,) in new_exports.select("feed").distinct().collect()
+    }
+    if arrived or not store.holds(STORED_LINES):
+        with store.change() as draft:
+            draft.append(APPLIED_EXPORTS, new_exports.withColumn("load", F.lit(load)))
+            change_rows(draft, arrived, None, load, uplift)
+
+
+def adopt_sheets(
+    draft: Draft, sheets: Mapping[Table, DataFrame], uplift: Decimal = SALES_UPLIFT
+) -> None:
+    """Store those cleaned sheets that differ from the stored ones, and apply them to all lines.
+
+    No export is needed for that, and no order changes.
+    """
+
+    def replace(table: Table) -> bool:
+        new, stored = sheets[table].select(*table.columns), draft.read(table)
+        if draft.holds(table) and new.exceptAll(stored).union(stored.exceptAll(new)).isEmpty():
+            return False
+        draft.overwrite(table, new)
+        return table != tables.TARGET_TABLE
+
+    lines_affected = run_together(draft.spark, *(partial(replace, table) for table in sheets))
+    if any(lines_affected) and draft.holds(STORED_LINES):
+        direct = facts.as_exported(draft.read(STORED_LINES).where(F.col("platform") != TEMU))
+        temu_lines = _temu_lines(draft, _TemuRows(*map(draft.read, _TEMU_TABLES)), uplift)
+        resolved = _with_products(draft, union_all([direct, temu_lines]))
+        lines = draft.overwrite(STORED_LINES, resolved)
+        if draft.holds(tables.BUNDLE_MAPPING):
+            draft.forget(tables.PRODUCT_EXPANDED, tables.UNMATCHED_SKU)
+            _update_other_tables(draft, lines, lines.limit(0))
+
+
+def change_rows(
+    draft: Draft,
+    arrived: Mapping[str, DataFrame],
+    withdrawn: DataFrame | None,
+    load: int,
+    uplift: Decimal = SALES_UPLIFT,
+) -> None:
+    """Take out all that came from the `withdrawn` source paths, and add the rows of some feeds."""
+    rows = {
+        feed: union_all([empty_table(draft.spark, declared), *filter(None, [arrived.get(feed)])])
+        for feed, declared in EXPORTS.items()
+    }
+
+    def withdraw(table: Table) -> DataFrame:
+        if withdrawn is None:
+            return empty_table(draft.spark, table.schema)
+        return draft.remove(table, withdrawn, ["source_path"])
+
+    gone, *lost = run_together(
+        draft.spark, *(partial(withdraw, table) for table in (STORED_LINES, *_TEMU_TABLES))
+    )
+    earlier = draft.frozen()
+
+    def recompute_temu() -> tuple[DataFrame, DataFrame] | None:
+        if withdrawn is None and arrived.keys() <= set(_DIRECT_FEEDS):
+            return None
+        new = _keep_temu_rows(draft, rows)
+        orders = _touched_orders(earlier, _TemuRows(*map(union_all, zip(new, lost, strict=True))))
+        return orders, _temu_lines(earlier, _rows_of_orders(earlier, new, orders), uplift)
+
+    direct = _with_products(earlier, direct_lines(*(rows[feed] for feed in _DIRECT_FEEDS)))
+    added, recomputed = run_together(
+        draft.spark, partial(draft.append, STORED_LINES, direct), recompute_temu
+    )
+    if recomputed:
+        orders, temu_lines = recomputed
+        gone = gone.union(draft.remove(STORED_LINES, orders, ORDER_KEY))
+        added = added.union(draft.append(STORED_LINES, _with_products(earlier, temu_lines)))
+
+    updates = [partial(_update_orders, draft, earlier, added, gone, load)]
+    if draft.holds(tables.BUNDLE_MAPPING):
+        updates.append(partial(_update_other_tables, draft, added, gone))
+    run_together(draft.spark, *updates)
+
+
+def _with_products(stored: Snapshot, lines: DataFrame) -> DataFrame:
+    mapping, master = stored.read(tables.SKU_MAPPING), stored.read(tables.SKU_MASTER)
+    return facts.stored_lines(lines, mapping, master)
 
 
 def _keep_temu_rows(draft: Draft, arrived: Mapping[str, DataFrame]) -> _TemuRows:
     """Store the new rows of the four Temu feeds, cleaned, and return them."""
     cleaned = {
         _ORDER_BATCHES: bridge.order_batches(arrived["temu_order_info"]),
-        _WAREHOUSE_LINKS: bridge.warehouse_links(arrived["warehouse_orders"]),
+        _WAREHOUSE_LINKS: bridge.warehouse_links(arrived["warehouse_orders"], "source_path"),
         _WAREHOUSE_ITEMS: bridge.warehouse_items(arrived["warehouse_products"]),
     }
     stored = run_together(
@@ -123,54 +196,81 @@ def _keep_temu_rows(draft: Draft, arrived: Mapping[str, DataFrame]) -> _TemuRows
 
 def _keep_statement_rows(draft: Draft, rows: DataFrame) -> DataFrame:
     """More rows of a known file get their order numbers together with those that it already had."""
-    known = among(draft.read(_STATEMENT_ROWS), rows, ["source_path"]).select(*rows.columns)
+    known = draft.remove(_STATEMENT_ROWS, rows, ["source_path"]).select(*rows.columns)
     numbered = statements.with_order_ids(rows.unionByName(known))
     dated = numbered.withColumn("export_month", month_of("exported_at"))
-    return draft.upsert(_STATEMENT_ROWS, dated, ["source_path"])
+    return draft.append(_STATEMENT_ROWS, dated)
 
 
-def _touched_temu_lines(
-    stored: Snapshot, new: _TemuRows, master: DataFrame, uplift: Decimal
-) -> DataFrame:
-    """All lines of the orders that the new rows name, or reach through a batch."""
-    kept = (_STATEMENT_ROWS, _ORDER_BATCHES, _WAREHOUSE_LINKS, _WAREHOUSE_ITEMS)
-    earlier = _TemuRows(*map(stored.read, kept))
-    restocked = among(earlier.links, new.items, ["warehouse_order_id"])
-    relinked = new.links.unionByName(restocked).selectExpr("order_reference_no AS batch_no")
-    reshipped = among(earlier.batches, relinked, ["batch_no"])
-    named = union_all(rows.select("order_id") for rows in (new.statements, new.batches, reshipped))
-    orders = materialize(named.distinct(), "touched-orders")
+def _touched_orders(earlier: Snapshot, changed: _TemuRows) -> DataFrame:
+    """The Temu orders that the changed rows name, or reach through a batch."""
+    restocked = earlier.find(_WAREHOUSE_LINKS, changed.items, ["warehouse_order_id"])
+    relinked = changed.links.union(restocked).selectExpr("order_reference_no AS batch_no")
+    reshipped = earlier.find(_ORDER_BATCHES, relinked, ["batch_no"])
+    named = (rows.select("order_id") for rows in (changed.statements, changed.batches, reshipped))
+    orders = materialize(union_all(named).distinct(), "touched-orders")
+    return orders.withColumn("platform", F.lit(TEMU))
 
-    def with_earlier(rows: DataFrame, older: DataFrame, wanted: DataFrame) -> DataFrame:
-        return rows.unionByName(among(older, wanted, wanted.columns))
 
+def _rows_of_orders(earlier: Snapshot, new: _TemuRows, orders: DataFrame) -> _TemuRows:
+    """The new rows, and those earlier ones that the orders' lines depend on."""
+
+    def with_earlier(rows: DataFrame, table: Table, wanted: DataFrame) -> DataFrame:
+        return rows.union(earlier.find(table, wanted, wanted.columns))
+
+    orders = orders.select("order_id")
     # A file that gained rows is among the new rows as a whole.
-    other_files = not_among(earlier.statements, new.statements, ["source_path"])
-    rows = with_earlier(new.statements, other_files, orders)
-    batches = with_earlier(new.batches, earlier.batches, orders)
-    their_batches = batches.selectExpr("batch_no AS order_reference_no")
-    links = with_earlier(new.links, earlier.links, their_batches)
-    items = with_earlier(new.items, earlier.items, links.select("warehouse_order_id"))
-
-    shipments = bridge.order_shipments(batches, bridge.warehouse_lines(links, items))
-    entries = statements.net_entries(statements.typed_lines(rows), uplift)
+    in_other_files = not_among(
+        earlier.find(_STATEMENT_ROWS, orders, ["order_id"]), new.statements, ["source_path"]
+    )
+    batches = with_earlier(new.batches, _ORDER_BATCHES, orders)
+    references = batches.selectExpr("batch_no AS order_reference_no")
+    links = with_earlier(new.links, _WAREHOUSE_LINKS, references)
+    items = with_earlier(new.items, _WAREHOUSE_ITEMS, links.select("warehouse_order_id"))
+    return _TemuRows(new.statements.union(in_other_files), batches, links, items)
+
+
+def _temu_lines(stored: Snapshot, rows: _TemuRows, uplift: Decimal) -> DataFrame:
+    shipped = bridge.warehouse_lines(rows.links.drop("source_path"), rows.items)
+    shipments = bridge.order_shipments(rows.batches, shipped)
+    entries = statements.net_entries(statements.typed_lines(rows.statements), uplift)
+    master = stored.read(tables.SKU_MASTER)
     return temu.allocated_lines(temu.order_components(entries, shipments, master))
 
 
 def _update_orders(
-    draft: Draft, earlier: Snapshot, added: DataFrame, renewed: DataFrame, load: int
+    draft: Draft, earlier: Snapshot, added: DataFrame, gone: DataFrame, load: int
 ) -> None:
-    """Roll up the orders with added or renewed lines, and store those that are new or differ."""
-    direct = earlier.read(FACT_PRODUCT).where(F.col("platform") != TEMU)
-    touched = added.unionByName(renewed)
-    orders = facts.fact_order(touched.unionByName(among(direct, added, ORDER_KEY)))
+    """Roll up the orders that gained or lost lines. Temu's have all their lines in `added`."""
+    touched = added.union(gone)
+    stored, unchanged = run_together(
+        draft.spark,
+        partial(draft.remove, TRACKED_ORDERS, touched, ORDER_KEY),
+        partial(earlier.find, STORED_LINES, touched.where(F.col("platform") != TEMU), ORDER_KEY),
+    )
     values = F.struct(*(column for column in FACT_ORDER.columns if column not in ORDER_KEY))
-    stored = among(earlier.read(TRACKED_ORDERS), touched, ORDER_KEY)
-    changed = (
-        look_up(orders, stored.select(*ORDER_KEY, "first_load", values.alias("before")), ORDER_KEY)
-        .where(~values.eqNullSafe(F.col("before")))
-        .withColumns(
-            {"first_load": F.coalesce("first_load", F.lit(load)), "last_changed_load": F.lit(load)}
-        )
+    before = stored.select(*ORDER_KEY, "first_load", "last_changed_load", values.alias("before"))
+    same = values.eqNullSafe(F.col("before"))
+    orders = look_up(facts.fact_order(added.union(unchanged)), before, ORDER_KEY).withColumns(
+        {
+            "first_load": F.coalesce("first_load", F.lit(load)),
+            "last_changed_load": F.when(same, F.col("last_changed_load")).otherwise(load),
+        }
     )
-    draft.upsert(TRACKED_ORDERS, changed, ORDER_KEY)
+    draft.append(TRACKED_ORDERS, orders)
+
+
+def _update_other_tables(draft: Draft, added: DataFrame, gone: DataFrame) -> None:
+    def update_expansion() -> None:
+        # Lines go as all the lines of an order in a file.
+        draft.remove(tables.PRODUCT_EXPANDED, gone, (*ORDER_KEY, "source_path", "month"))
+        draft.append(tables.PRODUCT_EXPANDED, expand_stored(draft, added), clustered=True)
+
+    def update_unmatched() -> None:
+        listed = facts.unmatched_after(draft.read(tables.UNMATCHED_SKU), added, gone)
+        draft.overwrite(tables.UNMATCHED_SKU, listed)
+
+    applied = draft.read(APPLIED_EXPORTS)
+    notes = facts.source_notes({feed: applied.where(F.col("feed") == feed) for feed in EXPORTS})
+    update_notes = partial(draft.overwrite, tables.SOURCE_NOTES, notes)
+    run_together(draft.spark, update_expansion, update_unmatched, update_notes)

@@ -8,35 +8,35 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import total
 from stallbook.mart import facts, tables
-from stallbook.mart.bundles import expand_bundles
+from stallbook.mart.build import expand_stored, write_unmatched_csv
 from stallbook.mart.dimensions import resolve_skus
-from stallbook.mart.tables import FACT_PRODUCT, GMV, ORDER_KEY, PRODUCT_ATTRIBUTES
+from stallbook.mart.tables import APPLIED_EXPORTS, GMV, ORDER_KEY, PRODUCT_ATTRIBUTES, STORED_LINES
 from stallbook.operators.joins import among
+from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Draft, Store
-from stallbook.upkeep.refresh import APPLIED_EXPORTS
 
-_PARTITION = FACT_PRODUCT.partition_by
+_PARTITION = STORED_LINES.partition_by
 
 
 def restate_month(store: Store, recomputed: DataFrame, platform: str, month: str) -> DataFrame:
-    """Replace one platform's month with its lines in `recomputed`, a product fact.
+    """Replace one platform's month with its lines among the `recomputed` stored lines.
 
     Returns the lines and the sales before and after for every platform and month in the store.
     """
     if store.holds(APPLIED_EXPORTS):
         raise ValueError(f"{store.root.path} is kept by loads, which would undo a restated month")
-    before = store.read(FACT_PRODUCT)
+    before = store.read(STORED_LINES)
     chosen = (F.col("platform") == platform) & (F.col("month") == month)
     with store.change() as draft:
-        outdated = draft.take_partitions(FACT_PRODUCT, before.where(chosen))
-        lines = draft.append(FACT_PRODUCT, recomputed.where(chosen))
+        outdated = draft.take_partitions(STORED_LINES, before.where(chosen))
+        lines = draft.append(STORED_LINES, recomputed.where(chosen))
         _expand_again(draft, outdated, lines)
         if draft.holds(tables.FACT_ORDER):
             touched = outdated.unionByName(lines)
-            orders = facts.fact_order(among(draft.read(FACT_PRODUCT), touched, ORDER_KEY))
+            orders = facts.fact_order(among(draft.read(STORED_LINES), touched, ORDER_KEY))
             draft.remove(tables.FACT_ORDER, touched, ORDER_KEY)
             draft.append(tables.FACT_ORDER, orders)
-    after = store.read(FACT_PRODUCT)
+    after = store.read(STORED_LINES)
     return (
         before.select(*_PARTITION, F.col(GMV).alias("before"))
         .unionByName(after.select(*_PARTITION, F.col(GMV).alias("after")), allowMissingColumns=True)
@@ -52,20 +52,19 @@ def restate_month(store: Store, recomputed: DataFrame, platform: str, month: str
 def restate_mapping(store: Store, mapping: DataFrame, master: DataFrame) -> DataFrame:
     """Apply a listing mapping to the stored lines, and return what moved from where to where.
 
-    As in a build, a line keeps an item code that it already has, so taking back a code that an
-    earlier mapping gave needs a rebuild. Months in which nothing changes are not written again.
+    The mapping replaces the earlier one whole: a line keeps its own item code, and loses whatever
+    only the earlier mapping gave it. Months in which nothing changes are not written again.
     """
     product = F.struct("erp_sku", "master_sku", *PRODUCT_ATTRIBUTES)
-    stored = store.read(FACT_PRODUCT)
-    changed = resolve_skus(stored.withColumn("old", product), mapping, master).where(
-        product != F.col("old")
-    )
+    stored = facts.as_exported(store.read(STORED_LINES).withColumn("old", product))
     with store.change() as draft:
-        outdated = draft.take_partitions(FACT_PRODUCT, changed)
-        lines = draft.append(FACT_PRODUCT, resolve_skus(outdated, mapping, master), clustered=True)
-        _expand_again(draft, outdated, lines)
-        draft.overwrite(tables.SKU_MAPPING, mapping)
-        draft.overwrite(tables.UNMATCHED_SKU, facts.unmatched_skus(draft.read(FACT_PRODUCT)))
+        mapping = draft.overwrite(tables.SKU_MAPPING, mapping)
+        changed = resolve_skus(stored, mapping, master).where(product != F.col("old"))
+        months = materialize(changed.select(*_PARTITION).distinct(), "changed-months")
+        outdated = facts.as_exported(draft.take_partitions(STORED_LINES, months))
+        lines = draft.append(STORED_LINES, resolve_skus(outdated, mapping, master), clustered=True)
+        _expand_again(draft, months, lines)
+        draft.overwrite(tables.UNMATCHED_SKU, facts.unmatched_skus(draft.read(STORED_LINES)))
     return (
         changed.where("old.erp_sku != erp_sku OR old.master_sku != master_sku")
         .groupBy(
@@ -73,16 +72,34 @@ def restate_mapping(store: Store, mapping: DataFrame, master: DataFrame) -> Data
             "clean_platform_sku",
             F.col("old.erp_sku").alias("old_erp_sku"),
             F.col("old.master_sku").alias("old_master_sku"),
+            F.col("old.flavor").alias("old_flavor"),
             F.col("erp_sku").alias("new_erp_sku"),
             F.col("master_sku").alias("new_master_sku"),
+            F.col("flavor").alias("new_flavor"),
         )
         .agg(F.count("*").alias("line_count"), total(GMV).alias("gmv"))
     )
 
 
+def replace_mapping(store: Store, mapping: DataFrame) -> DataFrame:
+    """Give a complete stored mart another mapping, without its exports, and renew its CSV list.
+
+    Returns what moved, and whether its listing's entry was 'added', 'deleted' or 'changed'.
+    """
+    if not store.holds(*tables.MART_TABLES):
+        raise FileNotFoundError(f"There is no complete mart at {store.root.path}")
+    listing, old_mapping = ["platform", "clean_platform_sku"], store.read(tables.SKU_MAPPING)
+    moved = restate_mapping(store, mapping, store.read(tables.SKU_MASTER))
+    write_unmatched_csv(store)
+    change = F.when(F.isnull("was"), "added").when(F.isnull("is"), "deleted").otherwise("changed")
+    return (
+        moved.join(old_mapping.selectExpr(*listing, "true AS was"), listing, "left")
+        .join(store.read(tables.SKU_MAPPING).selectExpr(*listing, "true AS `is`"), listing, "left")
+        .select(*listing, change.alias("mapping_change"), *moved.columns[len(listing) :])
+    )
+
+
 def _expand_again(draft: Draft, outdated: DataFrame, lines: DataFrame) -> None:
     if draft.holds(tables.PRODUCT_EXPANDED):
-        bundles, master = draft.read(tables.BUNDLE_MAPPING), draft.read(tables.SKU_MASTER)
         draft.take_partitions(tables.PRODUCT_EXPANDED, outdated)
-        expanded = expand_bundles(lines, bundles, master)
-        draft.append(tables.PRODUCT_EXPANDED, expanded, clustered=True)
+        draft.append(tables.PRODUCT_EXPANDED, expand_stored(draft, lines), clustered=True)

@@ -1,5 +1,6 @@
 """Comparing Spark results with those of DuckDB or of plain Python."""
 
+import csv
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -7,8 +8,11 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from stallbook.mart.build import UNMATCHED_CSV
+from stallbook.mart.tables import MART_TABLES, SOURCE_NOTES, UNMATCHED_SKU
 from stallbook.plans import sql
 from stallbook.schemas import INPUTS
+from stallbook.storage.store import Store
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -76,6 +80,18 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_same_mart(store: Store, expected: Expected) -> None:
+    """Assert that all nine stored tables, and the unmatched list's CSV, are the expected ones."""
+    for table in set(MART_TABLES) - {SOURCE_NOTES}:
+        assert store.read(table).dtypes == expected.types(table.name)
+        assert_same_rows(store.read(table), expected.table(table.name))
+    notes = store.read(SOURCE_NOTES).where("rule != ''").drop("rule")
+    assert_same_rows(notes, expected.table("source_files"))
+    with Path(store.root.path, UNMATCHED_CSV, "page-00001.csv").open(encoding="utf-8") as page:
+        listed = sorted(expected.table(UNMATCHED_SKU.name), key=lambda row: row[-1])
+        assert list(csv.reader(page)) == [UNMATCHED_SKU.columns, *([*map(str, r)] for r in listed)]
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -2,11 +2,16 @@
 
 import csv
 import io
+import random
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
+from stallbook.schemas import SHEETS
+from stallbook.sources import layouts
 from tests.tables import write_table
 
 Rows = Sequence[Sequence[str | None]]
@@ -30,13 +35,15 @@ def _sheet_data(rows: Rows) -> str:
     return f"<sheetData>{body}</sheetData>"
 
 
-def workbook(sheets: Mapping[str, Rows | str], strings: str = "", styles: str = "") -> bytes:
+def workbook(
+    sheets: Mapping[str, Rows | str], strings: str = "", styles: str = "", settings: str = ""
+) -> bytes:
     """A workbook of named sheets, each given as rows or as XML. Parts are numbered backwards."""
     numbered = list(zip(range(len(sheets), 0, -1), sheets, strict=True))
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in numbered)
     links = "".join(f'<Relationship Id="r{n}" Target="worksheets/{n}.xml"/>' for n, _ in numbered)
     parts = {
-        "workbook.xml": f"<workbook {_MAIN} {_LINKS}><sheets>{tabs}</sheets></workbook>",
+        "workbook.xml": f"<workbook {_MAIN} {_LINKS}>{settings}<sheets>{tabs}</sheets></workbook>",
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "sharedStrings.xml": f"<sst {_MAIN}>{strings}</sst>",
         "styles.xml": f"<styleSheet {_MAIN}>{styles}</styleSheet>",
@@ -68,3 +75,42 @@ def as_folder(folder: Path, files: Mapping[str, bytes]) -> str:
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
     return str(folder)
+
+
+def as_files(tables: dict[str, list[dict]]) -> dict[str, bytes]:
+    """Export the tables in changing layouts and formats, and point each row at its new file."""
+    rng, files = random.Random(5), {}
+    for feed in layouts.FEEDS:
+        by_file = defaultdict(list)
+        for row in sorted(tables[feed.table], key=lambda row: row["row_no"]):
+            by_file[row["source_path"]].append(row)
+        # Without a mark in Amazon's header, a repeated 'Order ID' below would be taken for it.
+        names = feed.headers | {"product_sales": ["product sales"]}
+        for number, rows in enumerate(by_file.values()):
+            fields = rng.sample(list(feed.headers), len(feed.headers))
+            sheet = [["line", *(rng.choice(names[field]).upper() for field in fields)]]
+            sheet += [[], *([str(row["row_no"]), *map(row.get, fields)] for row in rows)]
+            in_workbook = feed.role == "warehouse" or number % 2
+            path = f"raw_data/shop {number}/_{feed.name}.{'xlsx' if in_workbook else 'csv'}"
+            encoding = rng.choice(["utf-8", "utf-8-sig", "gb18030"])
+            files[path] = workbook({feed.name: sheet}) if in_workbook else csv_file(sheet, encoding)
+            for row in rows:
+                row["source_path"] = path
+    for name in SHEETS.keys() - {"unit_economics_sheet"}:
+        columns = SHEETS[name].names
+        header = [column.replace("item_", "").replace("target_m", "m") for column in columns]
+        rows = sorted(tables[name], key=lambda row: row["row_no"])
+        files[f"config/{name}.csv"] = csv_file([header, *(map(row.get, columns) for row in rows)])
+    return files
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Blank stored files for a while, on purpose, so that a job fails if it reads one."""
+    saved = {path: path.read_bytes() for path in files}
+    assert saved
+    for path, content in saved.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in saved.items():
+        path.write_bytes(content)

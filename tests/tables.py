@@ -21,8 +21,13 @@ EXPORT_TIME = datetime(2026, 7, 2)
 def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
     """Rows under a DDL column list, as a table that the JVM holds itself."""
     declared = StructType.fromDDL(columns)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    named = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+
+
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows under column names that are separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
 def write_table(path: Path, name: str, rows: Sequence[dict]) -> None:

@@ -76,6 +76,17 @@ def test_workbook_cells_are_read_as_stored_except_dates():
     ]
 
 
+@pytest.mark.parametrize(
+    ("declared", "day"),
+    [("", "2025-03-04"), ('date1904="0"', "2025-03-04"), ('date1904="true"', "2029-03-05")],
+)
+def test_days_count_from_1904_only_in_a_workbook_that_says_so(declared, day):
+    data = '<sheetData><row><c s="0"><v>45720</v></c></row></sheetData>'
+    styles = '<cellXfs><xf numFmtId="14"/></cellXfs>'
+    content = workbook({"Sheet1": data}, styles=styles, settings=f"<workbookPr {declared}/>")
+    assert decode("a.xlsx", content)[0].rows == [(1, [f"{day} 00:00:00"])]
+
+
 @pytest.mark.parametrize(
     "content",
     [

@@ -1,7 +1,6 @@
 """From files to tables of raw fields. All files, damaged ones included, are made up here."""
 
 import io
-import random
 from collections import defaultdict
 from contextlib import suppress
 
@@ -9,14 +8,13 @@ import pyarrow.parquet as pq
 
 from stallbook.mart.tables import MART_TABLES
 from stallbook.plans import ingest
-from stallbook.schemas import SHEETS
 from stallbook.sources import layouts
 from stallbook.sources.decoding import UnreadableFileError, read_sheets
 from stallbook.sources.ingest import SKIPPED_FILES, find_files, ingest_files
 from stallbook.storage.store import Store
 from tests import brute_force
 from tests.comparing import Expected, assert_same_rows, rows_of
-from tests.files import as_folder, as_table, csv_file, workbook
+from tests.files import as_files, as_folder, as_table, csv_file, workbook
 from tests.tables import EXPORT_TIME, awkward_tables, write_inputs
 
 
@@ -161,33 +159,6 @@ def test_hand_kept_sheets_follow_their_own_header_rules(spark, tmp_path):
     assert rows_of(mappings) == [("sku_mapping", 2, "", "", " A", "", "", "", *[None] * 4)]
 
 
-def _as_files(tables: dict[str, list[dict]]) -> dict[str, bytes]:
-    """Export the tables in changing layouts and formats, and point each row at its new file."""
-    rng, files = random.Random(5), {}
-    for feed in layouts.FEEDS:
-        by_file = defaultdict(list)
-        for row in sorted(tables[feed.table], key=lambda row: row["row_no"]):
-            by_file[row["source_path"]].append(row)
-        # Without a mark in Amazon's header, a repeated 'Order ID' below would be taken for it.
-        names = feed.headers | {"product_sales": ["product sales"]}
-        for number, rows in enumerate(by_file.values()):
-            fields = rng.sample(list(feed.headers), len(feed.headers))
-            sheet = [["line", *(rng.choice(names[field]).upper() for field in fields)]]
-            sheet += [[], *([str(row["row_no"]), *map(row.get, fields)] for row in rows)]
-            in_workbook = feed.role == "warehouse" or number % 2
-            path = f"raw_data/shop {number}/_{feed.name}.{'xlsx' if in_workbook else 'csv'}"
-            encoding = rng.choice(["utf-8", "utf-8-sig", "gb18030"])
-            files[path] = workbook({feed.name: sheet}) if in_workbook else csv_file(sheet, encoding)
-            for row in rows:
-                row["source_path"] = path
-    for name in SHEETS.keys() - {"unit_economics_sheet"}:
-        columns = SHEETS[name].names
-        header = [column.replace("item_", "").replace("target_m", "m") for column in columns]
-        rows = sorted(tables[name], key=lambda row: row["row_no"])
-        files[f"config/{name}.csv"] = csv_file([header, *(map(row.get, columns) for row in rows)])
-    return files
-
-
 def test_a_mart_built_from_a_real_folder_equals_one_built_from_its_rows(spark, tmp_path):
     tables = awkward_tables()
     extras = {
@@ -198,7 +169,7 @@ def test_a_mart_built_from_a_real_folder_equals_one_built_from_its_rows(spark, t
         "config/sku_stale.csv": (b"erp_sku", "another file was picked"),
         "notes.txt": (b"", "not an export or sheet"),
     }
-    files = _as_files(tables) | {path: content for path, (content, _) in extras.items()}
+    files = as_files(tables) | {path: content for path, (content, _) in extras.items()}
     expected = Expected(write_inputs(tmp_path / "rows", tables)).need("fact_product")
 
     mart_dir = str(tmp_path / "mart")

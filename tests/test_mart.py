@@ -9,21 +9,18 @@ import pytest
 from stallbook.cli import main
 from stallbook.mart import facts, tables
 from stallbook.mart.graph import Mart
-from stallbook.plans import mart, reports
+from stallbook.plans import mart, reports, streams
 from stallbook.schemas import InputSchemaError
+from stallbook.storage.location import Location
 from stallbook.storage.store import Store
-from tests.comparing import Expected, assert_same_rows, rows_of
-from tests.tables import write_inputs, write_table
-
-
-def _records(columns: str, *rows: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+from tests.comparing import Expected, assert_same_mart, assert_same_rows, rows_of
+from tests.tables import records, write_inputs, write_table
 
 
 @pytest.fixture(scope="module")
 def example_dir(tmp_path_factory) -> str:
     example = {
-        "temu_settlement": _records(
+        "temu_settlement": records(
             "source_path po_order_id platform_sku quantity sales_payout sales_reversal"
             " shipping_payout",
             ("settled.csv", "PO1", "KIT", "1", "20", "-4", "4"),
@@ -32,34 +29,34 @@ def example_dir(tmp_path_factory) -> str:
             ("unsettled.csv", None, "A", "1", "99", None, None),
             ("unsettled.csv", "PO3", "ZZ", "0", "8", None, None),
         ),
-        "temu_order_info": _records(
+        "temu_order_info": records(
             "po_order_id batch_numbers recipient_state created_time",
             ("PO1", "批次B1", "马萨诸塞", "2026-06-30 23:59:59"),
             ("PO2", None, None, "2026-04-01"),
         ),
-        "warehouse_orders": _records("order_reference_no warehouse_order_id", ("B1", "W1")),
-        "warehouse_products": _records(
+        "warehouse_orders": records("order_reference_no warehouse_order_id", ("B1", "W1")),
+        "warehouse_products": records(
             "warehouse_order_id erp_sku quantity",
             ("W1", "A.0", None),
             ("W1", "B", "3"),
             ("W1", "B", "7"),
         ),
-        "amazon_settlement": _records(
+        "amazon_settlement": records(
             "order_id date_time order_state sku quantity product_sales promotional_rebates",
             ("A-1", "May 31, 2026 11:00:00 PM PDT", "MA", "X-FBA", "1", "110", "-10"),
             ("A-2", "Jun 1, 2026 1:00:00 AM PDT", None, "KIT", "2", "30", None),
             (None, "Jun 2, 2026 1:00:00 AM PDT", None, None, None, "-39.99", None),
         ),
-        "sku_master_sheet": _records("erp_sku master_sku", ("A", "MA"), ("B", "MB")),
-        "sku_mapping_sheet": _records(
+        "sku_master_sheet": records("erp_sku master_sku", ("A", "MA"), ("B", "MB")),
+        "sku_mapping_sheet": records(
             "platform platform_sku erp_sku master_sku", ("amazon", "X", "A", "M9")
         ),
-        "bundle_mapping_sheet": _records(
+        "bundle_mapping_sheet": records(
             "platform platform_sku erp_sku component_erp_sku component_qty",
             ("Amazon", "KIT", "KIT", "A", "2"),
             ("Amazon", "KIT", "KIT", "B", None),
         ),
-        "target_sheet": _records(
+        "target_sheet": records(
             "target_month platform target_gmv",
             ("2026-6", "amazon", "200"),
             ("2026-6", "TikTok", "300"),
@@ -125,12 +122,7 @@ def test_a_stopped_build_counts_as_absent_and_a_complete_one_is_only_read(
     assert not mart.open_mart(spark, "inputs are gone", mart_dir, openings=1).first()["built"]
     assert sorted(tmp_path.rglob("*")) == files
 
-    store = Store(spark, mart_dir)
-    for table in set(tables.MART_TABLES) - {tables.SOURCE_NOTES}:
-        assert store.read(table).dtypes == awkward_expected.types(table.name)
-        assert_same_rows(store.read(table), awkward_expected.table(table.name))
-    notes = store.read(tables.SOURCE_NOTES).where("rule != ''").drop("rule")
-    assert_same_rows(notes, awkward_expected.table("source_files"))
+    assert_same_mart(Store(spark, mart_dir), awkward_expected)
 
 
 def test_a_rebuild_replaces_the_mart_and_absent_inputs_are_empty(spark, example_dir, tmp_path):
@@ -154,6 +146,31 @@ def test_faulty_columns_and_a_missing_folder_are_named(spark, example_dir, tmp_p
         mart.build_mart(spark, str(tmp_path / "nowhere"))
 
 
+def test_a_renamed_column_stops_every_job_whichever_file_it_is_in(spark, tmp_path, monkeypatch):
+    table = tmp_path / "inputs" / "tiktok_orders.parquet"
+    sales = records("order_id subtotal_after_discount", ("T", "50"))
+    write_table(table / "good", "tiktok_orders", sales)
+    renamed = pq.read_table(table / "good").rename_columns({"subtotal_after_discount": "subtotal"})
+    pq.write_table(renamed, table / "renamed")
+    pq.write_table(renamed, tmp_path / "tiktok_orders.parquet")
+    fault = "tiktok_orders.subtotal_after_discount is missing"
+    for job in (mart.tiktok_fact, reports.platform_mix, streams.stream_fact_order):
+        with pytest.raises(InputSchemaError, match=fault):
+            job(spark, str(tmp_path))
+        with monkeypatch.context() as patch, pytest.raises(Exception, match=f"{fault} in one"):
+            patch.setattr(Location, "any_data_file", lambda folder: folder / "good")
+            job(spark, str(table.parent)).collect()
+
+
+def test_a_folder_without_tables_is_not_taken_for_one_without_sales(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no export"):
+        mart.open_mart(spark, str(tmp_path))
+    (tmp_path / "raw_data").mkdir()
+    for job in (mart.build_mart, reports.platform_summary, streams.stream_file_ingest):
+        with pytest.raises(InputSchemaError, match="holds raw files"):
+            job(spark, str(tmp_path))
+
+
 def test_published_reports_cover_the_latest_month(spark, awkward_dir, tmp_path):
     expected = Expected(awkward_dir).need("report_period", "product_expanded")
     ((month,),) = expected.rows("SELECT active_month FROM report_period")
@@ -180,3 +197,13 @@ def test_the_command_line_passes_options_to_a_job(spark, example_dir, tmp_path):
     main(["platform_pillars", example_dir, "--platforms", "Amazon", *days, "--save", saved])
     cards = spark.read.parquet(saved).where("orders > 0").select("platform", "month", "gmv")
     assert rows_of(cards) == [("Amazon", "2026-05", Decimal(100))]
+
+
+def test_the_command_line_spells_out_view_options_and_needs_an_output_folder(
+    spark, example_dir, tmp_path, capsys
+):
+    main(["platform_mix", example_dir, "--platforms", "Temu", "--save", str(tmp_path / "mix")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "mix"))) == [("Temu", 56, 1)]
+    with pytest.raises(SystemExit):
+        main(["build_mart", example_dir])
+    assert "required: --output-dir" in capsys.readouterr().err

@@ -3,11 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from stallbook.schemas import LONG, schema
 from stallbook.storage.scratch import materialize, shared_folder
 from stallbook.storage.store import Store, Table
 from tests.comparing import assert_same_rows, rows_of
+from tests.files import unreadable
 from tests.tables import frame
 
 SALES = Table("sales", schema("code", "month", ("units", LONG)), partition_by=("month",))
@@ -80,6 +82,33 @@ def test_overwriting_a_table_with_itself_compacts_it(store, sales):
     assert len(store.read(SALES).inputFiles()) == 3
 
 
+def test_an_upsert_reads_only_its_partitions_and_rewrites_only_its_files(store, sales, tmp_path):
+    with store.change() as draft:
+        untouched = set(draft.append(SALES, sales(("z", "2026-01", 5))).inputFiles())
+    with unreadable(tmp_path.glob("**/month=2026-02/*.parquet")), store.change() as draft:
+        draft.upsert(SALES, sales(("a", "2026-01", 20)), ["code", "month"])
+    assert untouched <= set(store.read(SALES).inputFiles())
+    assert sorted(units for *_, units in rows_of(store.read(SALES))) == [1, 3, 4, 5, 20]
+
+
+def test_the_manifest_stays_small_over_many_batches(store, sales):
+    for batch in range(23):
+        with store.change() as draft:
+            draft.append(SALES, sales(("new", "2026-02", batch)), clustered=True)
+            draft.append(NOTES, sales(*FIRST_ROWS[: batch % 2]))
+        assert max(map(len, store.paths.values())) <= 10
+    assert [len(store.read(table).inputFiles()) for table in (SALES, NOTES)] == [3, 1]
+    assert_same_rows(store.read(SALES), FIRST_ROWS + [("new", "2026-02", n) for n in range(23)])
+    assert_same_rows(store.read(NOTES), FIRST_ROWS[:1] * 11)
+
+
+def test_a_plain_read_cannot_add_editions_together(spark, store, sales):
+    with store.change() as draft:
+        draft.overwrite(SALES, sales(*FIRST_ROWS))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.option("recursiveFileLookup", "true").parquet((store.root / SALES.name).path)
+
+
 def test_the_latest_of_many_changes_is_opened(spark, store):
     for batch in range(30):
         with store.change() as draft:

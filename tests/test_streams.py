@@ -1,5 +1,7 @@
 """Streams reach the batch result however their rows are delivered, and across a crash."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,7 @@ from stallbook.storage.location import Location
 from stallbook.storage.store import Store
 from stallbook.streaming.lines import order_fact_writer
 from tests.comparing import assert_same_rows, rows_of
-from tests.files import csv_file, file_rows, workbook
+from tests.files import csv_file, file_rows, unreadable, workbook
 from tests.tables import awkward_tables, write_table
 
 FEEDS = {
@@ -41,8 +43,14 @@ def _crash(job, spark, landing: Path, output_dir: str, monkeypatch, after_publis
         job(spark, str(landing), output_dir)
 
 
+def _backdate(file: Path, years: int) -> None:
+    """As if the file had been copied in with its old times kept."""
+    changed = time.time() - years * 365 * 24 * 3600
+    os.utime(file, (changed, changed))
+
+
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
-def test_deliveries_and_crashes_do_not_change_the_result(
+def test_old_deliveries_and_crashes_do_not_change_the_result(
     spark, awkward_expected, tmp_path, monkeypatch, job
 ):
     tables, landing, output_dir = awkward_tables(), tmp_path / "landing", str(tmp_path / "output")
@@ -55,6 +63,7 @@ def test_deliveries_and_crashes_do_not_change_the_result(
             third = len(tables[feed]) // 3 + 1
             rows = tables[feed][delivery * third :][:third]
             write_table(landing / f"{feed}.parquet" / f"{delivery}.parquet", feed, rows)
+            _backdate(landing / f"{feed}.parquet" / f"{delivery}.parquet", years=delivery)
         if delivery:
             _crash(job, spark, landing, output_dir, monkeypatch, after_publishing=delivery == 1)
         stored = job(spark, str(landing), output_dir)
@@ -77,6 +86,7 @@ def test_each_file_is_loaded_once(spark, tmp_path, monkeypatch):
     for number, files in enumerate(deliveries):
         part = landing / "export_files.parquet" / f"{number}.parquet"
         write_table(part, "export_files", file_rows(files))
+        _backdate(part, years=number)
         if number == 0:
             _crash(streams.stream_file_ingest, spark, landing, output_dir, monkeypatch, True)
 
@@ -91,6 +101,22 @@ def test_each_file_is_loaded_once(spark, tmp_path, monkeypatch):
     assert rows_of(store.read(SKIPPED_FILES).select("source_path")) == [("raw_data/amazon.xls",)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_daily_sku_sales, streams.stream_fact_order, streams.stream_distinct_lines],
+    ids=lambda job: job.__name__,
+)
+def test_a_batch_of_one_day_reads_only_its_own_month(spark, tmp_path, job):
+    table, output = tmp_path / "landing" / "tiktok_orders.parquet", tmp_path / "output"
+    sales = [{"order_id": f"T{month}", "created_time": f"2026-{month}-15"} for month in (1, 2, 3)]
+    write_table(table / "first", "tiktok_orders", sales)
+    job(spark, str(table.parent), str(output))
+    write_table(table / "second", "tiktok_orders", [sales[-1] | {"quantity": "7"}])
+    with unreadable(output.glob("**/month=2026-0[12]/*.parquet")):
+        stored = job(spark, str(table.parent), str(output))
+    assert sum(quantity for (quantity,) in rows_of(stored.select("quantity"))) == 10
+
+
 def test_a_stream_waits_for_a_table_that_does_not_exist_yet(spark, tmp_path):
     landing, output_dir = tmp_path / "landing", str(tmp_path / "output")
     for feed, platforms in [("tiktok_orders", 1), ("amazon_settlement", 2)]:

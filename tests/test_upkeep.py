@@ -1,27 +1,34 @@
 """Loads, merges and restatements end where a full rebuild would, however they are interrupted."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 import pytest
 
 from stallbook.mart import tables
 from stallbook.mart.graph import Mart
-from stallbook.plans import mart, sql, upkeep
+from stallbook.plans import mart, reports, sql, upkeep
 from stallbook.schemas import EXPORTS, empty_table
 from stallbook.sources.tables import InputTables
 from stallbook.storage.store import Store
-from stallbook.upkeep import merges, refresh
-from tests.comparing import Expected, assert_same_rows, rows_of
-from tests.tables import awkward_tables, write_inputs
+from stallbook.upkeep import merges, refresh, restatement
+from tests.comparing import Expected, assert_same_mart, assert_same_rows, rows_of
+from tests.files import as_folder, csv_file, unreadable
+from tests.tables import awkward_tables, records, write_inputs
 
 
-def _orders_after_each_load(data_dir: str) -> list[tuple]:
-    """Rebuild from scratch after each load, and note when each order appeared and last changed."""
-    tracked = {}
-    for load, end in enumerate(["2026-01-01", "2026-06-01", "9999-01-01"], start=1):
+def _rebuilds(data_dir: str) -> Iterator[Expected]:
+    for end in ["2026-01-01", "2026-06-01", "9999-01-01"]:
         rebuilt = Expected(data_dir)
         for feed in EXPORTS:
             rebuilt.connection.execute(f"DELETE FROM {feed} WHERE exported_at >= '{end}'")
+        yield rebuilt
+
+
+def _orders_after_each_load(data_dir: str) -> list[tuple]:
+    """Rebuild from scratch after each load, and note when each order appeared and last changed."""
+    tracked = {}
+    for load, rebuilt in enumerate(_rebuilds(data_dir), start=1):
         for order in rebuilt.table("fact_order"):
             *before, first_load, _ = tracked.get(order[:2], (load, load))
             if tuple(before) != order:
@@ -59,15 +66,14 @@ def test_a_late_warehouse_item_reaches_its_order_even_after_a_stopped_load(
     }
     store = Store(spark, str(tmp_path / "facts"))
     first = Mart.read(spark, write_inputs(tmp_path / "early", early))
-    sheets = (first.sku_mapping, first.sku_master)
-    refresh.apply_load(store, first.inputs, *sheets, 1)
+    refresh.apply_load(store, first.inputs, 1)
     late_inputs = InputTables(spark, write_inputs(tmp_path / "late", late))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "_update_orders", stop)
-        refresh.apply_load(store, late_inputs, *sheets, 2)
+        refresh.apply_load(store, late_inputs, 2)
     assert refresh.last_load(store) == 1
 
-    refresh.apply_load(store, late_inputs, *sheets, 2)
+    refresh.apply_load(store, late_inputs, 2)
     orders = store.read(refresh.TRACKED_ORDERS)
     assert rows_of(orders["order_id", "quantity", "aov", "first_load", "last_changed_load"]) == [
         ("A1", 2, 0, 1, 2),
@@ -75,6 +81,60 @@ def test_a_late_warehouse_item_reaches_its_order_even_after_a_stopped_load(
     ]
 
 
+def test_every_load_leaves_the_whole_mart_of_a_rebuild(spark, awkward_dir, tmp_path):
+    mart_dir, rebuilds = str(tmp_path), list(_rebuilds(awkward_dir))
+    stock = upkeep.incremental_full_mart(spark, awkward_dir, mart_dir)
+    published = rows_of(reports.publish_review(spark, awkward_dir))
+    expected = [(4, name, None, month, None, n, None, gmv) for name, month, n, gmv in published]
+    for load, rebuilt in enumerate([*rebuilds, rebuilds[-1]], start=1):
+        expected += rebuilt.need("product_expanded", "unmatched_sku").rows(
+            f"SELECT {load}, 'product_expanded', platform, month, master_sku, count(*),"
+            f" sum(analysis_quantity), sum({tables.GMV}) FROM product_expanded GROUP BY ALL"
+            f" UNION ALL SELECT {load}, 'unmatched_sku', platform, NULL, clean_platform_sku,"
+            " sum(row_count), NULL, NULL FROM unmatched_sku GROUP BY ALL"
+        )
+    assert_same_rows(stock, expected)
+    store = Store(spark, mart_dir)
+    assert_same_mart(store, rebuilds[-1])
+    upkeep.incremental_mart_refresh(spark, awkward_dir, mart_dir)
+    assert Store(spark, mart_dir).version == store.version
+
+
+def test_a_load_reads_nothing_of_the_marketplaces_it_has_no_rows_for(spark, tmp_path):
+    def load(number: int, **feeds: dict) -> None:
+        rows = {feed: [row | {"source_path": f"{number}.csv"}] for feed, row in feeds.items()}
+        inputs = InputTables(spark, write_inputs(tmp_path / str(number), rows))
+        with store.change() as draft:
+            refresh.adopt_sheets(draft, Mart(inputs).sheets())
+        refresh.apply_load(store, inputs, number)
+
+    store, order = Store(spark, str(tmp_path / "mart")), {"order_id": "1", "po_order_id": "1"}
+    load(1, amazon_settlement=order, tiktok_orders=order, temu_settlement=order)
+    files = set(tmp_path.glob("mart/**/platform=*/*/*.parquet"))
+    of_temu = {file for file in files if "platform=Temu" in file.parts}
+    with unreadable(of_temu | set(tmp_path.glob("mart/statement_rows/**/*.parquet"))):
+        load(2, amazon_settlement=order)
+    with unreadable(files - of_temu):
+        load(3, temu_settlement=order)
+    orders = store.read(tables.FACT_ORDER)["platform", "quantity"]
+    assert rows_of(orders) == [("Amazon", 2), ("Temu", 2), ("TikTok", 1)]
+
+
+@pytest.mark.parametrize("editions", ["first grown grown first", "grown first grown"])
+def test_a_statement_that_has_grown_replaces_its_earlier_entries(spark, tmp_path, editions):
+    first, renumbered, later = records(
+        "po_order_id sales_payout exported_at",
+        ("PO1", "8", datetime(2025, 12, 1)),
+        ("PO2", "4", datetime(2025, 12, 1)),
+        ("PO1", "80", datetime(2026, 2, 1)),
+    )
+    statements = {"first": [first, renumbered], "grown": [first, later]}
+    for edition in editions.split():
+        data_dir = write_inputs(tmp_path / edition, {"temu_settlement": statements[edition]})
+        status = upkeep.temu_status_upsert(spark, data_dir, str(tmp_path / "status"))
+    assert rows_of(status) == [("PO1", "Settled", 110, 0, 1)]
+
+
 def test_merges_ignore_the_order_and_repetition_of_loads(
     spark, awkward_dir, awkward_expected, tmp_path
 ):
@@ -133,6 +193,47 @@ def test_a_mapping_applied_later_gives_the_mart_that_a_rebuild_would(
         assert_same_rows(store.read(table), awkward_expected.table(table.name))
 
 
+def test_a_withdrawn_mapping_leaves_no_trace_and_can_be_restored(
+    spark, awkward_dir, awkward_expected, tmp_path
+):
+    corrected = sorted(awkward_tables(seed=5)["sku_mapping_sheet"], key=lambda row: row["row_no"])
+    sheet = csv_file([list(corrected[0]), *(row.values() for row in corrected)])
+    files_dir = as_folder(tmp_path / "files", {"config/sku_mapping.csv": sheet})
+    rows_dir = write_inputs(tmp_path / "rows", awkward_tables() | {"sku_mapping_sheet": corrected})
+    mart_dir = str(tmp_path / "mart")
+    mart.build_mart(spark, awkward_dir, mart_dir)
+
+    moved = upkeep.mapping_withdrawal(spark, files_dir, mart_dir)
+    assert {row.mapping_change for row in moved.collect()} >= {"added", "deleted"}
+    assert rows_of(upkeep.mapping_withdrawal(spark, files_dir, mart_dir)) == []
+    store = Store(spark, mart_dir)
+    assert_same_mart(store, Expected(rows_dir))
+    restatement.replace_mapping(store, mart.sku_mapping(spark, awkward_dir))
+    assert_same_mart(store, awkward_expected)
+
+
+def test_a_line_keeps_its_own_code_even_if_the_old_mapping_gave_the_same(spark, tmp_path):
+    corrected = csv_file([["platform", "platform_sku", "erp_sku"], ["Temu", "KIT", "B"]])
+    inputs = {
+        "temu_settlement": records(
+            "po_order_id platform_sku sales_payout",
+            ("shipped", "KIT", "8"),
+            ("mapped", "KIT", "16"),
+        ),
+        "temu_order_info": records("po_order_id batch_numbers", ("shipped", "B1")),
+        "warehouse_orders": records("order_reference_no warehouse_order_id", ("B1", "W1")),
+        "warehouse_products": records("warehouse_order_id erp_sku", ("W1", "A")),
+        "sku_master_sheet": records(
+            "erp_sku master_sku flavor", ("A", "MA", "lime"), ("B", "MB", "salt")
+        ),
+        "sku_mapping_sheet": records("platform platform_sku erp_sku", ("Temu", "KIT", "A")),
+        "export_files": records("source_path file_bytes", ("config/sku_mapping.csv", corrected)),
+    }
+    assert rows_of(upkeep.mapping_withdrawal(spark, write_inputs(tmp_path, inputs))) == [
+        ("Temu", "KIT", "changed", "A", "MA", "lime", "B", "MB", "salt", 1, 20)
+    ]
+
+
 def test_loads_and_full_builds_are_kept_apart(spark, awkward_dir, tmp_path):
     def store_holding(table) -> str:
         with Store(spark, str(tmp_path / table.name)).change() as draft:
@@ -142,4 +243,4 @@ def test_loads_and_full_builds_are_kept_apart(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="holds a full build"):
         upkeep.incremental_mart_refresh(spark, awkward_dir, store_holding(tables.FACT_PRODUCT))
     with pytest.raises(ValueError, match="is kept by loads"):
-        upkeep.month_restatement(spark, awkward_dir, store_holding(refresh.APPLIED_EXPORTS))
+        upkeep.month_restatement(spark, awkward_dir, store_holding(tables.APPLIED_EXPORTS))
