@@ -30,7 +30,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight` from a repeating cycle, in order of code points, null last."""
-    sources = materialize(sizes.select("source").distinct(), "sources")
+    sources = sizes.select("source").distinct()
     turn = ((F.col("number") - 1) % len(cycle)).cast("int")
     return number_rows(sources, [F.asc_nulls_last("source")], "number").select(
         "source", F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight")
@@ -123,27 +123,24 @@ def _last_draws(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
     ranges = (
         drawn.groupBy("source", "range")
-        .agg(F.sum("size").alias("size"), F.max("draw").alias("draw"))
+        .agg(F.sum("size").alias("size"))
         .withColumn("before", words_before("range"))
     )
     left = F.col("target") - F.col("epochs") * F.col("source_size") - F.col("before")
-    reached = materialize(
+    # The partial epoch ends in the last range that it reaches, having taken all earlier ones.
+    cuts = materialize(
         look_up(ranges, broadcast_if_small(targets), ["source"])
-        .select("source", "range", "size", "draw", left.alias("left"))
-        .where("left > 0"),
-        "ranges",
+        .where(left > 0)
+        .groupBy("source")
+        .agg(F.max("range").alias("range"), F.min(left).alias("left")),
+        "cuts",
     )
-    cut = broadcast_if_small(reached.where("size > left").select("source", "range", "left"))
-    within_cut = (
-        look_up(drawn, cut, ["source", "range"], "inner")
+    taken = F.when(F.expr("before + size / 2 <= left"), F.col("draw"))
+    return (
+        look_up(drawn, broadcast_if_small(cuts), ["source", "range"], "inner")
         .groupBy("source", "left", "draw")
         .agg(F.sum("size").alias("size"))
         .withColumn("before", words_before("draw"))
-        .where("before + size / 2 <= left")
-    )
-    taken = reached.where("size <= left").select("source", "draw")
-    return (
-        taken.union(within_cut.select("source", "draw"))
         .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(F.coalesce(F.max(taken), F.try_subtract(F.min("draw"), F.lit(1))).alias("last_draw"))
     )
