@@ -79,7 +79,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Each text's toxicity by its insulting and threatening clauses. A third is held out."""
     docs, held_out = spread_if_small(_table(spark, data_dir, "documents")), _in_fold(3, 1)
-    examples = with_label(docs.where(~held_out), _table(spark, data_dir, "labels"), "toxic")
+    examples = with_label(docs, _table(spark, data_dir, "labels").where(~held_out), "toxic")
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(examples))
     return _verdicts(scored, held_out, threshold, "matched_clauses")
 
@@ -87,7 +87,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Each text's quality by the votes of similar labelled texts. A fifth of them is held out."""
     docs, held_out = _table(spark, data_dir, "documents"), _in_fold(5, 0)
-    examples = with_label(docs.where(~held_out), _table(spark, data_dir, "labels"), "quality")
+    examples = with_label(docs, _table(spark, data_dir, "labels").where(~held_out), "quality")
     model = quality.train_quality_classifier(examples)
     return _verdicts(quality.score_quality(spread_if_small(docs), model), held_out, threshold)
 

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.sizing import broadcast_if_small
 from stallbook.storage.scratch import materialize
 
 
-def with_label(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The `text` and label of each document that has a non-null label under its `doc_id`."""
-    known = labels.select("doc_id", label).where(F.isnotnull(label))
-    return docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id").drop("doc_id")
+def with_label(
+    docs: DataFrame, labels: DataFrame, label: str, max_labels: int = 500_000
+) -> DataFrame:
+    """The `text` and label of the documents that have a non-null label under their `doc_id`.
+
+    Of more than `max_labels` labels, about that many are chosen by a hash of the id. They can then
+    be broadcast, and no text is shuffled. Repeated labels count once.
+    """
+    known = labels.select("doc_id", label).dropna().distinct()
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < max_labels
+    examples = docs.select("doc_id", "text").join(F.broadcast(known.where(chosen)), "doc_id")
+    return examples.drop("doc_id")
 
 
 def balanced_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame:

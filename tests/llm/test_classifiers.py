@@ -41,6 +41,8 @@ def test_only_documents_with_a_label_become_examples(spark):
     labels = frame(spark, "doc_id long, quality int", [(1, 0), (2, None), (None, 1), (9, 1)])
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")])
     assert rows_of(with_label(docs, labels, "quality")) == [("a", 0)]
+    many = spark.range(5000).selectExpr("id AS doc_id", "'a' AS text", "1 AS quality")
+    assert 400 < with_label(many, many, "quality", max_labels=500).count() < 600
 
 
 def test_held_out_texts_get_their_language_and_texts_without_letters_none(spark, languages):
