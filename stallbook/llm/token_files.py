@@ -27,6 +27,7 @@ from stallbook.llm.simple8b import PackedIds, decode, encode
 from stallbook.llm.tokenizing import TextEncoder
 from stallbook.storage.location import Location
 
+_FRAME_BYTES = 8 << 20  # Of text.
 _MAGIC = b"S8BIDS01"
 _FRAME_LAYOUT = {
     "doc_ids": "<i8",
@@ -62,7 +63,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder) -> Non
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # Spark gives a task one core, and the tokenizer would otherwise start a thread on each.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        frames = (_frame(piece, shared.value) for piece in pieces(batches))
+        frames = (_frame(piece, shared.value) for piece in pieces(batches, "text", _FRAME_BYTES))
         if first := next(frames, None):
             part = TaskContext.get().partitionId()
             name = f"part-{part:06}-{uuid4().hex}.s8b"
@@ -71,9 +72,9 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder) -> Non
                 tokens = sum(write_frame(sink, frame) for frame in chain([first], frames))
             yield {"file": [name], "part": [part], "n_tokens": [tokens]}
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    ordered = texts.orderBy("doc_id", F.xxhash64("text"))
-    map_batches(ordered, write, _INDEX).write.parquet((location / "index").path)
+    ordered = docs.orderBy("doc_id", F.xxhash64("text"))
+    texts = ordered.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    map_batches(texts, write, _INDEX).write.parquet((location / "index").path)
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stallbook.llm.batches import offsets_of, pack_runs, unpack_runs
@@ -25,13 +26,13 @@ class TextEncoder:
     """
 
     def __init__(
-        self, path: str, end_id: int, word_by_word: bool = False, remembered_words: int = 1_000_000
+        self, path: str, end_id: int, word_by_word: bool = False, remembered_words: int = 2_000_000
     ):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
         self._word_by_word = word_by_word
         self._remembered_words = remembered_words
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -55,20 +56,27 @@ class TextEncoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         distinct, codes, offsets = split_words(texts)
-        words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(encoded, None))
+        distinct = distinct.cast(pa.large_binary())
+        # Looking the many known words up among the few present ones keeps the hash table small.
+        present = pc.index_in(self._known_words, distinct)
+        place = np.full(len(distinct), -1)
+        place[present.drop_null().to_numpy()] = pc.indices_nonzero(present.is_valid()).to_numpy()
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self._known_words) + np.arange(len(new))
+
+        words, word_ids = self._known_words, self._known_ids
         if len(new):
-            encoded[new] = self._new_words(words[new])
-            kept = new[: self._remembered_words - len(self._remembered)]
-            self._remembered.update(zip(words[kept], encoded[kept], strict=True))
-        ids, word_offsets = unpack_runs(pa.array(encoded, pa.large_binary()).take(codes), np.uint32)
+            words = pa.concat_arrays([words, distinct.take(new)])
+            word_ids = pa.concat_arrays([word_ids, self._new_words(words[-len(new) :])])
+            self._known_words = words[: self._remembered_words]
+            self._known_ids = word_ids[: self._remembered_words]
+        ids, word_offsets = unpack_runs(word_ids.take(place).take(codes), np.uint32)
         return ids, word_offsets[offsets]
 
-    def _new_words(self, words: np.ndarray) -> np.ndarray:
+    def _new_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. A call to the tokenizer costs far more than a word does."""
         divider, all_ids, lengths = self._ids(_DIVIDER), [], []
-        for some in batched(words, _WORDS_PER_CALL):
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             ids = self._ids(f" {_DIVIDER} ".encode().join(some).decode())
             divides = ids == divider[0] if len(divider) == 1 else np.zeros(len(ids), bool)
             bounds = np.concatenate([[-1], np.flatnonzero(divides), [len(ids)]])
@@ -79,4 +87,4 @@ class TextEncoder:
             all_ids.append(ids)
             lengths.append(np.diff(offsets))
         runs = pack_runs(np.concatenate(all_ids), offsets_of(np.concatenate(lengths)))
-        return runs.to_numpy(zero_copy_only=False)
+        return runs.cast(pa.large_binary())
