@@ -1,3 +1,3 @@
 """Marketplace sales analytics on Spark: from raw exports to one sales mart and its reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
