@@ -4,6 +4,7 @@
    a SimHash fingerprint. So that a few sizes serve all items, an item takes the largest size of
    `WINDOWS` that fits into it together with that size's stride. The item is fingerprinted at every
    offset, so wherever a document quotes it, one of the document's windows equals one of the item's.
+   Smaller sizes down to half of the item give edited copies further chances.
 2. A multi-index over blocks of bits finds all of an item's fingerprints within the Hamming radius.
 3. Each find is widened to the item's full length and verified by the exact weighted Jaccard
    similarity of word shingles. A shingle weighs 1 / the number of items that contain it, so that
@@ -22,7 +23,7 @@ from stallbook.operators.sizing import broadcast_if_small
 from stallbook.storage.scratch import materialize
 
 # Window sizes in words, each with the distance between the starts of a document's windows.
-WINDOWS = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 6, MAX_WINDOW: 8}
+WINDOWS = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 5, 31: 6, 39: 7, 47: 8, MAX_WINDOW: 10}
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -154,8 +155,12 @@ def _items(benchmark: DataFrame, shingle_words: int, min_words: int) -> DataFram
 def _index(items: DataFrame, radius: int) -> DataFrame:
     length = F.size("words")
     fitting = (F.when(length >= size + stride - 1, size) for size, stride in WINDOWS.items())
-    sized = _with_hashes(items).select(
-        "item", "hashes", length.alias("length"), F.greatest(*fitting).alias("size")
+    sized = (
+        _with_hashes(items)
+        .select("item", "hashes", length.alias("length"), F.array(*fitting).alias("sizes"))
+        .withColumn("size", F.explode("sizes"))
+        .where("size = array_max(sizes) OR 2 * size > length")
+        .drop("sizes")
     )
     windows = sized.withColumn("start", F.explode(F.expr("sequence(0, length - size)")))
     entries = _fingerprinted(windows).select(

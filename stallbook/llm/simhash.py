@@ -13,8 +13,8 @@ from itertools import batched, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With a wider counter, the generated method would be too large for the JVM to compile.
-_COUNTER_BITS = 5
+# With a wider counter, the generated methods would be too large for the JVM to compile.
+_COUNTER_BITS = 6
 MAX_WINDOW = (1 << _COUNTER_BITS) - 1
 
 _BLOCKS, _BLOCK_BITS = 4, 16
@@ -25,7 +25,7 @@ def with_fingerprint(rows: DataFrame, hashes: str) -> DataFrame:
     carried = [column for column in rows.columns if column != hashes]
     # Absent words vote all zeros and all ones in turn, which leaves every majority as it is.
     votes = [f"coalesce(get({hashes}, {n}), {-(n % 2)}L) AS vote_{n}" for n in range(MAX_WINDOW)]
-    rows = rows.selectExpr(*carried, *votes)
+    rows = _in_new_method(rows.selectExpr(*carried, *votes))
     # The wires of digit d each count 2^d. More than half the votes are set where the top digit is.
     digits = [[f"vote_{n}" for n in range(MAX_WINDOW)], *[[] for _ in range(_COUNTER_BITS - 1)]]
     adders = 0
@@ -63,6 +63,11 @@ def with_lookup_keys(rows: DataFrame, kind: Column) -> DataFrame:
     return blocks.withColumn("key", _of_kind(F.expr(_block("block")), kind)).drop("block")
 
 
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark starts a new method at a generator, even one that adds no row."""
+    return rows.withColumn("once", F.explode(F.array(F.lit(0)))).drop("once")
+
+
 def _block(number: str) -> str:
     bits = f"shiftright(fingerprint, {number} * {_BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1}"
     return f"(({bits}) | shiftleft({number}, {_BLOCK_BITS}))"

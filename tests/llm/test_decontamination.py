@@ -1,6 +1,7 @@
 """Fingerprints and their index against plain Python, and planted benchmark items."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -101,15 +102,23 @@ def test_odd_rows_and_odd_items(spark, capsys):
     guilty, clean = (True, 2, 7, 1.0), (False, 0, None, 0.0)
     expected = [(n, *(guilty if item in (text or "") else clean)) for n, text in rows]
     assert_same_rows(flagged, expected)
-    flagged.explain()
-    plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept["doc_id", "text"], [row for row in rows if item not in (row[1] or "")])
 
 
+def test_windows_are_searched_by_generated_code_that_the_jvm_will_compile(spark, capsys):
+    planned_ahead = spark.newSession()
+    planned_ahead.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(1, "a b c d e")]
+    flagged = flag_contaminated(documents(planned_ahead, rows), _benchmark(planned_ahead, rows))
+    flagged.explain("codegen")
+    code = capsys.readouterr().out
+    assert not re.search("Python|InArrow|Cartesian|NestedLoop", code)
+    assert 2000 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_an_empty_benchmark_or_no_documents(spark):
     docs = documents(spark, [(1, "a b c d e")])
     assert rows_of(flag_contaminated(docs, _benchmark(spark, []))) == [(1, False, 0, None, 0)]
