@@ -54,8 +54,11 @@ def as_exported(stored: DataFrame) -> DataFrame:
     return stored.withColumn("erp_sku", F.col("own_erp_sku"))
 
 
-def fact_order(lines: DataFrame) -> DataFrame:
-    """One row per platform and order, over its lines in all files. Works on streams too."""
+def fact_order(lines: DataFrame, **extra: Column) -> DataFrame:
+    """One row per platform and order, over its lines in all files, with any `extra` aggregates.
+
+    Works on streams too.
+    """
     statuses = (
         F.when(F.bool_or(F.col("settlement_status") == status), status)
         for status in (SETTLED, UNSETTLED)
@@ -66,11 +69,12 @@ def fact_order(lines: DataFrame) -> DataFrame:
         *totals("quantity", *SALES_AMOUNTS),
         F.concat_ws("/", *statuses).alias("settlement_status"),
         distinct_list("source_file", "; ").alias("source_file"),
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
     return (
         orders.withColumns({column: zero_small(column) for column in SALES_AMOUNTS})
         .withColumns({"aov": F.col(GMV), "month": month_of("order_date")})
-        .select(*FACT_ORDER.columns)
+        .select(*FACT_ORDER.columns, *extra)
     )
 
 

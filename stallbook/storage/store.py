@@ -70,34 +70,43 @@ class Snapshot:
         """A table with its declared schema. One that was never stored reads as empty."""
         return self._scan(table, self.paths.get(table.name, []))
 
-    def find(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with the keys of a wanted row. `wanted` should be cheap to read twice.
+    def find(
+        self, table: Table, wanted: DataFrame, keys: Sequence[str], within: Column | None = None
+    ) -> DataFrame:
+        """The stored rows with the keys of a wanted row, from only those files that hold one.
 
-        Partitions that the keys rule out are not read, and Parquet's statistics skip the rows
-        outside the range of the wanted text keys.
+        The files are found now, by reading key columns alone. That skips the partitions that the
+        keys rule out, rows outside the range of the wanted text keys, and rows not `within` a
+        condition that the wanted ones are known to meet. `wanted` should be cheap to read again.
         """
-        return among(self._within_reach(table, wanted, keys), wanted, keys)
+        return among(self._scan(table, self._files_with(table, wanted, keys, within)), wanted, keys)
 
     def partition_values(self, table: Table, column: str) -> list[str]:
         """The names of a column's partitions, in order, without reading any rows."""
         folders = (part for file in self.read(table).inputFiles() for part in _parts(table, file))
         return sorted({part.partition("=")[2] for part in folders if part.startswith(f"{column}=")})
 
-    def _within_reach(self, table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        rows = self.read(table)
+    def _files_with(
+        self, table: Table, wanted: DataFrame, keys: Sequence[str], within: Column | None = None
+    ) -> list[str]:
+        if not self.paths.get(table.name):
+            return []
         fixed = [key for key in keys if key in table.partition_by]
         ranged = [key for key in keys if key not in fixed and table.schema[key].dataType == TEXT]
-        if not self.paths.get(table.name) or not (fixed or ranged):
-            return rows
         reach = wanted.agg(
+            F.count("*"),
             *(F.collect_set(key).alias(key) for key in fixed),  # At most one value per partition.
             *(F.array(F.min(key), F.max(key)).alias(key) for key in ranged),
         ).first()
+        if not reach[0]:
+            return []
+        rows = self.read(table) if within is None else self.read(table).where(within)
         for key in fixed:
             rows = rows.where(F.col(key).isin(reach[key]) | F.isnull(key))
         for key in ranged:
             rows = rows.where(F.col(key).between(*reach[key]) | F.isnull(key))
-        return rows
+        found = among(rows.select(*keys, "_metadata.file_path"), wanted, keys).select("file_path")
+        return ["/".join(_parts(table, unquote(file))) for (file,) in found.distinct().collect()]
 
     def _editions(self, table: Table) -> Location:
         return self.root / table.name / _EDITIONS
@@ -158,8 +167,7 @@ class Draft(Snapshot):
     ) -> DataFrame:
         """Leave out the stored rows that have the keys of an outdated row, and return them.
 
-        Only key columns are searched, as narrowly as by `find`, and only `within` a condition that
-        those rows are known to meet. Only the files with a match are written again.
+        They are searched for as by `find`, and only the files with a match are written again.
         """
         taken = self._take(table, self._files_with(table, outdated, keys, within))
         if taken:
@@ -182,7 +190,7 @@ class Draft(Snapshot):
             .select("path", F.count("*").over(Window.partitionBy(partition)).alias("small_files"))
             .where("small_files > 1")
         )
-        taken = self._take(table, {"/".join(_parts(table, file.path)) for file in small.collect()})
+        taken = self._take(table, ["/".join(_parts(table, file.path)) for file in small.collect()])
         if taken:
             merged = self._scan(table, taken).hint("rebalance", *table.partition_by)
             self.append(table, merged, clustered=True)
@@ -204,29 +212,19 @@ class Draft(Snapshot):
             self.extended[table.name] = table
         return self._scan(table, paths)
 
-    def _files_with(
-        self, table: Table, wanted: DataFrame, keys: Sequence[str], within: Column | None = None
-    ) -> set[str]:
-        if not self.paths.get(table.name):
-            return set()
-        rows = self._within_reach(table, wanted, keys)
-        rows = (rows if within is None else rows.where(within)).select(*keys, "_metadata.file_path")
-        found = among(rows, wanted, keys).select("file_path").distinct()
-        return {"/".join(_parts(table, unquote(file))) for (file,) in found.collect()}
-
-    def _take(self, table: Table, files: set[str]) -> list[str]:
+    def _take(self, table: Table, files: list[str]) -> list[str]:
         """Leave files out of a table, by listing the rest of each folder that holds one."""
         if files:
             opened = {str(folder) for file in files for folder in PurePosixPath(file).parents}
-            kept, pending = [], list(self.paths[table.name])
+            leaving, kept, pending = set(files), [], list(self.paths[table.name])
             while pending:
                 if (path := pending.pop()) in opened:
                     inside = (self._editions(table) / path).glob("[!_.]*")
                     pending += [f"{path}/{name}" for name in inside]
-                elif path not in files:
+                elif path not in leaving:
                     kept.append(path)
             self.paths[table.name] = sorted(kept)
-        return sorted(files)
+        return files
 
 
 class Store(Snapshot):

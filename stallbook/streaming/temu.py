@@ -110,7 +110,7 @@ def _match_batch(draft: Draft, mentions: DataFrame, max_gap: timedelta) -> None:
     gap = F.make_dt_interval(secs=F.lit(max_gap.total_seconds()))
     months = new.select(month_of(F.min("exported_at") - gap), month_of(F.max("exported_at") + gap))
     near_in_time = F.col("month").between(*months.first())
-    earlier = before.find(_MENTIONS, new, ["batch_no"]).where(near_in_time)
+    earlier = before.find(_MENTIONS, new, ["batch_no"], within=near_in_time)
     stored = before.find(WAREHOUSE_MATCHES, new, ["batch_no"])
     known = stored.selectExpr(*_MATCH_KEY, "matched_at AS known_at")
 

@@ -2,7 +2,7 @@
 
 An Amazon or TikTok row only ever adds a line. A Temu line depends on four feeds that come at
 different times, so their cleaned rows are kept, and each load recomputes the orders it touches.
-A load reads nothing of the marketplaces that it has no rows for.
+Of the stored lines, a load reads only the marketplaces and months that those orders are in.
 
 The facts go by the sheets that are stored with them. With a bundle list among those, all nine
 tables of the mart are kept; without one, only the product and order facts.
@@ -15,9 +15,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from stallbook.functions.catalog import TEMU
+from stallbook.functions.text import non_empty, or_empty
 from stallbook.functions.times import month_of
 from stallbook.mart import bridge, facts, statements, tables, temu
 from stallbook.mart.build import expand_stored
@@ -25,7 +26,7 @@ from stallbook.mart.marketplaces import direct_lines
 from stallbook.mart.statements import SALES_UPLIFT
 from stallbook.mart.tables import APPLIED_EXPORTS, FACT_ORDER, ORDER_KEY, STORED_LINES
 from stallbook.operators.joins import among, look_up, not_among, union_all
-from stallbook.schemas import DECIMAL, EXPORTS, LONG, TIME, empty_table, schema
+from stallbook.schemas import DECIMAL, EXPORTS, LONG, TEXT, TIME, empty_table, schema
 from stallbook.session import run_together
 from stallbook.storage.scratch import materialize
 from stallbook.storage.store import Draft, Snapshot, Store, Table
@@ -38,6 +39,12 @@ TRACKED_ORDERS = Table(
     schema(*FACT_ORDER.schema, ("first_load", IntegerType()), ("last_changed_load", IntegerType())),
     FACT_ORDER.partition_by,
 )
+# An order also knows the months of its lines, '' for undated ones, so that those need no search.
+_STORED_ORDERS = Table(
+    FACT_ORDER.name,
+    schema(*TRACKED_ORDERS.schema, ("line_months", ArrayType(TEXT))),
+    FACT_ORDER.partition_by,
+)
 _STATEMENT_ROWS = Table(
     "statement_rows",
     schema(*EXPORTS["temu_settlement"], "order_id", "export_month"),
@@ -150,28 +157,43 @@ def change_rows(
     gone, *lost = run_together(
         draft.spark, *(partial(withdraw, table) for table in (STORED_LINES, *_TEMU_TABLES))
     )
-    earlier = draft.frozen()
+    earlier, no_lines = draft.frozen(), empty_table(draft.spark, STORED_LINES.schema)
 
-    def recompute_temu() -> tuple[DataFrame, DataFrame] | None:
+    def find_temu_orders() -> tuple[_TemuRows | None, DataFrame]:
         if withdrawn is None and arrived.keys() <= set(_DIRECT_FEEDS):
-            return None
+            return None, no_lines
         new = _keep_temu_rows(draft, rows)
-        orders = _touched_orders(earlier, _TemuRows(*map(union_all, zip(new, lost, strict=True))))
-        return orders, _temu_lines(earlier, _rows_of_orders(earlier, new, orders), uplift)
+        changed = _TemuRows(*map(union_all, zip(new, lost, strict=True)))
+        return new, _touched_orders(earlier, changed)
+
+    def renew_temu_lines() -> DataFrame:
+        if new_temu_rows is None:
+            return no_lines
+        lines = _temu_lines(earlier, _rows_of_orders(earlier, new_temu_rows, temu_orders), uplift)
+        return materialize(_with_products(earlier, lines), "temu-lines")
 
     direct = _with_products(earlier, direct_lines(*(rows[feed] for feed in _DIRECT_FEEDS)))
-    added, recomputed = run_together(
-        draft.spark, partial(draft.append, STORED_LINES, direct), recompute_temu
+    added, (new_temu_rows, temu_orders) = run_together(
+        draft.spark, partial(draft.append, STORED_LINES, direct), find_temu_orders
     )
-    if recomputed:
-        orders, temu_lines = recomputed
-        gone = gone.union(draft.remove(STORED_LINES, orders, ORDER_KEY))
-        added = added.union(draft.append(STORED_LINES, _with_products(earlier, temu_lines)))
+    touched = union_all([added, gone, temu_orders]).select(*ORDER_KEY)
+    reopened, renewed = run_together(
+        draft.spark, partial(draft.remove, _STORED_ORDERS, touched, ORDER_KEY), renew_temu_lines
+    )
+    places = reopened.select(*ORDER_KEY, F.explode("line_months").alias("month"))
+    places = places.withColumn("month", non_empty("month"))
+
+    def update_orders() -> None:
+        kept = earlier.find(STORED_LINES, places.where(F.col("platform") != TEMU), places.columns)
+        _store_orders(draft, union_all([kept, added, renewed]), reopened, load)
 
-    updates = [partial(_update_orders, draft, earlier, added, gone, load)]
-    if draft.holds(tables.BUNDLE_MAPPING):
-        updates.append(partial(_update_other_tables, draft, added, gone))
-    run_together(draft.spark, *updates)
+    def update_lines() -> None:
+        stale = draft.remove(STORED_LINES, places.where(F.col("platform") == TEMU), places.columns)
+        draft.append(STORED_LINES, renewed)
+        if draft.holds(tables.BUNDLE_MAPPING):
+            _update_other_tables(draft, added.union(renewed), gone.union(stale))
+
+    run_together(draft.spark, update_orders, update_lines)
 
 
 def _with_products(stored: Snapshot, lines: DataFrame) -> DataFrame:
@@ -238,26 +260,17 @@ def _temu_lines(stored: Snapshot, rows: _TemuRows, uplift: Decimal) -> DataFrame
     return temu.allocated_lines(temu.order_components(entries, shipments, master))
 
 
-def _update_orders(
-    draft: Draft, earlier: Snapshot, added: DataFrame, gone: DataFrame, load: int
-) -> None:
-    """Roll up the orders that gained or lost lines. Temu's have all their lines in `added`."""
-    touched = added.union(gone)
-    stored, unchanged = run_together(
-        draft.spark,
-        partial(draft.remove, TRACKED_ORDERS, touched, ORDER_KEY),
-        partial(earlier.find, STORED_LINES, touched.where(F.col("platform") != TEMU), ORDER_KEY),
-    )
+def _store_orders(draft: Draft, lines: DataFrame, reopened: DataFrame, load: int) -> None:
+    """Roll up all the lines of some orders, and note which orders are new or have changed."""
     values = F.struct(*(column for column in FACT_ORDER.columns if column not in ORDER_KEY))
-    before = stored.select(*ORDER_KEY, "first_load", "last_changed_load", values.alias("before"))
+    before = reopened.select(*ORDER_KEY, "first_load", "last_changed_load", values.alias("before"))
     same = values.eqNullSafe(F.col("before"))
-    orders = look_up(facts.fact_order(added.union(unchanged)), before, ORDER_KEY).withColumns(
-        {
-            "first_load": F.coalesce("first_load", F.lit(load)),
-            "last_changed_load": F.when(same, F.col("last_changed_load")).otherwise(load),
-        }
-    )
-    draft.append(TRACKED_ORDERS, orders)
+    history = {
+        "first_load": F.coalesce("first_load", F.lit(load)),
+        "last_changed_load": F.when(same, F.col("last_changed_load")).otherwise(load),
+    }
+    orders = facts.fact_order(lines, line_months=F.collect_set(or_empty("month")))
+    draft.append(_STORED_ORDERS, look_up(orders, before, ORDER_KEY).withColumns(history))
 
 
 def _update_other_tables(draft: Draft, added: DataFrame, gone: DataFrame) -> None:

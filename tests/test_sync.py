@@ -64,7 +64,7 @@ def test_only_changed_files_are_read_and_a_stopped_sync_can_be_repeated(
     mart_dir = str(tmp_path / "mart")
     assert sync("first", a=1, b=2, c=4) == [(3, 7)]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "_update_orders", stop)
+        patch.setattr(refresh, "_store_orders", stop)
         sync("stopped", a=1, b=20, d=800)
     # File a keeps its size and time, so its other amount shows only if it is read again.
     assert sync("second", a=9, b=20, d=800) == [(3, 821)]

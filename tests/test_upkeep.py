@@ -69,7 +69,7 @@ def test_a_late_warehouse_item_reaches_its_order_even_after_a_stopped_load(
     refresh.apply_load(store, first.inputs, 1)
     late_inputs = InputTables(spark, write_inputs(tmp_path / "late", late))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "_update_orders", stop)
+        patch.setattr(refresh, "_store_orders", stop)
         refresh.apply_load(store, late_inputs, 2)
     assert refresh.last_load(store) == 1
 
@@ -100,7 +100,7 @@ def test_every_load_leaves_the_whole_mart_of_a_rebuild(spark, awkward_dir, tmp_p
     assert Store(spark, mart_dir).version == store.version
 
 
-def test_a_load_reads_nothing_of_the_marketplaces_it_has_no_rows_for(spark, tmp_path):
+def test_a_load_reads_no_lines_of_other_marketplaces_or_months(spark, tmp_path):
     def load(number: int, **feeds: dict) -> None:
         rows = {feed: [row | {"source_path": f"{number}.csv"}] for feed, row in feeds.items()}
         inputs = InputTables(spark, write_inputs(tmp_path / str(number), rows))
@@ -109,15 +109,17 @@ def test_a_load_reads_nothing_of_the_marketplaces_it_has_no_rows_for(spark, tmp_
         refresh.apply_load(store, inputs, number)
 
     store, order = Store(spark, str(tmp_path / "mart")), {"order_id": "1", "po_order_id": "1"}
-    load(1, amazon_settlement=order, tiktok_orders=order, temu_settlement=order)
+    load(1, amazon_settlement={"order_id": "0", "date_time": "2026-01-05"})
+    other_month = set(tmp_path.glob("mart/**/platform=*/*/*.parquet"))
+    load(2, amazon_settlement=order, tiktok_orders=order, temu_settlement=order)
     files = set(tmp_path.glob("mart/**/platform=*/*/*.parquet"))
     of_temu = {file for file in files if "platform=Temu" in file.parts}
-    with unreadable(of_temu | set(tmp_path.glob("mart/statement_rows/**/*.parquet"))):
-        load(2, amazon_settlement=order)
+    with unreadable(other_month | of_temu | set(tmp_path.glob("mart/statement_rows/**/*.parquet"))):
+        load(3, amazon_settlement=order)
     with unreadable(files - of_temu):
-        load(3, temu_settlement=order)
+        load(4, temu_settlement=order)
     orders = store.read(tables.FACT_ORDER)["platform", "quantity"]
-    assert rows_of(orders) == [("Amazon", 2), ("Temu", 2), ("TikTok", 1)]
+    assert rows_of(orders) == [("Amazon", 1), ("Amazon", 2), ("Temu", 2), ("TikTok", 1)]
 
 
 @pytest.mark.parametrize("editions", ["first grown grown first", "grown first grown"])
