@@ -35,7 +35,7 @@ from stallbook.llm.batches import (
 from stallbook.llm.words import chain_hashes, hash_words, split_words
 
 # A ledger line is 24 bits of hash and an 8-bit count. The hash bits suit shelves of this size.
-SHELF_BYTES = 6 << 20
+SHELF_BYTES = 4 << 20
 _HASH_BITS, _COUNT_BITS = np.uint64(24), np.uint64(8)
 _MAX_COUNT = 255
 _GRADES_PER_DOUBLING = 8
