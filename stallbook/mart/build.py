@@ -32,9 +32,13 @@ def write_mart(store: Store, mart: Mart, skipped_files: DataFrame | None = None)
             draft.spark,
             lambda: draft.overwrite(tables.FACT_ORDER, facts.fact_order(lines)),
             lambda: draft.overwrite(tables.PRODUCT_EXPANDED, expanded, clustered=True),
-            lambda: draft.overwrite(tables.UNMATCHED_SKU, facts.unmatched_skus(lines)),
+            lambda: write_unmatched(draft, lines),
         )
 
+    def write_unmatched(draft: Draft, lines: DataFrame) -> None:
+        draft.overwrite(tables.UNMATCHED_SKU, facts.unmatched_skus(lines))
+        write_unmatched_csv(draft)
+
     small_tables = mart.sheets() | {tables.SOURCE_NOTES: facts.source_notes(mart.inputs)}
     if skipped_files is not None:
         small_tables[SKIPPED_FILES] = skipped_files
@@ -42,7 +46,6 @@ def write_mart(store: Store, mart: Mart, skipped_files: DataFrame | None = None)
         draft.forget(*tables.LEDGERS, SKIPPED_FILES)
         small_writes = (partial(draft.overwrite, *entry) for entry in small_tables.items())
         run_together(store.spark, partial(write_facts, draft), *small_writes)
-    write_unmatched_csv(store)
 
 
 def write_unmatched_csv(stored: Snapshot) -> None:
