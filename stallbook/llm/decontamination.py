@@ -4,11 +4,11 @@
    a SimHash fingerprint. So that a few sizes serve all items, an item takes the largest size of
    `WINDOWS` that fits into it together with that size's stride. The item is fingerprinted at every
    offset, so wherever a document quotes it, one of the document's windows equals one of the item's.
-   Smaller sizes down to half of the item give edited copies further chances.
+   A second size, fitted to half of the item, does the same for partial quotes and edited copies.
 2. A multi-index over blocks of bits finds all of an item's fingerprints within the Hamming radius.
-3. Each find is widened to the item's full length and verified by the exact weighted Jaccard
-   similarity of word shingles. A shingle weighs 1 / the number of items that contain it, so that
-   a question template shared by many items proves little.
+3. Each find is widened to the item's full length, trimmed of the document's own words at both
+   ends, and verified by the exact weighted Jaccard similarity of word shingles. A shingle weighs
+   1 / the number of items that contain it, so that a template shared by many proves little.
 
 Words are runs of letters and digits, whatever their case. The index is broadcast in parts of
 bounded size; documents are only scanned, and only the passages that were found are shuffled.
@@ -24,6 +24,8 @@ from stallbook.storage.scratch import materialize
 
 # Window sizes in words, each with the distance between the starts of a document's windows.
 WINDOWS = {1: 1, 3: 1, 5: 1, 7: 2, 11: 3, 15: 4, 23: 5, 31: 6, 39: 7, 47: 8, MAX_WINDOW: 10}
+# Shorter parts of an item aren't looked for: they would take a window at almost every word.
+MIN_QUOTE_WORDS = 13
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -39,7 +41,8 @@ def contaminated_passages(
 ) -> DataFrame:
     """The best passage per document and item: `item_id`, `similarity` and `first_word`, from 0.
 
-    Documents are named by `doc_id` and `text_hash`. A verbatim copy of an item is always found, an
+    Documents are named by `doc_id` and `text_hash`. A verbatim copy of an item is always found,
+    and a verbatim quote of over half of it, and of `MIN_QUOTE_WORDS`, is always verified. So is an
     edited copy if one of its windows stays within `radius` bits. Items that are null or have fewer
     than `min_item_words` words would match by chance, and are ignored. Repeated rows count once.
     An index of more than `max_index_rows` is broadcast in parts, with one scan for each.
@@ -116,11 +119,10 @@ def _words() -> Column:
     return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
 
 
-def _shingles(width: int) -> Column:
-    """The distinct runs of `width` of the `words`; of fewer words, the one run of them all."""
+def _runs(width: int) -> Column:
+    """The runs of `width` of the `words`, in order; of fewer words, the one run of them all."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (width - 1), F.lit(1)))
-    runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
-    return F.array_distinct(runs)
+    return F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
 
 
 def _with_hashes(rows: DataFrame) -> DataFrame:
@@ -140,7 +142,8 @@ def _items(benchmark: DataFrame, shingle_words: int, min_words: int) -> DataFram
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
     )
-    shingles = items.select("item", "words", F.explode(_shingles(shingle_words)).alias("shingle"))
+    shingle = F.explode(F.array_distinct(_runs(shingle_words))).alias("shingle")
+    shingles = items.select("item", "words", shingle)
     weights = shingles.groupBy("shingle").agg(
         (1 / F.count_distinct(F.xxhash64("words"))).alias("weight")
     )
@@ -152,15 +155,19 @@ def _items(benchmark: DataFrame, shingle_words: int, min_words: int) -> DataFram
     return materialize(items.join(weighted, "item"), "benchmark-items")
 
 
+def _window_size(run_words: Column) -> Column:
+    """The largest size of which any run of so many words in a document holds a whole window."""
+    return F.greatest(
+        *(F.when(run_words >= size + stride - 1, size) for size, stride in WINDOWS.items())
+    )
+
+
 def _index(items: DataFrame, radius: int) -> DataFrame:
     length = F.size("words")
-    fitting = (F.when(length >= size + stride - 1, size) for size, stride in WINDOWS.items())
-    sized = (
-        _with_hashes(items)
-        .select("item", "hashes", length.alias("length"), F.array(*fitting).alias("sizes"))
-        .withColumn("size", F.explode("sizes"))
-        .where("size = array_max(sizes) OR 2 * size > length")
-        .drop("sizes")
+    shortest_quote = F.least(length, F.greatest(F.floor(length / 2) + 1, F.lit(MIN_QUOTE_WORDS)))
+    sizes = F.array_distinct(F.array(_window_size(length), _window_size(shortest_quote)))
+    sized = _with_hashes(items).select(
+        "item", "hashes", length.alias("length"), F.explode(sizes).alias("size")
     )
     windows = sized.withColumn("start", F.explode(F.expr("sequence(0, length - size)")))
     entries = _fingerprinted(windows).select(
@@ -187,6 +194,23 @@ def _document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
     return _fingerprinted(windows)
 
 
+def _with_trimmed_shingles(passages: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the passage's `shingles` from the first to the last that its item has too."""
+
+    def foreign_lead(runs: Column) -> Column:
+        first_shared = F.get(F.array_intersect(runs, "weighted.shingle"), 0)
+        return F.coalesce(F.array_position(runs, first_shared) - 1, F.lit(0)).cast("int")
+
+    runs, lead, tail = F.col("runs"), F.col("lead"), F.col("tail")
+    quoted = F.slice(runs, lead + 1, F.size(runs) - lead - tail)
+    return (
+        passages.withColumn("runs", _runs(shingle_words))
+        .withColumns({"lead": foreign_lead(runs), "tail": foreign_lead(F.reverse(runs))})
+        .withColumn("shingles", F.array_distinct(quoted))
+        .withColumn("first_word", F.col("first_word") + lead)
+    )
+
+
 def _with_similarity(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
     """Weighted Jaccard similarity. A shingle that isn't the item's weighs 1."""
 
@@ -196,8 +220,8 @@ def _with_similarity(passages: DataFrame, items: DataFrame, shingle_words: int)
     shared = F.filter("weighted", lambda entry: F.array_contains("shingles", entry["shingle"]))
     foreign = F.size("shingles") - F.size("shared")
     return (
-        passages.withColumn("shingles", _shingles(shingle_words))
-        .join(broadcast_if_small(items.drop("words")), "item")
+        passages.join(broadcast_if_small(items.drop("words")), "item")
+        .transform(_with_trimmed_shingles, shingle_words)
         .withColumn("shared", shared)
         .withColumn("similarity", weight_of("shared") / (weight_of("weighted") + foreign))
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.llm.decontamination import (
+    MIN_QUOTE_WORDS,
     WINDOWS,
     contaminated_passages,
     drop_contaminated,
@@ -15,7 +16,7 @@ from stallbook.llm.decontamination import (
 )
 from stallbook.llm.simhash import index_keys, with_fingerprint, with_lookup_keys
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import documents, prose, with_odd_rows
+from tests.llm.corpus import documents, edited, prose, with_odd_rows
 from tests.tables import frame
 
 
@@ -75,22 +76,56 @@ def test_similarity_is_the_weighted_jaccard_and_a_shared_template_proves_little(
     items = [f"{template} {prose(rng, 15, 'bb')}" for _ in range(8)]
     texts = [" ".join([*items[0].split()[:-3], "changed", *items[0].split()[-2:]])]
     texts.append(f"{template} {prose(rng, 15)}")
+    texts.append(" ".join([*items[0].split()[:-7], "changed", *items[0].split()[-6:]]))
 
     def shingles(text: str) -> set:
         words = text.split()
         return set(zip(words, words[1:], words[2:]))
 
     spread = Counter(shingle for item in items for shingle in shingles(item))
-    own, copy = shingles(items[0]), shingles(texts[0])
-    shared, whole = (sum(1 / spread[shingle] for shingle in part) for part in (own & copy, own))
+
+    def similarity(passage: str) -> float:
+        own, copy = shingles(items[0]), shingles(passage)
+        shared, whole = (sum(1 / spread[shingle] for shingle in part) for part in (own & copy, own))
+        return shared / (whole + len(copy - own))
+
+    # No shingle of the item follows the first text's change, so its passage ends there.
+    at_the_end, inside = similarity(texts[0].partition(" changed")[0]), similarity(texts[2])
     docs = documents(spark, list(enumerate(texts)))
     assert_same_rows(
         flag_contaminated(docs, _benchmark(spark, list(enumerate(items)))),
-        [(0, True, 1, 0, shared / (whole + len(copy - own))), (1, False, 0, None, 0.0)],
+        [(0, True, 1, 0, at_the_end), (1, False, 0, None, 0.0), (2, True, 1, 0, inside)],
     )
 
 
-def test_odd_rows_and_odd_items(spark, capsys):
+def test_a_quote_of_over_half_an_item_is_found_whichever_part_it_is(spark):
+    rng = random.Random(6)
+    items = {length: [f"w{length}x{n}" for n in range(length)] for length in range(14, 160, 4)}
+    texts, expected = [], []
+    for length, words in items.items():
+        quoted = max(length // 2 + 1, MIN_QUOTE_WORDS)
+        for before in range(10):
+            skipped = rng.randint(0, length - quoted)
+            quote = " ".join(words[skipped : skipped + quoted])
+            expected.append((len(texts), length, (quoted - 2) / (length - 2), before))
+            texts.append(f"{prose(rng, before)} {quote} {prose(rng, 100 * (before % 2))}")
+        texts.append(f"{' '.join(words[: length // 2])} {prose(rng, 100)}")
+    benchmark = _benchmark(spark, [(length, " ".join(words)) for length, words in items.items()])
+    found = contaminated_passages(documents(spark, list(enumerate(texts))), benchmark)
+    assert_same_rows(found.drop("text_hash"), expected)
+
+
+def test_nearly_all_copies_with_every_fifteenth_word_replaced_are_found(spark):
+    rng = random.Random(7)
+    items = [prose(rng, length, "bb") for length in range(20, 70)]
+    copies = [edited(rng, item, len(item.split()) // 15) for item in items * 4]
+    texts = [f"{prose(rng, rng.randrange(30))} {copy} {prose(rng, 20)}" for copy in copies]
+    docs = documents(spark, list(enumerate(texts)))
+    missed = drop_contaminated(docs, _benchmark(spark, list(enumerate(items))))
+    assert missed.count() <= 0.02 * len(texts)
+
+
+def test_odd_rows_and_odd_items(spark):
     rng = random.Random(5)
     item = prose(rng, 25, "bb")
     texts = [item, f"{prose(rng, 40_000)} {item}", prose(rng, 900, "bb")]
