@@ -3,6 +3,10 @@
 A text is the mean embedding of the letter 2-, 3- and 4-grams of its words, followed by a linear
 softmax. Its confidence is calibrated on examples that training never saw, by a temperature that
 rises for short texts, so a threshold on it rejects the answers that are likely to be wrong.
+
+A softmax only chooses among the languages it has learnt. The subwords of any other script fall
+into the buckets at random, so the confidence is also multiplied by the probability that the text's
+buckets come from the chosen language rather than from chance.
 """
 
 from dataclasses import dataclass
@@ -30,11 +34,15 @@ _Bag = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """A trained model. A text of `half_trust` subwords has its logits halved."""
+    """A trained model. A text of `half_trust` subwords has its logits halved.
+
+    `familiarity` has, per bucket and language, the log odds of that language against chance.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray
     weights: np.ndarray
+    familiarity: np.ndarray
     temperature: float
     half_trust: float
 
@@ -48,10 +56,11 @@ class LanguageClassifier:
             return {"lang_pred": unnamed, "score": np.zeros(len(texts)), "accepted": lettered}
         logits = counts @ self.embeddings @ self.weights / np.maximum(sizes, 1)[:, None]
         chances = _calibrated(logits, sizes, self.temperature, self.half_trust)
-        best = np.array(self.languages, object)[chances.argmax(axis=1)]
-        score = chances.max(axis=1) * lettered
+        best = chances.argmax(axis=1)
+        log_odds = (counts @ self.familiarity)[np.arange(len(texts)), best]
+        score = chances.max(axis=1) * np.exp(-np.logaddexp(0, -log_odds)) * lettered
         return {
-            "lang_pred": np.where(lettered, best, UNDETERMINED),
+            "lang_pred": np.where(lettered, np.array(self.languages, object)[best], UNDETERMINED),
             "score": score,
             "accepted": lettered & (score >= min_confidence),
         }
@@ -93,7 +102,8 @@ def train_language_classifier(
     )
     embeddings, weights = _descend(lessons, len(languages), dimensions, steps, random)
     calibration = _calibrate(trials or lessons, embeddings @ weights, random)
-    return LanguageClassifier(tuple(languages), embeddings, weights, *calibration)
+    familiarity = _familiarity(lessons + trials, len(languages))
+    return LanguageClassifier(tuple(languages), embeddings, weights, familiarity, *calibration)
 
 
 def identify_languages(
@@ -104,7 +114,8 @@ def identify_languages(
     A null text or one without a letter is `und` with score 0, and is rejected. Of equally likely
     languages the first in alphabetical order is named. A model that learnt no language answers
     `und` throughout, and has no grounds to reject a text with letters. Every row is judged alone
-    and on its whole text, so repeated rows get the same answer.
+    and on its whole text, so repeated rows get the same answer. A text in a script that training
+    never saw still gets the name of a learnt language, but a score near 0.
     """
     shared = share(docs.sparkSession, model)
     return annotate(
@@ -183,6 +194,14 @@ def _descend(
     return embeddings, weights
 
 
+def _familiarity(examples: list[tuple[_Bag, int]], languages: int) -> np.ndarray:
+    """Log odds per bucket and language. Half of a text may be names, code or foreign quotes."""
+    shares = np.zeros((_BUCKETS, languages))
+    for (buckets, counts), answer in examples:
+        shares[buckets, answer] += counts / counts.sum()
+    return np.log(0.5 + 0.5 * _BUCKETS * shares / shares.sum(axis=0))
+
+
 def _calibrate(
     trials: list[tuple[_Bag, int]], bucket_logits: np.ndarray, random: np.random.Generator
 ) -> tuple[float, float]:

@@ -65,6 +65,14 @@ def test_held_out_texts_get_their_language_and_texts_without_letters_none(spark,
     assert kept.dtypes == docs.dtypes and kept.count() == sum(row[-1] for row in answers)
 
 
+@pytest.mark.parametrize("first_letter", "αאაก一")
+def test_repetitive_texts_in_a_script_that_was_never_learnt_are_rejected(languages, first_letter):
+    rng = random.Random(4)
+    alphabet = [chr(ord(first_letter) + n) for n in range(20)]
+    texts = [("".join(rng.choices(alphabet, k=12)) + " ") * 100 for _ in range(200)]
+    assert languages.predict(pa.array(texts), 0.6)["accepted"].mean() <= 0.01
+
+
 def test_confidence_is_calibrated_so_that_rejection_removes_the_errors(languages):
     rng = random.Random(3)
     names = list(SYLLABLES) * 300
