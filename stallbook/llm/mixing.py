@@ -45,7 +45,8 @@ def plan_mix(
     `sizes` is as from `word_counts`, and `weights` has a `weight` per `source`. Null is a source
     like any other. Repeated weights add up, and a source without a positive weight gets nothing.
     If all sources together can't fill the volume, each gives `max_epochs`. A source's words miss
-    its target by at most half of its largest document. No documents give an empty plan.
+    its target by at most half of its largest document; rows that share an id, null included, are
+    one document in this. No documents give an empty plan.
 
     Returns `source`, `source_size`, `target`, and what `with_copies` and `mix` need to know.
     """

@@ -88,17 +88,18 @@ def rebalance(
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add each row's `virtual_slot`, its `shard`, and its `position` there, gapless from 0.
 
-    Positions follow a hash of `doc_id`, so that copies of a text lie far apart. Null texts count
-    as equal to empty ones. Repeated rows all stay, at consecutive positions.
+    Positions follow a hash of id and text, so that copies of a text lie far apart, and so do rows
+    that share an id or have none. Null texts count as equal to empty ones. Repeated rows all stay,
+    at consecutive positions.
     """
-    slot, place = slot_map.slot(_text_hash()), F.xxhash64("doc_id")
+    slot, place = slot_map.slot(_text_hash()), F.xxhash64("doc_id", _text_hash())
     stripes = max(_STRIPES_IN_ALL // slot_map.shards, 1)
     added = ("virtual_slot", "shard", "position")
     # Neutral names keep the caller's columns apart from the working ones, yet prunable.
     own = {f"own_{number}": name for number, name in enumerate(docs.columns)}
     placed = docs.select(
-        "*", slot, slot_map.shard(slot), F.pmod(place, F.lit(stripes)), place, _text_hash()
-    ).toDF(*own, "virtual_slot", "shard", "stripe", "place", "hash")
+        "*", slot, slot_map.shard(slot), F.pmod(place, F.lit(stripes)), place
+    ).toDF(*own, "virtual_slot", "shard", "stripe", "place")
 
     rows_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe"))
     starts = (
@@ -106,7 +107,7 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
         .count()
         .select("shard", "stripe", (rows_so_far - F.col("count")).alias("start"))
     )
-    in_stripe = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("place", "hash"))
+    in_stripe = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("place"))
     kept = [F.col(alias).alias(name) for alias, name in own.items() if name.lower() not in added]
     return (
         placed.join(F.broadcast(starts), ["shard", "stripe"])

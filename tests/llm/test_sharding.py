@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.llm.sharding import (
     assign_shards,
@@ -39,6 +40,16 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, tmp_path
     assert rows_of(again["doc_id", "text", "shard", "position"]) == placed
 
 
+def test_rows_without_ids_are_not_numbered_by_one_task(spark, tmp_path):
+    planned_ahead = spark.newSession()
+    planned_ahead.conf.set("spark.sql.adaptive.enabled", "false")
+    docs = documents(planned_ahead, [(None, f"text {n}") for n in range(2000)])
+    placed = assign_shards(docs, rebalance(docs, str(tmp_path), shards=1))
+    positions, tasks = zip(*rows_of(placed.select("position", F.spark_partition_id())))
+    assert sorted(positions) == list(range(2000))
+    assert np.bincount(tasks).max() < 2000 / 4
+
+
 def test_the_stored_map_gets_a_new_version_only_when_it_is_edited(spark, tmp_path):
     rng = random.Random(2)
     docs = documents(spark, [(n, prose(rng, 10)) for n in range(2000)])
