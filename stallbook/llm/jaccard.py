@@ -7,8 +7,13 @@
 3. A visitor's overlap with the group's union bounds its overlap with every member. Only if that
    bound is high enough is the group opened, and the overlaps counted exactly.
 
-Tasks report link counts and a spanning forest instead of pairs, so even a large family of near
-copies yields few rows; its groups and their visitors are spread over many tasks.
+Tasks report link counts and a spanning forest instead of pairs.
+
+A family of near copies that fills several groups would still cost a comparison per pair. So each
+of its texts is first compared with the family's most typical one, its centre. Those near the centre
+form a circle, whose members are never compared with each other: Jaccard distance is a metric, so
+all texts within half the allowed distance of the centre link with one another. If links needn't be
+counted, the circle takes the whole distance, since the centre alone holds it together.
 """
 
 from fractions import Fraction
@@ -17,10 +22,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import Columns, map_groups, pack_runs, unpack_runs
+from stallbook.llm.batches import Columns, map_groups, pack_runs, sums_between, unpack_runs
 from stallbook.llm.shingle_sets import SHELF_BYTES, min_overlap, ranked_sets, text_digest
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import look_up
@@ -28,9 +33,10 @@ from stallbook.operators.sizing import broadcast_if_small
 from stallbook.storage.scratch import materialize
 
 _GROUPS = (
-    "group long, union binary, digest array<string>, n_shingles array<long>, copies array<long>, "
-    "places array<binary>, rarest array<array<long>>"
+    "group long, centre string, union binary, digest array<string>, n_shingles array<long>, "
+    "copies array<long>, places array<binary>, rarest array<array<long>>"
 )
+_PER_MEMBER = ("digest", "n_shingles", "copies", "places", "rarest")
 _FINDINGS = "digest string, links long, partners array<string>"
 # A text takes the room of at least this many shingles, which bounds the members of a group.
 _LEAST_ROOM = 128
@@ -51,7 +57,7 @@ def similar_documents(
     all returned, and link with each other. A row with a null id links like any other, but doesn't
     name a component. `sizing` sets `group_shingles` and `shelf_bytes`, which don't affect results.
     """
-    classes = _classes(docs, shingle_words, threshold, **sizing)
+    classes = _classes(docs, shingle_words, threshold, count_links=True, **sizing)
     component = F.expr("if(n_shingles = 0, doc_id, leader.first_id)")
     return look_up(docs.select("doc_id", text_digest()), classes, ["digest"]).select(
         "doc_id", "n_shingles", component.alias("component_id"), "n_links"
@@ -66,12 +72,12 @@ def drop_near_duplicates(
     If several rows have that id and the same text, any one of them stays. Rows without words are
     nobody's duplicates, and all stay.
     """
-    classes = _classes(docs, shingle_words, threshold, **sizing).where("n_links > 0")
+    classes = _classes(docs, shingle_words, threshold, count_links=False, **sizing)
     keys = ["doc_id", "digest"]
     rows = docs.select("doc_id", text_digest(), F.struct("*").alias("row"))
     leads = F.expr("doc_id <=> leader.first_id AND digest = leader.digest")
     surplus = materialize(
-        look_up(rows.groupBy(*keys).count(), classes, ["digest"], "inner")
+        look_up(rows.groupBy(*keys).count(), classes.where("n_links > 0"), ["digest"], "inner")
         .where(~leads | (F.col("count") > 1))
         .select(*keys, leads.alias("leads")),
         "duplicates",
@@ -85,18 +91,24 @@ def _classes(
     docs: DataFrame,
     shingle_words: int,
     threshold: float,
+    count_links: bool,
     group_shingles: int = 1 << 17,
     shelf_bytes: int = SHELF_BYTES,
 ) -> DataFrame:
-    """Per distinct text its `digest`, `n_shingles`, `n_links`, and its component's `leader`."""
+    """Per distinct text its `digest`, `n_shingles`, `n_links`, and its component's `leader`.
+
+    Without `count_links`, `n_links` may be too high, but is still 0 exactly if there is no link.
+    """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingles need a word")
     exact = Fraction(threshold).limit_denominator(10**6)
     sets = materialize(ranked_sets(docs, shingle_words, exact, shelf_bytes), "shingle-sets")
-    candidates = sets.where(F.isnotnull("affinity"))
-    groups = materialize(_groups(candidates, group_shingles), "token-groups")
+    candidates = sets.where(F.isnotnull("affinities")).selectExpr("*", "affinities[0] AS affinity")
+    closeness = (1 + exact) / 2 if count_links else exact
+    groups = materialize(_groups(candidates, group_shingles, closeness), "token-groups")
     visits = materialize(_visits(groups, exact), "visits")
-    findings = materialize(_open_groups(groups, visits, candidates, exact, group_shingles), "links")
+    compared = _open_groups(groups, visits, candidates, exact, group_shingles)
+    findings = materialize(compared.unionByName(_circle_links(groups)).where("links > 0"), "links")
 
     edges = findings.select(F.col("digest").alias("a"), F.explode("partners").alias("b"))
     components = connected_components(edges).toDF("digest", "component")
@@ -115,33 +127,96 @@ def _classes(
     )
 
 
-def _groups(candidates: DataFrame, group_shingles: int) -> DataFrame:
+def _groups(candidates: DataFrame, group_shingles: int, closeness: Fraction) -> DataFrame:
     """A row per group, with its `union` and per member the `places` of its shingles in that.
 
-    Texts of one affinity are a family. Small families share groups, and large ones are split.
+    Small families share groups, and large ones are split. A group names a `centre` if all its
+    members have a similarity of `closeness` or more to it.
     """
-    groups_filled = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_ROOM))) / group_shingles)
-    families = candidates.groupBy("affinity").agg(groups_filled.alias("parts"))
-    large = broadcast_if_small(families.where("parts > 1"))
-    shared_groups = candidates.agg(groups_filled).first()[0] or 1
+    large = _large_families(candidates, group_shingles)
+    large = broadcast_if_small(materialize(large, "large-families"))
+    shared_groups = candidates.agg(F.ceil(F.sum(_room()) / group_shingles)).first()[0] or 1
     shared_group = F.pmod(F.xxhash64("affinity"), F.lit(shared_groups))
-    own_group = F.xxhash64("affinity", F.pmod(F.hash("digest"), "parts"))
-    placed = candidates.join(large, "affinity", "left").withColumn(
-        "group", F.when(F.isnull("parts"), shared_group).otherwise(own_group)
+    own_group = F.xxhash64("centre", F.pmod(F.hash("digest"), "parts"))
+    group = F.when(F.isnull("parts"), shared_group).otherwise(own_group).alias("group")
+    placed = look_up(candidates, large, ["affinity"]).select(
+        group, "digest", "n_shingles", "copies", "shared", "rarest"
+    )
+    centres = (
+        candidates.selectExpr("digest AS centre", "n_shingles AS size", "shared AS shingles")
+        .join(large.select("centre", "parts").distinct(), "centre")
+        .withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+        .select(F.xxhash64("centre", "part").alias("group"), "centre", "size", "shingles")
     )
-    return map_groups([placed], ["group"], _gather, _GROUPS)
+    return map_groups([placed, centres], ["group"], partial(_gather, closeness=closeness), _GROUPS)
 
 
-def _gather(members: pa.Table) -> Columns:
+def _room() -> Column:
+    return F.greatest("n_shingles", F.lit(_LEAST_ROOM))
+
+
+def _large_families(candidates: DataFrame, group_shingles: int) -> DataFrame:
+    """Each `affinity` of the families that overfill a group, with the `centre` and the `parts`.
+
+    Texts of one affinity are a family. A large one takes in those of its centre's other affinities,
+    where edits send some of its texts. If several want the same, the largest gets it.
+    """
+    most_typical = F.max(F.struct("typicality", "digest", "affinities")).alias("text")
+    families = candidates.groupBy("affinity").agg(F.sum(_room()).alias("room"), most_typical)
+    claims = (
+        families.where(F.col("room") > group_shingles)
+        .select("room", "text.digest", F.explode("text.affinities").alias("affinity"))
+        .groupBy("affinity")
+        .agg(F.max(F.struct("room", "digest"))["digest"].alias("centre"))
+    )
+    parts = F.ceil(F.sum("room").over(Window.partitionBy("centre")) / group_shingles)
+    return families.join(claims, "affinity").select("affinity", "centre", parts.alias("parts"))
+
+
+def _gather(members: pa.Table, centres: pa.Table, closeness: Fraction) -> Columns:
+    """Make one group of the members near their family's centre, if any, and one of the rest."""
+    groups = []
+    for centre in centres[:1].to_pylist():
+        shingles, offsets = unpack_runs(members["shared"], np.uint64)
+        in_centre = np.isin(shingles, np.frombuffer(centre["shingles"], np.uint64))
+        both_sizes = members["n_shingles"].to_numpy() + centre["size"]
+        near = _similar(sums_between(in_centre, offsets), both_sizes, closeness)
+        if near.any():
+            groups.append(_indexed(members.filter(near), ~centre["group"], centre["centre"]))
+            members = members.filter(~near)
+    if members.num_rows:
+        groups.append(_indexed(members, members["group"][0].as_py(), None))
+    columns = ("group", "centre", "union", *_PER_MEMBER)
+    return {name: [group[name] for group in groups] for name in columns}
+
+
+def _indexed(members: pa.Table, group: int, centre: str | None) -> Columns:
     members = members.sort_by("n_shingles")
     shingles, offsets = unpack_runs(members["shared"], np.uint64)
     union, places = np.unique(shingles, return_inverse=True)
     members = members.append_column("places", pack_runs(places.astype(np.int32), offsets))
-    listed = {
-        name: pa.ListArray.from_arrays([0, len(members)], members[name].combine_chunks())
-        for name in ("digest", "n_shingles", "copies", "places", "rarest")
-    }
-    return {"group": members["group"][:1], "union": [union.tobytes()], **listed}
+    listed = {name: members[name].to_numpy() for name in _PER_MEMBER}
+    return {"group": group, "centre": centre, "union": union.tobytes(), **listed}
+
+
+def _similar(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return threshold.denominator * overlap >= threshold.numerator * (both_sizes - overlap)
+
+
+def _circle_links(groups: DataFrame) -> DataFrame:
+    """The findings within circles. Only a group's first member is tied to the centre directly."""
+    rows_in_group = F.aggregate("copies", F.lit(0).cast("long"), lambda total, n: total + n)
+    circles = groups.where(F.isnotnull("centre")).select("centre", "digest", "copies")
+    totals = circles.groupBy("centre").agg(F.sum(rows_in_group).alias("total"))
+    return (
+        look_up(circles, totals, ["centre"])
+        .select("*", F.posexplode(F.arrays_zip("digest", "copies")).alias("member", "text"))
+        .selectExpr(
+            "text.digest",
+            "total - text.copies AS links",
+            "array(if(member = 0, centre, digest[0])) AS partners",
+        )
+    )
 
 
 def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -151,10 +226,10 @@ def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
     sends those to visit the other.
     """
     numbered = F.posexplode(F.arrays_zip("digest", "n_shingles", "rarest")).alias("member", "text")
-    members = groups.select("group", numbered).select("group", "member", "text.*")
+    members = groups.select("*", numbered).select("group", "centre", "member", "text.*")
     matrix = (
         members.withColumn("token", F.explode("rarest"))
-        .groupBy("token", "group")
+        .groupBy("token", "group", "centre")
         .agg(
             F.collect_list("member").alias("members"),
             F.min("n_shingles").alias("smallest"),
@@ -164,14 +239,12 @@ def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
     def party(home: str, host: str) -> Column:
         at_stake = F.array_distinct(F.flatten(F.collect_set(f"{home}.members")))
-        route = (F.col(f"{home}.group").alias("home"), F.col(f"{host}.group"))
+        route = (F.col(f"{home}.group").alias("home"), F.col(f"{host}.group").alias("group"))
         return F.struct(F.size(at_stake), *route, at_stake.alias("members"))
 
     part, whole = threshold.as_integer_ratio()
     parties = (
-        matrix.alias("a")
-        .join(matrix.alias("b"), "token")
-        .where("a.group < b.group")
+        _meetings(materialize(matrix, "token-matrix"))
         .where(f"{whole} * a.largest >= {part} * b.smallest")
         .where(f"{whole} * b.largest >= {part} * a.smallest")
         .groupBy("a.group", "b.group")
@@ -182,6 +255,24 @@ def _visits(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return parties.join(homes, ["home", "member"]).select("group", "digest", "n_shingles")
 
 
+def _meetings(matrix: DataFrame) -> DataFrame:
+    """A token's entries `a` and `b` for two groups, without ever pairing groups of one circle."""
+    entry = F.struct("group", "members", "smallest", "largest")
+    a = matrix.select("token", F.col("centre").alias("own_centre"), entry.alias("a"))
+    b = matrix.select("token", "centre", entry.alias("b"))
+    outsiders = (
+        a.where(F.isnull("own_centre"))
+        .join(b, "token")
+        .where("centre IS NOT NULL OR a.group < b.group")
+    )
+    between_circles = (
+        a.join(matrix.select("token", "centre").distinct(), "token")
+        .where("own_centre < centre")
+        .join(b, ["token", "centre"])
+    )
+    return outsiders.unionByName(between_circles).select("a", "b")
+
+
 def _open_groups(
     groups: DataFrame, visits: DataFrame, sets: DataFrame, threshold: Fraction, group_shingles: int
 ) -> DataFrame:
@@ -192,6 +283,7 @@ def _open_groups(
     hosts = (
         groups.drop("rarest")
         .join(lanes, "group", "left")
+        .where("centre IS NULL OR lanes IS NOT NULL")
         .withColumn("lane", F.explode(F.expr("sequence(0L, coalesce(lanes, 1) - 1)")))
         .drop("lanes")
     )
@@ -203,7 +295,7 @@ def _open_groups(
         .drop("lanes")
     )
     compare = partial(_compare, threshold=threshold)
-    return map_groups([hosts, visitors], ["group", "lane"], compare, _FINDINGS).where("links > 0")
+    return map_groups([hosts, visitors], ["group", "lane"], compare, _FINDINGS)
 
 
 class _Group:
@@ -236,8 +328,8 @@ class _Group:
         bounds = self.offsets[first : last + 1]
         hits = marked.take(self.places[bounds[0] : bounds[-1]])
         overlap = np.add.reduceat(hits, bounds[:-1] - bounds[0], dtype=np.int64)
-        union = size + self.sizes[first:last] - overlap
-        linked = first + np.flatnonzero(whole * overlap >= part * union)
+        both_sizes = size + self.sizes[first:last]
+        linked = first + np.flatnonzero(_similar(overlap, both_sizes, self._threshold))
 
         self.links[linked] += copies
         trees = np.unique(self._tree[linked])
@@ -247,9 +339,9 @@ class _Group:
 
 
 def _compare(host: pa.Table, visitors: pa.Table, threshold: Fraction) -> Columns:
-    """Compare a lane's visitors with a group. The first lane also compares the members."""
+    """Compare a lane's visitors with a group. Outside circles, lane 0 compares the members too."""
     group, findings = _Group(host, threshold), []
-    if host["lane"][0].as_py() == 0:
+    if host["lane"][0].as_py() == 0 and not host["centre"][0].is_valid:
         for member, digest in enumerate(group.digests):
             places = group.places[group.offsets[member] : group.offsets[member + 1]]
             found = group.link(places, group.sizes[member], group.copies[member], member)

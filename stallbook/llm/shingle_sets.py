@@ -39,12 +39,13 @@ SHELF_BYTES = 4 << 20
 _HASH_BITS, _COUNT_BITS = np.uint64(24), np.uint64(8)
 _MAX_COUNT = 255
 _GRADES_PER_DOUBLING = 8
+_AFFINITIES = 8
 
 _SHELVED = "digest string, first_id long, copies long, packed binary"
 _MESSAGES = "shelf int, ledger int, lines binary"
 _SETS = (
     "digest string, first_id long, copies long, n_shingles long, "
-    "shared binary, rarest array<long>, affinity long"
+    "shared binary, rarest array<long>, affinities array<long>, typicality long"
 )
 
 
@@ -65,7 +66,9 @@ def ranked_sets(
 
     A text with too many shingles of its own to resemble any other has nulls in the other columns.
     These are `shared`, the sorted hashes that other texts may have too; `rarest`, of which any
-    similar text has one among its own rarest; and `affinity`, on which similar texts tend to agree.
+    similar text has one among its own rarest; `affinities`, on the first of which similar texts
+    tend to agree, unless an edit lets a later one move up; and `typicality`, which among near
+    copies tends to be highest for the least edited.
     """
     corpus_bytes = docs.agg(F.sum(F.octet_length(whole_text()) + 100)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
@@ -171,7 +174,7 @@ def _rank(
     sizes, own = np.diff(offsets), sums_between(grades == 0, offsets)
     # Two similar sets meet within this many of the rarest shingles of each (Bayardo et al., 2007).
     prefix = np.minimum(sizes - min_overlap(sizes, threshold) + 1, sizes)
-    shared, rarest, affinity = ([None] * len(sizes) for _ in range(3))
+    shared, rarest, affinities, typicality = ([None] * len(sizes) for _ in range(4))
     for row, (start, end) in enumerate(pairwise(offsets.tolist())):
         if own[row] < prefix[row]:
             kept = start + np.flatnonzero(grades[start:end])
@@ -180,11 +183,14 @@ def _rank(
             rarest[row] = hashes[by_rarity[: prefix[row] - own[row]]].view(np.int64)
             # A MinHash over the shingles of typical frequency ignores boilerplate and edits alike.
             distance = np.abs(grades[kept].astype(int) - grades[by_rarity[len(kept) // 2]])
-            affinity[row] = hashes[kept[distance < _GRADES_PER_DOUBLING][0]].view(np.int64)
+            typical = kept[distance < _GRADES_PER_DOUBLING]
+            affinities[row] = hashes[typical[:_AFFINITIES]].view(np.int64)
+            typicality[row] = 2 * len(typical) - sizes[row]
     return {
         **{name: shelf[name] for name in ("digest", "first_id", "copies")},
         "n_shingles": sizes,
         "shared": shared,
         "rarest": rarest,
-        "affinity": affinity,
+        "affinities": affinities,
+        "typicality": typicality,
     }

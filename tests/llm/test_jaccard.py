@@ -7,7 +7,9 @@ from itertools import combinations
 
 import pytest
 
+from stallbook.llm import jaccard
 from stallbook.llm.jaccard import drop_near_duplicates, similar_documents
+from stallbook.storage.scratch import materialize
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, prose, with_odd_rows, words_of
@@ -62,6 +64,43 @@ def test_links_and_components_are_exact_however_the_work_is_cut(spark, width, th
     assert_same_rows(found, _every_pair(rows, width, Fraction(threshold)))
 
 
+@pytest.fixture
+def stored(monkeypatch) -> dict:
+    """The join's intermediate tables by purpose, filled in as it runs."""
+    tables = {}
+
+    def remember(rows, purpose):
+        tables[purpose] = materialize(rows, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(jaccard, "materialize", remember)
+    return tables
+
+
+def test_close_copies_are_counted_without_visiting_each_other(spark, stored):
+    rng = random.Random(3)
+    original = prose(rng, 200)
+    rows = list(enumerate([original] * 3 + [edited(rng, original, 1) for _ in range(997)]))
+    found = similar_documents(documents(spark, rows), group_shingles=5000)
+    assert set(rows_of(found["component_id", "n_links"])) == {(0, 999)}
+    assert stored["token-groups"].count() > 30 and stored["visits"].count() == 0
+
+
+def test_circles_that_touch_and_their_outsiders_lose_no_link(spark, stored):
+    rng = random.Random(4)
+    texts = []
+    for ribbon in (prose(rng, 200).split() for _ in range(24)):
+        for start in (0, 10, 20, 100):
+            original = " ".join(ribbon[start : start + 100])
+            texts += [edited(rng, original, edits) for edits in (0, *[1] * 7, 2, 3)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    kept = drop_near_duplicates(documents(spark, rows), group_shingles=700)
+    leaders = {(component,) for _, _, component, _ in _every_pair(rows, 5, Fraction("0.8"))}
+    assert_same_rows(kept.select("doc_id"), list(leaders))
+    assert stored["token-groups"].select("centre").dropna().distinct().count() > 4
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rng = random.Random(2)
     first, second, third, alone = (prose(rng, 200) for _ in range(4))
