@@ -23,9 +23,13 @@ _RANGE_BITS = 12
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """Each row's `doc_id`, `source` and `size`, the words between ASCII white space; 0 for null."""
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return materialize(docs.select("doc_id", "source", size.cast("long").alias("size")), "sizes")
+    """Each row's `doc_id`, `source`, `size` and `identity`, a hash of its id and text.
+
+    The size counts the words between ASCII white space, and is 0 for null.
+    """
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    sizes = docs.select("doc_id", "source", size.alias("size"), _identity(docs))
+    return materialize(sizes, "sizes")
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -45,8 +49,8 @@ def plan_mix(
     `sizes` is as from `word_counts`, and `weights` has a `weight` per `source`. Null is a source
     like any other. Repeated weights add up, and a source without a positive weight gets nothing.
     If all sources together can't fill the volume, each gives `max_epochs`. A source's words miss
-    its target by at most half of its largest document; rows that share an id, null included, are
-    one document in this. No documents give an empty plan.
+    its target by at most half of its largest document; rows equal in both id and text are one
+    document in this. No documents give an empty plan.
 
     Returns `source`, `source_size`, `target`, and what `with_copies` and `mix` need to know.
     """
@@ -71,7 +75,8 @@ def plan_mix(
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the source's `source_size` and `target`, and how many `copies` of the row the mix takes.
 
-    The shuffle goes by `doc_id`, so rows that share one, null included, are taken equally often.
+    Takes documents or their `word_counts`. The shuffle goes by id and text, so ids may be null or
+    shared, and only rows equal in both are sure to be taken equally often.
     """
     planned = _with_plan(docs, plan)
     added = ("source_size", "target", "copies")
@@ -86,15 +91,22 @@ def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    rows = docs.select("source", _identity(docs), F.struct("*").alias("row"))
     once_more = F.coalesce(_draw(F.col("seed")) <= F.col("last_draw"), F.lit(False))
     return look_up(rows, broadcast_if_small(plan), ["source"]).withColumn(
         "copies", F.coalesce("epochs", F.lit(0)) + once_more.cast("long")
     )
 
 
+def _identity(rows: DataFrame) -> Column:
+    """What a document is shuffled by. Word counts carry it along in place of the text."""
+    if "text" not in map(str.lower, rows.columns):
+        return F.col("identity")
+    return F.xxhash64("doc_id", "text").alias("identity")
+
+
 def _draw(seed: Column) -> Column:
-    return F.xxhash64(seed.cast("long"), "doc_id")
+    return F.xxhash64(seed.cast("long"), "identity")
 
 
 def _water_level(sources: DataFrame, volume: float) -> float:

@@ -21,7 +21,7 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for their results and their working columns.
 _CLASHING = (
     "score row size label draw key words hash digest shard position copies target weight count "
-    "group start item seed accepted lang_pred held_out a.b"
+    "group start item seed accepted lang_pred held_out identity centre a.b"
 ).split()
 
 

@@ -13,7 +13,7 @@ from tests.tables import frame
 
 def _targets(spark, weights: list[tuple], volume: float) -> dict:
     rows = [(1, "a", 10), (2, "b", 45), (3, "c", 100), (4, None, 145), (5, "empty", 0)]
-    sizes = frame(spark, "doc_id long, source string, size long", rows)
+    sizes = frame(spark, "identity long, source string, size long", rows)
     plan = plan_mix(sizes, frame(spark, "source string, weight int", weights), volume, max_epochs=2)
     return dict(rows_of(plan["source", "target"]))
 
@@ -42,7 +42,8 @@ def test_the_mix_meets_its_targets_within_half_a_document_and_reruns_agree(spark
     rows = [(n, text, ["hot", "hot", "hot", "b", None][len(text or "") % 5]) for n, text in texts]
     docs = documents(spark, rows, "source string")
     sizes = word_counts(docs)
-    assert_same_rows(sizes, [(n, source, len(words_of(text))) for n, text, source in rows])
+    counted = [(n, source, len(words_of(text))) for n, text, source in rows]
+    assert_same_rows(sizes["doc_id", "source", "size"], counted)
 
     weights = cyclic_weights(sizes, (3, 4, 1))
     plan = plan_mix(sizes, weights, 1.5, 2)
@@ -65,6 +66,15 @@ def test_the_mix_meets_its_targets_within_half_a_document_and_reruns_agree(spark
     assert Counter(rows_of(reseeded.select("doc_id"))) != expected
 
 
+def test_a_partial_epoch_is_met_among_rows_that_share_an_id_or_have_none(spark):
+    ids = {"nameless": None, "one id": 7}
+    rows = [(doc_id, f"text {n}", source) for source, doc_id in ids.items() for n in range(100)]
+    docs = documents(spark, rows, "source string")
+    sizes = word_counts(docs)
+    mixed = mix(docs, plan_mix(sizes, cyclic_weights(sizes, (1,)), 1.5, 2))
+    assert_same_rows(mixed.groupBy("source").count(), [("nameless", 150), ("one id", 150)])
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs = documents(spark, [], "source string")
     sizes = word_counts(docs)
