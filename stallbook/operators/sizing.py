@@ -7,6 +7,7 @@ BROADCAST_LIMIT_BYTES = 32 << 20
 _WORTH_A_TASK_BYTES = 128 << 10
 # Spark cuts a file into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,6 +15,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scans_at_least(rows: DataFrame, least_bytes: int) -> bool:
+    """Whether the tables that the rows derive from are known to be this large together."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
+    return least_bytes <= sum(map(int, sizes)) < _UNKNOWN_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a join side for broadcast if it is within the limit; a larger one is shuffled."""
     return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows

@@ -1,7 +1,11 @@
 """Starting a Spark session, and running independent actions side by side in one."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,6 +36,17 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# A task that meets more partitions than this sorts the rest of its rows after all.
+_MOST_OPEN_FILES = 40
+# Sales rows are over ten times larger in memory than in Parquet, and aggregates hold a whole split.
+_LARGEST_SPLIT_BYTES = 32 << 20
+
+_writers: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+_writers_lock = Lock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, unless `settings` or the cluster say otherwise."""
@@ -43,6 +58,36 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def writing_settings(spark: SparkSession) -> Iterator[None]:
+    """Have tasks write partitions without sorting their rows, and read splits that fit in memory.
+
+    Spark takes both only from the session, which gets its own values back when the last of any
+    overlapping blocks ends.
+    """
+    with _writers_lock:
+        if not _writers[spark]:
+            own = {name: spark.conf.get(name) for name in (_OPEN_FILES, _SPLIT_BYTES)}
+            _own_settings[spark] = own
+            spark.conf.set(_OPEN_FILES, int(own[_OPEN_FILES]) or _MOST_OPEN_FILES)
+            spark.conf.set(_SPLIT_BYTES, min(_in_bytes(own[_SPLIT_BYTES]), _LARGEST_SPLIT_BYTES))
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.set(name, value)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([bkmgtp]?)", size.strip().lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

@@ -24,15 +24,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.operators.joins import among, not_among
+from stallbook.operators.joins import among
+from stallbook.operators.sieve import all_but_few, few_among, key_hash, sift, worth_sifting
+from stallbook.operators.sizing import scans_at_least
 from stallbook.schemas import TEXT, empty_table, schema
+from stallbook.session import writing_settings
 from stallbook.storage.location import Location
+from stallbook.storage.scratch import materialize
 
 _MANIFESTS = "_manifests"
 _EDITIONS, _EDITION = "_editions", "edition"
 # After this many changes, the small files of each partition of a changed table are merged.
 _CHANGES_PER_COMPACTION = 8
 _SMALL_FILE_BYTES = 16 << 20
+# Rows from less input than this are gathered by partition, or their files would be tiny.
+_WRITE_IN_PLACE_BYTES = 16 << 20
+# Ids and amounts make up most of a table, and Snappy hardly shrinks their digits.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -79,18 +87,23 @@ class Snapshot:
         keys rule out, rows outside the range of the wanted text keys, and rows not `within` a
         condition that the wanted ones are known to meet. `wanted` should be cheap to read again.
         """
-        return among(self._scan(table, self._files_with(table, wanted, keys, within)), wanted, keys)
+        files, wanted = self._search(table, wanted, keys, within)
+        return few_among(self._scan(table, files), wanted, keys) if files else self._scan(table, [])
 
     def partition_values(self, table: Table, column: str) -> list[str]:
         """The names of a column's partitions, in order, without reading any rows."""
         folders = (part for file in self.read(table).inputFiles() for part in _parts(table, file))
         return sorted({part.partition("=")[2] for part in folders if part.startswith(f"{column}=")})
 
-    def _files_with(
+    def _search(
         self, table: Table, wanted: DataFrame, keys: Sequence[str], within: Column | None = None
-    ) -> list[str]:
+    ) -> tuple[list[str], DataFrame]:
+        """The files that hold a wanted key, and the wanted keys less some that no file holds.
+
+        A large table is searched by hashes. A collision only adds a file and a key to the answer.
+        """
         if not self.paths.get(table.name):
-            return []
+            return [], wanted
         fixed = [key for key in keys if key in table.partition_by]
         ranged = [key for key in keys if key not in fixed and table.schema[key].dataType == TEXT]
         reach = wanted.agg(
@@ -99,14 +112,23 @@ class Snapshot:
             *(F.array(F.min(key), F.max(key)).alias(key) for key in ranged),
         ).first()
         if not reach[0]:
-            return []
+            return [], wanted
         rows = self.read(table) if within is None else self.read(table).where(within)
         for key in fixed:
             rows = rows.where(F.col(key).isin(reach[key]) | F.isnull(key))
         for key in ranged:
             rows = rows.where(F.col(key).between(*reach[key]) | F.isnull(key))
-        found = among(rows.select(*keys, "_metadata.file_path"), wanted, keys).select("file_path")
-        return ["/".join(_parts(table, unquote(file))) for (file,) in found.distinct().collect()]
+        places = rows.select(*keys, "_metadata.file_path")
+        if not worth_sifting(places):
+            return _files_of(table, among(places, wanted, keys)), wanted
+        hashed = key_hash(places, keys).alias("_hash")
+        sought = wanted.select(hashed)
+        likely = sift(places.select(hashed, "file_path"), sought, ["_hash"]).distinct()
+        found = materialize(likely.join(sought.distinct(), "_hash", "left_semi"), "found-hashes")
+        if files := _files_of(table, found):
+            held = sift(wanted.select(*keys, hashed), found, ["_hash"]).select(*keys)
+            wanted = materialize(held.distinct(), "found-keys")
+        return files, wanted
 
     def _editions(self, table: Table) -> Location:
         return self.root / table.name / _EDITIONS
@@ -130,7 +152,7 @@ class Draft(Snapshot):
         """Add rows, and return them as read back, so that using them again costs only a scan.
 
         Rows are shuffled into evenly sized files per partition, unless they are `clustered` by
-        the partition columns already.
+        the partition columns already or come from large tables. Then each task writes its own.
         """
         return self._add(table, self._write(table, rows, clustered))
 
@@ -169,14 +191,16 @@ class Draft(Snapshot):
 
         They are searched for as by `find`, and only the files with a match are written again.
         """
-        taken = self._take(table, self._files_with(table, outdated, keys, within))
-        if taken:
-            self.append(table, not_among(self._scan(table, taken), outdated, keys))
-        return among(self._scan(table, taken), outdated, keys)
+        files, outdated = self._search(table, outdated, keys, within)
+        taken = self._scan(table, self._take(table, files))
+        if not files:
+            return taken
+        self.append(table, all_but_few(taken, outdated, keys))
+        return few_among(taken, outdated, keys)
 
     def take_partitions(self, table: Table, outdated: DataFrame) -> DataFrame:
         """Leave out the partitions that the outdated rows fall in, and return all their rows."""
-        files = self._files_with(table, outdated, table.partition_by)
+        files, _ = self._search(table, outdated, table.partition_by)
         return self._scan(table, self._take(table, files))
 
     def compact(self, table: Table) -> None:
@@ -198,11 +222,11 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame, clustered: bool) -> list[str]:
         """Write a new edition, and return its name unless it got no file."""
         rows = rows.select(*table.columns)
-        if table.partition_by and not clustered:
+        if table.partition_by and not (clustered or scans_at_least(rows, _WRITE_IN_PLACE_BYTES)):
             rows = rows.hint("rebalance", *table.partition_by)
         edition = f"{_EDITION}=e{uuid4().hex}"
         folder = self._editions(table) / edition
-        rows.write.partitionBy(*table.partition_by).parquet(folder.path)
+        rows.write.options(**_FILE_OPTIONS).partitionBy(*table.partition_by).parquet(folder.path)
         return [edition] if folder.last("[!_.]*") else []
 
     def _add(self, table: Table, paths: list[str]) -> DataFrame:
@@ -246,13 +270,14 @@ class Store(Snapshot):
     def change(self) -> Iterator[Draft]:
         """A draft whose changes are all published if the block ends without an error."""
         draft = Draft(self)
-        yield draft
-        if (draft.paths, draft.last_batch) == (self.paths, self.last_batch):
-            return
-        version = self.version + 1
-        if version % _CHANGES_PER_COMPACTION == 0:
-            for table in list(draft.extended.values()):
-                draft.compact(table)
+        with writing_settings(self.spark):
+            yield draft
+            if (draft.paths, draft.last_batch) == (self.paths, self.last_batch):
+                return
+            version = self.version + 1
+            if version % _CHANGES_PER_COMPACTION == 0:
+                for table in list(draft.extended.values()):
+                    draft.compact(table)
         manifest = {"version": version, "last_batch": draft.last_batch, "tables": draft.paths}
         (self.root / _MANIFESTS).create_file(f"{version:010}.json", json.dumps(manifest, indent=1))
         self._adopt(manifest)
@@ -268,6 +293,11 @@ class Store(Snapshot):
         return [(self.root / edition).path for edition in editions if edition not in in_use]
 
 
+def _files_of(table: Table, places: DataFrame) -> list[str]:
+    files = places.select("file_path").distinct().collect()
+    return ["/".join(_parts(table, unquote(file))) for (file,) in files]
+
+
 def _parts(table: Table, file: str) -> list[str]:
     """The edition, partition folders and name of one of a table's files."""
     return file.split("/")[-2 - len(table.partition_by) :]
