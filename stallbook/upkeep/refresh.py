@@ -25,7 +25,8 @@ from stallbook.mart.build import expand_stored
 from stallbook.mart.marketplaces import direct_lines
 from stallbook.mart.statements import SALES_UPLIFT
 from stallbook.mart.tables import APPLIED_EXPORTS, FACT_ORDER, ORDER_KEY, STORED_LINES
-from stallbook.operators.joins import among, look_up, not_among, union_all
+from stallbook.operators.joins import among, not_among, union_all
+from stallbook.operators.sizing import broadcast_if_small
 from stallbook.schemas import DECIMAL, EXPORTS, LONG, TEXT, TIME, empty_table, schema
 from stallbook.session import run_together
 from stallbook.storage.scratch import materialize
@@ -100,8 +101,9 @@ def apply_load(
     """
     require_kept_by(store, APPLIED_EXPORTS)
     new_exports = materialize(unapplied_exports(store, exports), "new-exports")
+    listed = broadcast_if_small(new_exports)
     arrived = {
-        feed: among(exports[feed], new_exports.where(F.col("feed") == feed), _EXPORT_KEY)
+        feed: among(exports[feed], listed.where(F.col("feed") == feed), _EXPORT_KEY)
         for (feed,) in new_exports.select("feed").distinct().collect()
     }
     if arrived or not store.holds(STORED_LINES):
@@ -166,34 +168,42 @@ def change_rows(
         changed = _TemuRows(*map(union_all, zip(new, lost, strict=True)))
         return new, _touched_orders(earlier, changed)
 
-    def renew_temu_lines() -> DataFrame:
-        if new_temu_rows is None:
-            return no_lines
-        lines = _temu_lines(earlier, _rows_of_orders(earlier, new_temu_rows, temu_orders), uplift)
-        return materialize(_with_products(earlier, lines), "temu-lines")
+    def find_temu_rows() -> _TemuRows | None:
+        return new_temu_rows and _rows_of_orders(earlier, new_temu_rows, temu_orders)
+
+    def reopen_orders() -> DataFrame:
+        orders = draft.remove(_STORED_ORDERS, touched, ORDER_KEY)
+        return materialize(orders, "reopened-orders") if earlier.holds(FACT_ORDER) else orders
 
     direct = _with_products(earlier, direct_lines(*(rows[feed] for feed in _DIRECT_FEEDS)))
     added, (new_temu_rows, temu_orders) = run_together(
         draft.spark, partial(draft.append, STORED_LINES, direct), find_temu_orders
     )
     touched = union_all([added, gone, temu_orders]).select(*ORDER_KEY)
-    reopened, renewed = run_together(
-        draft.spark, partial(draft.remove, _STORED_ORDERS, touched, ORDER_KEY), renew_temu_lines
-    )
+    reopened, temu_rows = run_together(draft.spark, reopen_orders, find_temu_rows)
     places = reopened.select(*ORDER_KEY, F.explode("line_months").alias("month"))
     places = places.withColumn("month", non_empty("month"))
 
+    def find_kept_lines() -> DataFrame:
+        return earlier.find(STORED_LINES, places.where(F.col("platform") != TEMU), places.columns)
+
+    def renew_temu_lines() -> tuple[DataFrame, DataFrame]:
+        stale = draft.remove(STORED_LINES, places.where(F.col("platform") == TEMU), places.columns)
+        if temu_rows is None:
+            return stale, no_lines
+        lines = _with_products(earlier, _temu_lines(earlier, temu_rows, uplift))
+        return stale, draft.append(STORED_LINES, lines)
+
+    kept, (stale, renewed) = run_together(draft.spark, find_kept_lines, renew_temu_lines)
+
     def update_orders() -> None:
-        kept = earlier.find(STORED_LINES, places.where(F.col("platform") != TEMU), places.columns)
         _store_orders(draft, union_all([kept, added, renewed]), reopened, load)
 
-    def update_lines() -> None:
-        stale = draft.remove(STORED_LINES, places.where(F.col("platform") == TEMU), places.columns)
-        draft.append(STORED_LINES, renewed)
+    def update_other_tables() -> None:
         if draft.holds(tables.BUNDLE_MAPPING):
             _update_other_tables(draft, added.union(renewed), gone.union(stale))
 
-    run_together(draft.spark, update_orders, update_lines)
+    run_together(draft.spark, update_orders, update_other_tables)
 
 
 def _with_products(stored: Snapshot, lines: DataFrame) -> DataFrame:
@@ -270,7 +280,8 @@ def _store_orders(draft: Draft, lines: DataFrame, reopened: DataFrame, load: int
         "last_changed_load": F.when(same, F.col("last_changed_load")).otherwise(load),
     }
     orders = facts.fact_order(lines, line_months=F.collect_set(or_empty("month")))
-    draft.append(_STORED_ORDERS, look_up(orders, before, ORDER_KEY).withColumns(history))
+    # Keys are unique and never null here, so the orders are joined where they were rolled up.
+    draft.append(_STORED_ORDERS, orders.join(before, list(ORDER_KEY), "left").withColumns(history))
 
 
 def _update_other_tables(draft: Draft, added: DataFrame, gone: DataFrame) -> None:

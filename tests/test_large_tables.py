@@ -98,3 +98,16 @@ def test_a_search_by_hashes_minds_nulls_and_repeats(spark, tmp_path, monkeypatch
         assert_same_rows(draft.find(SALES, wanted, key), leaving)
         assert_same_rows(draft.remove(SALES, wanted, key), leaving)
         assert_same_rows(draft.read(SALES), staying)
+
+
+def test_loads_write_lines_once_and_shuffle_orders_once(
+    spark, awkward_dir, awkward_expected, tmp_path, writes, plan
+):
+    upkeep.incremental_mart_refresh(spark, awkward_dir, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    for fact in (tables.FACT_PRODUCT, tables.FACT_ORDER):
+        assert_same_rows(store.read(fact), awkward_expected.table(fact.name))
+    with_lines = [path for path, rows, _ in writes if "own_erp_sku" in rows.columns]
+    assert all("/fact_product/" in path for path in with_lines)
+    last_orders = [rows for path, rows, _ in writes if "/fact_order/" in path][-1]
+    assert "Exchange" not in plan(last_orders).partition("Aggregate")[0]
