@@ -111,3 +111,22 @@ def test_loads_write_lines_once_and_shuffle_orders_once(
     assert all("/fact_product/" in path for path in with_lines)
     last_orders = [rows for path, rows, _ in writes if "/fact_order/" in path][-1]
     assert "Exchange" not in plan(last_orders).partition("Aggregate")[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "mapping_withdrawal",
+    ],
+)
+def test_facts_are_stored_by_the_tasks_that_compute_them(
+    spark, awkward_dir, awkward_expected, tmp_path, writes, plan, name
+):
+    result = jobs()[name](spark, awkward_dir, str(tmp_path))
+    if sql.exists(name):
+        assert_same_rows(result, awkward_expected.table(name))
+    lines = Store(spark, str(tmp_path)).read(tables.FACT_PRODUCT).select("order_id", tables.GMV)
+    expected = awkward_expected.need("fact_product")
+    assert_same_rows(lines, expected.rows(f"SELECT order_id, {tables.GMV} FROM fact_product"))
+    of_facts = [write for write in writes if any(f"/{t.name}/" in write.path for t in tables.FACTS)]
+    assert of_facts and not any(sorts or "REBALANCE" in plan(rows) for _, rows, sorts in of_facts)
