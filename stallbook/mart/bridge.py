@@ -132,7 +132,9 @@ def order_shipments(batches: DataFrame, shipped: DataFrame) -> DataFrame:
             earliest_non_empty("state", ROW_ORDER).alias("first_state"),
         )
     )
-    return order_items.groupBy("order_id").agg(
+    # These rows are all kept, so aggregating ahead of the shuffle would only make them wider.
+    by_order = order_items.repartition("order_id").groupBy("order_id")
+    return by_order.agg(
         or_empty(least_on_bridge("first_state")["state"]).alias("state"),
         least_on_bridge("order_date").alias("order_date"),
         F.collect_list(F.when(is_item, F.struct("erp_sku", "quantity"))).alias("items"),

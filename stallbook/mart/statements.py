@@ -57,13 +57,15 @@ def net_entries(lines: DataFrame, uplift: Decimal = SALES_UPLIFT) -> DataFrame:
     """One row per file and order, with its net amounts and its `listings` as an array.
 
     Lines are summed per listing first, so the array holds an order's distinct listings and not
-    its lines, however many those are.
+    its lines, however many those are. The sums are gathered by order, which is how entries meet
+    their shipments.
     """
     sums = totals("quantity", *TEMU_MONEY)
     listing = F.struct("platform_sku", "clean_platform_sku", "quantity")
     entries = (
         lines.groupBy(*ENTRY_KEY, "platform_sku", "clean_platform_sku")
         .agg(*sums)
+        .repartition("order_id")
         .groupBy(*ENTRY_KEY)
         .agg(*sums, F.collect_list(listing).alias("listings"))
     )

@@ -7,7 +7,6 @@ from stallbook.functions.amounts import amount, share_of, zero_small
 from stallbook.functions.catalog import TEMU
 from stallbook.functions.text import or_empty
 from stallbook.mart.tables import SALES_AMOUNTS
-from stallbook.operators.joins import look_up
 from stallbook.operators.sizing import broadcast_if_small
 
 COMPONENT_COLUMNS = (
@@ -30,7 +29,7 @@ def order_components(entries: DataFrame, shipments: DataFrame, master: DataFrame
         F.expr("coalesce(items, array())"), F.expr("if(size(items) > 0, array(), listings)")
     )
     components = (
-        look_up(entries, shipments, ["order_id"])
+        entries.join(shipments, "order_id", "left")
         .withColumn("contents", shipped_or_listed)
         .withColumn("parts", F.size("contents"))
         .select("*", F.inline_outer("contents").alias("item", "listing"))

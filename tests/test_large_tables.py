@@ -113,6 +113,12 @@ def test_loads_write_lines_once_and_shuffle_orders_once(
     assert "Exchange" not in plan(last_orders).partition("Aggregate")[0]
 
 
+def test_temu_items_and_listings_are_never_shuffled_as_lists(spark, awkward_dir, plan):
+    steps = plan(temu.temu_components(spark, awkward_dir))
+    assert "partial_collect_list" in steps
+    assert not re.search(r"Exchange.*\n.*partial_collect_list", steps)
+
+
 @pytest.mark.parametrize(
     "name",
     [
