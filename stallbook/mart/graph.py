@@ -9,12 +9,16 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.functions.amounts import money
+from stallbook.functions.catalog import TEMU
 from stallbook.functions.text import strip
+from stallbook.functions.times import month_of
 from stallbook.mart import bridge, bundles, dimensions, facts, marketplaces, statements, temu
 from stallbook.mart.tables import FACT_PRODUCT, GMV, ORDER_KEY, SHEET_TABLES
 from stallbook.operators.joins import look_up, union_all
+from stallbook.operators.sieve import few_among, sift
 from stallbook.operators.sizing import spread_if_small
 from stallbook.schemas import empty_table
 from stallbook.sources.tables import InputTables
@@ -177,6 +181,26 @@ class Mart:
         """Any sales lines as rows of the product fact."""
         return facts.fact_product(lines, self.sku_mapping, self.sku_master)
 
+    def stored_month(self, platform: str, month: str) -> DataFrame:
+        """The `stored_lines` of one platform and month, without tracing other months' orders."""
+        lines = self._temu_lines_around(month) if platform == TEMU else self.lines
+        stored = facts.stored_lines(lines, self.sku_mapping, self.sku_master)
+        return stored.where((F.col("platform") == platform) & (F.col("month") == month))
+
+    def _temu_lines_around(self, month: str) -> DataFrame:
+        """All lines of the orders that any row dates in the month; no other can fall in it."""
+        dated = self.order_batches.where(month_of("order_date") == month)
+        orders = materialize(dated.select("order_id").distinct(), "month-orders")
+        batches = materialize(sift(self.order_batches, orders, ["order_id"]), "month-batches")
+        references = batches.selectExpr("batch_no AS order_reference_no")
+        links = materialize(sift(self.warehouse_links, references, references.columns), "links")
+        items = bridge.warehouse_items(self.inputs["warehouse_products"])
+        shipped = bridge.warehouse_lines(links, sift(items, links, ["warehouse_order_id"]))
+        shipments = bridge.order_shipments(batches, shipped)
+        lines = few_among(self.statement_lines, orders, ["order_id"])
+        entries = statements.net_entries(lines, self.uplift)
+        return temu.allocated_lines(temu.order_components(entries, shipments, self.sku_master))
+
     def sales_facts(self, product_lines: DataFrame) -> Facts:
         """All three facts over one scratch copy of the lines, so that those are computed once.
 

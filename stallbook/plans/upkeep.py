@@ -150,7 +150,8 @@ def month_restatement(
     inputs = checked_inputs(spark, data_dir, FACT_INPUTS)
     store = open_store(spark, output_dir, "facts")
     _store_unless_present(store, Mart(inputs).stored_lines)
-    return restatement.restate_month(store, Mart(inputs, uplift).stored_lines, platform, month)
+    recomputed = Mart(inputs, uplift).stored_month(platform, month)
+    return restatement.restate_month(store, recomputed, platform, month)
 
 
 def mapping_restatement(

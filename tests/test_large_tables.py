@@ -139,3 +139,36 @@ def test_facts_are_stored_by_the_tasks_that_compute_them(
     assert_same_rows(lines, expected.rows(f"SELECT order_id, {tables.GMV} FROM fact_product"))
     of_facts = [write for write in writes if any(f"/{t.name}/" in write.path for t in tables.FACTS)]
     assert of_facts and not any(sorts or "REBALANCE" in plan(rows) for _, rows, sorts in of_facts)
+
+
+def test_a_restated_month_traces_only_its_own_orders(spark, tmp_path, monkeypatch):
+    traced, shipments = [], bridge.order_shipments
+
+    def trace(batches: DataFrame, shipped: DataFrame) -> DataFrame:
+        traced.append(batches.select("order_id").distinct())
+        return shipments(batches, shipped)
+
+    monkeypatch.setattr(bridge, "order_shipments", trace)
+    # Made-up orders. One with several rows takes its date from those that reach an item.
+    info = records(
+        "po_order_id batch_numbers created_time",
+        ("march", "", "2026-03-05"),
+        ("april", "", "2026-04-05"),
+        ("begun earlier", "B1", "2026-02-05"),
+        ("begun earlier", "B2", "2026-03-05"),
+        ("shipped later", "B3", "2026-02-05"),
+        ("shipped later", "B4", "2026-03-05"),
+    )
+    orders = sorted({row["po_order_id"] for row in info})
+    inputs = {
+        "temu_settlement": records("po_order_id sales_payout", *((name, "20") for name in orders)),
+        "temu_order_info": info,
+        "warehouse_orders": records("order_reference_no warehouse_order_id", ("B4", "W1")),
+        "warehouse_products": records("warehouse_order_id erp_sku", ("W1", "A"), ("W1", "B")),
+    }
+    assert rows_of(upkeep.month_restatement(spark, write_inputs(tmp_path, inputs))) == [
+        ("Temu", "2026-02", 1, 25, 25),
+        ("Temu", "2026-03", 3, 50, 48),
+        ("Temu", "2026-04", 1, 25, 25),
+    ]
+    assert rows_of(traced[-1]) == [("begun earlier",), ("march",), ("shipped later",)]
