@@ -126,6 +126,7 @@ def test_temu_items_and_listings_are_never_shuffled_as_lists(spark, awkward_dir,
         "build_mart",
         "store_margins",
         "open_mart",
+        "mapping_restatement",
     ],
 )
 def test_facts_are_stored_by_the_tasks_that_compute_them(
