@@ -14,7 +14,8 @@ from stallbook.functions.times import month_of, wall_clock
 from stallbook.mart.marketplaces import is_amazon_header
 from stallbook.mart.statements import ENTRY_KEY
 from stallbook.mart.tables import GMV
-from stallbook.operators.joins import among, look_up, not_among
+from stallbook.operators.joins import among, look_up
+from stallbook.operators.sieve import all_but_few, sift
 from stallbook.schemas import DECIMAL, LONG, ROW_ORDER, TIME, decimals, schema
 from stallbook.session import run_together
 from stallbook.storage.scratch import materialize
@@ -129,12 +130,14 @@ def merge_amazon_rows(store: Store, rows: DataFrame) -> None:
     month = month_of(wall_clock("date_time")).alias("posting_month")
     load = rows.where(~is_amazon_header()).select(*ROW_ORDER, "exported_at", *cells, month)
     key = (*_TRANSACTION_KEY, *_BY_POSTING_MONTH)
-    related = store.find(AMAZON_ROWS, load, key)
-    if store.holds(AMAZON_ROWS):
-        related = materialize(related, "related-history")
     with store.change() as draft:
-        unseen = draft.append(AMAZON_ROWS, not_among(load, related, ROW_ORDER))
-        affected = unseen.union(among(related, unseen, key))
+        if store.holds(AMAZON_ROWS):
+            load = materialize(load, "amazon-load")
+            related = materialize(store.find(AMAZON_ROWS, load, key), "related-history")
+            unseen = draft.append(AMAZON_ROWS, all_but_few(load, related, ROW_ORDER))
+            affected = unseen.union(among(related, sift(unseen, related, key), key))
+        else:
+            affected = draft.append(AMAZON_ROWS, load)
         draft.upsert(AMAZON_TRANSACTIONS, _newest_rows(affected), key)
 
 

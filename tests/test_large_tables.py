@@ -173,3 +173,11 @@ def test_a_restated_month_traces_only_its_own_orders(spark, tmp_path, monkeypatc
         ("Temu", "2026-04", 1, 25, 25),
     ]
     assert rows_of(traced[-1]) == [("begun earlier",), ("march",), ("shipped later",)]
+
+
+def test_an_amazon_load_is_cleaned_once(spark, awkward_dir, awkward_expected, tmp_path, writes):
+    for _ in range(2):
+        merged = upkeep.amazon_transaction_upsert(spark, awkward_dir, str(tmp_path))
+        assert_same_rows(merged, awkward_expected.table("amazon_transaction_upsert"))
+    reads = Counter(file for write in writes for file in write.rows.inputFiles())
+    assert [count for file, count in reads.items() if "amazon_settlement" in file] == [4]
