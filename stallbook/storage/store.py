@@ -78,6 +78,11 @@ class Snapshot:
         """A table with its declared schema. One that was never stored reads as empty."""
         return self._scan(table, self.paths.get(table.name, []))
 
+    def read_partitions(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that the wanted rows fall in."""
+        files, _ = self._search(table, wanted, table.partition_by)
+        return self._scan(table, files)
+
     def find(
         self, table: Table, wanted: DataFrame, keys: Sequence[str], within: Column | None = None
     ) -> DataFrame:

@@ -30,7 +30,8 @@ def restate_month(store: Store, recomputed: DataFrame, platform: str, month: str
     with store.change() as draft:
         outdated = draft.take_partitions(STORED_LINES, before.where(chosen))
         lines = draft.append(STORED_LINES, recomputed.where(chosen))
-        _expand_again(draft, outdated, lines)
+        if draft.holds(tables.PRODUCT_EXPANDED):
+            _expand_again(draft, outdated, lines)
         if draft.holds(tables.FACT_ORDER):
             touched = outdated.unionByName(lines)
             orders = facts.fact_order(among(draft.read(STORED_LINES), touched, ORDER_KEY))
@@ -54,16 +55,20 @@ def restate_mapping(store: Store, mapping: DataFrame, master: DataFrame) -> Data
 
     The mapping replaces the earlier one whole: a line keeps its own item code, and loses whatever
     only the earlier mapping gave it. Months in which nothing changes are not written again.
+    Expanded rows are described by their item code alone, so only a new code renews a month of them.
     """
     product = F.struct("erp_sku", "master_sku", *PRODUCT_ATTRIBUTES)
     stored = facts.as_exported(store.read(STORED_LINES).withColumn("old", product))
     with store.change() as draft:
         mapping = draft.overwrite(tables.SKU_MAPPING, mapping)
         changed = resolve_skus(stored, mapping, master).where(product != F.col("old"))
-        months = materialize(changed.select(*_PARTITION).distinct(), "changed-months")
+        recoded = F.expr("bool_or(old.erp_sku != erp_sku) AS recoded")
+        months = materialize(changed.groupBy(*_PARTITION).agg(recoded), "changed-months")
         outdated = facts.as_exported(draft.take_partitions(STORED_LINES, months))
-        lines = draft.append(STORED_LINES, resolve_skus(outdated, mapping, master), clustered=True)
-        _expand_again(draft, months, lines)
+        draft.append(STORED_LINES, resolve_skus(outdated, mapping, master), clustered=True)
+        if draft.holds(tables.PRODUCT_EXPANDED):
+            renewed = months.where("recoded")
+            _expand_again(draft, renewed, draft.read_partitions(STORED_LINES, renewed))
         draft.overwrite(tables.UNMATCHED_SKU, facts.unmatched_skus(draft.read(STORED_LINES)))
     return (
         changed.where("old.erp_sku != erp_sku OR old.master_sku != master_sku")
@@ -100,6 +105,5 @@ def replace_mapping(store: Store, mapping: DataFrame) -> DataFrame:
 
 
 def _expand_again(draft: Draft, outdated: DataFrame, lines: DataFrame) -> None:
-    if draft.holds(tables.PRODUCT_EXPANDED):
-        draft.take_partitions(tables.PRODUCT_EXPANDED, outdated)
-        draft.append(tables.PRODUCT_EXPANDED, expand_stored(draft, lines), clustered=True)
+    draft.take_partitions(tables.PRODUCT_EXPANDED, outdated)
+    draft.append(tables.PRODUCT_EXPANDED, expand_stored(draft, lines), clustered=True)
