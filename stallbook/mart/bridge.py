@@ -3,6 +3,8 @@
 Temu statements carry neither dates, states nor reliable item codes; all three come from here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from stallbook.functions.text import or_empty, strip
 from stallbook.functions.times import wall_clock
 from stallbook.operators.joins import look_up, not_among, union_all
 from stallbook.operators.ordering import earliest_non_empty, keep_first
+from stallbook.operators.sizing import worth_gathering
 from stallbook.schemas import ROW_ORDER
 from stallbook.storage.scratch import materialize
 
@@ -116,25 +119,36 @@ def order_shipments(batches: DataFrame, shipped: DataFrame) -> DataFrame:
         on_items = F.min(F.when(is_item, F.col(column)))
         return F.when(F.bool_or(is_item), on_items).otherwise(F.min(column))
 
+    def per_item(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id", "erp_sku").agg(
+            *totals("quantity"),
+            F.min("order_date").alias("order_date"),
+            earliest_non_empty("state", ROW_ORDER).alias("first_state"),
+        )
+
     batch_items = (
         _by_batch(shipped)
         .where("quantity IS NOT NULL")
         .groupBy("batch_no", "erp_sku")
         .agg(*totals("quantity"))
     )
-    order_items = (
-        _first_mentions(batches)
-        .join(batch_items, "batch_no", "left")
-        .groupBy("order_id", "erp_sku")
-        .agg(
-            *totals("quantity"),
-            F.min("order_date").alias("order_date"),
-            earliest_non_empty("state", ROW_ORDER).alias("first_state"),
-        )
+    # Rows without a batch travel by their order, or they would all meet in one task.
+    routed = batches.withColumns(
+        {"route": F.coalesce("batch_no", "order_id"), "has_batch": F.isnotnull("batch_no")}
     )
-    # These rows are all kept, so aggregating ahead of the shuffle would only make them wider.
-    by_order = order_items.repartition("order_id").groupBy("order_id")
-    return by_order.agg(
+    if worth_gathering(routed, "route"):
+        routed, same_batch = routed.repartition("route"), F.expr("route = batch_no")
+    else:
+        # Null-safe keys get a shuffle of their own, at which a hot batch can be split.
+        same_batch = F.equal_null("route", "batch_no")
+    mentions = _first_mentions(routed, ["route", "has_batch"])
+    traced = mentions.join(batch_items, F.col("has_batch") & same_batch, "left")
+    if worth_gathering(batches, "order_id"):
+        order_items = per_item(traced.repartition("order_id"))
+    else:
+        # These sums are all kept, so listing them ahead of the shuffle would only make them wider.
+        order_items = per_item(traced).repartition("order_id")
+    return order_items.groupBy("order_id").agg(
         or_empty(least_on_bridge("first_state")["state"]).alias("state"),
         least_on_bridge("order_date").alias("order_date"),
         F.collect_list(F.when(is_item, F.struct("erp_sku", "quantity"))).alias("items"),
@@ -142,10 +156,10 @@ def order_shipments(batches: DataFrame, shipped: DataFrame) -> DataFrame:
     )
 
 
-def _first_mentions(batches: DataFrame) -> DataFrame:
+def _first_mentions(batches: DataFrame, batch_key: Sequence[str] = ("batch_no",)) -> DataFrame:
     """The first row per order and batch. As one struct, its path is shuffled only once."""
     first = F.min(F.struct(*ROW_ORDER, "state", "order_date")).alias("first")
-    key = ("order_id", "batch_no")
+    key = (*batch_key, "order_id")
     return batches.groupBy(*key).agg(first).select(*key, "first.*")
 
 

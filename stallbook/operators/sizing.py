@@ -8,6 +8,11 @@ _WORTH_A_TASK_BYTES = 128 << 10
 # Spark cuts a file into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _UNKNOWN_BYTES = (1 << 63) - 1
+# In less input than this, counting keys takes longer than the shuffle that it may save.
+_WORTH_COUNTING_BYTES = 4 << 20
+_KEY_BUCKETS = 4096
+# Any task can take this many rows more than its share.
+_SPARE_ROWS = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,9 +22,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def scans_at_least(rows: DataFrame, least_bytes: int) -> bool:
     """Whether the tables that the rows derive from are known to be this large together."""
+    return least_bytes <= sum(_source_bytes(rows)) < _UNKNOWN_BYTES
+
+
+def _source_bytes(rows: DataFrame) -> list[int]:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
-    return least_bytes <= sum(map(int, sizes)) < _UNKNOWN_BYTES
+    return [int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size())]
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -33,3 +41,18 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
     too_few_splits = 2 * size < tasks * _SMALLEST_SPLIT_BYTES and 2 * len(rows.inputFiles()) < tasks
     return rows.repartition(tasks) if too_few_splits else rows
+
+
+def worth_gathering(rows: DataFrame, key: str) -> bool:
+    """Whether the rows are many, and no value of the key has too many of them for one task.
+
+    One shuffle by such a key can serve all the aggregates and joins that follow. A hot key needs
+    each aggregate's own shuffle instead, ahead of which its rows shrink. The key column is read
+    now and counted in a fixed number of hash buckets. Rows of several tables are never worth that,
+    because their joins would run twice.
+    """
+    if len(_source_bytes(rows)) > 1 or not scans_at_least(rows, _WORTH_COUNTING_BYTES):
+        return False
+    buckets = rows.groupBy(F.pmod(F.hash(key), F.lit(_KEY_BUCKETS))).count()
+    fullest, in_all = buckets.agg(F.max("count"), F.sum("count")).first()
+    return bool(in_all) and fullest <= 2 * in_all / _KEY_BUCKETS + _SPARE_ROWS

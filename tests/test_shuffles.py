@@ -1,6 +1,13 @@
 """Rows are shuffled and written no more often than needed. All orders and codes are made up."""
 
+import re
+
+import pytest
+from pyspark.sql import DataFrame
+
 from stallbook.mart import tables
+from stallbook.mart.graph import Mart
+from stallbook.operators import sizing
 from stallbook.plans import mart
 from stallbook.storage.store import Store
 from stallbook.upkeep.restatement import replace_mapping
@@ -8,6 +15,25 @@ from tests.comparing import Expected, assert_same_rows
 from tests.tables import records, write_inputs
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """A session in which small tables have their keys counted and are not broadcast unasked."""
+    monkeypatch.setattr(sizing, "_WORTH_COUNTING_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def shuffle_keys(capsys):
+    def keys(rows: DataFrame, naming: str) -> list[str]:
+        rows.explain()
+        found = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", capsys.readouterr().out)
+        return sorted(re.sub(r"#\d+L?", "", key) for key in found if re.search(naming, key))
+
+    return keys
+
+
 def test_a_mapping_renews_expanded_rows_only_where_item_codes_change(spark, tmp_path):
     inputs = {
         "amazon_settlement": records("order_id date_time sku", ("1", "2026-03-05", "A")),
@@ -34,3 +60,34 @@ def test_a_mapping_renews_expanded_rows_only_where_item_codes_change(spark, tmp_
         assert_same_rows(store.read(fact), expected.table(fact.name))
     (kept,) = before.intersection(store.read(tables.PRODUCT_EXPANDED).inputFiles())
     assert "platform=Amazon" in kept
+
+
+def test_order_rows_are_shuffled_once_by_batch_and_once_by_order(
+    as_if_large, awkward_dir, awkward_expected, shuffle_keys
+):
+    shipments = Mart.read(as_if_large, awkward_dir).order_shipments
+    assert shuffle_keys(shipments, r"\border_id|route") == ["order_id", "route"]
+    lines = mart.fact_product(as_if_large, awkward_dir)
+    assert_same_rows(lines, awkward_expected.table("fact_product"))
+
+
+@pytest.mark.parametrize("hot", [None, "po_order_id", "batch_numbers"])
+def test_a_hot_order_or_batch_shrinks_before_it_is_shuffled(
+    as_if_large, tmp_path, monkeypatch, shuffle_keys, hot
+):
+    monkeypatch.setattr(sizing, "_SPARE_ROWS", 10)
+    info = records("po_order_id batch_numbers", *((f"P{n}", f"B{n}") for n in range(30)))
+    info = [row | {hot: info[0][hot]} if hot else row for row in info]
+    # These list no batch, and must not get the items of the batch that they are named like.
+    info += records("po_order_id", *((f"B{n}",) for n in range(30)))
+    inputs = {
+        "temu_settlement": records("po_order_id sales_payout", ("P0", "8"), ("B0", "4")),
+        "temu_order_info": info,
+        "warehouse_orders": records("order_reference_no warehouse_order_id", ("B0", "W1")),
+        "warehouse_products": records("warehouse_order_id erp_sku", ("W1", "A"), ("W1", "B")),
+    }
+    folder = write_inputs(tmp_path, inputs)
+    keys = shuffle_keys(Mart.read(as_if_large, folder).order_shipments, "")
+    assert ("order_id, erp_sku" in keys) == (hot == "po_order_id")
+    assert ("route, has_batch, order_id" in keys) == (hot == "batch_numbers")
+    assert_same_rows(mart.temu_fact(as_if_large, folder), Expected(folder).table("temu_fact"))
