@@ -38,6 +38,7 @@ _STARTUP_SETTINGS = {
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_SHUFFLED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # A task that meets more partitions than this sorts the rest of its rows after all.
 _MOST_OPEN_FILES = 40
 # Sales rows are over ten times larger in memory than in Parquet, and aggregates hold a whole split.
@@ -60,17 +61,19 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def writing_settings(spark: SparkSession) -> Iterator[None]:
-    """Have tasks write partitions without sorting their rows, and read splits that fit in memory.
+    """Have tasks write partitions without sorting their rows, and take shares that fit in memory.
 
-    Spark takes both only from the session, which gets its own values back when the last of any
+    Spark takes these only from the session, which gets its own values back when the last of any
     overlapping blocks ends.
     """
     with _writers_lock:
         if not _writers[spark]:
-            own = {name: spark.conf.get(name) for name in (_OPEN_FILES, _SPLIT_BYTES)}
+            sizes = (_SPLIT_BYTES, _SHUFFLED_BYTES)
+            own = {name: spark.conf.get(name) for name in (_OPEN_FILES, *sizes)}
             _own_settings[spark] = own
             spark.conf.set(_OPEN_FILES, int(own[_OPEN_FILES]) or _MOST_OPEN_FILES)
-            spark.conf.set(_SPLIT_BYTES, min(_in_bytes(own[_SPLIT_BYTES]), _LARGEST_SPLIT_BYTES))
+            for name in sizes:
+                spark.conf.set(name, min(_in_bytes(own[name]), _LARGEST_SPLIT_BYTES))
         _writers[spark] += 1
     try:
         yield

@@ -40,7 +40,12 @@ _SMALL_FILE_BYTES = 16 << 20
 # Rows from less input than this are gathered by partition, or their files would be tiny.
 _WRITE_IN_PLACE_BYTES = 16 << 20
 # Ids and amounts make up most of a table, and Snappy hardly shrinks their digits.
-_FILE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Only this version keeps wide decimals in dictionaries, and row numbers as differences.
+    "parquet.writer.version": "v2",
+}
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from stallbook.mart import tables
 from stallbook.mart.graph import Mart
 from stallbook.operators import sizing
 from stallbook.plans import mart
-from stallbook.storage.store import Store
+from stallbook.storage.store import Store, Table
 from stallbook.upkeep.restatement import replace_mapping
 from tests.comparing import Expected, assert_same_rows
 from tests.tables import records, write_inputs
@@ -91,3 +92,19 @@ def test_a_hot_order_or_batch_shrinks_before_it_is_shuffled(
     assert ("order_id, erp_sku" in keys) == (hot == "po_order_id")
     assert ("route, has_batch, order_id" in keys) == (hot == "batch_numbers")
     assert_same_rows(mart.temu_fact(as_if_large, folder), Expected(folder).table("temu_fact"))
+
+
+def test_repeated_amounts_are_stored_in_a_dictionary(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=1).selectExpr("cast(id % 7 AS decimal(28,6)) AS price")
+    with Store(spark, str(tmp_path)).change() as draft:
+        assert_same_rows(draft.append(Table("prices", rows.schema), rows), rows)
+    (file,) = tmp_path.rglob("*.parquet")
+    assert "RLE_DICTIONARY" in pq.read_metadata(file).row_group(0).column(0).encodings
+
+
+def test_tasks_take_bounded_shares_of_a_shuffle_while_a_store_changes(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own = session.conf.get(setting)
+    with Store(session, str(tmp_path)).change():
+        assert session.conf.get(setting) == str(32 << 20)
+    assert session.conf.get(setting) == own
