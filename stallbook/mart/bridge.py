@@ -65,6 +65,8 @@ def warehouse_lines(links: DataFrame, items: DataFrame) -> DataFrame:
 
     Warehouse exports overlap, so an item that is listed again is dropped rather than added.
     """
+    if all(worth_gathering(rows, "warehouse_order_id") for rows in (links, items)):
+        links, items = (rows.repartition("warehouse_order_id") for rows in (links, items))
     firsts = keep_first(items, ["warehouse_order_id", "erp_sku"], ROW_ORDER)
     return (
         links.distinct()

@@ -19,7 +19,7 @@ from stallbook.mart import bridge, bundles, dimensions, facts, marketplaces, sta
 from stallbook.mart.tables import FACT_PRODUCT, GMV, ORDER_KEY, SHEET_TABLES
 from stallbook.operators.joins import look_up, union_all
 from stallbook.operators.sieve import few_among, sift
-from stallbook.operators.sizing import spread_if_small
+from stallbook.operators.sizing import spread_if_small, worth_gathering
 from stallbook.schemas import empty_table
 from stallbook.sources.tables import InputTables
 from stallbook.storage.scratch import materialize
@@ -106,7 +106,10 @@ class Mart:
     @cached_property
     def order_shipments(self) -> DataFrame:
         """One row per Temu order that has order information."""
-        return bridge.order_shipments(self.order_batches, self.warehouse_lines)
+        shipped = self.warehouse_lines
+        if worth_gathering(self.warehouse_links, "order_reference_no"):
+            shipped = shipped.repartition("order_reference_no")
+        return bridge.order_shipments(self.order_batches, shipped)
 
     @cached_property
     def temu_components(self) -> DataFrame:

@@ -108,3 +108,16 @@ def test_tasks_take_bounded_shares_of_a_shuffle_while_a_store_changes(spark, tmp
     with Store(session, str(tmp_path)).change():
         assert session.conf.get(setting) == str(32 << 20)
     assert session.conf.get(setting) == own
+
+
+def test_warehouse_rows_are_shuffled_once_per_key(
+    as_if_large, awkward_dir, awkward_expected, monkeypatch, shuffle_keys
+):
+    even = Mart.read(as_if_large, awkward_dir)
+    keys = shuffle_keys(even.order_shipments, "warehouse|reference|batch_no")
+    assert keys == ["order_reference_no", "warehouse_order_id", "warehouse_order_id"]
+    assert_same_rows(even.warehouse_lines, awkward_expected.table("warehouse_lines"))
+
+    monkeypatch.setattr(sizing, "_SPARE_ROWS", 0)
+    hot = Mart.read(as_if_large, awkward_dir)
+    assert shuffle_keys(hot.warehouse_lines, "erp_sku") == ["warehouse_order_id, erp_sku"]
