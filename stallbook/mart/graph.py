@@ -79,7 +79,9 @@ class Mart:
     @cached_property
     def statement_entries(self) -> DataFrame:
         """One row per Temu statement and order."""
-        return statements.net_entries(self.statement_lines, self.uplift)
+        numbered = statements.with_order_ids(self.inputs["temu_settlement"], block_name="block")
+        lines = statements.typed_lines(numbered, F.col("block"))
+        return statements.net_entries(lines, self.uplift, block="block")
 
     @cached_property
     def timed_entries(self) -> DataFrame:

@@ -17,11 +17,13 @@ SALES_UPLIFT = Decimal("1.25")
 # An order is netted separately in every file that lists it.
 ENTRY_KEY = ("order_id", "source_path")
 
+_LISTING_KEY = (*ENTRY_KEY, "platform_sku", "clean_platform_sku")
 
-def with_order_ids(rows: DataFrame) -> DataFrame:
+
+def with_order_ids(rows: DataFrame, block_name: str | None = None) -> DataFrame:
     """Add `order_id`: a row's own order number, or the nearest above it in its file, else null."""
     numbered = rows.withColumn("order_id", non_empty(strip("po_order_id")))
-    return fill_down(numbered, ["order_id"], within=["source_path"], position="row_no")
+    return fill_down(numbered, ["order_id"], ["source_path"], "row_no", block_name=block_name)
 
 
 def typed_lines(numbered_rows: DataFrame, *extra: Column) -> DataFrame:
@@ -53,21 +55,23 @@ def with_net_amounts(sums: DataFrame, uplift: Decimal = SALES_UPLIFT) -> DataFra
     ).withColumn(GMV, zero_small(amount(F.expr("gmv_product + shipping_revenue"))))
 
 
-def net_entries(lines: DataFrame, uplift: Decimal = SALES_UPLIFT) -> DataFrame:
+def net_entries(
+    lines: DataFrame, uplift: Decimal = SALES_UPLIFT, block: str | None = None
+) -> DataFrame:
     """One row per file and order, with its net amounts and its `listings` as an array.
 
     Lines are summed per listing first, so the array holds an order's distinct listings and not
     its lines, however many those are. The sums are gathered by order, which is how entries meet
-    their shipments.
+    their shipments. Lines that name the `block` in which they got their order numbers are first
+    summed there, where they lie, which saves a shuffle.
     """
-    sums = totals("quantity", *TEMU_MONEY)
+    if block:
+        listings = _listing_sums(_listing_sums(lines, block).repartition("order_id"))
+    else:
+        listings = _listing_sums(lines).repartition("order_id")
     listing = F.struct("platform_sku", "clean_platform_sku", "quantity")
-    entries = (
-        lines.groupBy(*ENTRY_KEY, "platform_sku", "clean_platform_sku")
-        .agg(*sums)
-        .repartition("order_id")
-        .groupBy(*ENTRY_KEY)
-        .agg(*sums, F.collect_list(listing).alias("listings"))
+    entries = listings.groupBy(*ENTRY_KEY).agg(
+        *totals("quantity", *TEMU_MONEY), F.collect_list(listing).alias("listings")
     )
     return with_net_amounts(entries, uplift).select(
         "source_path",
@@ -82,6 +86,10 @@ def net_entries(lines: DataFrame, uplift: Decimal = SALES_UPLIFT) -> DataFrame:
     )
 
 
+def _listing_sums(lines: DataFrame, *within: str) -> DataFrame:
+    return lines.groupBy(*_LISTING_KEY, *within).agg(*totals("quantity", *TEMU_MONEY))
+
+
 def _sku_list(field: str) -> Column:
     skus = F.array_except(f"listings.{field}", F.lit(["", "nan"]))
     return sorted_list(skus, " + ").alias(field)

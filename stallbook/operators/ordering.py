@@ -41,12 +41,15 @@ def fill_down(
     within: Sequence[str],
     position: str,
     block_bits: int = 16,
+    block_name: str | None = None,
 ) -> DataFrame:
     """Replace each null with the column's nearest value at a smaller position in the same group.
 
     `position` is an integer that is never null, and that only copies of a row share in a group.
     Groups are cut into blocks of 2^`block_bits` positions that are filled independently. Each block
     is first handed the last values of the blocks before it, as a row without a position.
+
+    With a `block_name`, rows keep their block's number; grouping within blocks needs no shuffle.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
     block = [*within, "_block"]
@@ -63,12 +66,12 @@ def fill_down(
     )
     handed_down = blocked.groupBy(*block).agg(*last_values).withColumns(latest_in(blocks_before))
     so_far = Window.partitionBy(*block).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    filled = (
         blocked.unionByName(handed_down, allowMissingColumns=True)
         .withColumns(latest_in(so_far))
         .where(F.isnotnull(position))
-        .drop("_block")
     )
+    return filled.withColumnRenamed("_block", block_name) if block_name else filled.drop("_block")
 
 
 def top_n(

@@ -121,3 +121,18 @@ def test_warehouse_rows_are_shuffled_once_per_key(
     monkeypatch.setattr(sizing, "_SPARE_ROWS", 0)
     hot = Mart.read(as_if_large, awkward_dir)
     assert shuffle_keys(hot.warehouse_lines, "erp_sku") == ["warehouse_order_id, erp_sku"]
+
+
+def test_statement_sums_are_shuffled_once_and_meet_across_blocks(spark, tmp_path, shuffle_keys):
+    rows = records(
+        "row_no po_order_id platform_sku sales_payout sales_reversal",
+        (1, "P1", "A", "40", "3"),
+        (70_000, None, "A", "20", "-1"),
+        (140_000, None, "B", "10", None),
+        (140_001, "P2", "A", "8", None),
+    )
+    folder = write_inputs(tmp_path, {"temu_settlement": rows})
+    entries = Mart.read(spark, folder).statement_entries
+    assert shuffle_keys(entries, "order_id") == ["order_id"]
+    sums = entries.selectExpr("order_id", "size(listings)", "int(quantity)", "int(gmv_product)")
+    assert_same_rows(sums, [("P1", 2, 3, 85), ("P2", 1, 1, 10)])
